@@ -23,9 +23,9 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return drop_blank_keys(df, key).select(key).distinct()
 
 
-def secondary_only_keys(secondary: DataFrame, primary: DataFrame, key: str) -> DataFrame:
-    """The non-blank keys of ``secondary`` that ``primary`` lacks."""
-    return distinct_keys(secondary, key).join(distinct_keys(primary, key), key, "left_anti")
+def secondary_only(secondary: DataFrame, primary: DataFrame, key: str) -> DataFrame:
+    """The rows of ``secondary`` with a non-blank key that ``primary`` lacks."""
+    return drop_blank_keys(secondary, key).join(distinct_keys(primary, key), key, "left_anti")
 
 
 def top_per_key(

@@ -58,7 +58,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, the ``median`` of the non-null values and their number, ``group_size``."""
-    rows = ranked(df.select(*keys, value).where(F.col(value).isNotNull()), keys, [value])
+    rows = ranked(df.where(F.col(value).isNotNull()), keys, [value])
     middle = rows.where(is_middle())
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max("group_size").alias("group_size"))
 
@@ -107,9 +107,10 @@ def consecutive_runs(
 def _slices(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``_slice`` and ``_row``, which counts up by one within a slice.
 
-    The range borders come from a sample, so the rows are stored before anything reads them twice.
+    A hash of the whole row breaks ties, so that a very common value is spread over slices too. The
+    range borders come from a sample, so the rows are stored before anything reads them twice.
     """
-    in_order = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    in_order = df.repartitionByRange(*keys, *order, F.xxhash64(*df.columns)).sortWithinPartitions(*keys, *order)
     return materialize(
         in_order.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )

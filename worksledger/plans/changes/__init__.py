@@ -1,0 +1 @@
+"""How contracts, places and maps change from one delivery to the next."""

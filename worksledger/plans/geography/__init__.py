@@ -1,0 +1 @@
+"""Jobs about the maps, and about where contracts lie on them."""

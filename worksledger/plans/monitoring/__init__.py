@@ -1,0 +1 @@
+"""Reports on the health of the data itself: the quality log, the feeds and the place codes."""

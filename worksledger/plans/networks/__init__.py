@@ -1,0 +1 @@
+"""The network that joint ventures weave between firms."""

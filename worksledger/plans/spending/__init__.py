@@ -1,0 +1 @@
+"""Where the money goes: by place, by contractor and over time."""

@@ -1,0 +1,6 @@
+"""Tables that are kept up to date while data arrives, with Structured Streaming.
+
+Rows come weeks late and none may be dropped, so nothing here uses a watermark. State lives in
+RocksDB or in stored tables rather than on the heap. Each call works through whatever has arrived
+since the last one and stops; its checkpoint lies in the warehouse, beside the tables it describes.
+"""
