@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from worksledger.functions import ColumnOrName, as_column, first_label, let
 from worksledger.functions.text import strip_byte_order_mark
 
+# Spark's default format for times in JSON stops at milliseconds.
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 FRACTIONAL_NUMBER = r"-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 

@@ -49,9 +49,8 @@ def comparable_text(text: ColumnOrName) -> Column:
 
 def normalize_header(label: ColumnOrName) -> Column:
     """A column heading reduced to lower-case words of a-z and 0-9."""
-    # Passing through upper case folds letters such as the sharp s, which lower() leaves alone.
-    folded = F.lower(F.upper(label))
-    return F.trim(F.regexp_replace(folded, "[^a-z0-9]+", " "))
+    # Going by way of upper case spells out letters such as the sharp s, which lower() leaves alone.
+    return F.lower(F.trim(F.regexp_replace(F.upper(label), "[^A-Z0-9]+", " ")))
 
 
 def contains_any(text: ColumnOrName, terms: Sequence[str]) -> Column:

@@ -41,7 +41,7 @@ def ranked(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) ->
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amount: str) -> DataFrame:
     """Add ``running_total`` of ``amount``, up to and including each row, and ``group_total``."""
     rows = _slices(df, keys, order)
-    per_slice = rows.groupBy(*keys, "_slice").agg(F.sum(amount).alias("total"))
+    per_slice = rows.groupBy(*keys, "_slice").agg(or_zero(F.sum(amount)).alias("total"))
     offsets = per_slice.select(
         *keys,
         "_slice",

@@ -30,7 +30,7 @@ class Check:
 
 def row_check(name: str, column: str, failure: Column | str, severity: str) -> Check:
     """Count the rows that meet ``failure``, a column or SQL text. A null condition passes."""
-    return Check(name, column, F.count_if(F.expr(failure) if isinstance(failure, str) else failure), severity)
+    return Check(name, column, _count_rows(failure), severity)
 
 
 def unique_check(key: str) -> Check:
@@ -99,12 +99,12 @@ class Gate:
     """
 
     key: str | None = None
-    invalid: dict[str, Column] = field(default_factory=dict)
+    invalid: dict[str, Column | str] = field(default_factory=dict)
     expected_rows: int | None = None
 
     def measure(self, df: DataFrame) -> dict[str, int]:
         """Count ``rows`` and, under its name, the rows with each kind of fault."""
-        counts = {"rows": F.count("*"), **{name: F.count_if(fault) for name, fault in self.invalid.items()}}
+        counts = {"rows": F.count("*"), **{name: _count_rows(fault) for name, fault in self.invalid.items()}}
         if self.key:
             usable = F.when(has_text(self.key), F.col(self.key))
             counts["blank_keys"] = F.count_if(is_blank(self.key))
@@ -121,3 +121,7 @@ class Gate:
         if faults:
             raise GateFailed(f"{subject}: {'; '.join(faults)}")
         return rows
+
+
+def _count_rows(condition: Column | str) -> Column:
+    return F.count_if(F.expr(condition) if isinstance(condition, str) else condition)

@@ -70,7 +70,7 @@ def _cut_edges(edges: DataFrame, key: str, cells_per_degree: int) -> DataFrame:
         .select(key, *_EDGE_ID, F.inline(pieces))
         .groupBy(key, "polygon_index", "x1", "y1", "x2", "y2")
         .agg(F.min("edge_index").alias("edge_index"), F.count("*").alias("drawn"))
-        .where("drawn % 2 = 1")
+        .where("drawn % 2 = 1 and (x1 != x2 or y1 != y2)")
         .select(key, *_EDGE_ID, F.struct("x1", "y1", "x2", "y2").alias("edge"))
     )
 

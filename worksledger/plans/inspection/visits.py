@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,11 +57,13 @@ def divide_into_zones(contracts: DataFrame, zones: int = 20, seed: int = 0) -> D
 
 def _fit_centres(points: DataFrame, zones: int, seed: int) -> list[Point]:
     cell = [grid_cell(axis, FITTING_CELLS_PER_DEGREE) for axis in ("latitude", "longitude")]
-    mean = array_to_vector(F.array(F.avg("latitude"), F.avg("longitude")))
-    cells = points.groupBy(*cell).agg(mean.alias("features"), F.count("*").alias("weight"))
-    weighted = materialize(cells.select("features", "weight"))
-    model = KMeans(k=max(zones, 2), weightCol="weight", seed=seed, tol=SETTLED_DEGREES / 5).fit(weighted)
-    return [tuple(map(float, centre)) for centre in model.clusterCenters()][:zones]
+    mean = F.array(F.avg("latitude"), F.avg("longitude")).alias("mean")
+    cells = materialize(points.groupBy(*cell).agg(mean, F.count("*").alias("weight")).select("mean", "weight"))
+    # KMeans needs at least two clusters, and more points than clusters.
+    if zones == 1 or cells.count() <= zones:
+        return [tuple(cell.mean) for cell in cells.orderBy("mean").take(zones)]
+    model = KMeans(featuresCol="mean", weightCol="weight", k=zones, seed=seed, tol=SETTLED_DEGREES / 5).fit(cells)
+    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 
 def _settle(points: DataFrame, centres: list[Point], zones: int) -> list[Point]:

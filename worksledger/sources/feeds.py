@@ -137,7 +137,10 @@ def page_records(pages: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame
 
 
 def with_field_texts(records: DataFrame, feed: Feed) -> DataFrame:
-    """Unpack each ``record`` once into the texts that ``Field.text`` reads."""
+    """Unpack each ``record`` once into the texts that ``Field.text`` reads.
+
+    An unquoted number is spelt by its value, so ``7`` and ``7.0`` both give ``7``.
+    """
     for holder in sorted({field.holder for field in feed.fields}):
         texts = member("record", f"$.{holder}" if holder else "$", "map<string,string>")
         records = with_computed(records, f"{holder}_texts", texts)

@@ -6,6 +6,7 @@ has to see both, so folders are walked here with Arrow's file systems (local, HD
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
 from itertools import batched
 
@@ -93,6 +94,23 @@ def list_files(spark: SparkSession, root: str, top: str) -> DataFrame:
     return below.mapInArrow(walk(recursive=True), entry).where("is_file").drop("is_file")
 
 
+def write_files(files: DataFrame, root: str) -> None:
+    """Write each row's ``file_bytes`` to its ``file_path`` under ``root``, from the executors."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = open_folder(root)
+        for batch in batches:
+            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+                if {"", ".."} & set(path.split("/")):
+                    raise ValueError(f"{path!r} is not a path inside the folder")
+                store.create_dir(posixpath.dirname(path))
+                with store.open_output_stream(path, compression=None) as stream:
+                    stream.write(content.as_buffer())
+        yield from ()
+
+    files.select("file_path", "file_bytes").mapInArrow(write, "file_path string").write.format("noop").save(mode="append")
+
+
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """Add ``file_bytes`` to a listing. The files are dealt out evenly, whatever their folder."""
 

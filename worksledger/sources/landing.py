@@ -11,11 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from worksledger.errors import MissingInput
+from worksledger.functions.documents import JSON_TIME
+from worksledger.functions.text import file_basename
 from worksledger.operators.frames import spread, union_all
 from worksledger.scratch import hadoop_path
-from worksledger.sources.files import SUFFIXES, list_files, read_files
+from worksledger.sources.files import SUFFIXES, list_files, read_files, write_files
 from worksledger.sources.tables import read_table, stream_table
 
 EXTRACTS, RELEASE = "extract_files", "release_files"
@@ -119,6 +122,21 @@ class FolderLanding(Landing):
         return read_files(listing, root)
 
 
+def restore_files(landing: Landing, root: str) -> None:
+    """Lay a landing zone out as loose files in a new folder, such as to open or hand over the originals."""
+    file_system, location = hadoop_path(landing.spark, str(root))
+    if file_system.exists(location):
+        raise ValueError(f"{root} exists already")
+    file_system.mkdirs(location)
+    request = F.to_json(F.struct(*StructType.fromDDL(FolderLanding.REQUEST).names), {"timestampFormat": JSON_TIME})
+    files = [landing.files().select(F.concat_ws("/", "area", "file_path"), "file_bytes")]
+    for kind in PAGE_TABLES:
+        folder = F.format_string(f"{kind}/%s/", "run_id")
+        files.append(landing.pages(kind).select(F.concat(folder, file_basename("file_path")), F.encode("body", "utf-8")))
+        files.append(landing.batches(kind).select(F.concat(folder, F.lit("batch.json")), F.encode(request, "utf-8")))
+    write_files(union_all(rows.toDF("file_path", "file_bytes") for rows in files), file_system.makeQualified(location).toString())
+
+
 def open_landing(spark: SparkSession, root: str, areas: Sequence[str] = (EXTRACTS, RELEASE)) -> Landing:
     """The landing zone under ``root``: packed if it holds Parquet tables, else loose files."""
     file_system, location = hadoop_path(spark, str(root))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from worksledger.errors import GateFailed, MissingInput, WriteFailed
+from worksledger.functions.documents import JSON_TIME
 from worksledger.operators.quality import Gate
 from worksledger.run import Run
 from worksledger.scratch import hadoop_path, scratch_path
@@ -29,7 +30,6 @@ from worksledger.scratch import hadoop_path, scratch_path
 logger = logging.getLogger(__name__)
 
 SNAPSHOT, APPEND = "_PUBLISHED_SNAPSHOT", "_PUBLISHED_APPEND"
-JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _require_safe(name: str) -> str:
