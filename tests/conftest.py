@@ -20,6 +20,8 @@ def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        # The tests run many short queries, for which the JVM's optimizing compiler doesn't pay.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         # No job may depend on the session's time zone.
         .config("spark.sql.session.timeZone", "Asia/Manila")

@@ -1,10 +1,13 @@
 """The audits and loads must agree with plain Python on sound and on broken deliveries."""
 
+from collections import Counter
+
 import pytest
 
 from tests.brute_force import Deliveries, Downloads
 from tests.compare import assert_same_rows
 from worksledger.catalog import all_jobs
+from worksledger.plans.bronze.preview import delivery_verdicts
 
 JSON_COLUMNS = ["source_record_json", "geometry_json", "properties_json"]
 
@@ -27,3 +30,15 @@ def test_job_on_downloads(spark, tables, downloads, name):
 @pytest.mark.parametrize("name", sorted(all_jobs().keys() & dir(Deliveries)))
 def test_job_on_hand_placed_files(spark, tables, deliveries, name):
     assert_same_rows(all_jobs()[name](spark, tables), getattr(deliveries, name)(), JSON_COLUMNS)
+
+
+def test_the_dry_run_foretells_the_loads_and_explains_each_refusal(spark, tables, downloads, deliveries):
+    folders = {file["file_path"]: file["folder"] for file in deliveries.files}
+    loaded = Counter(row["file_path"] for row in deliveries.bronze_population_load())
+    for rows in (downloads.bronze_contracts_load(), downloads.bronze_components_load()):
+        loaded.update(row["run_id"] for row in rows)
+    for rows in (deliveries.bronze_places_load(), deliveries.bronze_boundaries_load()):
+        loaded.update(folders[row["file_path"]] for row in rows)
+    verdicts = delivery_verdicts(spark, tables).collect()
+    assert {row.delivery: row.rows_to_load for row in verdicts if row.verdict == "PASS"} == loaded
+    assert all(row.verdict and not row.rows_to_load for row in verdicts if row.delivery not in loaded)

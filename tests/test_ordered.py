@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from worksledger.operators.ordered import consecutive_runs, exact_median, ranked, running_total
+from worksledger.operators.ordered import consecutive_runs, exact_median, first_of_run, last_of_run, ranked, running_total
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -71,11 +71,11 @@ def test_runs_are_the_same_whether_or_not_a_group_is_sliced(frame, groups, max_w
     for key, series in groups.items():
         for number, (value, rows) in enumerate(groupby(series, itemgetter(1)), start=1):
             steps = [step for step, _ in rows]
-            after = {"step": steps[-1] + 1} if steps[-1] + 1 < len(series) else None
-            ends = {"run_start": {"step": steps[0]}, "run_end": {"step": steps[-1]}, "next_start": after}
+            after = steps[-1] + 1 if steps[-1] + 1 < len(series) else None
+            ends = {"first": steps[0], "last": steps[-1], "next_start": after}
             expected.append({"key": key, "run_number": number, "value": value, "run_rows": len(steps)} | ends)
-    twice = frame.union(frame)
-    assert_same_rows(consecutive_runs(twice, ["key"], ["step"], ["value"], max_window_rows=max_window_rows), expected)
+    ends = [first_of_run("step").alias("first"), last_of_run("step").alias("last")]
+    assert_same_rows(consecutive_runs(frame.union(frame), ["key"], ["step"], ["value"], ends, max_window_rows), expected)
 
 
 def test_no_rows_give_no_rows(spark):

@@ -15,7 +15,7 @@ from worksledger.errors import DataError
 from worksledger.plans.runs.stages import STAGES, Stages, stages_between
 from worksledger.rules import DEFAULT_RULES, Rules
 from worksledger.run import MODES, Run
-from worksledger.sources.landing import RELEASE, open_landing
+from worksledger.sources.landing import RELEASE, open_landing, restore_files
 from worksledger.sources.warehouse import Warehouse
 
 
@@ -56,6 +56,11 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
     job.set_defaults(command=_run_job)
 
+    restore = commands.add_parser("restore", help="lay a packed landing zone out as its original files")
+    restore.add_argument("--landing", required=True, help="folder of the packed tables")
+    restore.add_argument("--output", required=True, help="new folder for the files")
+    restore.set_defaults(command=_restore)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
@@ -87,6 +92,10 @@ def _run_job(options: argparse.Namespace) -> None:
         result.show()
 
 
+def _restore(options: argparse.Namespace) -> None:
+    restore_files(open_landing(_session(), options.landing), options.output)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")

@@ -91,8 +91,10 @@ def quote_fractions(text: ColumnOrName, after: Column) -> Column:
     A variant reads ``7.0`` back as ``7``. Quoting keeps the spelling where a number serves as a
     code or an id.
     """
+    # Nearly no text has such a number, and a search that starts with plain text is much the faster.
+    needed = F.regexp_like(text, F.concat(after, F.lit(rf"\s*{FRACTIONAL_NUMBER}")))
     pattern = F.concat(F.lit("("), after, F.lit(rf"\s*)({FRACTIONAL_NUMBER})"))
-    return F.regexp_replace(text, pattern, F.lit('$1"$2"'))
+    return F.when(needed, F.regexp_replace(text, pattern, F.lit('$1"$2"'))).otherwise(as_column(text))
 
 
 def _member_if(document: ColumnOrName, path: str, variant_types: str, schema: str) -> Column:

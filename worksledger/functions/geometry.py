@@ -84,7 +84,8 @@ def upward(edge: Column) -> Column:
 
 def edge_length(edge: ColumnOrName) -> Column:
     x1, y1, x2, y2 = edge_ends(edge)
-    return F.hypot(x2 - x1, y2 - y1)
+    dx, dy = x2 - x1, y2 - y1
+    return F.sqrt(dx * dx + dy * dy)
 
 
 def has_length(edge: ColumnOrName) -> Column:

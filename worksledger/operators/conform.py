@@ -35,14 +35,16 @@ def apply_code_overrides(df: DataFrame, overrides: DataFrame) -> DataFrame:
     return join_groups(df, replacements, ["psgc_code"], "left").withColumns(codes).drop("current_psgc_code")
 
 
-def merge_sources(primary: DataFrame, secondary: DataFrame, key: str, shared: Sequence[str], prefix: str) -> DataFrame:
+def merge_sources(
+    primary: DataFrame, secondary: DataFrame, keys: Sequence[str], shared: Sequence[str], prefix: str
+) -> DataFrame:
     """One row per key of either side, each of which has a key at most once.
 
     A ``shared`` field takes the primary's value or, if that is null, the one that the secondary has
     under the same name with ``prefix``. ``in_primary`` and ``in_secondary`` tell which sides exist.
     """
     joined = primary.withColumn("in_primary", F.lit(True)).join(
-        secondary.withColumn("in_secondary", F.lit(True)), key, "full"
+        secondary.withColumn("in_secondary", F.lit(True)), list(keys), "full"
     )
     merged = joined.withColumns({name: F.coalesce(name, f"{prefix}{name}") for name in shared})
     return merged.drop(*[f"{prefix}{name}" for name in shared]).fillna(False, ["in_primary", "in_secondary"])

@@ -1,8 +1,8 @@
-"""Small helpers that shape how a plan runs without changing its rows."""
+"""Small helpers for putting plans together."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,3 +37,8 @@ def spread(scan: DataFrame) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; differing columns are an error."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the named frames, each led by its frame's name in the column ``label``."""
+    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())

@@ -85,13 +85,10 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     loop both results are null. Every pass doubles the distance that each node has come.
     """
     moves = F.isnotnull("successor")
-    paths = materialize(
-        successors.select(
-            "node", F.coalesce("successor", "node").alias("end"), moves.cast("bigint").alias("hops"), moves.alias("open")
-        )
-    )
+    first_hop = {"end": F.coalesce("successor", "node"), "hops": moves.cast("bigint"), "open": moves}
+    paths = materialize(successors.withColumns(first_hop).select("node", *first_hop))
     open_before, open_now = None, paths.where("open").count()
-    # An open chain has a node that ends in the next pass. If none does, only loops are left.
+    # While a chain is open, every pass closes some of its nodes. If one closes none, only loops are left.
     while open_now not in (0, open_before):
         onward = paths.join(paths.toDF("end", "next_end", "next_hops", "next_open"), "end", "left")
         paths = materialize(

@@ -69,8 +69,12 @@ def detect_header_row(rows: DataFrame, aliases: HeaderAliases, search_rows: int)
         "OK",
     )
     only_layout = F.when(verdict == "OK", F.first(F.when(F.col("qualifies"), layout), ignorenulls=True))
-    per_file = match_header_aliases(top, aliases).groupBy("file_path")
-    return per_file.agg(verdict.alias("verdict"), only_layout.alias("layout")).select("file_path", "verdict", "layout.*")
+    return (
+        match_header_aliases(top, aliases)
+        .groupBy("file_path")
+        .agg(verdict.alias("verdict"), only_layout.alias("layout"))
+        .select("file_path", "verdict", "layout.*")
+    )
 
 
 def apply_header_mapping(rows: DataFrame, layouts: DataFrame, aliases: HeaderAliases, key: str) -> DataFrame:

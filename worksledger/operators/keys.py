@@ -13,6 +13,16 @@ from worksledger.functions import ColumnOrName
 from worksledger.functions.numbers import or_zero
 from worksledger.functions.text import has_text
 
+KEY_HASH = "_key_hash"
+
+
+def with_key_hash(df: DataFrame, *keys: str) -> DataFrame:
+    """Add ``KEY_HASH``, to go in front of ``keys`` wherever rows are sorted only to group them.
+
+    Spark sorts fastest by the first eight bytes of the first column, in which ids often don't differ.
+    """
+    return df.withColumn(KEY_HASH, F.xxhash64(*keys))
+
 
 def drop_blank_keys(df: DataFrame, key: str) -> DataFrame:
     return df.where(has_text(key))
@@ -51,12 +61,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def collapse_to_first(
-    df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], **aggregates: Column
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """One row per key: ``columns`` from its first row, nulls included, and named aggregates."""
     first = F.min_by(F.struct(*columns), F.struct(*order)).alias("first")
     figures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return df.groupBy(key).agg(first, *figures).select(key, "first.*", *aggregates)
+    return df.groupBy(*keys).agg(first, *figures).select(*keys, "first.*", *aggregates)
 
 
 def values_conflict(*columns: str) -> Column:

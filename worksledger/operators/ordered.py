@@ -18,7 +18,7 @@ from worksledger.operators.joins import join_groups
 from worksledger.scratch import materialize
 
 # The most rows of one group that are sorted in a single task.
-MAX_WINDOW_ROWS = 1_000_000
+MAX_WINDOW_ROWS = 200_000
 
 
 def ranked(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -58,8 +58,8 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, the ``median`` of the non-null values and their number, ``group_size``."""
-    rows = ranked(df.where(F.col(value).isNotNull()), keys, [value])
-    middle = rows.where(is_middle())
+    values = df.where(F.isnotnull(value)).select(*keys, value, F.xxhash64(*df.columns).alias("tie_break"))
+    middle = ranked(values, keys, [value]).where(is_middle())
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max("group_size").alias("group_size"))
 
 
@@ -79,8 +79,8 @@ def consecutive_runs(
     """One row per unbroken run of equal ``values`` within a group; null equals null.
 
     Exact copies count once, and ``order`` must tell a group's other rows apart. A run has its
-    ``run_number`` from 1, its ``run_rows`` and the ``aggregates``. ``run_start``, ``run_end`` and
-    ``next_start`` hold the ``order`` columns of its first row, its last row and the row after it.
+    ``run_number`` from 1, its ``run_rows`` and the ``aggregates``, such as ``first_of_run``.
+    ``next_start`` is the leading ``order`` column of the row after it, null for a group's last run.
 
     Only groups above ``max_window_rows`` pay for slicing; the others take a single shuffle.
     """
@@ -94,16 +94,20 @@ def consecutive_runs(
         numbered = _number_runs(small, keys, order, values).unionByName(
             _number_runs_in_slices(large, keys, order, values)
         )
-    place = F.struct(*order)
     return numbered.groupBy(*keys, "run_number", *values).agg(
-        F.count("*").alias("run_rows"),
-        F.min(place).alias("run_start"),
-        F.max(place).alias("run_end"),
-        F.max_by("_next", place).alias("next_start"),
-        *aggregates,
+        F.count("*").alias("run_rows"), last_of_run("_next").alias("next_start"), *aggregates
     )
 
 
+def first_of_run(column: ColumnOrName) -> Column:
+    """An aggregate for ``consecutive_runs``: the value on a run's first row, even if null."""
+    return F.min_by(column, "_row")
+
+
+def last_of_run(column: ColumnOrName) -> Column:
+    return F.max_by(column, "_row")
+
+
 def _slices(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``_slice`` and ``_row``, which counts up by one within a slice.
 
@@ -125,10 +129,10 @@ def _number_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     window = Window.partitionBy(*keys).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     value = F.struct(*values)
-    marked = df.withColumns(
-        {"_starts": ~value.eqNullSafe(F.lag(value).over(window)), "_next": F.lead(F.struct(*order)).over(window)}
-    )
-    return marked.withColumn("run_number", F.count_if("_starts").over(so_far)).drop("_starts")
+    marks = {"_starts": ~value.eqNullSafe(F.lag(value).over(window)), "_next": F.lead(order[0]).over(window)}
+    if "_row" not in df.columns:
+        marks["_row"] = F.row_number().over(window)
+    return df.withColumns(marks).withColumn("run_number", F.count_if("_starts").over(so_far)).drop("_starts")
 
 
 def _number_runs_in_slices(
@@ -137,7 +141,7 @@ def _number_runs_in_slices(
     rows = _number_runs(_slices(df, keys, order), [*keys, "_slice"], order, values)
     per_slice = rows.groupBy(*keys, "_slice").agg(
         F.max("run_number").alias("runs"),
-        F.min(F.struct(*order)).alias("start"),
+        F.min(order[0]).alias("start"),
         F.min_by(F.struct(*values), "_row").alias("opening"),
         F.max_by(F.struct(*values), "_row").alias("closing"),
     )
@@ -151,6 +155,7 @@ def _number_runs_in_slices(
     )
     return join_groups(rows, carried, [*keys, "_slice"]).select(
         *df.columns,
+        "_row",
         F.coalesce("_next", "_next_slice").alias("_next"),
         (F.col("run_number") + F.col("_offset")).alias("run_number"),
     )

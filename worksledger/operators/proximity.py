@@ -34,50 +34,59 @@ _SLACK_METRES = 1e-6
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """``membership`` puts spots in blocks, and ``probes`` names the cells that each spot must visit."""
+    """A grid whose cells are a few times wider than the reach, and the way into its ``crowded`` cells.
+
+    In those, ``membership`` puts spots in blocks, and ``probes`` names the pieces that each spot must
+    visit. Everywhere else both follow from the coordinates.
+    """
 
-    membership: DataFrame
-    probes: DataFrame
     metres: float
+    crowded: DataFrame
+    membership: list[DataFrame]
+    probes: list[DataFrame]
 
     @classmethod
     def build(cls, points: DataFrame, metres: float, crowd: int = CROWD) -> Neighbourhoods:
         """Index finite points that keep clear of the poles and the antimeridian."""
-        reach = _degrees(metres)
-        cells_per_degree = 2.0 ** math.floor(math.log2(1 / (8 * reach)))
-        latitude, longitude = F.col("latitude"), F.col("longitude")
-        reach_east = reach / F.cos(F.radians(F.abs(latitude) + reach))
-        spots = materialize(_in_cells(points.select(*SPOT).distinct(), cells_per_degree))
-        open_probes = spots.withColumn(
-            "cell_y", F.explode(grid_span(latitude, latitude, cells_per_degree, reach))
-        ).withColumn("cell_x", F.explode(grid_span(longitude, longitude, cells_per_degree, reach_east)))
-
-        membership, probes = [], []
-        while True:
-            crowded = materialize(spots.groupBy(*_CELL).count().where(F.col("count") > crowd))
-            membership.append(_targets(spots.join(crowded, _CELL, "left_anti"), cells_per_degree, whole=False))
-            probes.append(_targets(open_probes.join(crowded, _CELL, "left_anti"), cells_per_degree, whole=False))
-            open_probes = open_probes.join(crowded, _CELL, "left_semi")
-            if open_probes.isEmpty():
-                return cls(union_all(membership), union_all(probes), metres)
 
+        def crowded_cells(spots: DataFrame) -> DataFrame:
+            return materialize(spots.groupBy(*_CELL).count().where(F.col("count") > crowd))
+
+        cells_per_degree = _first_grid(metres)
+        spots = _in_cells(points.select(*SPOT).distinct(), cells_per_degree)
+        crowded = crowded_cells(spots)
+        index = cls(metres, crowded, [], [])
+        open_probes = _cells_in_reach(spots, metres)
+        while not crowded.isEmpty():
             cells_per_degree *= SPLIT
             spots = materialize(_in_cells(spots.join(crowded, _CELL, "left_semi"), cells_per_degree))
-            in_reach = materialize(_pieces_in_reach(open_probes, spots, metres))
-            membership.append(_targets(spots, cells_per_degree, whole=True))
-            probes.append(_targets(in_reach.where("whole"), cells_per_degree, whole=True))
+            in_reach = materialize(_pieces_in_reach(open_probes.join(crowded, _CELL, "left_semi"), spots, metres))
+            index.probes.append(in_reach.withColumn("cells_per_degree", F.lit(cells_per_degree)))
+            index.membership.append(_at_level(spots, cells_per_degree, whole=True))
+
             open_probes = in_reach.where("not whole")
+            spots = spots.join(open_probes.select(*_CELL).distinct(), _CELL)
+            crowded = crowded_cells(spots)
+            index.membership.append(_at_level(spots.join(crowded, _CELL, "left_anti"), cells_per_degree))
+        return index
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         """Each row once for every block that holds its point, with the ``BLOCK`` columns."""
+        uncrowded = _in_cells(rows, _first_grid(self.metres)).join(self.crowded, _CELL, "left_anti")
         own_point = {f"block_{name}": F.when(~F.col("whole"), F.col(name)) for name in SPOT}
-        return rows.join(self.membership, SPOT).withColumns(own_point)
+        return self._on_all_levels(rows, uncrowded, self.membership).withColumns(own_point)
 
     def around(self, spots: DataFrame, blocks: DataFrame, same: Sequence[str] = ()) -> DataFrame:
         """Join rows about spots to rows about the blocks within their reach, their own included."""
         ends = [F.col(name) for name in (*SPOT, "block_latitude", "block_longitude")]
-        visits = spots.join(self.probes, SPOT).join(materialize(blocks), [*_TARGET, *same])
-        return visits.where(F.col("whole") | (great_circle_metres(*ends) <= self.metres))
+        probes = self._on_all_levels(spots, _cells_in_reach(spots, self.metres), self.probes)
+        visits = probes.join(materialize(blocks), [*_TARGET, *same])
+        level_with = F.abs(F.col("latitude") - F.col("block_latitude")) <= _degrees(self.metres + _SLACK_METRES)
+        return visits.where(F.col("whole") | (level_with & (great_circle_metres(*ends) <= self.metres)))
+
+    def _on_all_levels(self, rows: DataFrame, on_first_grid: DataFrame, deeper: list[DataFrame]) -> DataFrame:
+        first = _at_level(on_first_grid, _first_grid(self.metres))
+        return first.unionByName(rows.join(union_all(deeper), SPOT)) if deeper else first
 
 
 def chain_clusters(points: DataFrame, metres: float, crowd: int = CROWD) -> DataFrame:
@@ -99,12 +108,25 @@ def _degrees(metres: float) -> float:
     return math.degrees(metres / EARTH_RADIUS_METRES)
 
 
+def _first_grid(metres: float) -> float:
+    """Cells per degree. As a power of two it makes the pieces of a cell fit it without rounding."""
+    return 2.0 ** math.floor(math.log2(1 / (4 * _degrees(metres))))
+
+
 def _in_cells(spots: DataFrame, cells_per_degree: float) -> DataFrame:
     return spots.withColumns({cell: grid_cell(axis, cells_per_degree) for cell, axis in zip(_CELL, SPOT)})
 
 
-def _targets(spots: DataFrame, cells_per_degree: float, whole: bool) -> DataFrame:
-    return spots.select(*SPOT, *_CELL, F.lit(cells_per_degree).alias("cells_per_degree"), F.lit(whole).alias("whole"))
+def _cells_in_reach(spots: DataFrame, metres: float) -> DataFrame:
+    north = _degrees(metres)
+    east = north / F.cos(F.radians(F.abs("latitude") + north))
+    for cell, axis, reach in zip(_CELL, map(F.col, SPOT), (north, east)):
+        spots = spots.withColumn(cell, F.explode(grid_span(axis, axis, _first_grid(metres), reach)))
+    return spots
+
+
+def _at_level(rows: DataFrame, cells_per_degree: float, whole: bool = False) -> DataFrame:
+    return rows.withColumns({"cells_per_degree": F.lit(cells_per_degree), "whole": F.lit(whole)})
 
 
 def _pieces_in_reach(probes: DataFrame, spots: DataFrame, metres: float) -> DataFrame:

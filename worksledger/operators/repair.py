@@ -53,7 +53,8 @@ def _cut_edges(edges: DataFrame, key: str, cells_per_degree: int) -> DataFrame:
     x1, y1, x2, y2 = edge_ends("edge")
     in_cells = with_edge_cells(edges, cells_per_degree, SNAP_DEGREES)
     others = in_cells.select(key, *CELL, F.col("edge").alias("other"))
-    meetings = in_cells.join(others, [key, *CELL]).select(key, *_EDGE_ID, F.explode(_meeting_points()).alias("cut"))
+    suspects = materialize(in_cells.join(others, [key, *CELL]).where(_may_meet()))
+    meetings = suspects.select(key, *_EDGE_ID, F.explode(_meeting_points()).alias("cut"))
     cuts = meetings.where(F.isnotnull("cut")).groupBy(key, *_EDGE_ID).agg(F.collect_set("cut").alias("cuts"))
 
     def station(x: Column, y: Column) -> Column:
@@ -75,15 +76,30 @@ def _cut_edges(edges: DataFrame, key: str, cells_per_degree: int) -> DataFrame:
     )
 
 
+def _ends_at(x: Column, y: Column) -> Column:
+    x1, y1, x2, y2 = edge_ends("edge")
+    return ((x == x1) & (y == y1)) | ((x == x2) & (y == y2))
+
+
+def _may_meet() -> Column:
+    """A quick test that clears edges that lie apart, and those that just join at an angle."""
+    x1, y1, x2, y2 = edge_ends("edge")
+    u1, v1, u2, v2 = edge_ends("other")
+    apart = F.greatest(v1 - y2, y1 - v2, F.least(u1, u2) - F.greatest(x1, x2), F.least(x1, x2) - F.greatest(u1, u2))
+    joined = _ends_at(u1, v1) | _ends_at(u2, v2)
+    turn = F.abs((x2 - x1) * (v2 - v1) - (y2 - y1) * (u2 - u1))
+    at_an_angle = turn > SNAP_DEGREES * geometry.edge_length("edge")
+    return (apart <= SNAP_DEGREES) & ~(joined & at_an_angle) & (F.col("edge") != F.col("other"))
+
+
 def _meeting_points() -> Column:
     """Where ``other`` ends on or crosses the inside of ``edge``: three positions or nulls."""
     edge, other = F.col("edge"), F.col("other")
-    x1, y1, x2, y2 = edge_ends(edge)
+    _, y1, _, y2 = edge_ends(edge)
     u1, v1, u2, v2 = edge_ends(other)
 
     def touch(x: Column, y: Column) -> Column:
-        is_end = ((x == x1) & (y == y1)) | ((x == x2) & (y == y2))
-        return F.when(~is_end & (geometry.distance_to_edge(edge, x, y) <= SNAP_DEGREES), F.array(x, y))
+        return F.when(~_ends_at(x, y) & (geometry.distance_to_edge(edge, x, y) <= SNAP_DEGREES), F.array(x, y))
 
     def straddled(line: Column, by: Column) -> Column:
         a1, b1, a2, b2 = edge_ends(by)
@@ -96,8 +112,7 @@ def _meeting_points() -> Column:
     share = before / (before - after)
     x, y = (F.round(start + share * (end - start), CROSSING_DECIMALS) for start, end in ((a1, a2), (b1, b2)))
     crossing = F.array(x, geometry.clamp(y, F.greatest(y1, v1), F.least(y2, v2)))
-    found = F.array(touch(u1, v1), touch(u2, v2), F.when(straddled(edge, other) & straddled(other, edge), crossing))
-    return F.when((v1 <= y2 + SNAP_DEGREES) & (y1 <= v2 + SNAP_DEGREES), found)
+    return F.array(touch(u1, v1), touch(u2, v2), F.when(straddled(edge, other) & straddled(other, edge), crossing))
 
 
 def _outline(pieces: DataFrame, key: str, cells_per_degree: int) -> DataFrame:

@@ -90,7 +90,7 @@ class BoundaryGrid:
         ]
         near = points.join(broadcast_if_small(cells, self.size_bytes, broadcast_limit_bytes), in_cell, "left")
         covering = F.filter("_parts", lambda part: geometry.covers(part["edges"], x, y))
-        codes = F.when(is_finite(x) & is_finite(y), F.array_distinct(covering["code"]))
+        codes = F.when(is_finite_point(), F.array_distinct(covering["code"]))
         return with_computed(near, "_codes", codes).select(
             *points.columns,
             or_zero(F.array_size("_codes")).alias(count),
@@ -98,6 +98,10 @@ class BoundaryGrid:
         )
 
 
+def is_finite_point() -> Column:
+    return is_finite("latitude") & is_finite("longitude")
+
+
 def shape_edges(shapes: DataFrame, *keep: str) -> DataFrame:
     """One row per upward ``edge`` of each shape's ``geometry_json``, with its ``polygon_index``."""
     polygons = F.posexplode(geometry.parse_polygons("geometry_json")).alias("polygon_index", "polygon")
@@ -124,7 +128,7 @@ def nearest_shape(points: DataFrame, shapes: DataFrame, code: str, max_degrees:
     edges = with_edge_cells(shape_edges(distinct_shapes(shapes, code), code), cells_per_degree)
     probes = (
         points.select(*point)
-        .where(is_finite(x) & is_finite(y))
+        .where(is_finite_point())
         .distinct()
         .withColumn("cell_x", F.explode(geometry.grid_span(x, x, cells_per_degree, max_degrees)))
         .withColumn("cell_y", F.explode(geometry.grid_span(y, y, cells_per_degree, max_degrees)))

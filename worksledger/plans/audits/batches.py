@@ -119,6 +119,7 @@ def audit_layer_schema(batches: DataFrame) -> DataFrame:
         "verdict",
         F.when(F.col("verdict") == "MISSING_FIELDS", F.array_join(F.sort_array(missing), ",")).alias("missing_fields"),
         F.when(F.col("verdict") != "INVALID", schema_fingerprint("names")).alias("field_hash"),
+        layer_id_key().alias("id_key"),
     )
 
 
@@ -177,4 +178,4 @@ def offset_pages_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def layer_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each flood download whether the layer still offers paging and every agreed field."""
-    return audit_layer_schema(open_landing(spark, data_dir).batches(FLOOD.kind))
+    return audit_layer_schema(open_landing(spark, data_dir).batches(FLOOD.kind)).drop("id_key")

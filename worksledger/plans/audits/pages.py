@@ -11,7 +11,7 @@ from worksledger.catalog import job
 from worksledger.functions import first_label
 from worksledger.functions.documents import member, quote_fractions
 from worksledger.functions.text import content_hash, has_text
-from worksledger.operators.frames import union_all, with_computed, with_document
+from worksledger.operators.frames import labelled_union, with_computed, with_document
 from worksledger.operators.joins import join_groups
 from worksledger.scratch import materialize
 from worksledger.sources.feeds import FEEDS, Feed, with_id_key
@@ -86,7 +86,7 @@ def audit_required_fields(pages: DataFrame, feed: Feed) -> DataFrame:
 def audit_record_ids(pages: DataFrame, feed: Feed) -> DataFrame:
     """``audit_envelope`` for pages with an ``id_key``, adding the ``ids`` of their records as written."""
     before_id = F.concat(F.lit(r'"\Q'), F.replace("id_key", F.lit("\\")), F.lit(r'\E"\s*:'))
-    audited = audit_envelope(pages, feed, F.coalesce(quote_fractions("body", before_id), "body"))
+    audited = audit_envelope(pages, feed, quote_fractions("body", before_id))
     if feed.id_key:
         ids = member("document", feed.records_path, f"array<struct<{feed.id_key}:string>>")[feed.id_key]
     else:
@@ -124,7 +124,7 @@ def detect_page_overlaps(pages: DataFrame, feed: Feed) -> DataFrame:
 
 def for_both_feeds(audit: Callable[[Feed], DataFrame]) -> DataFrame:
     """The rows of an audit of each feed, led by their ``source_kind``."""
-    return union_all(audit(feed).select(F.lit(feed.kind).alias("source_kind"), "*") for feed in FEEDS)
+    return labelled_union("source_kind", {feed.kind: audit(feed) for feed in FEEDS})
 
 
 def keyed_pages(landing: Landing, feed: Feed) -> DataFrame:

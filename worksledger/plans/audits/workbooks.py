@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksledger.catalog import job
@@ -36,17 +36,26 @@ REGISTER_HEADERS = HeaderAliases(
 )
 
 
-def choose_workbook(files: DataFrame, file_name: str | None = None) -> DataFrame:
-    """Per folder, the one workbook called ``file_name``, or else named as the publication itself."""
+def is_workbook() -> Column:
+    return ends_with_any("file_path", SUFFIXES["places"]) & ~is_stray()
+
+
+def is_publication(file_name: str | None = None) -> Column:
+    """True for a workbook called ``file_name``, or else named as the publication and not its summary."""
     name = file_basename("file_path")
-    workbook = ends_with_any(name, SUFFIXES["places"]) & ~is_stray()
-    named = name == file_name if file_name else contains_any(name, ["publication"]) & ~contains_any(name, ["summary"])
-    candidates = F.count_if(workbook & named)
+    by_rule = contains_any(name, ["publication"]) & ~contains_any(name, ["summary"])
+    return is_workbook() & (name == file_name if file_name else by_rule)
+
+
+def choose_workbook(files: DataFrame, file_name: str | None = None) -> DataFrame:
+    """Per folder, the publication among its workbooks if there is exactly one."""
+    candidate = F.when(is_publication(file_name), F.col("file_path"))
+    candidates = F.count(candidate)
     return files.groupBy("folder").agg(
-        F.count_if(workbook).alias("workbook_count"),
+        F.count_if(is_workbook()).alias("workbook_count"),
         candidates.alias("candidate_count"),
         first_label({"SELECTED": candidates == 1, "NONE": candidates == 0}, "SEVERAL").alias("verdict"),
-        F.when(candidates == 1, F.min(F.when(workbook & named, F.col("file_path")))).alias("file_path"),
+        F.when(candidates == 1, F.min(candidate)).alias("file_path"),
     )
 
 

@@ -37,7 +37,7 @@ def prepare_contracts(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES)
     """Audit the contract downloads, and type the records of those that pass."""
     batches, pages = _downloads(landing, CONTRACTS, run)
     lacks_id = F.exists("ids", lambda record_id: record_id.isNull())
-    facts = _page_facts(pages, CONTRACTS, lacks_id, numbered_page_facts())
+    facts = _page_facts(batches, pages, CONTRACTS, lacks_id, numbered_page_facts())
     paging = audit_numbered_pages(batches, facts, run.sample_pages, rules)
     audited = batches.drop("source_total").join(paging, "run_id").withColumn("field_hash", F.lit(None).cast("string"))
     verdicts = _admit(audited, facts)
@@ -56,7 +56,7 @@ def prepare_components(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES)
     """Audit the flood downloads, the layer's schema first, and type the features of those that pass."""
     batches, pages = _downloads(landing, FLOOD, run)
     lacks_id = F.exists("ids", lambda record_id: to_long(record_id).isNull())
-    facts = _page_facts(pages, FLOOD, lacks_id, offset_page_facts())
+    facts = _page_facts(batches, pages, FLOOD, lacks_id, offset_page_facts())
     paging = audit_offset_pages(batches, facts, run.sample_pages, rules).withColumnRenamed("verdict", "paging")
     audited = batches.join(audit_layer_schema(batches), "run_id").join(paging, "run_id")
     verdicts = _admit(audited.withColumn("verdict", _unless_refused(F.col("paging"))), facts)
@@ -77,16 +77,15 @@ def _downloads(landing: Landing, feed: Feed, run: Run) -> tuple[DataFrame, DataF
     if run.is_sample:
         batches = batches.withColumn("run_mode", F.lit(run.mode))
         pages = pages.where(F.col("page_number").between(1, run.sample_pages))
-    batches = batches.where(F.col("run_mode") == run.mode)
-    return batches, with_id_key(pages, batches, feed)
+    return batches.where(F.col("run_mode") == run.mode), pages
 
 
-def _page_facts(pages: DataFrame, feed: Feed, lacks_id: Column, paging_facts: list[Column]) -> DataFrame:
+def _page_facts(batches: DataFrame, pages: DataFrame, feed: Feed, lacks_id: Column, paging: list[Column]) -> DataFrame:
     """All that the audits and manifests need, from one pass over the page bodies."""
     return materialize(
-        audit_record_ids(pages, feed).select(
+        audit_record_ids(with_id_key(pages, batches, feed), feed).select(
             *manifest_page_facts(),
-            *paging_facts,
+            *paging,
             lacks_fields(feed).alias("lacks_fields"),
             lacks_id.alias("lacks_id"),
             page_fingerprint().alias("fingerprint"),
@@ -105,14 +104,12 @@ def _admit(audited: DataFrame, facts: DataFrame) -> DataFrame:
         PASS,
     )
     judged = audited.join(facts.groupBy("run_id").agg(on_records.alias("on_records")), "run_id", "left")
-    return materialize(
-        judged.select(
-            *["run_id", "source_kind", "run_mode", "started_at", "source_total", "field_hash"],
-            F.col("run_id").alias("delivery"),
-            _unless_refused(F.col("on_records")).alias("verdict"),
-            F.col("records_received").alias("records"),
-        )
-    )
+    outcome = {
+        "delivery": F.col("run_id"),
+        "verdict": _unless_refused(F.col("on_records")),
+        "records": F.col("records_received"),
+    }
+    return materialize(judged.withColumns(outcome).drop("layer_metadata"))
 
 
 def _unless_refused(next_verdict: Column) -> Column:
@@ -120,7 +117,7 @@ def _unless_refused(next_verdict: Column) -> Column:
 
 
 def _accepted_pages(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return with_document(pages.join(verdicts.where(passed()).select("run_id", "started_at"), "run_id"), "body")
+    return with_document(pages.join(verdicts.where(passed()), "run_id"), "body")
 
 
 def _stamp(rows: DataFrame) -> DataFrame:

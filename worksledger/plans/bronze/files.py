@@ -10,15 +10,15 @@ from worksledger.functions import first_label
 from worksledger.functions.casts import to_long, ungrouped
 from worksledger.functions.codes import is_valid_code, normalize_code, pad_code
 from worksledger.functions.documents import member
-from worksledger.functions.text import content_hash, decode_utf8, empty_to_null, file_basename
+from worksledger.functions.text import content_hash, decode_utf8, empty_to_null
 from worksledger.operators.frames import with_computed, with_document
 from worksledger.operators.headers import apply_header_mapping, detect_header_row, number_source_rows
 from worksledger.plans import layers
 from worksledger.plans.audits import PASS
 from worksledger.plans.audits.files import audit_census_responses, audit_feature_collections, map_metadata
 from worksledger.plans.audits.manifests import describe_folders
-from worksledger.plans.audits.workbooks import REGISTER_HEADERS, choose_workbook
-from worksledger.plans.bronze.load import Load, passed, with_lineage
+from worksledger.plans.audits.workbooks import REGISTER_HEADERS, choose_workbook, is_publication
+from worksledger.plans.bronze.load import LINEAGE, Load, passed, with_lineage
 from worksledger.rules import DEFAULT_RULES, Rules
 from worksledger.run import Run
 from worksledger.scratch import materialize
@@ -30,43 +30,31 @@ from worksledger.sources.workbooks import read_sheet_rows
 # The register's older codes have nine digits.
 CORRESPONDENCE_WIDTH = 9
 
-_STAMPS = ("load_ts", "run_id", "source_system", "source_url", "source_file", "source_release")
-
 
 def prepare_places(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES) -> Load:
     """Find the register in each delivery, and type the rows of the workbooks that are sound."""
     files = landing.files("places")
-    choices = choose_workbook(files, rules.workbook_name).select("folder", "file_path", "candidate_count")
-    chosen = files.join(choices, "file_path", "left_semi")
-    sheet_rows = materialize(read_sheet_rows(chosen))
+    # Every candidate is decoded where it is read; which one counts is settled on the results.
+    candidates = files.where(is_publication(rules.workbook_name))
+    sheet_rows = materialize(read_sheet_rows(candidates))
     layouts = materialize(detect_header_row(sheet_rows, REGISTER_HEADERS, rules.header_search_rows))
     places = _typed_places(apply_header_mapping(sheet_rows, layouts, REGISTER_HEADERS, "psgc_code"))
 
     invalid = {"bad_codes": ~is_valid_code("psgc_code"), "empty_names": F.col("name") == ""}
-    faults = [F.bool_or(condition).alias(name) for name, condition in invalid.items()]
-    contents = places.groupBy("file_path").agg(F.count("*").alias("records"), *faults)
-    on_rows = first_label(
-        {"NO_DATA_ROWS": F.isnull("records"), "BAD_CODE": F.col("bad_codes"), "EMPTY_NAME": F.col("empty_names")}, PASS
-    )
-    verdict = first_label(
-        {
-            "NO_PUBLICATION": F.col("candidate_count") == 0,
-            "SEVERAL_PUBLICATIONS": F.col("candidate_count") > 1,
-            "NOT_XLSX": F.isnull("verdict"),
-        },
-        F.when(F.col("verdict") == "OK", on_rows).otherwise(F.col("verdict")),
+    contents = places.groupBy("file_path").agg(
+        F.count("*").alias("records"), *[F.bool_or(fault).alias(name) for name, fault in invalid.items()]
     )
-    deliveries = (
-        choices.join(fingerprint_files(chosen).drop("folder"), "file_path", "left")
-        .join(layouts.select("file_path", "verdict"), "file_path", "left")
+    workbooks = (
+        fingerprint_files(candidates)
+        .join(layouts.select("file_path", F.col("verdict").alias("layout")), "file_path", "left")
         .join(contents, "file_path", "left")
     )
-    verdicts = materialize(deliveries.withColumns({"verdict": verdict, "delivery": F.col("folder")}))
+    deliveries = choose_workbook(files, rules.workbook_name).join(workbooks, ["folder", "file_path"], "left")
+    verdicts = materialize(deliveries.withColumns({"delivery": F.col("folder"), "verdict": _register_verdict()}))
 
     accepted = verdicts.where(passed())
     rows = places.join(accepted.select("file_path", F.col("sha256").alias("source_sha256")), "file_path")
-    rows = rows.withColumns({"source_file": file_basename("file_path"), "source_release": F.lit(rules.register_release)})
-    rows = with_lineage(rows, "places", landing, run, rules)
+    rows = with_lineage(rows.withColumn("source_release", F.lit(rules.register_release)), "places", landing, run, rules)
     return Load("places", layers.PLACE_MASTER, verdicts, rows, describe_folders(accepted, run), invalid)
 
 
@@ -75,72 +63,51 @@ def prepare_population(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES)
     audited = audit_census_responses(landing.files("population"), rules)
     findings = [F.col("file_path").alias("delivery"), "verdict", F.col("row_count").alias("records")]
     verdicts = materialize(fingerprint_files(audited, *findings))
-    hashed = with_computed(audited.where(passed()), "source_sha256", content_hash("file_bytes"))
-    rows = hashed.select("file_path", "source_sha256", F.inline("entries")).select(
-        "file_path",
-        "psgc_code",
-        "parameter_code",
-        "population",
-        F.lit(rules.census_year).alias("population_year"),
-        F.to_json("element").alias("source_record_json"),
-        "source_sha256",
-        file_basename("file_path").alias("source_file"),
+    return Load(
+        kind="population",
+        table=layers.POPULATION_COUNTS,
+        verdicts=verdicts,
+        rows=with_lineage(_typed_counts(audited.where(passed()), rules), "population", landing, run, rules),
+        manifests=describe_folders(verdicts.where(passed()), run),
+        invalid={"negative_counts": F.col("population") < 0},
     )
-    rows = with_lineage(rows, "population", landing, run, rules)
-    manifests = describe_folders(verdicts.where(passed()), run)
-    invalid = {"negative_counts": F.col("population") < 0}
-    return Load("population", layers.POPULATION_COUNTS, verdicts, rows, manifests, invalid)
 
 
 def prepare_boundaries(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES) -> Load:
     """Audit each folder of boundary files, and type the features of those that are sound throughout."""
     files = discover_files(landing.files("boundaries"))
-    features = member("document", "$.features", "array<variant>")
-    on_features = first_label(
-        {
-            "BAD_CODE": F.exists("features", lambda feature: ~is_valid_code(_feature_code(feature))),
-            "NULL_GEOMETRY": F.exists("features", lambda feature: _feature_geometry(feature).isNull()),
-        }
-    )
-    fault = F.when(passed(), on_features).otherwise(F.col("verdict"))
-    audited = with_computed(audit_feature_collections(files), "features", features)
-    facts = materialize(fingerprint_files(audited, fault.alias("fault"), F.col("parsed_features").alias("records")))
+    facts = materialize(_map_file_facts(files))
     first_fault = F.min(F.concat("fault", F.lit(" in "), "file_path"))
-    verdicts = facts.groupBy(F.col("folder").alias("delivery")).agg(
-        F.coalesce(first_fault, first_label({"NO_FEATURES": F.sum("records") == 0}, PASS)).alias("verdict"),
-        F.sum("records").alias("records"),
+    verdicts = materialize(
+        facts.groupBy(F.col("folder").alias("delivery")).agg(
+            F.coalesce(first_fault, first_label({"NO_FEATURES": F.sum("records") == 0}, PASS)).alias("verdict"),
+            F.sum("records").alias("records"),
+        )
     )
-    verdicts = materialize(verdicts)
-
     accepted = verdicts.where(passed()).select(F.col("delivery").alias("folder"))
-    loaded = with_document(files.join(accepted, "folder"), decode_utf8("file_bytes"))
-    labels = F.struct(*[map_metadata(key).alias(key) for key in ("psgc_type", "psgc_version", "namria_version")])
-    feature = F.col("feature")
-    rows = (
-        with_computed(loaded, "labels", labels)
-        .select("file_path", "folder", "labels", F.posexplode(features).alias("position", "feature"))
-        .select(
-            "file_path",
-            "position",
-            "folder",
-            _feature_property(feature, "psgc_id").alias("source_feature_id"),
-            _feature_code(feature).alias("psgc_code"),
-            F.coalesce(_feature_property(feature, "psgc_type"), "labels.psgc_type").alias("administrative_level"),
-            F.to_json(member(feature, "$.properties")).alias("properties_json"),
-            F.to_json(_feature_geometry(feature)).alias("geometry_json"),
-            F.col("labels.psgc_version").alias("source_psgc_version"),
-            F.col("labels.namria_version").alias("source_boundary_version"),
-            file_basename("file_path").alias("source_file"),
-        )
+    return Load(
+        kind="boundaries",
+        table=layers.BOUNDARY_SHAPES,
+        verdicts=verdicts,
+        rows=with_lineage(_typed_shapes(files.join(accepted, "folder")), "boundaries", landing, run, rules),
+        manifests=describe_folders(facts.join(accepted, "folder"), run),
+        invalid={
+            "bad_codes": ~is_valid_code("psgc_code"),
+            "null_levels": F.isnull("administrative_level"),
+            "null_geometry": F.isnull("geometry_json"),
+        },
     )
-    rows = with_lineage(rows, "boundaries", landing, run, rules)
-    invalid = {
-        "bad_codes": ~is_valid_code("psgc_code"),
-        "null_levels": F.isnull("administrative_level"),
-        "null_geometry": F.isnull("geometry_json"),
+
+
+def _register_verdict() -> Column:
+    """A delivery's first fault: in the choice of its workbook, in the layout, or in the rows."""
+    in_choice = {
+        "NO_PUBLICATION": F.col("candidate_count") == 0,
+        "SEVERAL_PUBLICATIONS": F.col("candidate_count") > 1,
+        "NOT_XLSX": F.isnull("layout"),
     }
-    manifests = describe_folders(facts.join(accepted, "folder"), run)
-    return Load("boundaries", layers.BOUNDARY_SHAPES, verdicts, rows, manifests, invalid)
+    in_rows = {"NO_DATA_ROWS": F.isnull("records"), "BAD_CODE": F.col("bad_codes"), "EMPTY_NAME": F.col("empty_names")}
+    return F.coalesce(first_label(in_choice), F.nullif("layout", F.lit("OK")), first_label(in_rows, PASS))
 
 
 def _typed_places(rows: DataFrame) -> DataFrame:
@@ -161,6 +128,55 @@ def _typed_places(rows: DataFrame) -> DataFrame:
     )
 
 
+def _typed_counts(responses: DataFrame, rules: Rules) -> DataFrame:
+    hashed = with_computed(responses, "source_sha256", content_hash("file_bytes"))
+    return hashed.select("file_path", "source_sha256", F.inline("entries")).select(
+        "file_path",
+        "psgc_code",
+        "parameter_code",
+        "population",
+        F.lit(rules.census_year).alias("population_year"),
+        F.to_json("element").alias("source_record_json"),
+        "source_sha256",
+    )
+
+
+def _map_file_facts(files: DataFrame) -> DataFrame:
+    """Each boundary file's fingerprint, its number of ``records`` and its first ``fault``, if any."""
+    in_features = first_label(
+        {
+            "BAD_CODE": F.exists("features", lambda feature: ~is_valid_code(_feature_code(feature))),
+            "NULL_GEOMETRY": F.exists("features", lambda feature: _feature_geometry(feature).isNull()),
+        }
+    )
+    fault = F.when(passed(), in_features).otherwise(F.col("verdict"))
+    audited = with_computed(audit_feature_collections(files), "features", _features())
+    return fingerprint_files(audited, fault.alias("fault"), F.col("parsed_features").alias("records"))
+
+
+def _typed_shapes(files: DataFrame) -> DataFrame:
+    labels = F.struct(*[map_metadata(key).alias(key) for key in ("psgc_type", "psgc_version", "namria_version")])
+    labelled = with_computed(with_document(files, decode_utf8("file_bytes")), "labels", labels)
+    features = labelled.select("file_path", "folder", "labels", F.posexplode(_features()).alias("position", "feature"))
+    feature = F.col("feature")
+    return features.select(
+        "file_path",
+        "position",
+        "folder",
+        _feature_property(feature, "psgc_id").alias("source_feature_id"),
+        _feature_code(feature).alias("psgc_code"),
+        F.coalesce(_feature_property(feature, "psgc_type"), "labels.psgc_type").alias("administrative_level"),
+        F.to_json(member(feature, "$.properties")).alias("properties_json"),
+        F.to_json(_feature_geometry(feature)).alias("geometry_json"),
+        F.col("labels.psgc_version").alias("source_psgc_version"),
+        F.col("labels.namria_version").alias("source_boundary_version"),
+    )
+
+
+def _features() -> Column:
+    return member("document", "$.features", "array<variant>")
+
+
 def _feature_property(feature: Column, key: str) -> Column:
     return member(feature, f"$.properties.{key}", "string")
 
@@ -179,7 +195,7 @@ def bronze_places_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Publish the rows of every sound register workbook, whatever its layout, as a Bronze table."""
     run = Run()
     load = prepare_places(open_landing(spark, data_dir), run)
-    return load.publish(Warehouse(spark, warehouse_dir), run).drop(*_STAMPS)
+    return load.publish(Warehouse(spark, warehouse_dir), run).drop(*LINEAGE, "source_release")
 
 
 @job
@@ -187,7 +203,7 @@ def bronze_population_load(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Publish the counts of every sound census response as a Bronze table."""
     run = Run()
     load = prepare_population(open_landing(spark, data_dir), run)
-    return load.publish(Warehouse(spark, warehouse_dir), run).drop(*_STAMPS)
+    return load.publish(Warehouse(spark, warehouse_dir), run).drop(*LINEAGE)
 
 
 @job
@@ -195,4 +211,4 @@ def bronze_boundaries_load(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Publish the features of every sound folder of maps as a Bronze table, geometry intact."""
     run = Run()
     load = prepare_boundaries(open_landing(spark, data_dir), run)
-    return load.publish(Warehouse(spark, warehouse_dir), run).drop(*_STAMPS)
+    return load.publish(Warehouse(spark, warehouse_dir), run).drop(*LINEAGE)

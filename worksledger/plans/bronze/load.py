@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from worksledger.errors import MissingInput
 from worksledger.functions.numbers import or_zero
+from worksledger.functions.text import file_basename
 from worksledger.operators.quality import Gate
 from worksledger.plans.audits import PASS
 from worksledger.plans.audits.refusals import report_refusals
@@ -17,6 +18,8 @@ from worksledger.run import Run
 from worksledger.sources.landing import Landing
 from worksledger.sources.warehouse import Table, Warehouse
 
+LINEAGE = ("load_ts", "run_id", "source_file", "source_system", "source_url")
+
 SOURCE_SYSTEMS = {
     "contracts": "Public works contract feed",
     "flood": "Flood-control map layer",
@@ -52,7 +55,7 @@ class Load:
         refused = self.verdicts.where(~passed()).select("delivery", F.col("verdict").alias("reason"))
         report_refusals(warehouse, run, self.kind, refused, fatal=required)
         received = self.verdicts.where(passed()).agg(or_zero(F.sum("records"))).first()[0]
-        if not received and (required or warehouse.exists(table) and not warehouse.read(table).isEmpty()):
+        if not received and (required or (warehouse.exists(table) and not warehouse.read(table).isEmpty())):
             raise MissingInput(f"no sound {self.kind} delivery has landed")
         warehouse.publish(table, self.rows, Gate(invalid=self.invalid, expected_rows=received))
         warehouse.write_manifests(self.kind, self.manifests, run)
@@ -70,6 +73,6 @@ def source_labels(kind: str, landing: Landing, rules: Rules) -> dict[str, Column
 
 
 def with_lineage(rows: DataFrame, kind: str, landing: Landing, run: Run, rules: Rules) -> DataFrame:
-    """Stamp rows with the time and id of the run that loads them, and with their source."""
-    stamps = {"load_ts": F.lit(run.started_at), "run_id": F.lit(run.run_id)}
+    """Stamp rows with the time and id of the run that loads them, and with their source and file."""
+    stamps = {"load_ts": F.lit(run.started_at), "run_id": F.lit(run.run_id), "source_file": file_basename("file_path")}
     return rows.withColumns(stamps | source_labels(kind, landing, rules))

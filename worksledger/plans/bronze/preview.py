@@ -1,0 +1,24 @@
+"""A dry run of the five Bronze loads."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from worksledger.catalog import job
+from worksledger.operators.frames import labelled_union
+from worksledger.plans.bronze.feeds import prepare_components, prepare_contracts
+from worksledger.plans.bronze.files import prepare_boundaries, prepare_places, prepare_population
+from worksledger.plans.bronze.load import passed
+from worksledger.run import Run
+from worksledger.sources.landing import open_landing
+
+
+@job
+def delivery_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every landed delivery how many rows it would load, or why none, and publish nothing."""
+    landing, run = open_landing(spark, data_dir), Run()
+    sources = prepare_contracts, prepare_components, prepare_places, prepare_population, prepare_boundaries
+    loads = [prepare(landing, run) for prepare in sources]
+    columns = "delivery", "verdict", F.when(passed(), F.col("records")).otherwise(0).alias("rows_to_load")
+    return labelled_union("source_kind", {load.kind: load.verdicts.select(*columns) for load in loads})

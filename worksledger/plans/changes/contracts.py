@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from worksledger.catalog import job
 from worksledger.functions import first_label
 from worksledger.functions.times import utc_date
-from worksledger.operators.keys import drop_blank_keys
-from worksledger.operators.ordered import consecutive_runs
+from worksledger.operators.ordered import consecutive_runs, first_of_run, last_of_run
 from worksledger.operators.quality import Gate
 from worksledger.plans.bronze.feeds import prepare_contracts
 from worksledger.plans.layers import CURRENT_CONTRACTS
-from worksledger.plans.silver.contracts import current_contracts, read_current_contracts
+from worksledger.plans.silver.contracts import CONTRACT, by_contract, current_contracts, read_current_contracts
 from worksledger.run import Run
 from worksledger.scratch import materialize
 from worksledger.sources.feeds import CONTRACTS
@@ -49,13 +48,14 @@ def upsert_contracts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 def contract_versions(records: DataFrame) -> DataFrame:
     """One row per period in which a contract's status, budget, payment and progress stayed the same."""
-    sightings = drop_blank_keys(records, "contract_id").select("contract_id", *SIGHTING_ORDER, *VERSIONED_FIELDS)
-    return consecutive_runs(sightings, ["contract_id"], SIGHTING_ORDER, VERSIONED_FIELDS).select(
+    sightings = by_contract(records).select(*CONTRACT, *SIGHTING_ORDER, *VERSIONED_FIELDS)
+    valid_from = F.min("load_ts").alias("valid_from")
+    return consecutive_runs(sightings, CONTRACT, SIGHTING_ORDER, VERSIONED_FIELDS, [valid_from]).select(
         "contract_id",
         F.col("run_number").cast("int").alias("version"),
         *VERSIONED_FIELDS,
-        F.col("run_start.load_ts").alias("valid_from"),
-        F.col("next_start.load_ts").alias("valid_to"),
+        "valid_from",
+        F.col("next_start").alias("valid_to"),
         F.col("run_rows").alias("sightings"),
     )
 
@@ -66,10 +66,9 @@ def changes_since(records: DataFrame, cutoff: datetime) -> DataFrame:
     Both snapshots come out of one aggregate, so the records are read and shuffled once.
     """
     state, order = F.struct(*COMPARED_FIELDS), F.struct(*SIGHTING_ORDER)
-    snapshots = (
-        drop_blank_keys(records, "contract_id")
-        .groupBy("contract_id")
-        .agg(F.max_by(state, F.when(F.col("load_ts") < cutoff, order)).alias("old"), F.max_by(state, order).alias("new"))
+    before_cutoff = F.max_by(state, F.when(F.col("load_ts") < cutoff, order))
+    snapshots = by_contract(records).groupBy(*CONTRACT).agg(
+        before_cutoff.alias("old"), F.max_by(state, order).alias("new")
     )
     old, new = F.col("old"), F.col("new")
     changed = [F.when(~old[name].eqNullSafe(new[name]), name) for name in COMPARED_FIELDS]
@@ -83,26 +82,28 @@ def changes_since(records: DataFrame, cutoff: datetime) -> DataFrame:
 
 def find_stalled(records: DataFrame, min_days: int = 90) -> DataFrame:
     """Ongoing, unfinished contracts whose reported progress has stood still for ``min_days``."""
-    reports = drop_blank_keys(records, "contract_id").where(F.isnotnull("progress"))
-    order = F.struct(*SIGHTING_ORDER)
+    reports = by_contract(records).where(F.isnotnull("progress"))
+    ongoing = (F.col("status") == "On-Going").alias("ongoing")
     stretches = consecutive_runs(
-        reports.select("contract_id", *SIGHTING_ORDER, "progress", "status", "amount_paid"),
-        ["contract_id"],
+        reports.select(*CONTRACT, *SIGHTING_ORDER, "progress", "amount_paid", ongoing),
+        CONTRACT,
         SIGHTING_ORDER,
         ["progress"],
         aggregates=[
-            F.max_by("status", order).alias("last_status"),
-            (F.max_by("amount_paid", order) - F.min_by("amount_paid", order)).alias("paid_during_stall"),
+            utc_date(F.min("load_ts")).alias("stalled_since"),
+            utc_date(F.max("load_ts")).alias("last_seen"),
+            last_of_run("ongoing").alias("ongoing"),
+            (last_of_run("amount_paid") - first_of_run("amount_paid")).alias("paid_during_stall"),
         ],
     )
-    since, until = utc_date("run_start.load_ts"), utc_date("run_end.load_ts")
-    unfinished = F.isnull("next_start") & (F.col("last_status") == "On-Going") & (F.col("progress") < 100)
-    return stretches.where(unfinished & (F.datediff(until, since) >= min_days)).select(
+    days = F.datediff("last_seen", "stalled_since")
+    unfinished = stretches.where("next_start is null and ongoing and progress < 100")
+    return unfinished.where(days >= min_days).select(
         "contract_id",
         "progress",
-        since.alias("stalled_since"),
-        until.alias("last_seen"),
-        F.datediff(until, since).alias("stalled_days"),
+        "stalled_since",
+        "last_seen",
+        days.alias("stalled_days"),
         F.col("run_rows").alias("sightings"),
         "paid_during_stall",
     )
@@ -116,7 +117,9 @@ def contract_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
         known = read_current_contracts(spark, data_dir).select(*STORED_COLUMNS)
         warehouse.publish(CURRENT_CONTRACTS, known, Gate("contract_id"))
     merged = upsert_contracts(warehouse, prepare_contracts(open_landing(spark, data_dir), Run()).rows)
-    return merged.select("contract_id", "action", *VERSIONED_FIELDS, "contractor", "completion_date", "load_ts", "run_id")
+    return merged.select(
+        "contract_id", "action", *VERSIONED_FIELDS, "contractor", "completion_date", "load_ts", "run_id"
+    )
 
 
 @job

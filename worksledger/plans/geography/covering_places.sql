@@ -1,7 +1,8 @@
--- Each point of either feed or their merge, with every current place, of any level, whose shape covers it.
+-- Each reported, swapped or merged point, with every current place, of any level, whose shape covers it.
 WITH edges AS MATERIALIZED ${shape_edges},
 points AS (
     SELECT longitude AS x, latitude AS y FROM contract_records
+    UNION SELECT latitude, longitude FROM contract_records
     UNION SELECT longitude, latitude FROM flood_components
     UNION SELECT longitude, latitude FROM ${merge_contract_sources}
 ), boxes AS (

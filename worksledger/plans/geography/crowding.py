@@ -38,8 +38,9 @@ def count_neighbours(contracts: DataFrame, metres: float = NEARBY_METRES, crowd:
         .agg((F.sum("count") - 1).alias("neighbours"), F.min(other_first).alias("other_first"))
         .where("neighbours > 0")
     )
+    kinds = contracts.select(*SPOT, "category").distinct()
     alike = (
-        near.around(contracts.select(*SPOT, "category").distinct(), members.groupBy(*BLOCK, "category").count(), ["category"])
+        near.around(kinds, members.groupBy(*BLOCK, "category").count(), same=["category"])
         .groupBy(*SPOT, "category")
         .agg((F.sum("count") - 1).alias("alike"))
         .where("alike > 0")

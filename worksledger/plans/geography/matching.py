@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksledger.catalog import job
-from worksledger.functions.casts import is_finite
 from worksledger.functions.codes import TOWN, ancestor_code
+from worksledger.functions.flags import flag_outside_country
 from worksledger.functions.text import comparable_text
 from worksledger.operators.joins import join_groups
-from worksledger.operators.spatial import BoundaryGrid, nearest_shape
+from worksledger.operators.spatial import BoundaryGrid, is_finite_point, nearest_shape
 from worksledger.plans.silver.contracts import read_current_contracts
-from worksledger.plans.silver.places import MATCHED, read_boundaries, read_places, town_grid, town_shapes, with_place
+from worksledger.plans.silver.places import (
+    current_shapes,
+    read_boundaries,
+    read_places,
+    town_grid,
+    town_shapes,
+    with_place,
+)
 from worksledger.scratch import materialize
 from worksledger.sources.tables import read_table
 
@@ -28,7 +35,7 @@ def locate_records(records: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 def locate_in_barangays(contracts: DataFrame, boundaries: DataFrame, places: DataFrame) -> DataFrame:
     """For each contract, how many barangays cover its point, and which if only one does."""
-    villages = boundaries.where((F.col("psgc_match_status") == MATCHED) & F.col("administrative_level").isin(*BARANGAY_LEVELS))
+    villages = current_shapes(boundaries).where(F.col("administrative_level").isin(*BARANGAY_LEVELS))
     located = BoundaryGrid.build(villages, "psgc_code").locate(contracts, "psgc_code", "match_count")
     return with_place(located, places).select(
         "contract_id",
@@ -41,8 +48,8 @@ def locate_in_barangays(contracts: DataFrame, boundaries: DataFrame, places: Dat
 
 def suggest_nearest_towns(contracts: DataFrame, boundaries: DataFrame, max_degrees: float = 0.1) -> DataFrame:
     """For each contract whose point no town covers, the nearest town within ``max_degrees``, if any."""
-    points = contracts.select("contract_id", "latitude", "longitude").where(is_finite("latitude") & is_finite("longitude"))
-    strays = materialize(town_grid(boundaries).locate(points, "psgc_code", "towns").where("towns = 0"))
+    located = town_grid(boundaries).locate(contracts.where(is_finite_point()), "psgc_code", "towns")
+    strays = materialize(located.where("towns = 0").select("contract_id", "latitude", "longitude"))
     nearest = nearest_shape(strays, town_shapes(boundaries), "psgc_code", max_degrees)
     suggested = join_groups(strays, nearest, ["latitude", "longitude"], "left")
     return suggested.select("contract_id", "nearest_code", "distance_degrees")
@@ -51,15 +58,24 @@ def suggest_nearest_towns(contracts: DataFrame, boundaries: DataFrame, max_degre
 def find_place_mismatches(components: DataFrame, boundaries: DataFrame, places: DataFrame) -> DataFrame:
     """The components that name a municipality other than the one, by any of its names, they lie in."""
     reported = comparable_text("reported_municipality").alias("reported_name")
-    points = components.select("object_id", "contract_id", "latitude", "longitude", reported).where("reported_name != ''")
+    points = components.select("object_id", "contract_id", "latitude", "longitude", reported)
     names = places.select(
         "psgc_code", comparable_text("name").alias("located_name"), comparable_text("old_name").alias("former_name")
     )
     located = town_grid(boundaries).locate(points, "psgc_code", "towns").join(names, "psgc_code")
-    mismatches = located.where("reported_name != located_name and reported_name is distinct from former_name")
+    mismatches = located.where("reported_name not in ('', located_name) and reported_name is distinct from former_name")
     return mismatches.select("object_id", "contract_id", "psgc_code", "located_name", "reported_name").distinct()
 
 
+def find_swapped_points(contracts: DataFrame, boundaries: DataFrame, places: DataFrame) -> DataFrame:
+    """The contracts that lie abroad, but in exactly one town once their coordinates change places."""
+    swapped = contracts.where(flag_outside_country()).select(
+        "contract_id", F.col("longitude").alias("latitude"), F.col("latitude").alias("longitude")
+    )
+    located = town_grid(boundaries).locate(swapped, "psgc_code", "towns").where("towns = 1")
+    return with_place(located, places).select(*swapped.columns, "psgc_code", "place_name")
+
+
 @job
 def point_to_place_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every point that the contract feed ever reported to the one town that covers it."""
@@ -79,6 +95,13 @@ def nearest_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_nearest_towns(read_current_contracts(spark, data_dir), read_boundaries(spark, data_dir))
 
 
+@job
+def swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the right point and town for contracts whose latitude and longitude were mixed up."""
+    contracts = read_current_contracts(spark, data_dir)
+    return find_swapped_points(contracts, read_boundaries(spark, data_dir), read_places(spark, data_dir))
+
+
 @job
 def reported_place_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the flood components whose coordinates lie in another town than the one they name."""

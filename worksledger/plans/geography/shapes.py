@@ -65,7 +65,8 @@ def find_neighbours(shapes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
     edges = shape_edges(distinct_shapes(levelled, "shape_level", "psgc_code"), "shape_level", "psgc_code")
     same_edge = ["shape_level", "x1", "y1", "x2", "y2"]
-    sides = materialize(edges.select("shape_level", "edge.*", "psgc_code").distinct())
+    sides = edges.where(geometry.has_length("edge")).select("shape_level", "edge.*", "psgc_code")
+    sides = materialize(sides.distinct())
     shared = sides.toDF(*same_edge, "code_a").join(sides.toDF(*same_edge, "code_b"), same_edge).where("code_a < code_b")
     return shared.groupBy("shape_level", "code_a", "code_b").agg(
         F.count("*").alias("shared_edges"),

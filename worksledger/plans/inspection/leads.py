@@ -33,7 +33,11 @@ def queue_reviews(projects: DataFrame) -> DataFrame:
     flagged = [F.when(F.col(flag), reason) for reason, flag in REVIEW_REASONS.items()]
     reasons = F.array_compact(F.array(*flagged, F.nullif("psgc_match_status", F.lit(MATCHED))))
     entries = projects.withColumn("reasons", reasons).select(
-        "contract_id", F.explode("reasons").alias("reason"), "deo", "reported_budget", F.size("reasons").alias("reason_count")
+        "contract_id",
+        F.explode("reasons").alias("reason"),
+        "deo",
+        "reported_budget",
+        F.size("reasons").alias("reason_count"),
     )
     queued = ranked(entries, ["deo", "reason"], [F.desc_nulls_last("reported_budget"), "contract_id"])
     return queued.select(*entries.columns, F.col("position").alias("queue_position"))
@@ -49,8 +53,9 @@ def find_repeated_works(contracts: DataFrame) -> DataFrame:
             *work, "contract_id", "infra_year", "reported_budget"
         )
     )
+    earliest_first = F.struct(F.isnull("infra_year"), "infra_year", "contract_id")
     groups = works.groupBy(*work).agg(
-        F.min_by("contract_id", F.struct(F.isnull("infra_year"), "infra_year", "contract_id")).alias("first_contract_id"),
+        F.min_by("contract_id", earliest_first).alias("first_contract_id"),
         F.count("*").alias("group_contracts"),
         F.count_distinct("infra_year").alias("group_years"),
         or_zero(money_sum("reported_budget")).alias("group_budget"),
@@ -63,20 +68,18 @@ def find_budget_outliers(contracts: DataFrame, min_peers: int = 10, min_score: f
 
     The score rests on medians, so the outliers don't distort the yardstick that finds them.
     """
-    peers = ["category", "infra_year"]
-    funded = materialize(
-        contracts.where("reported_budget > 0").select("contract_id", *peers, "reported_budget", F.ln("reported_budget").alias("size"))
-    )
-    centres = materialize(exact_median(funded, peers, "size")).toDF(*peers, "centre", "peers")
+    alike = ["category", "infra_year"]
+    funded = materialize(contracts.where("reported_budget > 0").select("contract_id", *alike, "reported_budget"))
+    sized = funded.withColumn("size", F.ln("reported_budget"))
+    centres = materialize(exact_median(sized, alike, "size").where(F.col("group_size") >= min_peers))
+
     offset = F.col("size") - F.col("centre")
-    centred = join_groups(funded, centres.where(F.col("peers") >= min_peers), peers).withColumn("distance", F.abs(offset))
-    spreads = exact_median(centred, peers, "distance").select(*peers, F.col("median").alias("spread"))
+    centred = join_groups(sized, centres.toDF(*alike, "centre", "peers"), alike).withColumn("distance", F.abs(offset))
+    spreads = exact_median(centred, alike, "distance").select(*alike, F.col("median").alias("spread"))
+
     score = F.try_divide(NORMAL_DEVIATION * offset, "spread")
-    return (
-        join_groups(centred, spreads, peers)
-        .where(F.abs(score) > min_score)
-        .select("contract_id", *peers, "reported_budget", "peers", F.exp("centre").alias("typical_budget"), score.alias("score"))
-    )
+    outliers = join_groups(centred, spreads, alike).where(F.abs(score) > min_score)
+    return outliers.select(*funded.columns, "peers", F.exp("centre").alias("typical_budget"), score.alias("score"))
 
 
 @job

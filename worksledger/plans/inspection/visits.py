@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ def divide_into_zones(contracts: DataFrame, zones: int = 20, seed: int = 0) -> D
     """Share the ongoing contracts among ``zones`` compact zones, or one per point if there are fewer.
 
     K-means on a grid summary gives the centres. Passes over the contracts themselves then move each
-    centre to its zone's mean, and found any missing zone at a point that is far from its centre.
+    centre to its zone's mean, and start any missing zone at a point that is far from its centre.
     """
     ongoing = contracts.where((F.col("status") == "On-Going") & inside_country())
     points = materialize(ongoing.select("contract_id", "latitude", "longitude"))
@@ -57,28 +58,25 @@ def divide_into_zones(contracts: DataFrame, zones: int = 20, seed: int = 0) -> D
 
 def _fit_centres(points: DataFrame, zones: int, seed: int) -> list[Point]:
     cell = [grid_cell(axis, FITTING_CELLS_PER_DEGREE) for axis in ("latitude", "longitude")]
-    mean = F.array(F.avg("latitude"), F.avg("longitude")).alias("mean")
+    mean = array_to_vector(F.array(F.avg("latitude"), F.avg("longitude"))).alias("mean")
     cells = materialize(points.groupBy(*cell).agg(mean, F.count("*").alias("weight")).select("mean", "weight"))
     # KMeans needs at least two clusters, and more points than clusters.
     if zones == 1 or cells.count() <= zones:
-        return [tuple(cell.mean) for cell in cells.orderBy("mean").take(zones)]
+        return [tuple(cell.mean.toArray().tolist()) for cell in cells.orderBy("mean").take(zones)]
     model = KMeans(featuresCol="mean", weightCol="weight", k=zones, seed=seed, tol=SETTLED_DEGREES / 5).fit(cells)
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 
 def _settle(points: DataFrame, centres: list[Point], zones: int) -> list[Point]:
+    """Improve the centres until none is idle or off its zone's mean. Only one row per zone is fetched."""
+    point = F.struct("latitude", "longitude")
+    summary = [
+        F.struct(F.avg("latitude"), F.avg("longitude")).alias("mean"),
+        F.max(F.struct("gap", "latitude", "longitude")).alias("farthest"),
+        (F.min(point) != F.max(point)).alias("divisible"),
+    ]
     while True:
-        found = (
-            _with_nearest(points, centres)
-            .groupBy("zone")
-            .agg(
-                F.struct(F.avg("latitude"), F.avg("longitude")).alias("mean"),
-                F.max(F.struct("gap", "latitude", "longitude")).alias("farthest"),
-                (F.min(F.struct("latitude", "longitude")) != F.max(F.struct("latitude", "longitude"))).alias("divisible"),
-            )
-            .collect()
-        )
-        found.sort(key=lambda zone: zone.zone)
+        found = sorted(_with_nearest(points, centres).groupBy("zone").agg(*summary).collect())
         centres_in_use = [centres[zone.zone] for zone in found]
         outposts = sorted((zone.farthest for zone in found if zone.divisible), reverse=True)[: zones - len(found)]
         if outposts:

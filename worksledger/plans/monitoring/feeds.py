@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from worksledger.catalog import job
 from worksledger.functions.numbers import money_sum
 from worksledger.functions.text import comparable_text, empty_to_null
-from worksledger.operators.frames import union_all
+from worksledger.operators.frames import labelled_union
 from worksledger.operators.keys import distinct_keys, drop_blank_keys, first_per_key, profile_key, secondary_only
 from worksledger.plans.silver.contracts import current_contracts, read_feeds, read_merged
 from worksledger.sources.tables import read_table
@@ -65,10 +65,8 @@ def flood_only_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def contract_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of both feeds by its contract id, also for those that merging drops."""
-    return union_all(
-        profile_key(read_table(spark, data_dir, name), "contract_id", row_id).select(F.lit(name).alias("table_name"), "*")
-        for name, row_id in ROW_IDS.items()
-    )
+    profiles = {name: profile_key(read_table(spark, data_dir, name), "contract_id", ROW_IDS[name]) for name in ROW_IDS}
+    return labelled_union("table_name", profiles)
 
 
 @job

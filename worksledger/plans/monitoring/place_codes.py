@@ -41,7 +41,11 @@ def find_coverage_gaps(shapes: DataFrame, overrides: DataFrame, places: DataFram
     coded = apply_code_overrides(shapes.where(F.isnotnull("psgc_code")), overrides)
     drawn = coded.groupBy("psgc_code").agg(F.count_distinct("source_feature_id").alias("shapes"))
     problem = first_label(
-        {"NO_SHAPE": F.isnull("shapes"), "NO_PLACE": F.isnull("geographic_level"), "SEVERAL_SHAPES": F.col("shapes") > 1}
+        {
+            "NO_SHAPE": F.isnull("shapes"),
+            "NO_PLACE": F.isnull("geographic_level"),
+            "SEVERAL_SHAPES": F.col("shapes") > 1,
+        }
     )
     return (
         drawn.join(places, "psgc_code", "full")

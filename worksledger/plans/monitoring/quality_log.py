@@ -9,7 +9,8 @@ from worksledger.catalog import job
 from worksledger.functions.numbers import failure_percentage
 from worksledger.functions.times import utc_day_number
 from worksledger.operators.joins import join_groups
-from worksledger.operators.ordered import consecutive_runs
+from worksledger.operators.ordered import consecutive_runs, first_of_run
+from worksledger.scratch import materialize
 from worksledger.sources.tables import read_table
 
 TABLE = ["table_schema", "table_name"]
@@ -21,18 +22,15 @@ def latest_reports(log: DataFrame) -> DataFrame:
     """The checks of each table's latest run in reading order, each with its previous result."""
     moment = F.struct(*RUN_ORDER)
     latest_runs = log.groupBy(*TABLE).agg(F.max_by("run_id", moment).alias("run_id"))
-    latest = join_groups(log, latest_runs, [*TABLE, "run_id"], "left_semi").distinct()
+    latest = materialize(join_groups(log, materialize(latest_runs), [*TABLE, "run_id"], "left_semi").distinct())
     earlier = join_groups(log, latest.select(*CHECK, moment.alias("latest")), CHECK).where(moment < F.col("latest"))
     previous = earlier.groupBy(*CHECK).agg(
         F.max_by("status", moment).alias("previous_status"),
         F.max_by("failed_rows", moment).alias("previous_failed_rows"),
     )
     position = F.row_number().over(Window.partitionBy(*TABLE).orderBy("severity", "check_name"))
-    return latest.join(previous, CHECK, "left").select(
-        *CHECK,
-        position.alias("report_position"),
-        *["run_id", "severity", "status", "failed_rows", "total_rows", "previous_status", "previous_failed_rows"],
-    )
+    results = ["run_id", "severity", "status", "failed_rows", "total_rows", "previous_status", "previous_failed_rows"]
+    return latest.join(previous, CHECK, "left").select(*CHECK, position.alias("report_position"), *results)
 
 
 def find_rate_jumps(log: DataFrame, baseline_days: int = 28, factor: int = 2) -> DataFrame:
@@ -50,7 +48,10 @@ def find_rate_jumps(log: DataFrame, baseline_days: int = 28, factor: int = 2) ->
         join_groups(results, baselines, [*CHECK, "day"])
         .where((F.col("total_rows") > 0) & (F.col("baseline_total") > 0) & jumped)
         .select(
-            *["run_id", "check_name", "table_name", "checked_at"],
+            "run_id",
+            "check_name",
+            "table_name",
+            "checked_at",
             failure_percentage("failed_rows", "total_rows").alias("percentage"),
             failure_percentage("baseline_failed", "baseline_total").alias("baseline_percentage"),
             "baseline_runs",
@@ -61,20 +62,22 @@ def find_rate_jumps(log: DataFrame, baseline_days: int = 28, factor: int = 2) ->
 def find_failure_streaks(log: DataFrame) -> DataFrame:
     """Each unbroken series of failures of one check, and when the check next did not fail."""
     results = log.select(*CHECK, *RUN_ORDER, "failed_rows", (F.col("status") == "FAIL").alias("failing"))
-    worst = F.max("failed_rows").alias("worst_failed_rows")
-    return (
-        consecutive_runs(results, CHECK, RUN_ORDER, ["failing"], [worst])
-        .where("failing")
-        .select(
-            F.col("run_start.run_id").alias("first_run_id"),
-            "check_name",
-            *TABLE,
-            F.col("run_start.checked_at").alias("started_at"),
-            F.col("run_end.checked_at").alias("last_failed_at"),
-            F.col("run_rows").alias("runs"),
-            "worst_failed_rows",
-            F.col("next_start.checked_at").alias("recovered_at"),
-        )
+    figures = [
+        first_of_run("run_id").alias("first_run_id"),
+        F.min("checked_at").alias("started_at"),
+        F.max("checked_at").alias("last_failed_at"),
+        F.max("failed_rows").alias("worst_failed_rows"),
+    ]
+    streaks = consecutive_runs(results, CHECK, RUN_ORDER, ["failing"], figures).where("failing")
+    return streaks.select(
+        "first_run_id",
+        "check_name",
+        *TABLE,
+        "started_at",
+        "last_failed_at",
+        F.col("run_rows").alias("runs"),
+        "worst_failed_rows",
+        F.col("next_start").alias("recovered_at"),
     )
 
 

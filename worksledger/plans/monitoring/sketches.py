@@ -61,7 +61,8 @@ def estimate_frequent_contractors(records: DataFrame, min_share: float = 0.0045)
     named = records.select(comparable_text("contractor").alias("contractor")).where("contractor != ''")
     in_groups = named.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group")
     sketches = in_groups.agg(
-        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(contractor, {TRACKED_CONTRACTORS})").alias("sketch")
+        F.count("*").alias("rows"),
+        F.expr(f"approx_top_k_accumulate(contractor, {TRACKED_CONTRACTORS})").alias("sketch"),
     )
     merged = sketches.agg(
         F.sum("rows").alias("total_rows"),

@@ -42,6 +42,13 @@ STAGES = {
     "validate_silver": layers.QUALITY_LOG,
 }
 
+# What a full run shows of each project: its sources, its money and its place.
+PROJECT_OVERVIEW = """
+    contract_id project_source category reported_budget flood_abc flood_contract_cost amount_paid
+    flood_record_count flood_value_conflict_flag psgc_code place_name place_level psgc_match_status
+    dpwh_source_run_id flood_source_run_id
+""".split()
+
 
 def stages_between(first: str | None = None, last: str | None = None) -> list[str]:
     """The stages from ``first`` through ``last``; by default all."""
@@ -153,13 +160,7 @@ class Stages:
 def full_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Take both feeds and the national release through all ten stages, and return the projects."""
     written = Stages(Warehouse(spark, warehouse_dir), open_landing(spark, data_dir, [RELEASE])).execute()
-    return written["silver_projects"].select(
-        *["contract_id", "project_source", "category"],
-        *["reported_budget", "flood_abc", "flood_contract_cost", "amount_paid"],
-        *["flood_record_count", "flood_value_conflict_flag"],
-        *["psgc_code", "place_name", "place_level", "psgc_match_status"],
-        *["dpwh_source_run_id", "flood_source_run_id"],
-    )
+    return written["silver_projects"].select(*PROJECT_OVERVIEW)
 
 
 @job

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from worksledger.catalog import job
 from worksledger.functions.numbers import or_zero
+from worksledger.operators import keys
 from worksledger.operators.conform import merge_sources, provenance
-from worksledger.operators.keys import collapse_to_first, distinct_keys, drop_blank_keys, latest_per_key, values_conflict
 from worksledger.operators.quality import Gate
 from worksledger.rules import DEFAULT_RULES, Rules
 from worksledger.sources.tables import read_table
 
+# What to group by, on rows of ``by_contract``.
+CONTRACT = [keys.KEY_HASH, "contract_id"]
+
 # Where a row stood in the landing zone. It orders rows that have no arrival number of their own.
 LANDING_ORDER = ["run_id", "page_number", "position"]
 
@@ -36,10 +39,14 @@ MERGED_COLUMNS = """
 """.split()
 
 
+def by_contract(rows: DataFrame) -> DataFrame:
+    """The rows that have a contract id, ready to be grouped by ``CONTRACT``."""
+    return keys.with_key_hash(keys.drop_blank_keys(rows, "contract_id"), "contract_id")
+
+
 def current_contracts(records: DataFrame) -> DataFrame:
     """The latest record of each contract, by load time and then arrival. Blank ids are left out."""
-    arrival = ["record_id"] if "record_id" in records.columns else LANDING_ORDER
-    return latest_per_key(drop_blank_keys(records, "contract_id"), ["contract_id"], ["load_ts", *arrival])
+    return _latest(records).drop(keys.KEY_HASH)
 
 
 def flood_contracts(components: DataFrame) -> DataFrame:
@@ -47,27 +54,16 @@ def flood_contracts(components: DataFrame) -> DataFrame:
 
     Each component restates the amounts of its whole contract, so they are compared, never summed.
     """
-    order = ["object_id", *(LANDING_ORDER if "position" in components.columns else [])]
-    collapsed = collapse_to_first(
-        drop_blank_keys(components, "contract_id"),
-        "contract_id",
-        order,
-        ["object_id", *COMPONENT_FIELDS],
-        flood_record_count=F.count("*"),
-        flood_value_conflict_flag=values_conflict("abc", "contract_cost"),
-        flood_source_run_id=F.max("run_id"),
-    )
-    return collapsed.withColumnsRenamed(
-        {"object_id": "first_object_id", **{name: f"flood_{name}" for name in COMPONENT_FIELDS}}
-    )
+    return _collapsed(components).drop(keys.KEY_HASH)
 
 
-def merge_feeds(contracts: DataFrame, flood: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def merge_feeds(records: DataFrame, components: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Merge current contracts with flood contracts; the flood feed only fills the primary's nulls.
 
-    Budget, approved budget and contract cost mean different things and keep their own columns.
+    Budget, approved budget and contract cost mean different things and keep their own columns. Each
+    feed is shuffled once, because the join reuses the partitioning that reduced it.
     """
-    merged = merge_sources(contracts, flood, "contract_id", SHARED_FIELDS, prefix="flood_")
+    merged = merge_sources(_latest(records), _collapsed(components), CONTRACT, SHARED_FIELDS, prefix="flood_")
     return merged.withColumns(
         {
             "category": F.coalesce("category", F.when(F.col("in_secondary"), rules.flood_category)),
@@ -86,7 +82,7 @@ def merge_feeds(contracts: DataFrame, flood: DataFrame, rules: Rules = DEFAULT_R
 def expected_contracts(records: DataFrame, components: DataFrame) -> int:
     """How many rows a merge must give: the primary feed's contracts plus the flood-only ones."""
     ids = records.select("contract_id").union(components.select("contract_id"))
-    return distinct_keys(ids, "contract_id").count()
+    return keys.distinct_keys(ids, "contract_id").count()
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -98,8 +94,26 @@ def read_current_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    records, components = read_feeds(spark, data_dir)
-    return merge_feeds(current_contracts(records), flood_contracts(components))
+    return merge_feeds(*read_feeds(spark, data_dir))
+
+
+def _latest(records: DataFrame) -> DataFrame:
+    arrival = ["record_id"] if "record_id" in records.columns else LANDING_ORDER
+    return keys.latest_per_key(by_contract(records), CONTRACT, ["load_ts", *arrival])
+
+
+def _collapsed(components: DataFrame) -> DataFrame:
+    collapsed = keys.collapse_to_first(
+        by_contract(components),
+        CONTRACT,
+        order=["object_id", *(LANDING_ORDER if "position" in components.columns else [])],
+        columns=["object_id", *COMPONENT_FIELDS],
+        flood_record_count=F.count("*"),
+        flood_value_conflict_flag=keys.values_conflict("abc", "contract_cost"),
+        flood_source_run_id=F.max("run_id"),
+    )
+    names = {name: f"flood_{name}" for name in COMPONENT_FIELDS}
+    return collapsed.withColumnsRenamed(names | {"object_id": "first_object_id"})
 
 
 @job

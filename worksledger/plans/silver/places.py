@@ -76,14 +76,18 @@ def conform_boundaries(shapes: DataFrame, overrides: DataFrame, places: DataFram
 
 def with_place(df: DataFrame, places: DataFrame) -> DataFrame:
     """Add ``place_name``, ``place_level`` and ``in_master`` by ``psgc_code``."""
-    master = places.select("psgc_code", F.col("name").alias("place_name"), F.col("geographic_level").alias("place_level"))
+    master = places.select("psgc_code", "name", "geographic_level").toDF("psgc_code", "place_name", "place_level")
     return conform_to_master(df, master, "psgc_code")
 
 
+def current_shapes(boundaries: DataFrame) -> DataFrame:
+    """The conformed shapes whose code is in the register."""
+    return boundaries.where(F.col("psgc_match_status") == MATCHED)
+
+
 def town_shapes(boundaries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The conformed shapes that points are matched to: those of current cities and municipalities."""
-    is_town = contains_any("administrative_level", rules.town_levels)
-    return boundaries.where((F.col("psgc_match_status") == MATCHED) & is_town)
+    return current_shapes(boundaries).where(contains_any("administrative_level", rules.town_levels))
 
 
 def town_grid(boundaries: DataFrame, rules: Rules = DEFAULT_RULES) -> BoundaryGrid:

@@ -13,12 +13,18 @@ from worksledger.plans.silver.candidate import Candidate
 from worksledger.plans.silver.contracts import (
     current_contracts,
     expected_contracts,
-    flood_contracts,
     merge_feeds,
     read_feeds,
     read_merged,
 )
-from worksledger.plans.silver.places import MATCHED, NOT_IN_REGISTER, read_boundaries, read_places, town_grid, with_place
+from worksledger.plans.silver.places import (
+    MATCHED,
+    NOT_IN_REGISTER,
+    read_boundaries,
+    read_places,
+    town_grid,
+    with_place,
+)
 from worksledger.rules import DEFAULT_RULES, Rules
 from worksledger.run import Run
 from worksledger.sources.warehouse import Warehouse
@@ -45,7 +51,9 @@ def why_unplaced() -> Column:
     )
 
 
-def place_projects(merged: DataFrame, boundaries: DataFrame, places: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def place_projects(
+    merged: DataFrame, boundaries: DataFrame, places: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Add each merged contract's town, match status and flags. No row is dropped or corrected."""
     located = town_grid(boundaries, rules).locate(merged, "psgc_code", "place_match_count")
     status = F.coalesce(why_unplaced(), first_label({MATCHED: F.col("in_master")}, NOT_IN_REGISTER))
@@ -68,13 +76,12 @@ def projects_candidate(
     rules: Rules = DEFAULT_RULES,
 ) -> Candidate:
     """The project table from the two Bronze feeds and the Silver boundaries and places."""
-    contracts = current_contracts(records)
-    projects = place_projects(merge_feeds(contracts, flood_contracts(components), rules), boundaries, places, rules)
+    projects = place_projects(merge_feeds(records, components, rules), boundaries, places, rules)
     return Candidate(
         layers.PROJECTS,
         projects.withColumns({"silver_load_ts": F.lit(run.started_at), "silver_run_id": F.lit(run.run_id)}),
         Gate("contract_id", expected_rows=expected_contracts(records, components)),
-        inputs={"current contracts": (contracts, Gate("contract_id"))},
+        inputs={"current contracts": (current_contracts(records), Gate("contract_id"))},
     )
 
 

@@ -43,12 +43,13 @@ def project_checks(expected_rows: int) -> list[Check]:
 
 def log_entries(results: DataFrame, table: Table, run_id: Column, mode: str, checked_at: Column) -> DataFrame:
     """Check results in the columns of the quality log."""
+    findings = ["column_name", "check_name", "failed_rows", "total_rows", "percentage", "severity", "status"]
     return results.select(
         run_id.alias("run_id"),
         F.lit(mode).alias("run_mode"),
         F.lit(table.layer).alias("table_schema"),
         F.lit(table.name).alias("table_name"),
-        *["column_name", "check_name", "failed_rows", "total_rows", "percentage", "severity", "status"],
+        *findings,
         checked_at.alias("checked_at"),
     )
 
@@ -86,9 +87,12 @@ def validate_silver(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 @job
 def check_history_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Backfill the checks of every contract load into the quality log, and return the whole log."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.exists(layers.QUALITY_LOG):
+    """Check every contract load that the quality log lacks, append the results, and return the log."""
+    warehouse, records = Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "contract_records")
+    if warehouse.exists(layers.QUALITY_LOG):
+        logged = warehouse.read(layers.QUALITY_LOG).where(F.col("table_name") == layers.CONTRACT_RECORDS.name)
+        records = join_groups(records, logged.select("run_id").distinct(), ["run_id"], "left_anti")
+    else:
         warehouse.append(layers.QUALITY_LOG, read_table(spark, data_dir, "check_history"))
-    warehouse.append(layers.QUALITY_LOG, check_each_load(read_table(spark, data_dir, "contract_records")))
+    warehouse.append(layers.QUALITY_LOG, check_each_load(records))
     return warehouse.read(layers.QUALITY_LOG)

@@ -34,10 +34,9 @@ def rank_contractors(contracts: DataFrame, top: int = 10) -> DataFrame:
     won = awards(contracts, market)
     leaders = top_per_key(won, market, [F.desc("reported_budget"), "contractor"], top, "position")
     totals = won.groupBy(*market).agg(money_sum("reported_budget").alias("market_budget"))
+    share = ratio("reported_budget", "market_budget").alias("budget_share")
     return join_groups(leaders, totals, market).select(
-        *market,
-        *["position", "contractor", "contracts", "reported_budget"],
-        ratio("reported_budget", "market_budget").alias("budget_share"),
+        *market, "position", "contractor", "contracts", "reported_budget", share
     )
 
 
@@ -60,9 +59,9 @@ def compare_cost_to_ceiling(components: DataFrame) -> DataFrame:
     """Per office, how awarded costs relate to the approved budget, the most that a bid may ask."""
     firsts = first_per_key(drop_blank_keys(components, "contract_id"), ["contract_id"], ["object_id"])
     ceiling, cost = F.col("abc"), F.col("contract_cost")
-    priced = firsts.where((ceiling > 0) & cost.isNotNull()).select("deo", ceiling, cost, ratio(cost, ceiling).alias("ratio"))
+    priced = firsts.where((ceiling > 0) & cost.isNotNull()).select("object_id", "deo", ceiling, cost)
     return (
-        ranked(priced, ["deo"], ["ratio"])
+        ranked(priced.withColumn("ratio", ratio(cost, ceiling)), ["deo"], ["ratio"])
         .groupBy("deo")
         .agg(
             F.count("*").alias("contracts"),

@@ -15,7 +15,9 @@ from worksledger.rules import DEFAULT_RULES, Rules
 from worksledger.sources.tables import read_table
 
 
-def spending_by_town(projects: DataFrame, places: DataFrame, counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def spending_by_town(
+    projects: DataFrame, places: DataFrame, counts: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Contracts, money and budget per head of every city and municipality, also of those with none."""
     amounts = ["reported_budget", "flood_contract_cost"]
     totals = projects.groupBy("psgc_code").agg(

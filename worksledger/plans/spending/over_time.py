@@ -23,20 +23,16 @@ AS_OF = date(2026, 6, 30)
 def running_periods(contracts: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The contracts with a known period, which runs from ``start_date`` through ``end_date``."""
     end = F.coalesce("completion_date", F.when(F.col("status") == "On-Going", F.lit(as_of)))
-    return contracts.withColumns({"end_date": end, "budget": or_zero("reported_budget")}).where("end_date >= start_date")
+    periods = contracts.withColumns({"end_date": end, "budget": or_zero("reported_budget")})
+    return periods.where("end_date >= start_date")
 
 
 def peak_loads(contracts: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Per contractor, the most contracts that ran on one day, the first such day, and their budget."""
-
-    def event(day: Column, change: int) -> Column:
-        return F.struct(day.alias("day"), F.lit(change).alias("change"))
-
-    events = F.array(event(F.col("start_date"), 1), event(F.date_add("end_date", 1), -1))
     so_far = Window.partitionBy("contractor").orderBy("day")
     daily = (
         with_named_contractor(running_periods(contracts, as_of))
-        .select("contractor", "budget", F.inline(events))
+        .select("contractor", "budget", _events(start=F.col("start_date"), end=F.date_add("end_date", 1)))
         .groupBy("contractor", "day")
         .agg(
             F.count_if(F.col("change") > 0).alias("started"),
@@ -55,32 +51,7 @@ def peak_loads(contracts: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 def monthly_workload(contracts: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Per region and month, the contracts that run or start, and their budget spread evenly by day."""
-
-    def event(day: str, change: int, days_affected: Column) -> Column:
-        return F.struct(F.trunc(day, "month").alias("month"), F.lit(change).alias("change"), days_affected.alias("days"))
-
-    def days_after(day: str) -> Column:
-        return F.datediff(F.last_day(day), day)
-
-    # Daily rates are decimals, so that a contract's end takes away exactly what its start added.
-    days = (F.datediff("end_date", "start_date") + 1).cast("decimal(7,0)")
-    rate = (F.col("budget").cast("decimal(24,8)") / days).alias("rate")
-    events = F.array(event("start_date", 1, days_after("start_date") + 1), event("end_date", -1, days_after("end_date")))
-    signed_rate = F.when(F.col("change") > 0, F.col("rate")).otherwise(-F.col("rate"))
-    in_order = Window.partitionBy("reported_region").orderBy("month")
-    eventful = (
-        running_periods(contracts, as_of)
-        .select("reported_region", rate, F.inline(events))
-        .groupBy("reported_region", "month")
-        .agg(
-            F.count_if(F.col("change") > 0).alias("started"),
-            F.count_if(F.col("change") < 0).alias("ended"),
-            F.sum(signed_rate * _short(F.day(F.last_day("month")) - F.col("days"))).alias("before_events"),
-            F.sum(F.sum("change")).over(in_order).alias("running_after"),
-            F.sum(F.sum(signed_rate)).over(in_order).alias("rate_after"),
-            F.lead("month").over(in_order).alias("next_eventful"),
-        )
-    )
+    eventful = _eventful_months(running_periods(contracts, as_of))
 
     # The state after an eventful month holds until the next one.
     quiet_until = F.when(F.col("running_after") > 0, F.add_months("next_eventful", -1)).otherwise(F.col("month"))
@@ -90,19 +61,52 @@ def monthly_workload(contracts: DataFrame, as_of: date = AS_OF) -> DataFrame:
     def if_eventful(figure: str) -> Column:
         return F.when(F.col("months_on") == 0, F.col(figure)).otherwise(0)
 
-    whole_month = F.col("rate_after") * _short(F.day(F.last_day(month_start)))
+    at_closing_rate = _times_days(F.col("rate_after"), F.day(F.last_day(month_start)))
     return eventful.withColumn("months_on", months_on).select(
         "reported_region",
         month_start.alias("month_start"),
         (F.col("running_after") + if_eventful("ended")).alias("active_contracts"),
         if_eventful("started").alias("started_contracts"),
-        (whole_month - if_eventful("before_events")).cast("double").alias("spread_budget"),
+        (at_closing_rate - if_eventful("overstated")).cast("double").alias("spread_budget"),
+    )
+
+
+def _events(start: Column, end: Column) -> Column:
+    """Two rows per contract, each with a ``day`` and the ``change`` in the number running."""
+    events = [F.struct(day.alias("day"), F.lit(change).alias("change")) for day, change in ((start, 1), (end, -1))]
+    return F.inline(F.array(*events))
+
+
+def _eventful_months(periods: DataFrame) -> DataFrame:
+    """The months in which a region's contracts start or end, with the count and daily rate after each.
+
+    ``overstated`` is the error of applying that closing rate to the whole month. Rates are decimals,
+    so that a contract's end takes away exactly what its start added.
+    """
+    days = (F.datediff("end_date", "start_date") + 1).cast("decimal(7,0)")
+    rate = F.col("budget").cast("decimal(24,8)") / days
+    starts = F.col("change") > 0
+    rate_change = F.when(starts, rate).otherwise(-rate)
+    days_before_change = F.day("day") - starts.cast("int")
+    in_order = Window.partitionBy("reported_region").orderBy("month")
+    return (
+        periods.select("*", _events(start=F.col("start_date"), end=F.col("end_date")))
+        .withColumn("month", F.trunc("day", "month"))
+        .groupBy("reported_region", "month")
+        .agg(
+            F.count_if(starts).alias("started"),
+            F.count_if(~starts).alias("ended"),
+            F.sum(_times_days(rate_change, days_before_change)).alias("overstated"),
+            F.sum(F.sum("change")).over(in_order).alias("running_after"),
+            F.sum(F.sum(rate_change)).over(in_order).alias("rate_after"),
+            F.lead("month").over(in_order).alias("next_eventful"),
+        )
     )
 
 
-def _short(days_of_month: Column) -> Column:
-    """A narrow factor, with which a decimal product keeps most of its fraction."""
-    return days_of_month.cast("decimal(2,0)")
+def _times_days(rate: Column, days_of_month: Column) -> Column:
+    # With a narrow factor, a decimal product keeps most of its fraction.
+    return rate * days_of_month.cast("decimal(2,0)")
 
 
 @job

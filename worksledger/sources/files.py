@@ -1,4 +1,4 @@
-"""Listing and reading raw files on the executors.
+"""Listing, reading and writing raw files on the executors.
 
 Spark's ``binaryFile`` source silently skips empty files and names that start with ``_``. An audit
 has to see both, so folders are walked here with Arrow's file systems (local, HDFS, S3, GCS, Azure).
@@ -7,7 +7,7 @@ has to see both, so folders are walked here with Arrow's file systems (local, HD
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -70,7 +70,9 @@ def list_files(spark: SparkSession, root: str, top: str) -> DataFrame:
     """
     entry = "file_path string, is_file boolean, modified_at timestamp"
 
-    def walk(recursive: bool):
+    def walk(recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        walking = {"recursive": recursive, "allow_not_found": True}
+
         def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store = open_folder(root)
             for batch in batches:
@@ -79,7 +81,7 @@ def list_files(spark: SparkSession, root: str, top: str) -> DataFrame:
                     {"file_path": info.path, "is_file": info.is_file, "modified_at": info.mtime}
                     for row in batch.to_pylist()
                     if not row["is_file"]
-                    for info in store.get_file_info(fs.FileSelector(row["file_path"], True, recursive))
+                    for info in store.get_file_info(fs.FileSelector(row["file_path"], **walking))
                 )
                 for rows in batched(found, PATHS_PER_BATCH):
                     yield pa.RecordBatch.from_pylist(list(rows), batch.schema)
@@ -94,23 +96,6 @@ def list_files(spark: SparkSession, root: str, top: str) -> DataFrame:
     return below.mapInArrow(walk(recursive=True), entry).where("is_file").drop("is_file")
 
 
-def write_files(files: DataFrame, root: str) -> None:
-    """Write each row's ``file_bytes`` to its ``file_path`` under ``root``, from the executors."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = open_folder(root)
-        for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                if {"", ".."} & set(path.split("/")):
-                    raise ValueError(f"{path!r} is not a path inside the folder")
-                store.create_dir(posixpath.dirname(path))
-                with store.open_output_stream(path, compression=None) as stream:
-                    stream.write(content.as_buffer())
-        yield from ()
-
-    files.select("file_path", "file_bytes").mapInArrow(write, "file_path string").write.format("noop").save(mode="append")
-
-
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """Add ``file_bytes`` to a listing. The files are dealt out evenly, whatever their folder."""
 
@@ -129,3 +114,21 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
 
     cores = listing.sparkSession.sparkContext.defaultParallelism
     return listing.repartition(cores, "file_path").mapInArrow(contents, f"{listing.schema.toDDL()}, file_bytes binary")
+
+
+def write_files(files: DataFrame, root: str) -> None:
+    """Write each row's ``file_bytes`` to its ``file_path`` under ``root``, from the executors."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = open_folder(root)
+        for batch in batches:
+            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+                if {"", ".."} & set(path.split("/")):
+                    raise ValueError(f"{path!r} is not a path inside the folder")
+                store.create_dir(posixpath.dirname(path))
+                with store.open_output_stream(path, compression=None) as stream:
+                    stream.write(content.as_buffer())
+        yield from ()
+
+    writing = files.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
+    writing.write.format("noop").save(mode="append")

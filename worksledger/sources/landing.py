@@ -23,6 +23,7 @@ from worksledger.sources.tables import read_table, stream_table
 
 EXTRACTS, RELEASE = "extract_files", "release_files"
 PAGE_TABLES = {"contracts": "contract_pages", "flood": "flood_pages"}
+REQUEST_FILE, METADATA_FILE = "batch.json", "layer_metadata.json"
 
 
 class Landing(ABC):
@@ -73,22 +74,29 @@ class FolderLanding(Landing):
     """Loose files in a tree of folders::
 
         contracts/<run id>/batch.json, page_00001.json, ...
-        flood/<run id>/batch.json, page_00001.geojson, ...
+        flood/<run id>/batch.json, layer_metadata.json, page_00001.geojson, ...
         extract_files/<kind>/<delivery>/...
         release_files/<kind>/<delivery>/...
 
     ``batch.json`` describes the request; see ``REQUEST`` for its members.
     """
 
-    REQUEST = "run_mode string, page_size int, source_total bigint, layer_metadata string, started_at timestamp"
+    REQUEST = "run_mode string, page_size int, source_total bigint, started_at timestamp"
     PAGE = r"([^/]+/([^/]+)/page_([0-9]+)\.(?:geo)?json)\z"
 
     def batches(self, kind: str) -> DataFrame:
-        listing = list_files(self.spark, self.root, kind).where(F.col("file_path").endswith("/batch.json"))
+        name = file_basename("file_path")
+        listing = list_files(self.spark, self.root, kind).where(name.isin(REQUEST_FILE, METADATA_FILE))
+
+        def text_of(file_name: str) -> Column:
+            return F.max(F.when(name == file_name, F.col("file_bytes").cast("string")))
+
+        request = F.from_json(text_of(REQUEST_FILE), self.REQUEST)
         return (
             read_files(listing, self.root)
-            .withColumn("request", F.from_json(F.col("file_bytes").cast("string"), self.REQUEST))
-            .select(F.split("file_path", "/")[1].alias("run_id"), F.lit(kind).alias("source_kind"), "request.*")
+            .groupBy(F.split("file_path", "/")[1].alias("run_id"))
+            .agg(request.alias("request"), text_of(METADATA_FILE).alias("layer_metadata"))
+            .select("run_id", F.lit(kind).alias("source_kind"), "request.*", "layer_metadata")
         )
 
     def pages(self, kind: str) -> DataFrame:
@@ -122,6 +130,16 @@ class FolderLanding(Landing):
         return read_files(listing, root)
 
 
+def open_landing(spark: SparkSession, root: str, areas: Sequence[str] = (EXTRACTS, RELEASE)) -> Landing:
+    """The landing zone under ``root``: packed if it holds Parquet tables, else loose files."""
+    file_system, location = hadoop_path(spark, str(root))
+    if not file_system.exists(location):
+        raise MissingInput(f"the landing root {root} doesn't exist")
+    packed = file_system.globStatus(location.suffix("/*.parquet"))
+    landing = PackedLanding if len(packed) else FolderLanding
+    return landing(spark, file_system.makeQualified(location).toString(), areas)
+
+
 def restore_files(landing: Landing, root: str) -> None:
     """Lay a landing zone out as loose files in a new folder, such as to open or hand over the originals."""
     file_system, location = hadoop_path(landing.spark, str(root))
@@ -129,19 +147,16 @@ def restore_files(landing: Landing, root: str) -> None:
         raise ValueError(f"{root} exists already")
     file_system.mkdirs(location)
     request = F.to_json(F.struct(*StructType.fromDDL(FolderLanding.REQUEST).names), {"timestampFormat": JSON_TIME})
-    files = [landing.files().select(F.concat_ws("/", "area", "file_path"), "file_bytes")]
+    files = [landing.files().select(F.concat_ws("/", "area", "file_path").alias("file_path"), "file_bytes")]
     for kind in PAGE_TABLES:
-        folder = F.format_string(f"{kind}/%s/", "run_id")
-        files.append(landing.pages(kind).select(F.concat(folder, file_basename("file_path")), F.encode("body", "utf-8")))
-        files.append(landing.batches(kind).select(F.concat(folder, F.lit("batch.json")), F.encode(request, "utf-8")))
-    write_files(union_all(rows.toDF("file_path", "file_bytes") for rows in files), file_system.makeQualified(location).toString())
+        files += [
+            _batch_files(landing.pages(kind), kind, file_basename("file_path"), F.col("body")),
+            _batch_files(landing.batches(kind), kind, F.lit(REQUEST_FILE), request),
+            _batch_files(landing.batches(kind), kind, F.lit(METADATA_FILE), F.col("layer_metadata")),
+        ]
+    write_files(union_all(files), file_system.makeQualified(location).toString())
 
 
-def open_landing(spark: SparkSession, root: str, areas: Sequence[str] = (EXTRACTS, RELEASE)) -> Landing:
-    """The landing zone under ``root``: packed if it holds Parquet tables, else loose files."""
-    file_system, location = hadoop_path(spark, str(root))
-    if not file_system.exists(location):
-        raise MissingInput(f"the landing root {root} doesn't exist")
-    packed = file_system.globStatus(location.suffix("/*.parquet"))
-    landing = PackedLanding if len(packed) else FolderLanding
-    return landing(spark, file_system.makeQualified(location).toString(), areas)
+def _batch_files(rows: DataFrame, kind: str, name: Column, text: Column) -> DataFrame:
+    path = F.concat_ws("/", F.lit(kind), "run_id", name)
+    return rows.where(text.isNotNull()).select(path.alias("file_path"), text.cast("binary").alias("file_bytes"))

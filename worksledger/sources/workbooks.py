@@ -12,7 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from itertools import batched
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -71,16 +71,16 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _workbook_rows(content: bytes) -> Iterator[tuple[str, int, list[tuple[int, str]]]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts, strings_part = {}, "xl/sharedStrings.xml"
-        for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
+        for link in _children(archive, "xl/_rels/workbook.xml.rels"):
             parts[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
             if link.get("Type", "").endswith("/sharedStrings"):
                 strings_part = parts[link.get("Id")]
         has_strings = strings_part in archive.namelist()
-        shared = [_styled_text(item) for item in _elements(archive, strings_part, "si")] if has_strings else []
-        for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
+        shared = [_styled_text(item) for item in _children(archive, strings_part)] if has_strings else []
+        for sheet in _children(archive, "xl/workbook.xml", "{*}sheets"):
             attributes = {_local(name): value for name, value in sheet.items()}
             row_number = 0
-            for row in _elements(archive, parts[attributes["id"]], "row"):
+            for row in _children(archive, parts[attributes["id"]], "{*}sheetData"):
                 row_number, cells = _row_cells(row, row_number + 1, shared)
                 if cells:
                     yield attributes["name"], row_number - 1, list(cells.items())
@@ -116,14 +116,18 @@ def _styled_text(item: Element) -> str:
     return "".join([run.findtext(f"{namespace}t", "") for run in runs])
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream the elements of one name from a part, freeing each after use."""
-    qualified = "}" + name
+def _children(archive: zipfile.ZipFile, part: str, parent: str = ".") -> Iterator[Element]:
+    """Stream the children of one element of a part, freeing each after use."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith(qualified) or element.tag == name:
-                yield element
-                element.clear()
+        while chunk := stream.read(1 << 14):
+            parser.feed(chunk)
+            if (growing := document.find(f"*/{parent}")) is not None:
+                yield from growing[:-1]
+                del growing[:-1]
+    parser.close()
+    yield from document.iterfind(f"*/{parent}/*")
 
 
 def _local(name: str) -> str:

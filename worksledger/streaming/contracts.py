@@ -44,9 +44,13 @@ def track_daily_checks(records: DataFrame, warehouse: Warehouse) -> DataFrame:
         "overpaid": flags["amount_paid_over_budget_flag"],
         "zero_paid": flags["amount_paid_zero_flag"],
     }
-    checked = records.withColumns({"load_date": utc_date("load_ts"), **faults}).select("record_id", "load_date", *faults)
-    daily = checked.dropDuplicates(["record_id"]).groupBy("load_date")
-    counts = daily.agg(F.count("*").alias("records"), *[F.count_if(name).alias(name) for name in faults])
+    counts = (
+        records.withColumns({"load_date": utc_date("load_ts"), **faults})
+        .select("record_id", "load_date", *faults)
+        .dropDuplicates(["record_id"])
+        .groupBy("load_date")
+        .agg(F.count("*").alias("records"), *[F.count_if(name).alias(name) for name in faults])
+    )
     return KeyedTable(warehouse, DAILY_CHECKS, ["load_date"]).follow(counts)
 
 

@@ -62,7 +62,10 @@ def batch_states(arrivals: DataFrame) -> DataFrame:
     whole = F.isnull("first_missing_page")
     on_time = F.col("landed_at") <= F.col("started_at") + F.expr(ON_TIME)
     return progress.select(
-        *["run_id", "pages_expected", "pages_landed", "first_missing_page"],
+        "run_id",
+        "pages_expected",
+        "pages_landed",
+        "first_missing_page",
         F.when(whole, F.col("landed_at")).alias("completed_at"),
         first_label({"INCOMPLETE": ~whole, "COMPLETE": on_time}, "LATE").alias("batch_state"),
     )
@@ -75,7 +78,9 @@ def track_batches(pages: DataFrame, batches: DataFrame, warehouse: Warehouse) ->
 
     def store(portion: DataFrame, number: int) -> None:
         touched = append_portion(warehouse, PAGE_ARRIVALS, portion, number).select("run_id").distinct()
-        states.upsert(batch_states(warehouse.read(PAGE_ARRIVALS).join(planned.join(touched, "run_id"), "run_id")), number)
+        # Run ids start with their time, so this skips the files that hold only older downloads.
+        recent = warehouse.read(PAGE_ARRIVALS).where(F.col("run_id") >= touched.agg(F.min("run_id")).first()[0])
+        states.upsert(batch_states(recent.join(planned.join(touched, "run_id"), "run_id")), number)
 
     catch_up(pages.select("run_id", "page_number", "landed_at"), warehouse, BATCH_STATES, store)
     return states.read()
@@ -85,10 +90,8 @@ def track_batches(pages: DataFrame, batches: DataFrame, warehouse: Warehouse) ->
 def stream_page_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ingest contract pages as they land; a faulty page is quarantined and holds up no other."""
     records = ingest_pages(open_landing(spark, data_dir).page_stream(CONTRACTS.kind), Warehouse(spark, warehouse_dir))
-    return records.select(
-        *["run_id", "page_number", "position", "contract_id", "status"],
-        *["reported_budget", "amount_paid", "progress", "start_date", "landed_at"],
-    )
+    values = ["contract_id", "status", "reported_budget", "amount_paid", "progress", "start_date"]
+    return records.select("run_id", "page_number", "position", *values, "landed_at")
 
 
 @job

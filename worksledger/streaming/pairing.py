@@ -41,30 +41,30 @@ def pair_by_time(components: DataFrame, records: DataFrame, max_lag: timedelta =
     left = components.select("contract_id", nearby, *COMPONENT_FIELDS, loaded.alias("component_micros"))
     right = records.select("contract_id", period(loaded).alias("period"), *RECORD_FIELDS, loaded)
     lag = F.col("component_micros") - loaded
-    return (
-        left.join(right, ["contract_id", "period"])
-        .where(F.abs(lag) <= reach)
-        .select(
-            *["object_id", "record_id", "contract_id", quotient(lag, 1_000_000).alias("lag_seconds")],
-            *["status", "reported_budget", "abc", "contract_cost"],
-        )
+    paired = left.join(right, ["contract_id", "period"]).where(F.abs(lag) <= reach)
+    return paired.withColumn("lag_seconds", quotient(lag, 1_000_000)).select(
+        "object_id", "record_id", "contract_id", "lag_seconds", "status", "reported_budget", "abc", "contract_cost"
     )
 
 
-def track_pairs(records: DataFrame, components: DataFrame, warehouse: Warehouse, max_lag: timedelta = MAX_LAG) -> DataFrame:
+def track_pairs(
+    records: DataFrame, components: DataFrame, warehouse: Warehouse, max_lag: timedelta = MAX_LAG
+) -> DataFrame:
     """Append each pair once, in the portion that brings the second of its two rows."""
     loaded = F.unix_micros("load_ts").alias("load_micros")
     arrivals = records.select("contract_id", loaded, *RECORD_FIELDS).unionByName(
         components.select("contract_id", loaded, *COMPONENT_FIELDS), allowMissingColumns=True
     )
+    is_record = F.isnotnull("record_id")
 
-    def pairs(with_components: DataFrame, with_records: DataFrame) -> DataFrame:
-        return pair_by_time(with_components.where("object_id is not null"), with_records.where("record_id is not null"), max_lag)
+    def pairs(components_of: DataFrame, records_of: DataFrame) -> DataFrame:
+        return pair_by_time(components_of.where(~is_record), records_of.where(is_record), max_lag)
 
     def store(portion: DataFrame, number: int) -> None:
         rows = portion.distinct().withColumn(PORTION, F.lit(number).cast("bigint"))
         earlier = _seen_before(warehouse, rows, number, max_lag)
-        fresh = append_portion(warehouse, SEEN_ROWS, join_groups(rows, earlier, ["record_id", "object_id"], "left_anti"), number)
+        unseen = join_groups(rows, earlier, ["record_id", "object_id"], "left_anti")
+        fresh = append_portion(warehouse, SEEN_ROWS, unseen, number)
         found = pairs(fresh, fresh.unionByName(earlier)).unionByName(pairs(earlier, fresh))
         append_portion(warehouse, SOURCE_PAIRS, found, number)
 

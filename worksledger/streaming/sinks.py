@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worksledger.operators.keys import latest_per_key
+from worksledger.operators.keys import KEY_HASH, latest_per_key, with_key_hash
 from worksledger.sources.warehouse import Table, Warehouse
 
 LIVE = "live"
@@ -61,6 +61,7 @@ class KeyedTable:
     compact_after: int = 32
 
     def upsert(self, changes: DataFrame, number: int) -> None:
+        """Store one portion's ``changes``, at most one row per key. Doing so twice changes nothing."""
         self.warehouse.append(self.table, changes.withColumn(PORTION, F.lit(number).cast("bigint")))
         if len(self.warehouse.folders(self.table)) > self.compact_after:
             self.warehouse.publish(self.table, self._winners())
@@ -74,4 +75,7 @@ class KeyedTable:
         return self.read()
 
     def _winners(self) -> DataFrame:
-        return latest_per_key(self.warehouse.read(self.table), self.keys, self.precedence)
+        stored = self.warehouse.read(self.table)
+        if len(self.warehouse.folders(self.table)) == 1:
+            return stored
+        return latest_per_key(with_key_hash(stored, *self.keys), [KEY_HASH, *self.keys], self.precedence).drop(KEY_HASH)
