@@ -111,7 +111,8 @@ def _add_places(rows: dict[str, list[dict]]) -> None:
     for number, geometry in enumerate(geometries):
         code = f"99999{number:02d}000"
         rows["place_master"].append(place | {"psgc_code": code, "name": "\tFar  Off ", "geographic_level": " TOWN"})
-        rows["boundary_shapes"].append(shape | {"source_feature_id": code, "psgc_code": code, "geometry_json": geometry})
+        drawn = {"source_feature_id": code, "psgc_code": code, "geometry_json": geometry}
+        rows["boundary_shapes"].append(shape | drawn)
     rows["boundary_shapes"] += [rows["boundary_shapes"][2], shape | {"source_feature_id": "uncoded", "psgc_code": None}]
     rows["population_counts"].append(rows["population_counts"][0] | {"psgc_code": "not a code"})
     pairs = [("A", "A"), ("B", None), ("C", "B"), ("C", "D"), ("C", None), (None, "A"), ("E", "A")]
@@ -137,7 +138,8 @@ def _contract_downloads() -> Iterator[tuple[list, dict]]:
     single_pages = [
         *["", " ", BYTE_ORDER_MARK, BYTE_ORDER_MARK * 2 + sound, BYTE_ORDER_MARK + sound + "\n"],
         *[sound + sound, sound + ",0]", sound + "]", sound[:-1], sound.replace('"', "'"), sound.replace("null", "NaN")],
-        *["null", "[]", "1,2", '{"data":null}', '{"data":[{"data":[]}]}', '{"Data":{"data":[]}}', '{"data":{"data":[]}}'],
+        *["null", "[]", "1,2"],
+        *['{"data":null}', '{"data":[{"data":[]}]}', '{"Data":{"data":[]}}', '{"data":{"data":[]}}'],
         *[contract_page(records) for records in (None, "[]", {}, [pair[0], None], ["{}"], [[]], [], [{}], pair[:1])],
         *[contract_page(pair, total=total) for total in (0, "2", 2.0, None, 10**9)],
         *[contract_page(pair, page=page) for page in (2, "1", 1.0, None)],
@@ -148,13 +150,15 @@ def _contract_downloads() -> Iterator[tuple[list, dict]]:
         contract_page([contract("A", location=None), contract("B", location={"Region": 1}, status=ABSENT)]),
         sound.replace('"status": null', '"status": "old", "status": "new"'),
     ]
-    numbers = [" 1.005 ", -2.675, "1e3", "1,200.00", "", "NaN", "1d", "\t1", "+.5", 10**16, True, [1], "1e999", "2020.9"]
+    numbers = [" 1.005 ", -2.675, "1e3", "1,200.00", "", "NaN", "1d", "\t1", "+.5", "1e999", "2020.9"]
+    numbers += [10**16, True, [1]]
     single_pages += [
         contract_page([contract("N", budget=n, progress=n, infraYear=n, latitude=n), pair[1]]) for n in numbers
     ]
     single_pages.append(sound.replace('"budget": null', '"budget": 1234567890123456.785'))
-    days = [" 2020-02-29 ", "2021-02-29", "2020-01-02T23:30:00-08:00", "2020-1-2", "2020-01-023", "0000-01-01", 20200102]
-    single_pages += [contract_page([contract("D", startDate=day), pair[1]]) for day in [*days, "1582-10-10"]]
+    days = [" 2020-02-29 ", "2021-02-29", "2020-01-02T23:30:00-08:00", "2020-1-2", "2020-01-023"]
+    days += ["0000-01-01", "1582-10-10", 20200102]
+    single_pages += [contract_page([contract("D", startDate=day), pair[1]]) for day in days]
     yield from (([body], {}) for body in single_pages)
 
     first = contract_page(pair, total=4)
@@ -202,9 +206,10 @@ def _flood_downloads() -> Iterator[tuple[list, dict]]:
 
 def _deliveries() -> dict[str, list[dict[str, bytes]]]:
     town = ["130000000.0", " NA\t", "Town"]
+    wide_header = [*HEADER, "Population 2024", "Correspondence\nCode", "?", "?"]
     sheets = [
         {"Notes": [["See next tab"]], "Data": [["Title"], [], [None, *HEADER], [None, *town], [], [None, 5, "x"]]},
-        {"Data": [[*HEADER, "Population 2024", "Correspondence\nCode", "?", "?"], [*town, "1,234.9", "12.0", "a", "b"]]},
+        {"Data": [wide_header, [*town, "1,234.9", "12.0", "a", "b"]]},
         {"Data": [HEADER]},
         {"Data": [HEADER, town], "Copy": [HEADER, town]},
         {"Data": [[*HEADER, "PSGC Code"], town]},

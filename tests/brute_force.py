@@ -111,7 +111,7 @@ class Downloads:
         path = ("data", "data") if page["source_kind"] == "contracts" else ("features",)
         records = dig(document, *path, default=NOTHING)
         if isinstance(records, list) and all(isinstance(record, dict) for record in records):
-            holders = records if page["source_kind"] == "contracts" else [record.get("properties") for record in records]
+            holders = records if page["source_kind"] == "contracts" else [dig(row, "properties") for row in records]
             found = {"records": records, "holders": holders, "record_count": len(records)}
             return found | {"verdict": "OK", "document": document}
         faults = {
@@ -167,20 +167,21 @@ class Downloads:
 
     def numbered_pages_audit(self) -> Iterator[dict]:
         for batch, pages in self._of_kind("contracts"):
-            echoes = {page["page_number"]: dig(page["document"], "data", "pagination") for page in pages}
-            readable = [page for page in pages if page["verdict"] == "OK" and isinstance(echoes[page["page_number"]], dict)]
-            echoes = {page["page_number"]: echoes[page["page_number"]] for page in readable}
+            readable = [page for page in pages if page["verdict"] == "OK" and isinstance(pagination(page), dict)]
+            echoes = {page["page_number"]: pagination(page) for page in readable}
+            totals = [(echo.get("totalCount"), echo.get("totalPages")) for echo in echoes.values()]
             total, size = dig(echoes, 1, "totalCount"), batch["page_size"]
             total = total if type(total) is int else None
             needed = -(-total // size) if total and total > 0 and size > 0 else 0
-            expected, received = 1 if batch["run_mode"] == "sample" else needed, sum(p["record_count"] for p in readable)
+            expected = 1 if batch["run_mode"] == "sample" else needed
+            received = sum(page["record_count"] for page in readable)
             faults = {
                 "UNREADABLE_PAGE": len(readable) < len(pages),
                 "BAD_TOTAL": not needed,
                 "WRONG_ECHO": any((echo.get("page"), echo.get("limit")) != (n, size) for n, echo in echoes.items()),
                 "BAD_PAGE_COUNT": dig(echoes, 1, "totalPages") != needed or expected > 10_000,
-                "TOTAL_CHANGED": any((e.get("totalCount"), e.get("totalPages")) != (total, needed) for e in echoes.values()),
-                "WRONG_PAGES": sorted(echoes) != list(range(1, min(expected, 10_001) + 1)),
+                "TOTAL_CHANGED": any(declared != (total, needed) for declared in totals),
+                "WRONG_PAGES": not numbered_one_to(expected, pages),
                 "EMPTY_PAGE": any(not page["records"] for page in pages),
                 "COUNT_MISMATCH": batch["run_mode"] == "full" and received != total,
             }
@@ -191,11 +192,12 @@ class Downloads:
         for batch, pages in self._of_kind("flood"):
             total, size = batch["source_total"] or 0, batch["page_size"]
             expected = None if min(total, size) < 1 else 1 if batch["run_mode"] == "sample" else -(-total // size)
-            sizes = [p["record_count"] for p in pages if p["verdict"] == "OK" and p["document"].get("type") == "FeatureCollection"]
+            collections = [page for page in pages if dig(page["document"], "type") == "FeatureCollection"]
+            sizes = [page["record_count"] for page in collections if page["verdict"] == "OK"]
             faults = {
                 "BAD_TOTAL": expected is None or expected > 10_000,
                 "UNREADABLE_PAGE": len(sizes) < len(pages),
-                "WRONG_PAGES": sorted(page["page_number"] for page in pages) != list(range(1, (expected or 0) + 1)[:10_001]),
+                "WRONG_PAGES": not numbered_one_to(expected, pages),
                 "EMPTY_PAGE": 0 in sizes,
                 "OVERSIZED_PAGE": max(sizes, default=0) > size,
                 "COUNT_MISMATCH": batch["run_mode"] == "full" and sum(sizes) != total,
@@ -305,7 +307,8 @@ class Deliveries:
         copies = Counter(file["file_bytes"] for file in files)
         for file in files:
             content = file["file_bytes"]
-            yield file | {"file_name": name_of(file), "size_bytes": len(content), "sha256": sha256(content), "copies": copies[content]}
+            measures = {"size_bytes": len(content), "sha256": sha256(content), "copies": copies[content]}
+            yield file | measures | {"file_name": name_of(file)}
 
     def publication_workbook_choice(self) -> Iterator[dict]:
         folders = defaultdict(list)
@@ -338,7 +341,8 @@ class Deliveries:
             headers = []
             for (sheet, row), cells in (item for item in (rows or {}).items() if item[0][1] < 25):
                 labels = {column: re.sub("[^a-z0-9]+", " ", text.casefold()).strip() for column, text in cells.items()}
-                found = [(f, c) for f, aliases in REGISTER_HEADERS.fields.items() for c in labels if labels[c] in aliases]
+                fields = REGISTER_HEADERS.fields
+                found = [(field, column) for field in fields for column in labels if labels[column] in fields[field]]
                 repeats = any(label and count > 1 for label, count in Counter(labels.values()).items())
                 if not repeats and set(REGISTER_HEADERS.required) <= set(dict(found)):
                     column_map = ",".join(f"{field}={column}" for field, column in found)
@@ -350,12 +354,13 @@ class Deliveries:
                 "SEVERAL_HEADERS": len(headers) > 1,
                 "OK": True,
             }
-            layout = headers[0] if first_true(faults) == "OK" else dict.fromkeys(["sheet_name", "header_row", "column_map"])
+            unknown = dict.fromkeys(["sheet_name", "header_row", "column_map"])
+            layout = headers[0] if first_true(faults) == "OK" else unknown
             yield layout | {"file_path": path, "verdict": first_true(faults)}
 
     def bronze_places_load(self) -> Iterator[dict]:
         chosen = {choice["file_path"] for choice in self.publication_workbook_choice()}
-        layouts = {layout["file_path"]: layout for layout in self.workbook_header_detection() if layout["verdict"] == "OK"}
+        layouts = {book["file_path"]: book for book in self.workbook_header_detection() if book["verdict"] == "OK"}
         for file in self.files:
             if file["file_path"] in chosen and file["file_path"] in layouts:
                 rows = list(self._register_rows(file, layouts[file["file_path"]]))
@@ -369,6 +374,7 @@ class Deliveries:
             if name == sheet
         }
         columns = dict(layout["found"])
+        headings = {text: column for column, text in reversed(rows[top].items()) if text}
         source = file | {"source_sheet": sheet, "source_header_row": top, "source_sha256": sha256(file["file_bytes"])}
         kept = [cells for row, cells in sorted(rows.items()) if row > top and cells.get(columns["psgc_code"])]
         for row_number, cells in enumerate(kept, start=top + 2):
@@ -379,17 +385,19 @@ class Deliveries:
                 "psgc_code": row["psgc_code"].removesuffix(".0").rjust(10, "0"),
                 "correspondence_code": older.removesuffix(".0").rjust(9, "0") if older else None,
                 "population_2024": typed("population_2024", row["population_2024"].replace(",", ""), "places"),
-                "source_record_json": {text: cells.get(column, "") for column, text in reversed(rows[top].items()) if text},
+                "source_record_json": {text: cells.get(column, "") for text, column in headings.items()},
             }
 
     def population_response_audit(self) -> Iterator[dict]:
         for file in self._of_kind("population"):
             response = parse(file["file_bytes"])
             data, columns = dig(response, "data"), dig(response, "columns")
-            rows = [row for row in data if (length(dig(row, "key")), length(dig(row, "values"))) == (2, 1)] if length(data) else []
+            rows = data if length(data) else []
+            rows = [row for row in rows if (length(dig(row, "key")), length(dig(row, "values"))) == (2, 1)]
             codes = [None if row["key"][0] is None else as_text(row["key"][0]).rjust(10, "0") for row in rows]
             texts = [(as_text(row["values"][0]) or "").replace(",", "").strip(" ") for row in rows]
-            counts = [int(text) for text in texts if re.fullmatch("[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63]
+            counts = [int(text) for text in texts if re.fullmatch("[+-]?[0-9]+", text)]
+            counts = [count for count in counts if -(2**63) <= count < 2**63]
             faults = {
                 "UNREADABLE": length(data) is None,
                 "FEW_COLUMNS": (length(columns) or 0) < 3,
@@ -400,7 +408,8 @@ class Deliveries:
                 "BAD_VALUE": len(counts) < len(rows),
                 "NEGATIVE_VALUE": min(counts, default=0) < 0,
             }
-            yield file | {"row_count": length(data), "verdict": first_true(faults), "rows": list(zip(rows, codes, counts))}
+            entries = list(zip(rows, codes, counts))
+            yield file | {"row_count": length(data), "verdict": first_true(faults), "rows": entries}
 
     def bronze_population_load(self) -> Iterator[dict]:
         for file in self.population_response_audit():
@@ -413,11 +422,12 @@ class Deliveries:
         for file in filter(is_source, self._of_kind("boundaries")):
             document = parse(file["file_bytes"])
             declared, parsed = dig(document, "metadata", "feature_count"), length(dig(document, "features"))
+            labels = [dig(document, "metadata", key) for key in ("psgc_type", "psgc_version")]
             declared = declared if type(declared) is int else None
             faults = {
                 "UNREADABLE": not isinstance(document, dict),
                 "WRONG_TYPE": dig(document, "type") != "FeatureCollection",
-                "NO_METADATA": any(dig(document, "metadata", key) in (None, "") for key in ("psgc_type", "psgc_version")),
+                "NO_METADATA": None in labels or "" in labels,
                 "COUNT_MISMATCH": declared is None or declared != parsed,
             }
             counts = {"declared_features": declared, "parsed_features": parsed}
@@ -461,6 +471,14 @@ def first_true(faults: dict[str, object]) -> str:
     return next((label for label, applies in faults.items() if applies), "PASS")
 
 
+def pagination(page: dict) -> object:
+    return dig(page["document"], "data", "pagination")
+
+
+def numbered_one_to(last: int | None, pages: list[dict]) -> bool:
+    return len(pages) == last and sorted(page["page_number"] for page in pages) == list(range(1, last + 1))
+
+
 def length(value: object) -> int | None:
     return len(value) if isinstance(value, list) else None
 
@@ -477,13 +495,13 @@ def read_workbook(content: bytes) -> dict | None:
         archive = zipfile.ZipFile(io.BytesIO(content))
         parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
         shared = [text_of(item) for item in parts.get("xl/sharedStrings.xml", ())]
-        links = {link.get("Id"): link.get("Target").removeprefix("/xl/") for link in parts["xl/_rels/workbook.xml.rels"]}
+        links = {link.get("Id"): link.get("Target") for link in parts["xl/_rels/workbook.xml.rels"]}
     except (zipfile.BadZipFile, ElementTree.ParseError, KeyError):
         return None
     rows = defaultdict(dict)
     for tab in parts["xl/workbook.xml"].iterfind(".//{*}sheet"):
         link = next(value for key, value in tab.items() if key.endswith("}id"))
-        for row in parts[f"xl/{links[link]}"].iterfind(".//{*}row"):
+        for row in parts["xl/" + links[link].removeprefix("/xl/")].iterfind(".//{*}row"):
             column = -1
             for cell in row:
                 column = ord(cell.get("r")[0]) - ord("A") if cell.get("r") else column + 1

@@ -26,11 +26,15 @@ def table_rows(data_dir: str | Path, name: str) -> list[dict]:
 
 
 def statement_rows(data_dir: str | Path, name: str) -> list[dict]:
+    return sql_rows(data_dir, statements()[name])
+
+
+def sql_rows(data_dir: str | Path, sql: str) -> list[dict]:
     with duckdb.connect() as database:
         for table in SCHEMAS:
             if (path := Path(data_dir, f"{table}.parquet")).exists():
                 database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
-        result = database.sql(statements()[name])
+        result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -54,9 +54,9 @@ def signed_area(ring: list) -> float:
     return float(sum(side(edge, (0, 0)) for edge in edges_of(ring)) / 2)
 
 
-def area_where(inside: Callable[[Fraction, Fraction], bool], polygons: list) -> float:
-    """The area of a region whose outline runs along the edges of the polygons."""
-    edges = [edge for rings in polygons for edge in edges_of(*rings)]
+def common_area(*shapes: list) -> float:
+    """The area that all the shapes cover."""
+    edges = [edge for polygons in shapes for rings in polygons for edge in edges_of(*rings)]
     heights = {y for edge in edges for _, y in edge}
     for one, other in combinations(edges, 2):
         if cross(one, other):
@@ -67,6 +67,6 @@ def area_where(inside: Callable[[Fraction, Fraction], bool], polygons: list) ->
             (east - west) * (top - bottom)
             for bottom, top in pairwise(sorted(heights))
             for west, east in pairwise(sorted(crossings_at(edges, (bottom + top) / 2)))
-            if inside((west + east) / 2, (bottom + top) / 2)
+            if all(covers(polygons, (west + east) / 2, (bottom + top) / 2) for polygons in shapes)
         )
     )

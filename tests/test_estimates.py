@@ -4,6 +4,7 @@ import hashlib
 import math
 from collections import Counter, defaultdict
 from datetime import UTC
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,9 @@ def test_distinct_contracts_are_within_five_percent(spark, large):
     for record in table_rows(large, "contract_records"):
         if (record["contract_id"] or "").strip(" "):
             region, month = record["reported_region"], record["load_ts"].astimezone(UTC).date().replace(day=1)
-            for group in ("REGION_MONTH", region, month), ("REGION", region, None), ("MONTH", None, month), ("ALL", None, None):
-                ids[group].append(record["contract_id"])
+            groups = product([region, None], [month, None])
+            for grain, group in zip(["REGION_MONTH", "REGION", "MONTH", "ALL"], groups):
+                ids[grain, *group].append(record["contract_id"])
     found = {row[:3]: row for row in sketches.approx_distinct_contracts(spark, large).collect()}
     assert {group: row.records for group, row in found.items()} == {group: len(seen) for group, seen in ids.items()}
     for group, seen in ids.items():
@@ -58,18 +60,20 @@ def test_quantiles_are_real_budgets_near_their_rank(spark, tables):
 
 
 def test_quantiles_of_a_group_far_larger_than_the_sketch(spark):
-    contracts = spark.range(500_000).selectExpr("'A' category", "2020 infra_year", "cast(id as decimal(18,2)) reported_budget")
-    row = sketches.estimate_budget_quantiles(contracts).first()
-    assert {name: float(row[name]) / 500_000 for name in sketches.QUANTILES} == pytest.approx(sketches.QUANTILES, abs=0.01)
+    columns = "'A' category", "2020 infra_year", "cast(id as decimal(18,2)) reported_budget"
+    row = sketches.estimate_budget_quantiles(spark.range(500_000).selectExpr(*columns)).first()
+    ranks = {name: float(row[name]) / 500_000 for name in sketches.QUANTILES}
+    assert ranks == pytest.approx(sketches.QUANTILES, abs=0.01)
 
 
 def test_frequent_contractors_of_the_feed(spark, tables):
-    names = (" ".join((record["contractor"] or "").split()).upper() for record in table_rows(tables, "contract_records"))
+    names = (" ".join((row["contractor"] or "").split()).upper() for row in table_rows(tables, "contract_records"))
     counts = Counter(filter(None, names))
     found = sketches.frequent_contractors(spark, tables).collect()
     assert {name for name in counts if counts[name] >= 0.005 * counts.total()} <= {row.contractor for row in found}
     for name, estimate, total in found:
-        assert total == counts.total() and counts[name] >= 0.004 * total and abs(estimate - counts[name]) <= 0.001 * total
+        assert total == counts.total() and counts[name] >= 0.004 * total
+        assert abs(estimate - counts[name]) <= 0.001 * total
 
 
 def test_frequent_contractors_among_more_names_than_the_sketch_tracks(spark):
@@ -81,7 +85,8 @@ def test_frequent_contractors_among_more_names_than_the_sketch_tracks(spark):
 def held_out(result, outcome):
     frame = pd.DataFrame(rows_of(result))
     assert frame["contract_id"].is_unique
-    assert frame["held_out"].tolist() == [hashlib.sha256(i.encode()).hexdigest()[0] in "0123" for i in frame["contract_id"]]
+    hashes = [hashlib.sha256(contract_id.encode()).hexdigest() for contract_id in frame["contract_id"]]
+    assert frame["held_out"].tolist() == [digits[0] in "0123" for digits in hashes]
     known = frame[frame[outcome].notna()]
     return frame, known[known["held_out"]], known[~known["held_out"]]
 
@@ -96,14 +101,16 @@ def test_categories_are_mostly_right(spark, test_data, scale):
 
 def test_held_out_categories_and_letter_case_do_not_affect_predictions(spark, tables):
     contracts = read_current_contracts(spark, tables)
-    hidden = {"category": F.when(is_held_out(), "Decoy").otherwise(F.col("category")), "description": F.lower("description")}
+    decoy = F.when(is_held_out(), "Decoy").otherwise(F.col("category"))
+    hidden = {"category": decoy, "description": F.lower("description")}
     expected = rows_of(predictions.predict_categories(contracts))
     assert_same_rows(predictions.predict_categories(contracts.withColumns(hidden)).drop("category"), expected)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_durations_beat_the_median(spark, test_data, scale):
-    everything, unseen, training = held_out(predictions.duration_prediction(spark, str(test_data / scale)), "actual_days")
+    result = predictions.duration_prediction(spark, str(test_data / scale))
+    everything, unseen, training = held_out(result, "actual_days")
     assert everything["predicted_days"].between(1, 3650).all()
     error = (unseen["actual_days"] - unseen["predicted_days"]).abs().mean()
     assert error <= 0.8 * (unseen["actual_days"] - training["actual_days"].median()).abs().mean()

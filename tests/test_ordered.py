@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from worksledger.operators.ordered import consecutive_runs, exact_median, first_of_run, last_of_run, ranked, running_total
+from worksledger.operators.ordered import (
+    consecutive_runs,
+    exact_median,
+    first_of_run,
+    last_of_run,
+    ranked,
+    running_total,
+)
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -75,7 +82,8 @@ def test_runs_are_the_same_whether_or_not_a_group_is_sliced(frame, groups, max_w
             ends = {"first": steps[0], "last": steps[-1], "next_start": after}
             expected.append({"key": key, "run_number": number, "value": value, "run_rows": len(steps)} | ends)
     ends = [first_of_run("step").alias("first"), last_of_run("step").alias("last")]
-    assert_same_rows(consecutive_runs(frame.union(frame), ["key"], ["step"], ["value"], ends, max_window_rows), expected)
+    runs = consecutive_runs(frame.union(frame), ["key"], ["step"], ["value"], ends, max_window_rows)
+    assert_same_rows(runs, expected)
 
 
 def test_no_rows_give_no_rows(spark):

@@ -35,7 +35,8 @@ def test_versions_take_one_shuffle_when_no_contract_is_huge(spark, tables, confi
 
 
 def test_the_project_table_needs_no_python_and_no_product(spark, tables, configure):
-    assert not re.search("Python|Arrow|ExistingRDD|Cartesian|NestedLoop", plan_of(read_projects(spark, tables), configure))
+    plan = plan_of(read_projects(spark, tables), configure)
+    assert not re.search("Python|Arrow|ExistingRDD|Cartesian|NestedLoop", plan)
 
 
 def test_points_are_shuffled_only_if_the_grid_is_too_large_to_broadcast(spark, tables, configure):

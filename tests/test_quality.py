@@ -50,7 +50,8 @@ def test_a_broken_project_table_is_logged_before_the_run_stops(spark, tables, wa
     projects = place_projects(read_merged(spark, tables), read_boundaries(spark, tables), stale_register)
     warehouse.publish(layers.PROJECTS, projects)
     left_the_register = warehouse.read(layers.PROJECTS).where("psgc_code >= '09'")
-    assert left_the_register.select("psgc_match_status", "place_name").distinct().collect() == [("NOT_IN_CURRENT_PSGC", None)]
+    outcomes = left_the_register.select("psgc_match_status", "place_name").distinct()
+    assert outcomes.collect() == [("NOT_IN_CURRENT_PSGC", None)]
 
     warehouse.append(layers.PROJECTS, left_the_register.limit(3))
     with pytest.raises(ChecksFailed, match="bronze_to_silver_reconciliation, unique"):

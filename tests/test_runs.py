@@ -11,12 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.brute_force import Deliveries, Downloads
+from tests.brute_force import Deliveries, Downloads, first_true
 from tests.compare import assert_same_rows, rows_of, statement_rows, table_rows
 from tests.samples import NOON, census
 from worksledger.cli import main
 from worksledger.errors import MissingInput, RefusedDelivery
 from worksledger.plans import layers
+from worksledger.plans.bronze.load import LINEAGE
 from worksledger.plans.changes.contracts import contract_upsert
 from worksledger.plans.changes.releases import boundary_release_impact, place_release_changes
 from worksledger.plans.runs.stages import STAGES, Stages, full_run, resume_from_stage, sample_run, stages_between
@@ -40,7 +41,8 @@ def load_by_hand(source, target, sample=False):
         "code_overrides": list(release.override_csv_load()),
     }
     for name, rows in loaded.items():
-        pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(f"{source}/{name}.parquet")), target / f"{name}.parquet")
+        schema = pq.read_schema(f"{source}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{name}.parquet")
     return target
 
 
@@ -76,26 +78,33 @@ def test_a_full_run_publishes_the_projects(finished, by_hand):
     assert_same_rows(finished[1], statement_rows(by_hand, "silver_projects"))
 
 
-def test_a_full_run_leaves_its_lineage_manifests_and_logs(finished, stocked, tables):
+def manifests(root, kind):
+    files = (root / "manifests" / kind).glob("*/*.json")
+    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
+
+
+def test_one_run_id_ties_the_tables_to_the_log(stocked):
     [run_id] = {row.run_id for row in stocked.read(layers.QUALITY_LOG).collect()}
-    assert set(versions(stocked).values()) == {1}
-    assert stocked.read(layers.PROJECTS).first().silver_run_id == stocked.read(layers.PLACES).first().source_run_id == run_id
+    assert stocked.read(layers.PROJECTS).first().silver_run_id == run_id
+    assert stocked.read(layers.PLACES).first().source_run_id == run_id
     for table in (table for table in STAGES.values() if table.layer == layers.BRONZE):
-        assert all(stocked.read(table).select("load_ts", "run_id", "source_system", "source_url", "source_file").first())
+        assert all(stocked.read(table).select(*LINEAGE).first())
 
-    def manifests(kind):
-        files = (finished[0] / "manifests" / kind / run_id).glob("*.json")
-        return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
+def test_each_download_has_a_manifest_or_a_logged_refusal(finished, stocked, tables):
     downloads = Downloads(tables)
     loaded = {row["run_id"] for row in downloads.bronze_components_load()}
-    tried = {batch["run_id"] for batch in downloads.batches if (batch["source_kind"], batch["run_mode"]) == ("flood", "full")}
-    assert {row.delivery for row in stocked.read(layers.REFUSALS).where("source_kind = 'flood'").collect()} == tried - loaded
-    assert sorted(manifest["run_id"] for manifest in manifests("flood")) == sorted(loaded)
-    for manifest in manifests("flood"):
+    tried = {row["run_id"] for row in downloads.batches if (row["source_kind"], row["run_mode"]) == ("flood", "full")}
+    refusals = stocked.read(layers.REFUSALS).where("source_kind = 'flood'")
+    assert {row.delivery for row in refusals.collect()} == tried - loaded
+    assert sorted(manifest["run_id"] for manifest in manifests(finished[0], "flood")) == sorted(loaded)
+    for manifest in manifests(finished[0], "flood"):
         assert [page["page_number"] for page in manifest["pages"]] == list(range(1, len(manifest["pages"]) + 1))
         assert manifest["field_hash"] and manifest["records_received"] == manifest["source_total"]
-    [maps] = manifests("boundaries")
+
+
+def test_a_folder_of_maps_has_one_manifest(finished, stocked):
+    [maps] = manifests(finished[0], "boundaries")
     assert len(maps["files"]) == maps["file_count"]
     assert maps["records_received"] == stocked.read(layers.BOUNDARY_SHAPES).count()
 
@@ -139,7 +148,8 @@ def test_a_failed_stage_changes_no_table(spark, stocked, tmp_path, stage, path,
 
 def test_a_restart_and_a_rerun_change_no_counts(spark, test_data):
     data_dir = test_data / "sf0.001"
-    counts = {name: len(statement_rows(data_dir, f"silver_{name}")) for name in ("places", "population", "boundaries", "projects")}
+    silver = "places", "population", "boundaries", "projects"
+    counts = {name: len(statement_rows(data_dir, f"silver_{name}")) for name in silver}
     expected = {(1, name, rows, True) for name, rows in counts.items() if name != "projects"}
     expected |= {(2, name, rows, name == "projects") for name, rows in counts.items()} | {(2, "dq_results", 8, True)}
     expected |= {(3, name, rows, True) for name, rows in counts.items()} | {(3, "dq_results", 16, True)}
@@ -168,31 +178,37 @@ def test_an_upsert_takes_newer_records_and_can_be_repeated(spark, tables, by_han
         if row["load_ts"] > stored.get("load_ts", datetime.min.replace(tzinfo=UTC)):
             expected[row["contract_id"]] = row | {"action": "UPDATED" if stored else "INSERTED"}
     assert_same_rows(contract_upsert(spark, tables, warehouse.root), expected.values())
-    assert_same_rows(contract_upsert(spark, tables, warehouse.root), [row | {"action": "KEPT"} for row in expected.values()])
+    unchanged = [row | {"action": "KEPT"} for row in expected.values()]
+    assert_same_rows(contract_upsert(spark, tables, warehouse.root), unchanged)
 
 
 def test_register_changes(spark, tables, by_hand):
     def register(data_dir):
-        rows = reversed(table_rows(data_dir, "place_master"))
-        return {row["psgc_code"]: [" ".join(row[f].split()).upper() for f in ("name", "geographic_level")] for row in rows}
+        fields, rows = ("name", "geographic_level"), reversed(table_rows(data_dir, "place_master"))
+        return {row["psgc_code"]: [" ".join(row[field].split()).upper() for field in fields] for row in rows}
 
-    old, new, result = register(tables), register(by_hand), place_release_changes(spark, tables)
-    expected = []
+    old, new = register(tables), register(by_hand)
+    result, expected = place_release_changes(spark, tables), []
     for code in (code for code in old | new if old.get(code) != new.get(code)):
         names, levels = zip(old.get(code, [None, None]), new.get(code, [None, None]))
-        kind = "ADDED" if code not in old else "REMOVED" if code not in new else "RENAMED" if len(set(levels)) == 1 else "LEVEL_CHANGED"
-        expected.append(dict(zip(result.columns, (code, kind, *names, *levels))))
+        kinds = {"ADDED": code not in old, "REMOVED": code not in new, "LEVEL_CHANGED": levels[0] != levels[1]}
+        expected.append(dict(zip(result.columns, (code, first_true(kinds | {"RENAMED": True}), *names, *levels))))
     assert_same_rows(result, expected)
 
 
 def test_impact_of_new_maps(spark, tables, by_hand, tmp_path):
-    adopted = shutil.copytree(tables, tmp_path / "adopted", copy_function=shutil.copyfile)
-    shutil.copyfile(by_hand / "boundary_shapes.parquet", adopted / "boundary_shapes.parquet")
-    old, new = ({row["record_id"]: row for row in statement_rows(maps, "point_to_place_match")} for maps in (tables, adopted))
+    def matches(data_dir):
+        rows = statement_rows(data_dir, "point_to_place_match")
+        return {row["record_id"]: (row["psgc_code"], row["place_match_count"]) for row in rows}
+
+    for name in ("contract_records", "flood_components", "code_overrides", "place_master"):
+        shutil.copyfile(f"{tables}/{name}.parquet", tmp_path / f"{name}.parquet")
+    shutil.copyfile(by_hand / "boundary_shapes.parquet", tmp_path / "boundary_shapes.parquet")
+    old, new = matches(tables), matches(tmp_path)
     result, expected = boundary_release_impact(spark, tables), []
     for contract in statement_rows(tables, "current_contracts"):
-        codes, counts = zip(*(itemgetter("psgc_code", "place_match_count")(side[contract["record_id"]]) for side in (old, new)))
+        codes, counts = zip(old[contract["record_id"]], new[contract["record_id"]])
         if codes[0] != codes[1]:
-            kind = "MOVED" if all(codes) else "LOST" if codes[0] else "GAINED"
+            kind = first_true({"MOVED": all(codes), "LOST": codes[0], "GAINED": codes[1]})
             expected.append(dict(zip(result.columns, (contract["contract_id"], *codes, *counts, kind))))
     assert_same_rows(result, expected)

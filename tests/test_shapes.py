@@ -77,7 +77,7 @@ def test_repair_of_scribbles_is_valid_and_covers_the_same(spark):
     for name, given in scribbles.items():
         rebuilt = repaired.get(name, [])
         assert_valid(rebuilt)
-        assert area_of(rebuilt) == pytest.approx(plane.area_where(lambda x, y: plane.covers(given, x, y), given), abs=1e-9)
+        assert area_of(rebuilt) == pytest.approx(plane.common_area(given), abs=1e-9)
         probes = [(chance.random(), chance.random()) for _ in range(20)]
         assert [plane.covers(rebuilt, *at) for at in probes] == [plane.covers(given, *at) for at in probes]
 
@@ -114,7 +114,7 @@ def test_overlap_areas_are_exact(spark):
     chance = random.Random(6)
     scribbles = {code: plane.scribble(chance, size=9) for code in "abcd"}
     expected = {
-        (a, b): plane.area_where(lambda x, y: plane.covers(one, x, y) and plane.covers(other, x, y), one + other)
+        (a, b): plane.common_area(one, other)
         for (a, one), (b, other) in combinations(scribbles.items(), 2)
     }
     found = overlaps(spark, {code: multi_polygon(*polygons) for code, polygons in scribbles.items()})
@@ -126,7 +126,7 @@ def test_overlaps_of_the_maps_agree_with_exact_areas(spark, tables):
     pairs = rows_of(boundary_overlaps(spark, tables).orderBy("overlap_sq_degrees"))
     for pair in (pairs[0], pairs[len(pairs) // 2], pairs[-1]):
         one, other = (polygons_of(territories[pair[code]]) for code in ("code_a", "code_b"))
-        exact = plane.area_where(lambda x, y: plane.covers(one, x, y) and plane.covers(other, x, y), one + other)
+        exact = plane.common_area(one, other)
         assert pair["overlap_sq_degrees"] == pytest.approx(exact) and exact > 0
 
 

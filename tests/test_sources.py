@@ -47,8 +47,9 @@ def test_a_path_in_the_data_cannot_leave_the_folder(spark, tmp_path):
 def test_a_missing_or_sourceless_landing_root_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInput, match="doesn't exist"):
         file_manifest(spark, str(tmp_path / "nowhere"))
+    strays = {"release_files/places/q2/~$lock.xlsx": b"", "release_files/places/a.txt": b""}
     with pytest.raises(MissingInput, match="no source file"):
-        file_manifest(spark, land(tmp_path, {"release_files/places/q2/~$lock.xlsx": b"", "release_files/places/a.txt": b""}))
+        file_manifest(spark, land(tmp_path, strays))
 
 
 def test_cells_in_every_form(spark, tmp_path, warehouse):
@@ -65,7 +66,8 @@ def test_cells_in_every_form(spark, tmp_path, warehouse):
 
 
 def test_a_workbook_can_be_chosen_by_its_exact_name(spark, tmp_path):
-    book = workbook({"Register": [["A note"], ["10-digit PSGC", "Name", "Geographic Level"], ["0900000000", "South", "Reg"]]})
+    header = ["10-digit PSGC", "Name", "Geographic Level"]
+    book = workbook({"Register": [["A note"], header, ["0900000000", "South", "Reg"]]})
     root = land(tmp_path, {"release_files/places/Publication.xlsx": b"", "release_files/places/corrected.xlsx": book})
     assert publication_workbook_choice(spark, root, "corrected.xlsx").first().file_path == "places/corrected.xlsx"
     [row] = prepare_places(open_landing(spark, root), Run(), Rules(workbook_name="corrected.xlsx")).rows.collect()

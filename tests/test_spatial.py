@@ -59,7 +59,8 @@ def test_a_wild_vertex_does_not_blow_up_the_grid(spark):
 
 
 def test_unusable_geometry_is_reported_and_covers_nothing(spark, caplog):
-    shapes = [("line", '{"type":"LineString","coordinates":[[0,0],[1,1]]}'), ("cut", '{"type":"Pol'), ("empty", polygon())]
+    line = '{"type":"LineString","coordinates":[[0,0],[1,1]]}'
+    shapes = [("line", line), ("cut", '{"type":"Pol'), ("empty", polygon())]
     with caplog.at_level(logging.WARNING):
         assert locate(spark, shapes, [(0.0, 0.0)]) == [(0, None)]
     assert "2 codes have unreadable or non-polygon geometry" in caplog.text

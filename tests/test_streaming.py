@@ -73,8 +73,11 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tables, tmp_pat
     else:
         assert_same_rows(result, statement_rows(tables, name))
     if name == "stream_current_contracts":
-        without_id = [row for row in table_rows(tables, "contract_records") if not (row["contract_id"] or "").strip(" ")]
+        records = table_rows(tables, "contract_records")
+        without_id = [row for row in records if not (row["contract_id"] or "").strip(" ")]
         assert_same_rows(warehouse.read(last_table), without_id)
+    if name == "stream_daily_checks":
+        assert any(tmp_path.rglob("*.changelog")), "the state should be in RocksDB"
 
 
 def test_compaction_keeps_the_latest_row_of_each_key(spark, warehouse):

@@ -17,6 +17,9 @@ logger = logging.getLogger(__name__)
 
 def report_refusals(warehouse: Warehouse, run: Run, kind: str, refused: DataFrame, fatal: bool = False) -> None:
     """Log each refused ``delivery`` with its ``reason``; if ``fatal``, any refusal then stops the run."""
+    count, example = refused.agg(F.count("*"), F.min(F.concat_ws(": ", "delivery", "reason"))).first()
+    if not count:
+        return
     entries = refused.select(
         F.lit(run.run_id).alias("run_id"),
         F.lit(run.mode).alias("run_mode"),
@@ -25,10 +28,8 @@ def report_refusals(warehouse: Warehouse, run: Run, kind: str, refused: DataFram
         "reason",
         F.lit(run.started_at).alias("refused_at"),
     )
-    logged = warehouse.append(REFUSALS, entries)
-    count, example = logged.agg(F.count("*"), F.min(F.concat_ws(": ", "delivery", "reason"))).first()
-    if count:
-        message = f"refused {count} {kind} deliveries, such as {example}; {REFUSALS} lists them all"
-        if fatal:
-            raise RefusedDelivery(message)
-        logger.warning(message)
+    warehouse.append(REFUSALS, entries)
+    message = f"refused {count} of the {kind} deliveries, such as {example}; {REFUSALS} lists them all"
+    if fatal:
+        raise RefusedDelivery(message)
+    logger.warning(message)
