@@ -82,6 +82,12 @@ def test_frequent_contractors_among_more_names_than_the_sketch_tracks(spark):
     assert tuple(row) == ("JUST IN", pytest.approx(3000, abs=600), 600_000)
 
 
+@pytest.mark.parametrize("rows", [0, 1])
+def test_frequent_contractors_with_empty_partitions(spark, many_partitions, rows):
+    found = sketches.estimate_frequent_contractors(spark.range(rows).selectExpr("'only' contractor"))
+    assert found.collect() == [("ONLY", 1, 1)] * rows
+
+
 def held_out(result, outcome):
     frame = pd.DataFrame(rows_of(result))
     assert frame["contract_id"].is_unique

@@ -7,7 +7,7 @@ import pytest
 from tests.brute_force import Deliveries, Downloads
 from tests.compare import assert_same_rows
 from worksledger.catalog import all_jobs
-from worksledger.plans.bronze.preview import delivery_verdicts
+from worksledger.plans.bronze.all_sources import delivery_verdicts
 
 JSON_COLUMNS = ["source_record_json", "geometry_json", "properties_json"]
 

@@ -109,11 +109,21 @@ def shape_edges(shapes: DataFrame, *keep: str) -> DataFrame:
     return shapes.select(*keep, polygons).select(*keep, "polygon_index", edges)
 
 
-def with_edge_cells(edges: DataFrame, cells_per_degree: float, margin: float = 0.0) -> DataFrame:
-    """Repeat each ``edge`` for every grid cell within ``margin`` of its bounding box."""
+def with_edge_cells(edges: DataFrame, cells_per_degree: float, margin: float = TIE_DEGREES) -> DataFrame:
+    """Repeat each upward ``edge`` for every grid cell that it passes within ``margin`` of."""
     x1, y1, x2, y2 = geometry.edge_ends("edge")
+    row = F.col("cell_y")
+
+    def x_at(y: Column, end_y: Column, end_x: Column) -> Column:
+        """Where the edge reaches a border of its row, unless it ends before that."""
+        along = geometry.clamp(F.try_divide(y - y1, y2 - y1), F.lit(0.0), F.lit(1.0))
+        ends_in_row = (y1 == y2) | (geometry.grid_cell(end_y, cells_per_degree) == row)
+        return F.when(ends_in_row, end_x).otherwise(x1 + along * (x2 - x1))
+
+    enters = x_at(row / cells_per_degree - margin, y1, x1)
+    leaves = x_at((row + 1) / cells_per_degree + margin, y2, x2)
     in_rows = edges.withColumn("cell_y", F.explode(geometry.grid_span(y1, y2, cells_per_degree, margin)))
-    return in_rows.withColumn("cell_x", F.explode(geometry.grid_span(x1, x2, cells_per_degree, margin)))
+    return in_rows.withColumn("cell_x", F.explode(geometry.grid_span(enters, leaves, cells_per_degree, margin)))
 
 
 def nearest_shape(points: DataFrame, shapes: DataFrame, code: str, max_degrees: float) -> DataFrame:

@@ -38,7 +38,7 @@ def prepare_places(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES) ->
     candidates = files.where(is_publication(rules.workbook_name))
     sheet_rows = materialize(read_sheet_rows(candidates))
     layouts = materialize(detect_header_row(sheet_rows, REGISTER_HEADERS, rules.header_search_rows))
-    places = _typed_places(apply_header_mapping(sheet_rows, layouts, REGISTER_HEADERS, "psgc_code"))
+    places = typed_places(apply_header_mapping(sheet_rows, layouts, REGISTER_HEADERS, "psgc_code"))
 
     invalid = {"bad_codes": ~is_valid_code("psgc_code"), "empty_names": F.col("name") == ""}
     contents = places.groupBy("file_path").agg(
@@ -67,7 +67,7 @@ def prepare_population(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES)
         kind="population",
         table=layers.POPULATION_COUNTS,
         verdicts=verdicts,
-        rows=with_lineage(_typed_counts(audited.where(passed()), rules), "population", landing, run, rules),
+        rows=with_lineage(typed_counts(audited.where(passed()), rules), "population", landing, run, rules),
         manifests=describe_folders(verdicts.where(passed()), run),
         invalid={"negative_counts": F.col("population") < 0},
     )
@@ -89,7 +89,7 @@ def prepare_boundaries(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES)
         kind="boundaries",
         table=layers.BOUNDARY_SHAPES,
         verdicts=verdicts,
-        rows=with_lineage(_typed_shapes(files.join(accepted, "folder")), "boundaries", landing, run, rules),
+        rows=with_lineage(typed_shapes(files.join(accepted, "folder")), "boundaries", landing, run, rules),
         manifests=describe_folders(facts.join(accepted, "folder"), run),
         invalid={
             "bad_codes": ~is_valid_code("psgc_code"),
@@ -99,18 +99,8 @@ def prepare_boundaries(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES)
     )
 
 
-def _register_verdict() -> Column:
-    """A delivery's first fault: in the choice of its workbook, in the layout, or in the rows."""
-    in_choice = {
-        "NO_PUBLICATION": F.col("candidate_count") == 0,
-        "SEVERAL_PUBLICATIONS": F.col("candidate_count") > 1,
-        "NOT_XLSX": F.isnull("layout"),
-    }
-    in_rows = {"NO_DATA_ROWS": F.isnull("records"), "BAD_CODE": F.col("bad_codes"), "EMPTY_NAME": F.col("empty_names")}
-    return F.coalesce(first_label(in_choice), F.nullif("layout", F.lit("OK")), first_label(in_rows, PASS))
-
-
-def _typed_places(rows: DataFrame) -> DataFrame:
+def typed_places(rows: DataFrame) -> DataFrame:
+    """Mapped workbook rows as numbered Bronze rows, their codes restored and their counts parsed."""
     typed = number_source_rows(rows).withColumns(
         {
             "psgc_code": normalize_code("psgc_code"),
@@ -128,7 +118,8 @@ def _typed_places(rows: DataFrame) -> DataFrame:
     )
 
 
-def _typed_counts(responses: DataFrame, rules: Rules) -> DataFrame:
+def typed_counts(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The entries of audited census responses as Bronze rows."""
     hashed = with_computed(responses, "source_sha256", content_hash("file_bytes"))
     return hashed.select("file_path", "source_sha256", F.inline("entries")).select(
         "file_path",
@@ -141,20 +132,8 @@ def _typed_counts(responses: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _map_file_facts(files: DataFrame) -> DataFrame:
-    """Each boundary file's fingerprint, its number of ``records`` and its first ``fault``, if any."""
-    in_features = first_label(
-        {
-            "BAD_CODE": F.exists("features", lambda feature: ~is_valid_code(_feature_code(feature))),
-            "NULL_GEOMETRY": F.exists("features", lambda feature: _feature_geometry(feature).isNull()),
-        }
-    )
-    fault = F.when(passed(), in_features).otherwise(F.col("verdict"))
-    audited = with_computed(audit_feature_collections(files), "features", _features())
-    return fingerprint_files(audited, fault.alias("fault"), F.col("parsed_features").alias("records"))
-
-
-def _typed_shapes(files: DataFrame) -> DataFrame:
+def typed_shapes(files: DataFrame) -> DataFrame:
+    """The features of boundary files as Bronze rows. One without a level takes its file's."""
     labels = F.struct(*[map_metadata(key).alias(key) for key in ("psgc_type", "psgc_version", "namria_version")])
     labelled = with_computed(with_document(files, decode_utf8("file_bytes")), "labels", labels)
     features = labelled.select("file_path", "folder", "labels", F.posexplode(_features()).alias("position", "feature"))
@@ -173,6 +152,30 @@ def _typed_shapes(files: DataFrame) -> DataFrame:
     )
 
 
+def _register_verdict() -> Column:
+    """A delivery's first fault: in the choice of its workbook, in the layout, or in the rows."""
+    in_choice = {
+        "NO_PUBLICATION": F.col("candidate_count") == 0,
+        "SEVERAL_PUBLICATIONS": F.col("candidate_count") > 1,
+        "NOT_XLSX": F.isnull("layout"),
+    }
+    in_rows = {"NO_DATA_ROWS": F.isnull("records"), "BAD_CODE": F.col("bad_codes"), "EMPTY_NAME": F.col("empty_names")}
+    return F.coalesce(first_label(in_choice), F.nullif("layout", F.lit("OK")), first_label(in_rows, PASS))
+
+
+def _map_file_facts(files: DataFrame) -> DataFrame:
+    """Each boundary file's fingerprint, its number of ``records`` and its first ``fault``, if any."""
+    in_features = first_label(
+        {
+            "BAD_CODE": F.exists("features", lambda feature: ~is_valid_code(_feature_code(feature))),
+            "NULL_GEOMETRY": F.exists("features", lambda feature: _feature_geometry(feature).isNull()),
+        }
+    )
+    fault = F.when(passed(), in_features).otherwise(F.col("verdict"))
+    audited = with_computed(audit_feature_collections(files), "features", _features())
+    return fingerprint_files(audited, fault.alias("fault"), F.col("parsed_features").alias("records"))
+
+
 def _features() -> Column:
     return member("document", "$.features", "array<variant>")
 

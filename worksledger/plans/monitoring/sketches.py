@@ -64,7 +64,8 @@ def estimate_frequent_contractors(records: DataFrame, min_share: float = 0.0045)
         F.count("*").alias("rows"),
         F.expr(f"approx_top_k_accumulate(contractor, {TRACKED_CONTRACTORS})").alias("sketch"),
     )
-    merged = sketches.agg(
+    # Spark cannot combine zero sketches. With a constant group, no input means no group to combine.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_CONTRACTORS})").alias("sketch"),
     )

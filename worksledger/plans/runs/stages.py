@@ -9,26 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksledger.catalog import job
-from worksledger.errors import DataError, MissingInput
+from worksledger.errors import DataError
 from worksledger.operators.frames import union_all
 from worksledger.plans import layers
 from worksledger.plans.audits.refusals import report_refusals
-from worksledger.plans.bronze.feeds import prepare_components, prepare_contracts
-from worksledger.plans.bronze.files import prepare_boundaries, prepare_places, prepare_population
+from worksledger.plans.bronze.all_sources import LOADS, preparing
+from worksledger.plans.bronze.load import Load
 from worksledger.plans.silver.places import boundaries_candidate, places_candidate, population_candidate
 from worksledger.plans.silver.projects import projects_candidate
 from worksledger.plans.silver.validation import validate_projects
 from worksledger.rules import DEFAULT_RULES, Rules
 from worksledger.run import Run
 from worksledger.scratch import materialize
-from worksledger.sources.landing import RELEASE, Landing, open_landing
+from worksledger.sources.landing import PAGE_TABLES, RELEASE, Landing, open_landing
 from worksledger.sources.overrides import read_override_files
 from worksledger.sources.tables import read_table
 from worksledger.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Each stage, which is a method of Stages, and the table that it writes.
+# Each stage, which is one of the Bronze loads or a method of Stages, and the table that it writes.
 STAGES = {
     "bronze_contracts_load": layers.CONTRACT_RECORDS,
     "bronze_components_load": layers.FLOOD_COMPONENTS,
@@ -70,7 +70,7 @@ class Stages:
     """
 
     warehouse: Warehouse
-    landing: Landing | None = None
+    landing: Landing
     run: Run = field(default_factory=Run)
     rules: Rules = DEFAULT_RULES
     overrides: DataFrame | None = None
@@ -80,10 +80,11 @@ class Stages:
 
         A stage that fails raises, and leaves its own table and all later ones as they were.
         """
-        written = {}
-        for stage in stages_between(first, last):
-            logger.info("run %s: %s", self.run.run_id, stage)
-            written[stage] = getattr(self, stage)()
+        stages, written = stages_between(first, last), {}
+        with preparing([stage for stage in stages if stage in LOADS], self.landing, self.run, self.rules) as loads:
+            for stage in stages:
+                logger.info("run %s: %s", self.run.run_id, stage)
+                written[stage] = self._publish(loads[stage].result()) if stage in loads else getattr(self, stage)()
         return written
 
     def summary(self, written: dict[str, DataFrame]) -> DataFrame:
@@ -97,24 +98,6 @@ class Stages:
             for stage, rows in written.items()
         )
 
-    def bronze_contracts_load(self) -> DataFrame:
-        return prepare_contracts(self._landing(), self.run, self.rules).publish(self.warehouse, self.run)
-
-    def bronze_components_load(self) -> DataFrame:
-        return prepare_components(self._landing(), self.run, self.rules).publish(self.warehouse, self.run)
-
-    def bronze_places_load(self) -> DataFrame:
-        load = prepare_places(self._landing(), self.run, self.rules)
-        return load.publish(self.warehouse, self.run, required=True)
-
-    def bronze_population_load(self) -> DataFrame:
-        load = prepare_population(self._landing(), self.run, self.rules)
-        return load.publish(self.warehouse, self.run, required=True)
-
-    def bronze_boundaries_load(self) -> DataFrame:
-        load = prepare_boundaries(self._landing(), self.run, self.rules)
-        return load.publish(self.warehouse, self.run, required=True)
-
     def silver_places(self) -> DataFrame:
         return places_candidate(*self._read(layers.PLACE_MASTER)).publish(self.warehouse, self.run)
 
@@ -134,6 +117,9 @@ class Stages:
         feeds = self._read(layers.CONTRACT_RECORDS, layers.FLOOD_COMPONENTS)
         return validate_projects(self.warehouse, self.run, *feeds)
 
+    def _publish(self, load: Load) -> DataFrame:
+        return load.publish(self.warehouse, self.run, required=load.kind not in PAGE_TABLES)
+
     def _target(self, stage: str) -> Table:
         table = STAGES[stage]
         return table if table == layers.QUALITY_LOG else table.of(self.run)
@@ -141,15 +127,10 @@ class Stages:
     def _read(self, *tables: Table) -> list[DataFrame]:
         return [self.warehouse.read(table.of(self.run)) for table in tables]
 
-    def _landing(self) -> Landing:
-        if self.landing is None:
-            raise MissingInput("this stage reads landed files, but the run has no landing zone")
-        return self.landing
-
     def _overrides(self) -> DataFrame:
         if self.overrides is not None:
             return self.overrides
-        overrides = materialize(read_override_files(self._landing().files("overrides")))
+        overrides = materialize(read_override_files(self.landing.files("overrides")))
         refused = overrides.where(~F.col("file_accepted")).select(F.col("file_path").alias("delivery")).distinct()
         refused = refused.withColumn("reason", F.lit("CODE_OVERRIDDEN_TWICE"))
         report_refusals(self.warehouse, self.run, "overrides", refused, fatal=True)
@@ -176,7 +157,7 @@ def resume_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The data folder's tables stand for Bronze. A call that fails leaves the next one to go on.
     """
-    warehouse = Warehouse(spark)
+    warehouse, landing = Warehouse(spark), open_landing(spark, data_dir, [RELEASE])
     for table in STAGES.values():
         if table.layer == layers.BRONZE:
             warehouse.attach(table, read_table(spark, data_dir, table.name))
@@ -188,7 +169,7 @@ def resume_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     for call_number, (first, last) in enumerate(calls, start=1):
         before = {table: warehouse.version(table) for table in tables}
         try:
-            Stages(warehouse, overrides=overrides).execute(first, last)
+            Stages(warehouse, landing, overrides=overrides).execute(first, last)
         except DataError as error:
             logger.warning("call %d ended early: %s", call_number, error)
         findings += [

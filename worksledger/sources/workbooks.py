@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -33,6 +34,10 @@ SHEET_ROWS = pa.schema(
 )
 ROWS_PER_BATCH = 10_000
 
+# The size of a sheet in the XLSX format.
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
+
+# What a damaged, encrypted or foreign file raises while it is read.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
 
 
@@ -78,7 +83,7 @@ def _workbook_rows(content: bytes) -> Iterator[tuple[str, int, list[tuple[int, s
         has_strings = strings_part in archive.namelist()
         shared = [_styled_text(item) for item in _children(archive, strings_part)] if has_strings else []
         for sheet in _children(archive, "xl/workbook.xml", "{*}sheets"):
-            attributes = {_local(name): value for name, value in sheet.items()}
+            attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
             row_number = 0
             for row in _children(archive, parts[attributes["id"]], "{*}sheetData"):
                 row_number, cells = _row_cells(row, row_number + 1, shared)
@@ -88,15 +93,12 @@ def _workbook_rows(content: bytes) -> Iterator[tuple[str, int, list[tuple[int, s
 
 def _row_cells(row: Element, row_number: int, shared: list[str]) -> tuple[int, dict[int, str]]:
     """A row's number and texts. A row or cell without an address follows the one before it."""
-    namespace = row.tag.removesuffix("row")
+    namespace = _namespace(row)
     cells, column = {}, 0
     for cell in row.findall(f"{namespace}c"):
         column += 1
         if address := cell.get("r"):
-            letters = address.rstrip("0123456789")
-            row_number, column = int(address[len(letters) :]), 0
-            for letter in letters:
-                column = column * 26 + int(letter, 36) - 9
+            row_number, column = _locate(address)
         if (inline := cell.find(f"{namespace}is")) is not None:
             text = _styled_text(inline)
         elif (text := cell.findtext(f"{namespace}v")) and cell.get("t") == "s":
@@ -104,20 +106,32 @@ def _row_cells(row: Element, row_number: int, shared: list[str]) -> tuple[int, d
         if text:
             cells[column - 1] = text
     row_number = int(row.get("r", row_number))
-    if not 0 < row_number < 2**31 or max(cells, default=0) >= 2**31:
+    if not 0 < row_number <= MAX_ROWS or max(cells, default=0) >= MAX_COLUMNS:
         raise ValueError("a cell lies outside the sheet")
     return row_number, cells
 
 
+def _locate(address: str) -> tuple[int, int]:
+    """The row and column, both from 1, of an address such as ``AB9``."""
+    letters, column = address.rstrip(string.digits), 0
+    for letter in letters:
+        column = column * 26 + string.ascii_uppercase.index(letter) + 1
+    return int(address.removeprefix(letters)), column
+
+
 def _styled_text(item: Element) -> str:
     """The text of a string item, plain or in styled runs, without phonetic guides."""
-    namespace = item.tag[:-2]
+    namespace = _namespace(item)
     runs = [item, *item.findall(f"{namespace}r")]
     return "".join([run.findtext(f"{namespace}t", "") for run in runs])
 
 
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _children(archive: zipfile.ZipFile, part: str, parent: str = ".") -> Iterator[Element]:
-    """Stream the children of one element of a part, freeing each after use."""
+    """Stream the children of one element of a part. All but the newest are complete, and are freed."""
     builder = TreeBuilder()
     document, parser = builder.start("document", {}), XMLParser(target=builder)
     with archive.open(part) as stream:
@@ -128,7 +142,3 @@ def _children(archive: zipfile.ZipFile, part: str, parent: str = ".") -> Iterato
                 del growing[:-1]
     parser.close()
     yield from document.iterfind(f"*/{parent}/*")
-
-
-def _local(name: str) -> str:
-    return name.rpartition("}")[2]
