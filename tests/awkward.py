@@ -198,7 +198,7 @@ def _flood_downloads() -> Iterator[tuple[list, dict]]:
         *[None, "[]", layer_metadata()[:-1], BYTE_ORDER_MARK + layer_metadata(error=None), layer_metadata(error={})],
         layer_metadata(advancedQueryCapabilities={"supportsPagination": "true"}),
         *[layer_metadata(maxRecordCount=count) for count in (1, ABSENT)],
-        *[layer_metadata(objectIdField=name) for name in (5, "ABC", "o.b'j\\E")],
+        *[layer_metadata(objectIdField=name) for name in (5, "", "ABC", "o.b'j\\E")],
         *[layer_metadata(fields=fields) for fields in ({}, [], [1, {"name": 2}, {"name": "é"}, {"name": "é"}, {}])],
     ]
     yield from (([flood_page(pair)], changes) for changes in requests + [{"layer_metadata": text} for text in layers])
@@ -235,7 +235,7 @@ def _deliveries() -> dict[str, list[dict[str, bytes]]]:
         *[b"", b"[]", sound_map + b"{}", map_file(), map_file(kind="Feature"), map_file(None)],
         *[map_file(psgc_type=""), map_file(psgc_version=ABSENT)],
         *[map_file(feature_count=count) for count in (1, "0", 0.0)],
-        *[map_file(map_feature(code)) for code in ("", None, "12345678901")],
+        *[map_file(map_feature(code)) for code in ("", None, "12345678901", 1.0)],
         map_file(map_feature("1", "null")),
     ]
     tables = [

@@ -128,7 +128,7 @@ class Downloads:
 
     def _with_ids(self) -> Iterator[tuple[dict, list[str | None]]]:
         for page in sorted(self.pages, key=lambda page: page["page_number"]):
-            if page["verdict"] == "OK" and page["id_key"] is not None:
+            if page["verdict"] == "OK" and page["id_key"]:
                 yield page, [as_text(dig(holder, page["id_key"])) for holder in page["holders"]]
 
     def page_envelope_audit(self) -> list[dict]:

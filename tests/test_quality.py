@@ -7,7 +7,7 @@ from worksledger.plans import layers
 from worksledger.plans.silver.contracts import read_feeds, read_merged
 from worksledger.plans.silver.places import read_boundaries, read_places
 from worksledger.plans.silver.projects import place_projects
-from worksledger.plans.silver.validation import validate_projects
+from worksledger.plans.silver.validation import check_history_append, validate_projects
 from worksledger.run import Run
 
 
@@ -58,3 +58,8 @@ def test_a_broken_project_table_is_logged_before_the_run_stops(spark, tables, wa
         validate_projects(warehouse, Run(), *read_feeds(spark, tables))
     logged = results(warehouse.read(layers.QUALITY_LOG))
     assert len(logged) == 8 and logged["unique"][0] == logged["bronze_to_silver_reconciliation"][0] == 3
+
+
+def test_a_second_backfill_adds_nothing(spark, tables, warehouse):
+    first, second = (check_history_append(spark, tables, warehouse.root).count() for _ in range(2))
+    assert first == second

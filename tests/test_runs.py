@@ -118,6 +118,8 @@ def test_a_sample_run_leaves_the_full_tables_alone(spark, tables, stocked, tmp_p
     assert {name for name, version in versions(stocked).items() if version > 1} == {"dq_results"}
     logged = stocked.read(layers.QUALITY_LOG).groupBy("run_mode", "table_name").count()
     assert sorted(logged.collect()) == [("full", "projects", 8), ("sample", "projects_sample", 8)]
+    for kind in ("contracts", "flood", "places", "population", "boundaries"):
+        assert {manifest["run_mode"] for manifest in manifests(tmp_path / "stocked", kind)} == {"full", "sample"}
 
 
 def test_the_command_line_restarts_at_a_stage(stocked, loose_files, finished, capsys):

@@ -18,6 +18,7 @@ from worksledger.rules import Rules
 from worksledger.run import Run
 from worksledger.sources.files import write_files
 from worksledger.sources.landing import FolderLanding, open_landing, restore_files
+from worksledger.streaming.pages import stream_page_ingest
 
 
 def land(root, files):
@@ -86,3 +87,11 @@ def test_a_sample_of_two_pages_ignores_faults_on_the_third(spark, tmp_path):
     landing = open_landing(spark, land(tmp_path, {f"contracts/{path}": text.encode() for path, text in files.items()}))
     rows = prepare_contracts(landing, Run("sample", sample_pages=2)).rows
     assert sorted(row.contract_id for row in rows.collect()) == ["1a", "1b", "2a", "2b", "only"]
+
+
+def test_loose_pages_are_ingested_as_they_land(spark, tmp_path, warehouse):
+    for page in (1, 2):
+        body = contract_page([contract(f"C{page}")], page).encode()
+        root = land(tmp_path / "landing", {f"contracts/run 1/page_0000{page}.json": body})
+        ingested = stream_page_ingest(spark, root, warehouse.root).select("run_id", "page_number", "contract_id")
+        assert sorted(ingested.collect()) == [("run 1", 1, "C1"), ("run 1", 2, "C2")][:page]

@@ -26,15 +26,18 @@ EDGE_BYTES, PART_BYTES = 48, 96
 # Distances that differ by no more than this are equal.
 TIE_DEGREES = 1e-9
 
+# Beyond any coordinate, yet small enough to multiply.
+_FAR = 1e150
+
 
 @dataclass(frozen=True)
 class BoundaryGrid:
     """Shapes cut up by grid cell, so that a point is tested against a few edges only.
 
     ``cells`` has one row per cell. Its ``parts`` are the polygons that reach the cell, each with its
-    ``code`` and just those ``edges`` that an eastward ray from inside the cell can meet. A row's
-    size depends on how detailed the map is there, never on the points; choose more
-    ``cells_per_degree`` for more detailed maps.
+    ``code`` and the ``edges`` that decide an eastward ray from inside the cell. A row's size depends
+    on how detailed the map is in that cell, never on the points; choose more ``cells_per_degree``
+    for more detailed maps.
     """
 
     cells: DataFrame
@@ -42,7 +45,7 @@ class BoundaryGrid:
     size_bytes: int
 
     @classmethod
-    def build(cls, shapes: DataFrame, code: str, cells_per_degree: int = 16) -> BoundaryGrid:
+    def build(cls, shapes: DataFrame, code: str, cells_per_degree: int = 32) -> BoundaryGrid:
         """Index the ``geometry_json`` of ``shapes`` under their ``code``.
 
         No shapes at all is an error. Unreadable and non-polygon geometry covers nothing, and is
@@ -164,29 +167,46 @@ def _distinct_polygons(shapes: DataFrame, code: str) -> DataFrame:
     polygons = parsed.select(
         F.col(code).alias("code"), F.isnull("polygons").alias("unreadable"), F.explode_outer("polygons").alias("rings")
     )
-    return with_computed(polygons, "edges", geometry.polygon_edges("rings")).drop("rings")
+    return polygons.withColumn("edges", geometry.polygon_edges("rings")).drop("rings")
 
 
 def _cell_parts(polygons: DataFrame, cells_per_degree: int) -> DataFrame:
-    """Cut each polygon's edges into grid rows, and each row into the cells that it spans."""
+    """Cut each polygon's edges into grid rows, and each row into the cells that it spans.
+
+    Edges east of a cell matter only in whether a ray crosses an odd number of them. Going up the
+    row, that number changes where the outline passes between them and the cell's own edges. So they
+    are all replaced by *walls*: upright edges just east of the cell that rise from those heights.
+    """
+    row, column = F.col("cell_y"), F.col("cell_x")
 
     def cell(coordinate: Column) -> Column:
         return geometry.grid_cell(coordinate, cells_per_degree)
 
-    def spanned(start: str, end: str) -> Column:
-        ends = F.concat(f"edges.{start}", f"edges.{end}")
-        cells = geometry.grid_span(F.array_min(ends), F.array_max(ends), cells_per_degree)
-        return F.explode_outer(F.when(F.array_size("edges") > 0, cells))
+    def spanned(first: str, last: str) -> Column:
+        return F.explode_outer(F.sequence(F.array_min(f"edges.{first}"), F.array_max(f"edges.{last}")))
+
+    def with_reach(edge: Column) -> Column:
+        x1, y1, x2, y2 = geometry.edge_ends(edge)
+        reach = {"west": F.least(x1, x2), "east": F.greatest(x1, x2), "south": y1, "north": y2}
+        return F.struct(edge.alias("edge"), *[cell(limit).alias(name) for name, limit in reach.items()])
 
-    def in_row(edge: Column) -> Column:
-        return F.col("cell_y").between(cell(edge["y1"]), cell(edge["y2"]))
+    def eastern_exit(edge: Column) -> Column:
+        x1, y1, x2, y2 = geometry.edge_ends(edge["edge"])
+        height = F.when(x1 > x2, y1).otherwise(y2)
+        return F.when((edge["east"] > column) & (cell(height) == row), height)
 
-    def not_west(edge: Column) -> Column:
-        return cell(F.greatest(edge["x1"], edge["x2"])) >= F.col("cell_x")
+    def wall(foot: Column) -> Column:
+        x = (column + 2) / cells_per_degree
+        return geometry.make_edge(x, foot, x, F.lit(_FAR))
 
+    odd_from_below = F.size(F.filter("entries", lambda entry: entry > column)) % 2 == 1
+    feet = F.array_append(F.transform("edges", eastern_exit), F.when(odd_from_below, -_FAR))
     return (
-        polygons.withColumn("cell_y", spanned("y1", "y2"))
-        .withColumn("edges", F.filter("edges", in_row))
-        .withColumn("cell_x", spanned("x1", "x2"))
-        .withColumn("edges", F.filter("edges", not_west))
+        polygons.withColumn("edges", F.transform("edges", with_reach))
+        .withColumn("cell_y", spanned("south", "north"))
+        .withColumn("edges", F.filter("edges", lambda edge: row.between(edge["south"], edge["north"])))
+        .withColumn("entries", F.filter("edges", lambda edge: edge["south"] < row)["west"])
+        .withColumn("cell_x", spanned("west", "east"))
+        .withColumn("edges", F.filter("edges", lambda edge: column.between(edge["west"], edge["east"])))
+        .withColumn("edges", F.concat("edges.edge", F.transform(F.array_compact(feet), wall)))
     )

@@ -30,7 +30,8 @@ def map_metadata(key: str) -> Column:
 
 def audit_feature_collections(files: DataFrame) -> DataFrame:
     """Add ``document``, the declared and parsed feature counts and a ``verdict`` to boundary files."""
-    counted = with_document(discover_files(files), decode_utf8("file_bytes")).withColumns(
+    text = documents.quote_fractions(decode_utf8("file_bytes"), F.lit(r'"psgc_code"\s*:'))
+    counted = with_document(discover_files(files), text).withColumns(
         {
             "declared_features": documents.integer_member("document", "$.metadata.feature_count"),
             "parsed_features": documents.list_length("document", "$.features").cast("bigint"),

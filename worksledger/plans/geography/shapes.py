@@ -12,8 +12,8 @@ from worksledger.operators.frames import with_computed
 from worksledger.operators.overlay import overlap_areas
 from worksledger.operators.repair import valid_polygons
 from worksledger.operators.simplify import kept_positions
-from worksledger.operators.spatial import distinct_shapes, shape_edges
-from worksledger.plans.silver.places import read_boundaries, town_grid
+from worksledger.operators.spatial import BoundaryGrid, distinct_shapes, shape_edges
+from worksledger.plans.silver.places import read_boundaries, town_shapes
 from worksledger.rules import DEFAULT_RULES, Rules
 from worksledger.scratch import materialize
 from worksledger.sources.tables import read_table
@@ -74,6 +74,12 @@ def find_neighbours(shapes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
+def find_overlaps(shapes: DataFrame, cells_per_degree: int = 8) -> DataFrame:
+    """The pairs of codes whose shapes have area in common, and that area in square degrees."""
+    grid = BoundaryGrid.build(shapes, "psgc_code", cells_per_degree)
+    return overlap_areas(grid).withColumnRenamed("area", "overlap_sq_degrees")
+
+
 def repair_shapes(shapes: DataFrame) -> DataFrame:
     """Each shape that has any area, as valid GeoJSON; ``repaired`` tells if its rings had to change."""
     originals = distinct_shapes(shapes, "source_feature_id", "psgc_code")
@@ -130,7 +136,7 @@ def boundary_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def boundary_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the area that two towns both claim, where points cannot be placed in either."""
-    return overlap_areas(town_grid(read_boundaries(spark, data_dir))).withColumnRenamed("area", "overlap_sq_degrees")
+    return find_overlaps(town_shapes(read_boundaries(spark, data_dir)))
 
 
 @job

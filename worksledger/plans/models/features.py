@@ -27,8 +27,8 @@ def description_terms() -> Column:
 
 def award_terms() -> Column:
     """The description's words, and a ``name=value`` term for each other thing known at the award."""
-    facts = {name: comparable_text(name) for name in AWARD_FIELDS}
-    facts["joint_venture"] = F.col("contractor").contains("/")
+    facts = {name: F.col(name) for name in AWARD_FIELDS}
+    facts |= {"contractor": comparable_text("contractor"), "joint_venture": F.col("contractor").contains("/")}
     facts |= {f"budget_{bins}": F.floor(F.log10("reported_budget") * bins) for bins in BUDGET_BINS_PER_DECADE}
     terms = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in facts.items()]
     return F.concat(F.array(*terms), description_terms())

@@ -6,8 +6,6 @@ it is. A model's size is fixed by its vocabulary, the commonest terms in trainin
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
@@ -25,8 +23,8 @@ from worksledger.scratch import materialize
 
 VOCABULARY_SIZE = 1024
 
-# A ridge penalty worth this many contracts, so that rare terms count for little at any data size.
-PRIOR_CONTRACTS = 8.0
+# Ridge penalties, in contracts' worth of evidence, so that rare terms count for little at any data size.
+DURATION_PRIOR, TERMINATION_PRIOR = 2.0, 8.0
 
 # Durations outside this range, in days, come from mistyped dates.
 PLAUSIBLE_DAYS = (1, 3650)
@@ -34,13 +32,14 @@ PLAUSIBLE_DAYS = (1, 3650)
 
 def predict_categories(contracts: DataFrame) -> DataFrame:
     """The likeliest category of each contract from its description alone, by naive Bayes."""
-    examples = _examples(contracts, description_terms(), F.col("category"))
-    model = _fit(examples, lambda _: [StringIndexer(inputCol="outcome", outputCol="label"), NaiveBayes()])
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=model.stages[1].labels)
-    return names.transform(model.transform(examples.withColumnRenamed("outcome", "category"))).select(
+    examples, training = _examples(contracts, description_terms(), F.col("category"))
+    model = _fit(training, StringIndexer(inputCol="outcome", outputCol="label"), NaiveBayes())
+    vocabulary, categories, classifier = model.stages
+    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels)
+    return PipelineModel([vocabulary, classifier, names]).transform(examples).select(
         "contract_id",
         "held_out",
-        "category",
+        F.col("outcome").alias("category"),
         "predicted_category",
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
@@ -49,11 +48,9 @@ def predict_categories(contracts: DataFrame) -> DataFrame:
 def predict_durations(contracts: DataFrame) -> DataFrame:
     """The expected days of each contract, by ridge regression on their logarithm."""
     days = F.datediff("completion_date", "start_date")
-    examples = _examples(contracts, award_terms(), F.when(days.between(*PLAUSIBLE_DAYS), days))
-    model = _fit(
-        examples.withColumn("label", F.ln("outcome")),
-        lambda penalty: [LinearRegression(regParam=penalty / 4, standardization=False, solver="normal")],
-    )
+    examples, training = _examples(contracts, award_terms(), F.when(days.between(*PLAUSIBLE_DAYS), days))
+    learner = LinearRegression(regParam=DURATION_PRIOR / training.count(), standardization=False, solver="normal")
+    model = _fit(training.withColumn("label", F.ln("outcome")), learner)
     shortest, longest = (F.lit(float(limit)) for limit in PLAUSIBLE_DAYS)
     return model.transform(examples).select(
         "contract_id",
@@ -66,11 +63,10 @@ def predict_durations(contracts: DataFrame) -> DataFrame:
 def predict_terminations(contracts: DataFrame) -> DataFrame:
     """The chance that each contract ends terminated rather than completed, by logistic regression."""
     finished = F.col("status").isin("Terminated", "Completed")
-    examples = _examples(contracts, award_terms(), F.when(finished, F.col("status") == "Terminated"))
-    model = _fit(
-        examples.withColumn("label", F.col("outcome").cast("double")),
-        lambda penalty: [LogisticRegression(family="binomial", regParam=penalty, standardization=False, tol=1e-4)],
-    )
+    examples, training = _examples(contracts, award_terms(), F.when(finished, F.col("status") == "Terminated"))
+    penalty = TERMINATION_PRIOR / training.count()
+    learner = LogisticRegression(family="binomial", regParam=penalty, standardization=False, tol=1e-4)
+    model = _fit(training.withColumn("label", F.col("outcome").cast("double")), learner)
     return model.transform(examples).select(
         "contract_id",
         "held_out",
@@ -79,18 +75,19 @@ def predict_terminations(contracts: DataFrame) -> DataFrame:
     )
 
 
-def _examples(contracts: DataFrame, terms: Column, outcome: Column) -> DataFrame:
+def _examples(contracts: DataFrame, terms: Column, outcome: Column) -> tuple[DataFrame, DataFrame]:
+    """The terms and outcome of all contracts, and of those that a model may learn from."""
     columns = [is_held_out().alias("held_out"), terms.alias("terms"), outcome.alias("outcome")]
-    return materialize(contracts.select("contract_id", *columns))
+    examples = materialize(contracts.select("contract_id", *columns))
+    training = examples.where("not held_out and outcome is not null")
+    if training.isEmpty():
+        raise MissingInput("no contract with a known outcome is there to learn from")
+    return examples, training
 
 
-def _fit(examples: DataFrame, learners: Callable[[float], list[Estimator]]) -> PipelineModel:
-    """Fit the vocabulary and the ``learners``, which are given the ridge penalty per contract."""
-    training = examples.where(~F.col("held_out") & F.isnotnull("outcome"))
-    if not (size := training.count()):
-        raise MissingInput("no contract with a known outcome is there to learn from")
+def _fit(training: DataFrame, *learners: Estimator) -> PipelineModel:
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    return Pipeline(stages=[vocabulary, *learners(PRIOR_CONTRACTS / size)]).fit(training)
+    return Pipeline(stages=[vocabulary, *learners]).fit(training)
 
 
 @job

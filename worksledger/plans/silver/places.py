@@ -91,7 +91,7 @@ def town_shapes(boundaries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def town_grid(boundaries: DataFrame, rules: Rules = DEFAULT_RULES) -> BoundaryGrid:
-    return BoundaryGrid.build(town_shapes(boundaries, rules), "psgc_code")
+    return BoundaryGrid.build(town_shapes(boundaries, rules), "psgc_code", rules.map_cells_per_degree)
 
 
 def places_candidate(register: DataFrame) -> Candidate:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from worksledger.catalog import job
 from worksledger.operators import quality
+from worksledger.operators.joins import join_groups
 from worksledger.operators.quality import FLAG, STOP, Check, row_check
 from worksledger.plans import layers
 from worksledger.plans.silver.contracts import expected_contracts, read_feeds
@@ -63,8 +64,7 @@ def validate_projects(warehouse: Warehouse, run: Run, records: DataFrame, compon
     results = quality.evaluate_checks(warehouse.read(table), project_checks(expected_contracts(records, components)))
     entries = log_entries(results, table, F.lit(run.run_id), run.mode, F.current_timestamp())
     report = quality.sorted_report(warehouse.append(layers.QUALITY_LOG, entries).select(*results.columns))
-    for line in report.collect():
-        logger.info("%(severity)s %(check_name)s: %(status)s, %(failed_rows)d of %(total_rows)d rows", line.asDict())
+    _show(report, table)
     quality.stop_on_failure(report)
     return report
 
@@ -76,6 +76,13 @@ def check_each_load(records: DataFrame) -> DataFrame:
     return log_entries(results, layers.CONTRACT_RECORDS, F.col("run_id"), "full", F.col("loaded_at"))
 
 
+def _show(report: DataFrame, table: Table) -> None:
+    results = report.collect()
+    line = "{severity:5} {check_name:32} {status} {failed_rows} of {total_rows} rows"
+    level = logging.INFO if all(result.status == "PASS" for result in results) else logging.WARNING
+    logger.log(level, "quality of %s:\n%s", table, "\n".join(line.format(**result.asDict()) for result in results))
+
+
 @job
 def validate_silver(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the eight checks on the project table, building it if need be; log them; stop on a FAIL."""

@@ -20,6 +20,9 @@ class Rules:
     # A place is a city or municipality if its level contains one of these words.
     town_levels: Sequence[str] = ("city", "municipality", "town")
 
+    # How finely the maps are cut up for matching. A finer grid is larger, but faster per point.
+    map_cells_per_degree: int = 32
+
     # Category of a flood-control contract for which the primary feed gives none.
     flood_category: str = "Flood Control and Drainage"
 

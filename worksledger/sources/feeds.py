@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from worksledger.functions import as_column
 from worksledger.functions.casts import parse_iso_date, parse_us_date, to_double, to_int, to_long, to_money, to_percent
 from worksledger.functions.documents import member, text_member
+from worksledger.functions.text import empty_to_null
 from worksledger.operators.frames import with_computed, with_document
 
 
@@ -126,7 +127,7 @@ def with_id_key(pages: DataFrame, batches: DataFrame, feed: Feed) -> DataFrame:
     """Add ``id_key``, the key that holds a record's id; null where the batch doesn't name one."""
     if feed.id_key:
         return pages.withColumn("id_key", F.lit(feed.id_key))
-    keys = with_document(batches, "layer_metadata").select("run_id", layer_id_key().alias("id_key"))
+    keys = with_document(batches, "layer_metadata").select("run_id", empty_to_null(layer_id_key()).alias("id_key"))
     return pages.join(keys, "run_id", "left")
 
 

@@ -104,6 +104,7 @@ class FolderLanding(Landing):
         return read_files(listing, self.root).select(*self._page_columns("file_path", "modified_at", "file_bytes"))
 
     def page_stream(self, kind: str) -> DataFrame:
+        """Spark's file stream follows the folders. Unlike ``pages``, it passes over empty files."""
         reader = self.spark.readStream.format("binaryFile").option("pathGlobFilter", "page_*json")
         stream = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
         files = stream.load(f"{self.root}/{kind}", recursiveFileLookup=True).where(F.col("path").rlike(self.PAGE))
