@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,15 @@ from worksledger.sources.landing import open_landing
 
 def count_cast_losses(pages: DataFrame, feed: Feed) -> DataFrame:
     """Per typed field, how many records leave it empty, fill it, or fill it with unusable text."""
-    records = with_field_texts(page_records(audit_envelope(pages, feed).where(is_ok()), feed, []), feed)
+    typed = replace(feed, fields=tuple(field for field in feed.fields if not field.is_text))
+    records = with_field_texts(page_records(audit_envelope(pages, feed).where(is_ok()), feed, []), typed)
     tallies = [
         F.struct(
             F.lit(field.key).alias("field"),
             F.count_if(is_blank(field.text())).alias("empty_values"),
             F.count(field.convert(field.text())).alias("typed_values"),
         )
-        for field in feed.fields
-        if not field.is_text
+        for field in typed.fields
     ]
     counted = records.agg(F.count("*").alias("records"), F.array(*tallies).alias("tallies"))
     lost = F.col("records") - F.col("empty_values") - F.col("typed_values")

@@ -14,7 +14,7 @@ from worksledger.functions.text import content_hash, has_text
 from worksledger.operators.frames import labelled_union, with_computed, with_document
 from worksledger.operators.joins import join_groups
 from worksledger.scratch import materialize
-from worksledger.sources.feeds import FEEDS, Feed, with_id_key
+from worksledger.sources.feeds import FEEDS, Feed, named_id, with_id_key
 from worksledger.sources.landing import Landing, open_landing
 
 # A record without its values: each key, mapped to its own keys if it holds an object, else to null.
@@ -90,8 +90,8 @@ def audit_record_ids(pages: DataFrame, feed: Feed) -> DataFrame:
     if feed.id_key:
         ids = member("document", feed.records_path, f"array<struct<{feed.id_key}:string>>")[feed.id_key]
     else:
-        holders = member("document", feed.records_path, f"array<struct<{feed.id_holder}:map<string,string>>>")
-        ids = F.transform(holders[feed.id_holder], lambda texts: texts[F.col("id_key")])
+        holders = member("document", feed.records_path, f"array<struct<{feed.id_holder}:map<string,variant>>>")
+        ids = F.transform(holders[feed.id_holder], named_id)
     return with_computed(audited, "ids", F.when(is_ok() & F.isnotnull("id_key"), ids))
 
 

@@ -27,21 +27,21 @@ def attempt_publications(warehouse: Warehouse, table: Table, candidates: Iterabl
     The outcome is ``PUBLISHED``, ``REJECTED`` or ``WRITE_FAILED``. The live figures are read back
     afterwards, and show what readers of the table then get.
     """
-    gate, attempts = Gate("contract_id"), []
+    attempts = []
     for attempt, candidate in enumerate(candidates, start=1):
-        counts = gate.measure(candidate)
+        counts = Gate("contract_id").measure(candidate)
         faults = counts["blank_keys"], counts["surplus_rows"]
-        outcome = "REJECTED" if any(faults) else _try_to_publish(warehouse, table, candidate, gate)
+        outcome = "REJECTED" if any(faults) else _try_to_publish(warehouse, table, candidate, counts["rows"])
         attempts.append((attempt, counts["rows"], *faults, outcome, *_live_figures(warehouse, table)))
     return warehouse.spark.createDataFrame(attempts, ATTEMPTS)
 
 
-def _try_to_publish(warehouse: Warehouse, table: Table, candidate: DataFrame, gate: Gate) -> str:
+def _try_to_publish(warehouse: Warehouse, table: Table, candidate: DataFrame, rows: int) -> str:
     try:
-        warehouse.publish(table, candidate, gate)
+        warehouse.publish(table, candidate, Gate(expected_rows=rows))
     except (GateFailed, WriteFailed) as error:
         logger.warning("%s keeps its previous snapshot: %s", table, error)
-        return "REJECTED" if isinstance(error, GateFailed) else "WRITE_FAILED"
+        return "WRITE_FAILED"
     return "PUBLISHED"
 
 

@@ -38,7 +38,7 @@ class Field:
 
     def text(self) -> Column:
         """The field's source text, on rows of ``with_field_texts``."""
-        return F.col(f"{self.holder}_texts")[self.key]
+        return F.col(f"texts.{self.path}")
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,12 @@ class Feed:
         own = [field.key for field in self.fields if field.holder == holder]
         return own if holder else [*own, *self.objects]
 
+    def text_schema(self, holder: str = "") -> str:
+        """The schema of a record, or of one of its ``objects``, with every field as text."""
+        keys = self.required_keys(holder)
+        types = [self.text_schema(key) if key in self.objects else "string" for key in keys]
+        return f"struct<{', '.join(f'{key}: {kind}' for key, kind in zip(keys, types))}>"
+
 
 # The primary feed. Its "province" is in fact the name of a district engineering office.
 CONTRACTS = Feed(
@@ -131,6 +137,11 @@ def with_id_key(pages: DataFrame, batches: DataFrame, feed: Feed) -> DataFrame:
     return pages.join(keys, "run_id", "left")
 
 
+def named_id(properties: Column) -> Column:
+    """The text of the property that ``id_key`` names, from a map of variants."""
+    return member(properties[F.col("id_key")], "$", "string")
+
+
 def page_records(pages: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
     """One row per ``record`` of each page's ``document``, with its ``position`` from 0."""
     records = member("document", feed.records_path, "array<variant>")
@@ -142,10 +153,7 @@ def with_field_texts(records: DataFrame, feed: Feed) -> DataFrame:
 
     An unquoted number is spelt by its value, so ``7`` and ``7.0`` both give ``7``.
     """
-    for holder in sorted({field.holder for field in feed.fields}):
-        texts = member("record", f"$.{holder}" if holder else "$", "map<string,string>")
-        records = with_computed(records, f"{holder}_texts", texts)
-    return records
+    return with_computed(records, "texts", member("record", "$", feed.text_schema()))
 
 
 def typed_contracts(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -172,7 +180,7 @@ def typed_components(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     return features.select(
         *keep,
         "position",
-        to_long(F.col("properties_texts")[F.col("id_key")]).alias("object_id"),
+        to_long(named_id(member("record", "$.properties", "map<string,variant>"))).alias("object_id"),
         *[value.alias(name) for name, value in columns.items()],
         F.to_json(member("record", "$.properties")).alias("source_record_json"),
         F.to_json(member("record", "$.geometry")).alias("geometry_json"),
