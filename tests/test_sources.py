@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import NOON, contract, contract_page, workbook
 from worksledger.errors import MissingInput
 from worksledger.plans import layers
-from worksledger.plans.audits.manifests import file_manifest
+from worksledger.plans.audits.manifests import describe_batches, file_manifest
 from worksledger.plans.audits.workbooks import publication_workbook_choice, workbook_cell_scan
 from worksledger.plans.bronze.feeds import prepare_contracts
 from worksledger.plans.bronze.files import prepare_places
@@ -95,3 +95,19 @@ def test_loose_pages_are_ingested_as_they_land(spark, tmp_path, warehouse):
         root = land(tmp_path / "landing", {f"contracts/run 1/page_0000{page}.json": body})
         ingested = stream_page_ingest(spark, root, warehouse.root).select("run_id", "page_number", "contract_id")
         assert sorted(ingested.collect()) == [("run 1", 1, "C1"), ("run 1", 2, "C2")][:page]
+
+
+def test_the_manifest_of_a_large_download_continues_in_parts(spark):
+    runs = spark.sql("select explode(array('numbered', 'all page one')) run_id")
+    batches = runs.selectExpr("*", "'flood' source_kind", "'full' run_mode", "90 source_total", "'' field_hash")
+    facts = runs.selectExpr("*", "explode(sequence(1, 90)) n").selectExpr(
+        "run_id",
+        "if(run_id = 'numbered', n, 1) page_number",
+        *[f"string(n) {name}" for name in ("file_path", "source_file", "sha256")],
+        "1 record_count",
+        "now() landed_at",
+    )
+    parts = describe_batches(batches, facts, part_size=30).orderBy("part").collect()
+    assert all(part.records_received == 90 and len(part.pages) < 50 for part in parts)
+    numbers = [page.page_number for part in parts if part.run_id == "numbered" for page in part.pages]
+    assert numbers == list(range(1, 91)) and sum(len(part.pages) for part in parts) == 180

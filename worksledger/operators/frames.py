@@ -28,10 +28,18 @@ def with_document(df: DataFrame, text: ColumnOrName) -> DataFrame:
     return with_computed(df, "document", parse_document(text))
 
 
+def on_all_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores, ahead of work that is far larger than their size suggests.
+
+    Adaptive execution sizes tasks by bytes, and would leave such rows in a few.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of few, costly rows among all cores. A scan that fills them isn't shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    """``on_all_cores`` for a scan, unless it has enough partitions to fill them as it is."""
+    enough = scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
+    return scan if enough else on_all_cores(scan)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -84,19 +84,20 @@ def consecutive_runs(
 
     Only groups above ``max_window_rows`` pay for slicing; the others take a single shuffle.
     """
+    figures = [F.count("*").alias("run_rows"), last_of_run("_next").alias("next_start"), *aggregates]
+
+    def collapse(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy(*keys, "run_number", *values).agg(*figures)
+
+    def of_small_groups(rows: DataFrame) -> DataFrame:
+        return collapse(_number_runs(rows.repartition(*keys).distinct(), keys, order, values))
+
     hot = df.groupBy(*keys).count().where(F.col("count") > max_window_rows).select(*keys)
     if hot.isEmpty():
-        numbered = _number_runs(df.repartition(*keys).distinct(), keys, order, values)
-    else:
-        hot = materialize(hot)
-        small = join_groups(df, hot, keys, "left_anti").repartition(*keys).distinct()
-        large = join_groups(df, hot, keys, "left_semi").distinct()
-        numbered = _number_runs(small, keys, order, values).unionByName(
-            _number_runs_in_slices(large, keys, order, values)
-        )
-    return numbered.groupBy(*keys, "run_number", *values).agg(
-        F.count("*").alias("run_rows"), last_of_run("_next").alias("next_start"), *aggregates
-    )
+        return of_small_groups(df)
+    hot = materialize(hot)
+    sliced = _number_runs_in_slices(join_groups(df, hot, keys, "left_semi").distinct(), keys, order, values)
+    return of_small_groups(join_groups(df, hot, keys, "left_anti")).unionByName(collapse(sliced))
 
 
 def first_of_run(column: ColumnOrName) -> Column:

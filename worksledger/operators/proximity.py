@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.functions.geometry import EARTH_RADIUS_METRES, clamp, great_circle_metres, grid_cell, grid_span
-from worksledger.operators.frames import union_all
+from worksledger.operators.frames import on_all_cores, union_all
 from worksledger.operators.graph import connected_components
 from worksledger.scratch import materialize
 
@@ -131,6 +131,7 @@ def _at_level(rows: DataFrame, cells_per_degree: float, whole: bool = False) ->
 
 def _pieces_in_reach(probes: DataFrame, spots: DataFrame, metres: float) -> DataFrame:
     """Move probes from a cell to those of its pieces that they reach, in part or ``whole``."""
+    probes = on_all_cores(probes, *SPOT)
     for cell in _CELL:
         probes = probes.withColumn(cell, F.explode(F.sequence(F.col(cell) * SPLIT, (F.col(cell) + 1) * SPLIT - 1)))
     boxes = spots.groupBy(*_CELL).agg(

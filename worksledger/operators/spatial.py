@@ -12,7 +12,7 @@ from worksledger.errors import MissingInput
 from worksledger.functions import geometry
 from worksledger.functions.casts import is_finite
 from worksledger.functions.numbers import or_zero
-from worksledger.operators.frames import with_computed
+from worksledger.operators.frames import on_all_cores, with_computed
 from worksledger.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small
 from worksledger.scratch import materialize
 
@@ -140,9 +140,7 @@ def nearest_shape(points: DataFrame, shapes: DataFrame, code: str, max_degrees:
     cells_per_degree = 1 / max_degrees
     edges = with_edge_cells(shape_edges(distinct_shapes(shapes, code), code), cells_per_degree)
     probes = (
-        points.select(*point)
-        .where(is_finite_point())
-        .distinct()
+        on_all_cores(points.select(*point).where(is_finite_point()).distinct())
         .withColumn("cell_x", F.explode(geometry.grid_span(x, x, cells_per_degree, max_degrees)))
         .withColumn("cell_y", F.explode(geometry.grid_span(y, y, cells_per_degree, max_degrees)))
     )
@@ -158,8 +156,7 @@ def nearest_shape(points: DataFrame, shapes: DataFrame, code: str, max_degrees:
 
 def distinct_shapes(shapes: DataFrame, *keep: str) -> DataFrame:
     """Each different geometry and ``keep`` columns once, shared among all cores for parsing."""
-    cores = shapes.sparkSession.sparkContext.defaultParallelism
-    return shapes.select(*keep, "geometry_json").distinct().repartition(cores)
+    return on_all_cores(shapes.select(*keep, "geometry_json").distinct())
 
 
 def _distinct_polygons(shapes: DataFrame, code: str) -> DataFrame:

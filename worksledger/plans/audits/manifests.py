@@ -30,6 +30,7 @@ ENTRIES_PER_PART = 10_000
 def manifest_page_facts() -> list[Column | str]:
     """What a manifest records of each audited page."""
     return [
+        "file_path",
         "run_id",
         "page_number",
         "landed_at",
@@ -39,38 +40,47 @@ def manifest_page_facts() -> list[Column | str]:
     ]
 
 
-def describe_batches(batches: DataFrame, facts: DataFrame) -> DataFrame:
+def describe_batches(batches: DataFrame, facts: DataFrame, part_size: int = ENTRIES_PER_PART) -> DataFrame:
     """One manifest per download that has pages.
 
     ``batches`` gives its ``source_kind``, ``run_mode``, declared ``source_total`` and ``field_hash``.
     """
-    page = F.struct("page_number", "source_file", "sha256", F.col("record_count").alias("records"))
-    parts = facts.groupBy("run_id", F.ceil(F.col("page_number") / ENTRIES_PER_PART).alias("part")).agg(
-        F.sort_array(F.collect_list(page)).alias("pages")
-    )
     totals = facts.groupBy("run_id").agg(
-        or_zero(F.sum("record_count")).alias("records_received"), F.max("landed_at").alias("completed_at")
+        F.count("*").alias("file_count"),
+        F.count_distinct("page_number").alias("page_count"),
+        or_zero(F.sum("record_count")).alias("records_received"),
+        F.max("landed_at").alias("completed_at"),
+    )
+    headers = batches.select("run_id", "source_kind", "run_mode", "source_total", "field_hash").join(totals, "run_id")
+    # Parts follow the page numbers, unless those repeat and so wouldn't bound a part.
+    by_number = F.when(F.col("page_count") == F.col("file_count"), F.ceil(F.col("page_number") / part_size))
+    page = F.struct("page_number", "source_file", "sha256", F.col("record_count").alias("records"))
+    return (
+        join_groups(facts, headers, ["run_id"])
+        .groupBy(*headers.columns, F.coalesce(by_number, _part_by_hash(part_size)).alias("part"))
+        .agg(F.sort_array(F.collect_list(page)).alias("pages"))
     )
-    headers = batches.select("run_id", "source_kind", "run_mode", "source_total", "field_hash")
-    return headers.join(totals, "run_id").join(parts, "run_id")
 
 
-def describe_folders(fingerprints: DataFrame, run: Run) -> DataFrame:
+def describe_folders(fingerprints: DataFrame, run: Run, part_size: int = ENTRIES_PER_PART) -> DataFrame:
     """One manifest per folder of hand-placed files; ``records`` is added up if the files have it."""
     counted = "records" in fingerprints.columns
     totals = fingerprints.groupBy("source_kind", "folder").agg(
         F.count("*").alias("file_count"), *([F.sum("records").alias("records_received")] if counted else [])
     )
-    part = F.pmod(F.xxhash64("file_path"), ceiling_quotient("file_count", ENTRIES_PER_PART)) + 1
     entry = F.struct("file_path", "file_name", "size_bytes", "sha256")
     return (
         join_groups(fingerprints, totals, ["source_kind", "folder"])
-        .groupBy(*totals.columns, part.alias("part"))
+        .groupBy(*totals.columns, _part_by_hash(part_size).alias("part"))
         .agg(F.sort_array(F.collect_list(entry)).alias("files"))
         .withColumns({"run_id": F.lit(run.run_id), "run_mode": F.lit(run.mode), "completed_at": F.current_timestamp()})
     )
 
 
+def _part_by_hash(part_size: int) -> Column:
+    return F.pmod(F.xxhash64("file_path"), ceiling_quotient("file_count", part_size)) + 1
+
+
 @job
 def batch_manifests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the manifest of every download, faulty or not, and return its entries page by page."""

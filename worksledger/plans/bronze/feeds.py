@@ -35,7 +35,7 @@ _PAGE_COLUMNS = ["run_id", "page_number", "started_at", "file_path"]
 
 def prepare_contracts(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES) -> Load:
     """Audit the contract downloads, and type the records of those that pass."""
-    batches, pages = _downloads(landing, CONTRACTS, run)
+    batches, pages = select_downloads(landing, CONTRACTS, run)
     lacks_id = F.exists("ids", lambda record_id: record_id.isNull())
     facts = _page_facts(batches, pages, CONTRACTS, lacks_id, numbered_page_facts())
     paging = audit_numbered_pages(batches, facts, run.sample_pages, rules)
@@ -54,7 +54,7 @@ def prepare_contracts(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES)
 
 def prepare_components(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES) -> Load:
     """Audit the flood downloads, the layer's schema first, and type the features of those that pass."""
-    batches, pages = _downloads(landing, FLOOD, run)
+    batches, pages = select_downloads(landing, FLOOD, run)
     lacks_id = F.exists("ids", lambda record_id: to_long(record_id).isNull())
     facts = _page_facts(batches, pages, FLOOD, lacks_id, offset_page_facts())
     paging = audit_offset_pages(batches, facts, run.sample_pages, rules).withColumnRenamed("verdict", "paging")
@@ -71,7 +71,7 @@ def prepare_components(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES)
     )
 
 
-def _downloads(landing: Landing, feed: Feed, run: Run) -> tuple[DataFrame, DataFrame]:
+def select_downloads(landing: Landing, feed: Feed, run: Run) -> tuple[DataFrame, DataFrame]:
     """A full run's batches and pages; a sample run takes the first pages of every batch."""
     batches, pages = landing.batches(feed.kind), landing.pages(feed.kind)
     if run.is_sample:

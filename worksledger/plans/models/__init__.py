@@ -1 +1 @@
-"""Models that learn from contracts with a known outcome and then judge all contracts."""
+"""Models that learn from contracts with a known outcome and then score all contracts."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from worksledger.functions import ColumnOrName
 from worksledger.functions.text import content_hash, ends_with_any, file_basename
+from worksledger.operators.frames import on_all_cores
 
 # The file endings that each kind of hand-placed source may have.
 SUFFIXES = {
@@ -91,8 +92,7 @@ def list_files(spark: SparkSession, root: str, top: str) -> DataFrame:
     start = spark.range(1, numPartitions=1).select(
         F.lit(top).alias("file_path"), F.lit(False).alias("is_file"), F.lit(None).cast("timestamp").alias("modified_at")
     )
-    cores = spark.sparkContext.defaultParallelism
-    below = start.mapInArrow(walk(recursive=False), entry).repartition(cores)
+    below = on_all_cores(start.mapInArrow(walk(recursive=False), entry))
     return below.mapInArrow(walk(recursive=True), entry).where("is_file").drop("is_file")
 
 
@@ -112,8 +112,7 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
                 content = pa.array(map(read, files["file_path"].to_pylist()), pa.binary())
                 yield files.append_column("file_bytes", content)
 
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(cores, "file_path").mapInArrow(contents, f"{listing.schema.toDDL()}, file_bytes binary")
+    return on_all_cores(listing, "file_path").mapInArrow(contents, f"{listing.schema.toDDL()}, file_bytes binary")
 
 
 def write_files(files: DataFrame, root: str) -> None:
