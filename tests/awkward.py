@@ -6,6 +6,7 @@ Everything that is added here is made up for the tests, and much of it is corrup
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -14,6 +15,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.brute_force import read_workbook
 from tests.samples import (
     ABSENT,
     NOON,
@@ -44,6 +46,7 @@ def write_awkward_tables(source: Path, target: Path) -> None:
     rows["contract_records"] += _extreme_records(rows["contract_records"][0])
     rows["flood_components"] += _feed_rows(rows["flood_components"], "object_id", chance)
     rows["check_history"] += chance.sample(rows["check_history"], 50)
+    _thin_villages(rows)
     _add_places(rows)
     _add_downloads(rows, "contracts", "contract_pages", _contract_downloads())
     _add_downloads(rows, "flood", "flood_pages", _flood_downloads())
@@ -96,6 +99,24 @@ def _extreme_records(template: dict) -> list[dict]:
     return [template | {"record_id": -n, "contract_id": f"EDGE-{n}"} | twist for n, twist in enumerate(twists, 1)]
 
 
+def _thin_villages(rows: dict[str, list[dict]]) -> None:
+    """Keep every town, but the villages of one region only. The rest would add time, not cases."""
+
+    def is_kept(code: str) -> bool:
+        return code.endswith("000") or code.startswith("01")
+
+    for name in ("place_master", "population_counts", "boundary_shapes"):
+        rows[name] = [row for row in rows[name] if is_kept(row["psgc_code"])]
+    workbooks = [file for file in rows["release_files"] if file["source_kind"] == "places"]
+    register = max(workbooks, key=lambda file: len(file["file_bytes"]))
+    sheets = defaultdict(list)
+    for (sheet, _), cells in read_workbook(register["file_bytes"]).items():
+        code = cells.get(0, "").strip().removesuffix(".0")
+        if not code.isdigit() or is_kept(code.zfill(10)):
+            sheets[sheet].append([cells.get(column) for column in range(max(cells) + 1)])
+    register["file_bytes"] = workbook(sheets)
+
+
 def _add_places(rows: dict[str, list[dict]]) -> None:
     geometries = [
         polygon(box(-1, -1, 3, 3), box(2, 2, 2.5, 2.75)),

@@ -97,8 +97,7 @@ def _restore(options: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    sys.stdout.write("".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in all_jobs().items()))
 
 
 if __name__ == "__main__":
