@@ -103,6 +103,15 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     return paths.select("node", *[F.when(~F.col("open"), F.col(name)).alias(name) for name in ("end", "hops")])
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the edges from ``a`` to ``b`` to a forest, given as each node's root: the lowest node of its tree."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _merge_in_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Label the nodes of one task's edges with the connected node that drew the lowest lot."""
     if not (frames := list(frames)):
@@ -110,10 +119,5 @@ def _merge_in_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     edges = pd.concat(frames)
     ends, lots = pd.concat([edges["a"], edges["b"]]), np.concatenate([edges["lot_a"], edges["lot_b"]])
     nodes = pd.Index(ends.iloc[np.argsort(lots)].unique())
-    a, b = nodes.get_indexer(edges["a"]), nodes.get_indexer(edges["b"])
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = merge_roots(np.arange(len(nodes)), nodes.get_indexer(edges["a"]), nodes.get_indexer(edges["b"]))
     yield pd.DataFrame({"node": nodes, "component": nodes[root]})
