@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from worksledger.llm.corpus import DOCUMENT_KEY, keyed
 from worksledger.llm.credentials import FURTHER_DETECTORS, PLAIN_DETECTORS, find_secrets
+from worksledger.llm.decontamination import find_benchmark_items
+from worksledger.llm.jaccard import jaccard_join
 from worksledger.llm.licenses import NOTICES, scan_licenses
 from worksledger.llm.line_chunks import remove_repeated_chunks
+from worksledger.llm.neighbourhoods import Similarity
+from worksledger.llm.pieces import encode_documents
 from worksledger.llm.sharding import assign_shards
+from worksledger.llm.toxicity import ToxicityFilter
 from worksledger.llm.url_rules import judge_urls
+from worksledger.llm.vector_search import VectorIndex
+from worksledger.llm.vocabulary import Vocabulary
 from worksledger.operators.joins import join_groups
 from worksledger.sources.tables import table_path
 
@@ -24,6 +31,9 @@ URL_RULES = [
 ]
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+TOXIC_SCORE = 0.7
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -50,6 +60,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(records, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where texts link if they share nine tenths of their three-word shingles."""
+    return jaccard_join(read_corpus(spark, data_dir), Similarity(width=3, percent=90)).drop("text_key")
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences. The base ones are named in it; ``score`` is its best notice's containment, or 0."""
     scanned = scan_licenses(read_corpus(spark, data_dir), _constants(spark, NOTICES, "label", "text"))
@@ -65,6 +80,20 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    index = VectorIndex.build(vectors)
+    return index.search(queries, NEIGHBOURS, index.radius_for(queries, NEIGHBOURS))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether they decode to its text again."""
+    encoded = encode_documents(read_corpus(spark, data_dir), Vocabulary.read())
+    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``. A document stands for a repository, and its source owns it.
 
@@ -103,6 +132,34 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_chunks(read_corpus(spark, data_dir).select("doc_id", "text"), count_as="lines_removed")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is ``contaminated``, by which benchmark ``item_ids``, and the highest ``containment``."""
+    docs = read_corpus(spark, data_dir)
+    leaks = (
+        find_benchmark_items(docs, read_corpus(spark, data_dir, "benchmark"))
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.max("containment").alias("containment"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    return join_groups(keyed(docs), leaks, DOCUMENT_KEY, "left").select(
+        "doc_id",
+        F.isnotnull("containment").alias("contaminated"),
+        F.coalesce("containment", F.lit(0.0)).alias("containment"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a filter that never saw the labels of the third that is ``held_out``.
+
+    ``predicted`` applies one fixed threshold, and ``rejected`` the calibrated one of the language.
+    """
+    docs = read_corpus(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    judged = ToxicityFilter.fit(docs, read_corpus(spark, data_dir, "labels").where(~held_out)).judge(docs)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return judged.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
 def _constants(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
     """A table of literals. Unlike ``createDataFrame``, reading it starts no Python on the executors."""
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*[F.struct(*map(F.lit, row)) for row in rows]))).toDF(*names)
