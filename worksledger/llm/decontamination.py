@@ -106,8 +106,10 @@ class ContainmentIndex:
         function, column = np.nonzero(occupied[_bucket(smallest, occupied)])
         first, last = (minima.searchsorted(smallest[function, column], side) for side in ("left", "right"))
         function, column, first, count = (each[last > first] for each in (function, column, first, last - first))
-        positions = column * window + (windows[:, column] * self.multipliers[function, 0]).argmin(axis=0)
-        return np.repeat(positions, count), members[spans(first, count)]
+        # A window may span several documents, and more than one of them may have the shingle.
+        offset, hit = np.nonzero(windows[:, column] * self.multipliers[function, 0] == minima[first])
+        positions = np.minimum(column[hit] * window + offset, len(stream) - 1)
+        return np.repeat(positions, count[hit]), members[spans(first[hit], count[hit])]
 
 
 def _bucket(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
