@@ -74,7 +74,7 @@ def find_neighbourhoods(docs: DataFrame, similarity: Similarity) -> DataFrame:
     frequencies = shared.groupBy("signature").count().where("count > 1")
     level = F.pmod("signature", LEVELS).cast("int")
     commonest_first = Window.partitionBy("handle", level).orderBy(F.desc("count"), "signature")
-    spare = F.get(F.lit([_spare(each) for each in range(LEVELS)]), level)
+    spare = F.get(F.lit([spare_signatures(each) for each in range(LEVELS)]), level)
     ranked = join_groups(shared, frequencies, ["signature"]).withColumn("rank", F.row_number().over(commonest_first))
     kept = materialize(ranked.where(F.col("rank") > spare).select("signature", "handle"))
 
@@ -100,11 +100,12 @@ def signatures(shingle_set: np.ndarray, similarity: Similarity) -> np.ndarray:
         np.add.at(digests, buckets, shingle_set)
         digests = digests // LEVELS * LEVELS + level
         order = np.lexsort((digests, -np.bincount(buckets, minlength=n_buckets)))
-        signed.append(digests[order[: min(slack + 1, 2**level) + _spare(level)]])
+        signed.append(digests[order[: min(slack + 1, 2**level) + spare_signatures(level)]])
     return np.concatenate(signed).view(np.int64)
 
 
-def _spare(level: int) -> int:
+def spare_signatures(level: int) -> int:
+    """How many signatures a set has at a level beyond those that it needs."""
     return 2**level // 4 + 1
 
 

@@ -33,7 +33,7 @@ class Vocabulary:
     """
 
     def __init__(self, model: bytes) -> None:
-        self._model = model
+        self.model = model
         processor = SentencePieceProcessor(model_proto=model)
         self.nothing = len(processor)
         self.ids, self.byte_ids, self._surfaces = _read_pieces(processor)
@@ -108,11 +108,11 @@ class Vocabulary:
 
     @cached_property
     def _normalizer(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self._model)
+        return SentencePieceProcessor(model_proto=self.model)
 
     @cached_property
     def _merger(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self._model + KEEP_SPACES_AS_THEY_ARE)
+        return SentencePieceProcessor(model_proto=self.model + KEEP_SPACES_AS_THEY_ARE)
 
     @cached_property
     def _tried(self) -> np.ndarray:
