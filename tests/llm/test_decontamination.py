@@ -29,7 +29,7 @@ def test_the_leaks_of_the_corpus(spark, corpus):
         [(row[key], row["text"]) for row in table_rows(corpus, table)]
         for table, key in (("documents", "doc_id"), ("benchmark", "item_id"))
     )
-    expected = {doc_id: {"doc_id": doc_id, "contaminated": False, "containment": 0.0, "item_ids": []} for doc_id, _ in rows}
+    expected = {n: {"doc_id": n, "contaminated": False, "containment": 0.0, "item_ids": []} for n, _ in rows}
     for doc_id, item_id, containment in sorted(by_all_pairs(rows, items)):
         expected[doc_id]["item_ids"].append(item_id)
         expected[doc_id] |= {"contaminated": True, "containment": max(containment, expected[doc_id]["containment"])}

@@ -61,7 +61,7 @@ def test_the_filters_lose_no_block(spark, percent):
     chance = random.Random(percent)
     forms = [prose(chance, length, vocabulary=12) for length in (1, 2, 3, 6, 11, 20)]
     templates = [(f"label {n % 4}", " ".join(form)) for n, form in enumerate(forms)]
-    texts = [prose(chance, chance.randint(0, 70), 12) + edited(chance, form, n % 3) for n, form in enumerate(forms * 20)]
+    texts = [prose(chance, n % 71, 12) + edited(chance, form, n % 3) for n, form in enumerate(forms * 20)]
     rows = list(enumerate(map(" ".join, texts)))
     listed = spark.createDataFrame(templates * 2 + [(None, "w1 w2"), ("no text", None)], TEMPLATES)
     expected = Counter((n, *match) for n, text in rows for match in matches_by_hand(text, templates, percent))

@@ -51,7 +51,8 @@ def test_a_passage_is_found_at_any_offset_and_within_one_document(spark):
 def test_equal_digests_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_digest", lambda passage: F.lit(0))
     rows = [(1, "a\nb"), (2, "A\nb"), (3, "a\r\nb"), (4, "a\nb ")]
-    assert bag(remove_repeated_chunks(documents(spark, [*rows, (5, "a\nb")])), "doc_id", "text") == Counter([*rows, (5, "")])
+    found = remove_repeated_chunks(documents(spark, [*rows, (5, "a\nb")]))
+    assert bag(found, "doc_id", "text") == Counter([*rows, (5, "")])
 
 
 def test_odd_rows_stay_and_emptied_copies_can_go(spark):

@@ -56,7 +56,7 @@ def test_cuts_anywhere_change_no_id(spark, vocabulary, library, chunk_chars):
     texts += [" " * 333, "x" + "=" * 300, "a" * 257, "internationalization" * 20, "b" * (chunk_chars * 2 - 1)]
     rows = [*enumerate(texts), *ODD_ROWS, (None, texts[-1]), (None, texts[-1])]
     expected = Counter(
-        (doc_id, None if text is None else tuple(library.encode(text)), SPACE not in (text or "")) for doc_id, text in rows
+        (n, None if text is None else tuple(library.encode(text)), SPACE not in (text or "")) for n, text in rows
     )
     assert bag(encode_documents(documents(spark, rows), vocabulary, chunk_chars)) == expected
 

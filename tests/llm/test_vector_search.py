@@ -69,7 +69,7 @@ def test_unequal_lengths_and_a_crowd_of_copies_over_many_shards(spark):
 
 def test_unusable_rows_take_no_part_and_a_narrow_radius_is_widened(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (3, [0.0, 1.0])]
+    rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), *[(1, [1.0, 2.0])] * 2, (2, [-3.0]), (3, [0.0, 1.0])]
     table = documents(spark, rows, VECTORS)
     assert answers(VectorIndex.build(table).search(table, 20, radius=40)) == {
         1: [(3, 2.0), (2, -3.0)],

@@ -113,7 +113,7 @@ def match_templates(docs: DataFrame, templates: DataFrame, percent: int = 85) ->
     blocks = _rarest_first(block_tokens, frequencies, [*DOCUMENT_KEY, "first_word"], "held")
     wanted = _rarest_first(form_tokens, frequencies, ["label", "template"], "wanted")
     wanted = wanted.withColumn("needed", F.ceil(F.size("wanted") * percent / 100))
-    prefixes = wanted.select("*", F.explode(F.slice("wanted", 1, F.size("wanted") - F.col("needed") + 1)).alias("token"))
+    prefixes = wanted.withColumn("token", F.explode(F.slice("wanted", 1, F.size("wanted") - F.col("needed") + 1)))
     index = lookup_table(prefixes, 8 * F.octet_length("template") + F.octet_length("label"))
 
     long_enough = F.size("held") >= F.col("needed")

@@ -5,7 +5,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
-    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
+    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+          FROM worded)
     WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n_words - 2, 1)
 ), sizes AS MATERIALIZED (

@@ -91,7 +91,8 @@ def _cut(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFra
                 places = {"chunk": starts // chunk_chars, "start": starts - origins, "end": ends - origins}
                 yield pa.record_batch(key | places | {"passage": passages})
 
-    chunks = giants.mapInArrow(cut, f"{id_field(giants)}, text_key long, chunk long, start long, end long, passage string")
+    schema = f"{id_field(giants)}, text_key long, chunk long, start long, end long, passage string"
+    chunks = giants.mapInArrow(cut, schema)
     return chunks.groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
 
 

@@ -157,7 +157,8 @@ def _contenders(k: int) -> Shortlist:
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda part: F.abs(part) < float("inf"))
     rows = vectors.select("vec_id", "embedding").where(finite & F.exists("embedding", lambda part: part != 0))
-    return rows.dropna().groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    by_id = rows.dropna().groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    return by_id.agg(F.min("embedding").alias("embedding"))
 
 
 def _draw(vectors: DataFrame, count: int) -> DataFrame:

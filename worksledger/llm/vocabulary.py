@@ -51,7 +51,8 @@ class Vocabulary:
         prefixes = sorted({piece[:length] for piece in self.ids for length in range(1, len(piece) + 1)})
         nodes = {"": -1} | {prefix: node for node, prefix in enumerate(prefixes)}
         self._trie = pd.Index([nodes[prefix[:-1]] * CODE_POINTS + ord(prefix[-1]) for prefix in prefixes])
-        self._piece_at = np.array([self.ids.get(prefix, -1) for prefix in prefixes], np.min_scalar_type(-len(self._texts)))
+        narrowest = np.min_scalar_type(-len(self._texts))
+        self._piece_at = np.array([self.ids.get(prefix, -1) for prefix in prefixes], narrowest)
 
     @classmethod
     def read(cls, path: str | None = None) -> Vocabulary:

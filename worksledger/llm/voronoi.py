@@ -54,8 +54,8 @@ def join_region(sets: Sets, sides: np.ndarray, percent: int) -> Iterator[tuple[n
     while pending:
         members, sides = pending.pop()
         if _pair_count(sides) > PIVOTS * len(members):
-            pivots = chance.choice(members, PIVOTS, replace=False)
-            member, part, side = split_region(distances(pick(sets, members), pick(sets, pivots)), sides, percent, chance)
+            pivots = pick(sets, chance.choice(members, PIVOTS, replace=False))
+            member, part, side = split_region(distances(pick(sets, members), pivots), sides, percent, chance)
             parts = [(members[member[part == each]], side[part == each]) for each in distinct(part)]
             if sum(_pair_count(part_sides) for _, part_sides in parts) <= (1 - LEAST_GAIN) * _pair_count(sides):
                 pending.extend(parts)
