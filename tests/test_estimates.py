@@ -113,6 +113,21 @@ def test_held_out_categories_and_letter_case_do_not_affect_predictions(spark, ta
     assert_same_rows(predictions.predict_categories(contracts.withColumns(hidden)).drop("category"), expected)
 
 
+def test_a_rare_word_decides_among_thousands_of_commoner_ones(spark):
+    common = " ".join(map("".join, product("abcdefghijklm", repeat=3)))
+    rows = [(f"common {n}", common, ["Road", "Dike"][n % 2]) for n in range(60)]
+    rows += [(f"{word} {n}", word, kind) for word, kind in (("asphalt", "Road"), ("riprap", "Dike")) for n in range(6)]
+    contracts = spark.createDataFrame(rows, "contract_id string, description string, category string")
+    rare = predictions.predict_categories(contracts).where("contract_id not like 'common%'").collect()
+    assert any(row.held_out for row in rare) and all(row.predicted_category == row.category for row in rare)
+
+
+def test_categories_are_predicted_without_any_description(spark):
+    columns = "string(id) contract_id", "string(null) description", "if(id % 9 = 0, 'Dike', 'Road') category"
+    found = predictions.predict_categories(spark.range(50).selectExpr(*columns)).collect()
+    assert [row.predicted_category for row in found] == ["Road"] * 50
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_durations_beat_the_median(spark, test_data, scale):
     result = predictions.duration_prediction(spark, str(test_data / scale))

@@ -1,14 +1,14 @@
 """Predicting a contract's category, duration and risk of termination with Spark ML.
 
 Every model is trained without the held-out quarter of the contracts, which therefore shows how good
-it is. A model's size is fixed by its vocabulary, the commonest terms in training.
+it is. Terms are hashed, so every one of them reaches a model whose size is fixed all the same.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,10 @@ from worksledger.plans.models.features import award_terms, description_terms, is
 from worksledger.plans.silver.contracts import read_current_contracts
 from worksledger.scratch import materialize
 
-VOCABULARY_SIZE = 1024
+TERM_BUCKETS = 2**18
+
+# Most buckets are empty, so adding a whole count to each would drown the small categories.
+CATEGORY_SMOOTHING = 0.01
 
 # Ridge penalties, in contracts' worth of evidence, so that rare terms count for little at any data size.
 DURATION_PRIOR, TERMINATION_PRIOR = 2.0, 8.0
@@ -33,10 +36,11 @@ PLAUSIBLE_DAYS = (1, 3650)
 def predict_categories(contracts: DataFrame) -> DataFrame:
     """The likeliest category of each contract from its description alone, by naive Bayes."""
     examples, training = _examples(contracts, description_terms(), F.col("category"))
-    model = _fit(training, StringIndexer(inputCol="outcome", outputCol="label"), NaiveBayes())
-    vocabulary, categories, classifier = model.stages
+    learner = NaiveBayes(smoothing=CATEGORY_SMOOTHING)
+    model = _fit(training, StringIndexer(inputCol="outcome", outputCol="label"), learner)
+    hashing, categories, classifier = model.stages
     names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels)
-    return PipelineModel([vocabulary, classifier, names]).transform(examples).select(
+    return PipelineModel([hashing, classifier, names]).transform(examples).select(
         "contract_id",
         "held_out",
         F.col("outcome").alias("category"),
@@ -49,7 +53,8 @@ def predict_durations(contracts: DataFrame) -> DataFrame:
     """The expected days of each contract, by ridge regression on their logarithm."""
     days = F.datediff("completion_date", "start_date")
     examples, training = _examples(contracts, award_terms(), F.when(days.between(*PLAUSIBLE_DAYS), days))
-    learner = LinearRegression(regParam=DURATION_PRIOR / training.count(), standardization=False, solver="normal")
+    penalty = DURATION_PRIOR / training.count()
+    learner = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", tol=1e-4)
     model = _fit(training.withColumn("label", F.ln("outcome")), learner)
     shortest, longest = (F.lit(float(limit)) for limit in PLAUSIBLE_DAYS)
     return model.transform(examples).select(
@@ -86,8 +91,8 @@ def _examples(contracts: DataFrame, terms: Column, outcome: Column) -> tuple[Dat
 
 
 def _fit(training: DataFrame, *learners: Estimator) -> PipelineModel:
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    return Pipeline(stages=[vocabulary, *learners]).fit(training)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True)
+    return Pipeline(stages=[hashing, *learners]).fit(training)
 
 
 @job
