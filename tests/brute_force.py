@@ -13,7 +13,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
-from functools import cached_property
+from functools import cache, cached_property
+from operator import itemgetter
 from xml.etree import ElementTree
 
 from tests.compare import table_rows
@@ -50,6 +51,7 @@ def as_text(value: object) -> str | None:
     return None if value is None else str(value) if isinstance(value, str | Decimal) else as_json(value)
 
 
+@cache
 def sha256(content: str | bytes) -> str:
     return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 
@@ -60,7 +62,7 @@ def number(value: object) -> Decimal | None:
 
 
 def typed(column: str, value: object, kind: str) -> object:
-    text, amount = f"{value.normalize():f}" if isinstance(value, Decimal) else as_text(value), number(value)
+    text, amount = as_text(value), number(value)
     if column in ("reported_budget", "amount_paid", "abc", "contract_cost", "progress"):
         step, limit = (Decimal("0.001"), 10**4) if column == "progress" else (Decimal("0.01"), 10**16)
         return amount.quantize(step, ROUND_HALF_UP) if amount is not None and abs(amount) + step / 2 < limit else None
@@ -286,6 +288,20 @@ class Downloads:
     def bronze_components_load(self) -> Iterator[dict]:
         return self._load("flood", "object_id", [*self.offset_pages_audit(), *self.layer_schema_audit()])
 
+    def contract_provenance(self) -> Iterator[dict]:
+        landed = "run_id", "page_number", "position"
+        feeds = {
+            "DPWH": sorted(self.bronze_contracts_load(), key=itemgetter("load_ts", *landed)),
+            "FLOOD": sorted(self.bronze_components_load(), key=itemgetter("object_id", *landed), reverse=True),
+        }
+        used = {name: {row["contract_id"]: row for row in rows} for name, rows in feeds.items()}
+        for (name, rows), otherwise in zip(feeds.items(), ("SUPERSEDED", "COLLAPSED")):
+            for row in rows:
+                key = row["contract_id"] or ""
+                role = first_true({"NO_KEY": not key.strip(" "), "USED": used[name].get(key) is row, otherwise: True})
+                source = None if role == "NO_KEY" else "BOTH" if all(key in ids for ids in used.values()) else name
+                yield row | {"role": role, "project_source": source, "sha256": sha256(row["body"])}
+
     def stream_page_ingest(self) -> Iterator[dict]:
         refused = {page["file_path"] for page in self.required_fields_audit()}
         for page in self.pages:
@@ -368,17 +384,14 @@ class Deliveries:
 
     def _register_rows(self, file: dict, layout: dict) -> Iterator[dict]:
         sheet, top = layout["sheet_name"], layout["header_row"]
-        rows = {
-            row: {column: text.strip(WHITE_SPACE) for column, text in cells.items()}
-            for (name, row), cells in self.workbooks[file["file_path"]].items()
-            if name == sheet
-        }
+        rows = {row: cells for (name, row), cells in self.workbooks[file["file_path"]].items() if name == sheet}
         columns = dict(layout["found"])
-        headings = {text: column for column, text in reversed(rows[top].items()) if text}
+        headings = {name: column for column, text in reversed(rows[top].items()) if (name := text.strip(WHITE_SPACE))}
         source = file | {"source_sheet": sheet, "source_header_row": top, "source_sha256": sha256(file["file_bytes"])}
-        kept = [cells for row, cells in sorted(rows.items()) if row > top and cells.get(columns["psgc_code"])]
+        below = [cells for row, cells in sorted(rows.items()) if row > top]
+        kept = [cells for cells in below if cells.get(columns["psgc_code"], "").strip(WHITE_SPACE)]
         for row_number, cells in enumerate(kept, start=top + 2):
-            row = {field: cells.get(columns.get(field), "") for field in REGISTER_HEADERS.fields}
+            row = {field: cells.get(columns.get(field), "").strip(WHITE_SPACE) for field in REGISTER_HEADERS.fields}
             older = row["correspondence_code"]
             yield source | row | {
                 "source_row_number": row_number,

@@ -25,6 +25,18 @@ def table_rows(data_dir: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def manifests(warehouse_root: Path, kind: str) -> list[dict]:
+    """Each stored manifest's header, with the ``entries`` that follow it."""
+    found = []
+    for file in sorted((warehouse_root / "manifests" / kind).glob("*/*.json")):
+        for line in map(json.loads, file.read_text().splitlines()):
+            if line["line"] == "header":
+                found.append(line | {"entries": []})
+            else:
+                found[-1]["entries"].append(line)
+    return found
+
+
 def statement_rows(data_dir: str | Path, name: str) -> list[dict]:
     return sql_rows(data_dir, statements()[name])
 

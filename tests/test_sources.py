@@ -6,19 +6,22 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from tests.compare import assert_same_rows, rows_of
-from tests.samples import NOON, contract, contract_page, workbook
+from tests.compare import assert_same_rows, manifests, rows_of
+from tests.samples import NOON, component, contract, contract_page, flood_page, layer_metadata, map_file, workbook
 from worksledger.errors import MissingInput
 from worksledger.plans import layers
 from worksledger.plans.audits.manifests import describe_batches, file_manifest
+from worksledger.plans.audits.pages import page_envelope_audit
 from worksledger.plans.audits.workbooks import publication_workbook_choice, workbook_cell_scan
-from worksledger.plans.bronze.feeds import prepare_contracts
-from worksledger.plans.bronze.files import prepare_places
+from worksledger.plans.bronze.feeds import prepare_components, prepare_contracts
+from worksledger.plans.bronze.files import prepare_boundaries, prepare_places
 from worksledger.rules import Rules
 from worksledger.run import Run
+from worksledger.sources import files as file_source
 from worksledger.sources.files import write_files
+from worksledger.sources.json_lists import split_list
 from worksledger.sources.landing import FolderLanding, open_landing, restore_files
-from worksledger.streaming.pages import stream_page_ingest
+from worksledger.streaming.pages import QUARANTINED_PAGES, stream_page_ingest
 
 
 def land(root, files):
@@ -92,22 +95,80 @@ def test_a_sample_of_two_pages_ignores_faults_on_the_third(spark, tmp_path):
 def test_loose_pages_are_ingested_as_they_land(spark, tmp_path, warehouse):
     for page in (1, 2):
         body = contract_page([contract(f"C{page}")], page).encode()
-        root = land(tmp_path / "landing", {f"contracts/run 1/page_0000{page}.json": body})
+        files = {f"contracts/run 1/page_0000{page}.json": body, "contracts/run 1/page_00009.json": b""}
+        root = land(tmp_path / "landing", files)
         ingested = stream_page_ingest(spark, root, warehouse.root).select("run_id", "page_number", "contract_id")
         assert sorted(ingested.collect()) == [("run 1", 1, "C1"), ("run 1", 2, "C2")][:page]
+        assert warehouse.read(QUARANTINED_PAGES).select("page_number", "reason").collect() == [(9, "EMPTY_BODY")]
 
 
-def test_the_manifest_of_a_large_download_continues_in_parts(spark):
-    runs = spark.sql("select explode(array('numbered', 'all page one')) run_id")
+def test_a_run_sees_one_listing_and_reads_it_in_tasks_sized_by_bytes(spark, tmp_path, monkeypatch):
+    landing = open_landing(spark, land(tmp_path, {f"contracts/a/page_{n}.json": b" " * 1000 for n in range(20)}))
+    monkeypatch.setattr(file_source, "BYTES_PER_TASK", (1000 + file_source.OPENING_BYTES) // 8)
+    assert landing.pages("contracts").rdd.getNumPartitions() == max(160, spark.sparkContext.defaultParallelism)
+    monkeypatch.undo()
+    land(tmp_path, {"contracts/a/page_20.json": b""})
+    assert landing.pages("contracts").count() == 20
+
+
+def test_a_download_of_any_size_has_one_manifest_in_page_order(spark, warehouse, tmp_path, many_partitions):
+    runs = spark.sql("select * from values ('long', 12000), ('short', 2) as runs(run_id, last)")
     batches = runs.selectExpr("*", "'flood' source_kind", "'full' run_mode", "90 source_total", "'' field_hash")
-    facts = runs.selectExpr("*", "explode(sequence(1, 90)) n").selectExpr(
-        "run_id",
-        "if(run_id = 'numbered', n, 1) page_number",
-        *[f"string(n) {name}" for name in ("file_path", "source_file", "sha256")],
-        "1 record_count",
-        "now() landed_at",
+    facts = runs.selectExpr("*", "explode(sequence(last, 0)) page_number").selectExpr(
+        "*", "string(page_number) source_file", "'' sha256", "1 record_count", "now() landed_at"
     )
-    parts = describe_batches(batches, facts, part_size=30).orderBy("part").collect()
-    assert all(part.records_received == 90 and len(part.pages) < 50 for part in parts)
-    numbers = [page.page_number for part in parts if part.run_id == "numbered" for page in part.pages]
-    assert numbers == list(range(1, 91)) and sum(len(part.pages) for part in parts) == 180
+    warehouse.write_manifests("flood", "all", describe_batches(batches, facts))
+    long, short = manifests(tmp_path / "warehouse", "flood")
+    for manifest, pages in ((long, 12_001), (short, 3)):
+        assert manifest["records_received"] == manifest["page_count"] == pages
+        assert [entry["page_number"] for entry in manifest["entries"]] == list(range(pages))
+
+
+def test_records_keep_their_text_and_ids_their_spelling(spark, tmp_path):
+    def spelt(value):
+        return json.dumps(value).replace('"<', "").replace('>"', "")
+
+    records = [contract("<24.10>", budget="<1e999>"), contract("<24.1>", description="<7.0>")]
+    features = [component(1, ContractID="<24.10>", ABC="<1e999>"), component(2, {"coordinates": ["<1.50>", 2]})]
+    request = json.dumps({"run_mode": "full", "page_size": 2, "source_total": 2, "started_at": NOON.isoformat()})
+    files = {
+        "contracts/a/batch.json": request,
+        "contracts/a/page_1.json": spelt(json.loads(contract_page(records))),
+        "flood/b/batch.json": request,
+        "flood/b/layer_metadata.json": layer_metadata(),
+        "flood/b/page_1.geojson": spelt(json.loads(flood_page(features))),
+    }
+    landing = open_landing(spark, land(tmp_path, {path: text.encode() for path, text in files.items()}))
+    first, second = sorted(prepare_contracts(landing, Run()).rows.collect())
+    assert (first.contract_id, second.contract_id, second.description) == ("24.10", "24.1", "7.0")
+    assert [first.source_record_json, second.source_record_json] == list(map(spelt, records))
+    first, second = sorted(prepare_components(landing, Run()).rows.collect())
+    assert (first.contract_id, first.source_record_json) == ("24.10", spelt(features[0]["properties"]))
+    assert second.geometry_json == '{"coordinates": [1.50, 2]}'
+
+
+def test_a_list_is_cut_only_out_of_strict_json(spark):
+    expected = {
+        '{"a":{"b":[ 1.0 ,{"]":"\\""} ]},"c":[2]}': ('{"a":{"b":[ ]},"c":[2]}', [["1.0"], ['{"]":"\\""}']]),
+        ' {"a":{"b":[1],"b":[]}}\n': (' {"a":{"b":[1],"b":[]}}\n', []),
+        '{"a":{"b":[1]},"a":[2]}': ('{"a":{"b":[1]},"a":[2]}', None),
+    }
+    faulty = [None, "", "{} {}", "{1:2}", '{"a" 1}', '{"a":{}']
+    faulty += ['{"a":{"b":[%s]}}' % elements for elements in ("1,", "NaN", "01", "1 2")]
+    expected |= dict.fromkeys([*faulty, "[" * 100_000], (None, None))
+    texts = spark.createDataFrame([(text,) for text in expected], "text string").coalesce(1)
+    assert dict(texts.select("text", split_list("text", "$.a.b")).collect()) == expected
+
+
+def test_a_map_file_larger_than_any_variant_is_loaded(spark, tmp_path):
+    feature = {"properties": {"psgc_code": "1", "note": "x" * 1_000_000}, "geometry": {"type": "Polygon"}}
+    root = land(tmp_path, {"release_files/boundaries/national/villages.json": map_file(*[feature] * 136)})
+    load = prepare_boundaries(open_landing(spark, root), Run())
+    assert load.verdicts.select("verdict", "records").collect() == [("PASS", 136)]
+    assert load.rows.count() == 136
+
+
+def test_parsing_takes_the_last_of_two_keys_and_leaves_the_session_alone(spark, tmp_path):
+    root = land(tmp_path, {"contracts/a/page_1.json": b'{"data": 1, "data": {"data": []}}'})
+    assert page_envelope_audit(spark, root).first().verdict == "OK"
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import Downloads
 from tests.compare import assert_same_rows, statement_rows, table_rows
+from tests.samples import NOON
 from worksledger.catalog import all_jobs
 from worksledger.sources.warehouse import Table, Warehouse
 from worksledger.streaming import components, contracts, pages, pairing
@@ -56,6 +58,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tables, tmp_pat
     def catch_up():
         return all_jobs()[name](spark, str(tmp_path), warehouse.root)
 
+    assert catch_up().isEmpty()
     deliver(tables, tmp_path, streamed, half=0)
     catch_up()
     deliver(tables, tmp_path, streamed, half=1)
@@ -80,6 +83,21 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tables, tmp_pat
         assert any(tmp_path.rglob("*.changelog")), "the state should be in RocksDB"
 
 
+def test_a_late_row_makes_the_pairing_read_only_its_own_weeks(spark, tmp_path, warehouse, monkeypatch):
+    def deliver_weeks(name, row_id, weeks):
+        rows = [("A", NOON + timedelta(weeks=week), week) for week in weeks]
+        table = spark.createDataFrame(rows, f"contract_id string, load_ts timestamp, {row_id} long")
+        table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"), mode="append")
+        return pairing.stream_source_pairing(spark, str(tmp_path), warehouse.root)
+
+    deliver_weeks("contract_records", "record_id", range(20))
+    reads, read_parts = [], Warehouse.read_parts
+    monkeypatch.setattr(Warehouse, "read_parts", lambda *arguments: reads.append(read_parts(*arguments)) or reads[-1])
+    pairs = deliver_weeks("flood_components", "object_id", [2, 20]).select("object_id", "record_id")
+    assert sorted(pairs.collect()) == [(2, 1), (2, 2), (2, 3), (20, 19)]
+    assert [len(read.inputFiles()) for read in reads] == [4]
+
+
 def test_compaction_keeps_the_latest_row_of_each_key(spark, warehouse):
     table = KeyedTable(warehouse, Table("live", "counts"), ["id"], compact_after=2)
     for portion in range(4):

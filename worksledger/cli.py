@@ -16,7 +16,7 @@ from worksledger.plans.runs.stages import STAGES, Stages, stages_between
 from worksledger.rules import DEFAULT_RULES, Rules
 from worksledger.run import MODES, Run
 from worksledger.sources.landing import RELEASE, open_landing, restore_files
-from worksledger.sources.warehouse import Warehouse
+from worksledger.sources.warehouse import Table, Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -61,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("--output", required=True, help="new folder for the files")
     restore.set_defaults(command=_restore)
 
+    snapshots = commands.add_parser("snapshots", help="list a table's live, superseded and abandoned folders")
+    snapshots.add_argument("table", metavar="LAYER/TABLE", help="such as 02-silver/projects")
+    snapshots.add_argument("--warehouse", required=True, help="folder of the published tables")
+    snapshots.set_defaults(command=_list_snapshots)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
@@ -96,6 +101,12 @@ def _restore(options: argparse.Namespace) -> None:
     restore_files(open_landing(_session(), options.landing), options.output)
 
 
+def _list_snapshots(options: argparse.Namespace) -> None:
+    layer, _, name = options.table.partition("/")
+    for write, state in Warehouse(_session(), options.warehouse).inventory(Table(layer, name)).items():
+        print(state, write.folder, sep="\t")
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     sys.stdout.write("".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in all_jobs().items()))
 

@@ -22,9 +22,10 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_document(df: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Add ``document``: the text parsed as JSON, or null if it isn't exactly one JSON value."""
-    # JSON allows a key twice in an object, and the last one counts. Spark refuses by default.
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add ``document``: the text parsed as JSON, or null if it isn't exactly one JSON value.
+
+    Use it under ``settings.reading_json``.
+    """
     return with_computed(df, "document", parse_document(text))
 
 

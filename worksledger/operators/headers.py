@@ -80,12 +80,12 @@ def detect_header_row(rows: DataFrame, aliases: HeaderAliases, search_rows: int)
 def apply_header_mapping(rows: DataFrame, layouts: DataFrame, aliases: HeaderAliases, key: str) -> DataFrame:
     """The rows below each header that have a ``key``, with one text column per field.
 
-    Cells lose their outer white space, and an absent cell or column is empty text.
-    ``source_record_json`` keeps every headed cell, also of columns that no field claims.
+    Fields lose their outer white space, and an absent cell or column is empty text.
+    ``source_record_json`` keeps every headed cell untouched, also of columns that no field claims.
     """
 
     def cell(column: Column) -> Column:
-        return F.coalesce(strip_white_space(F.col("cells")[column]), F.lit(""))
+        return F.coalesce(F.col("cells")[column], F.lit(""))
 
     headed = layouts.where(F.col("verdict") == "OK").withColumn("headings", _distinct_headings())
     below = join_groups(rows, headed, ["file_path", "sheet_name"]).where(F.col("row_index") > F.col("header_row"))
@@ -94,7 +94,7 @@ def apply_header_mapping(rows: DataFrame, layouts: DataFrame, aliases: HeaderAli
         "sheet_name",
         "header_row",
         "row_index",
-        *[cell(F.col("columns")[name]).alias(name) for name in aliases.fields],
+        *[strip_white_space(cell(F.col("columns")[name])).alias(name) for name in aliases.fields],
         F.to_json(F.transform_values("headings", lambda _, column: cell(column))).alias("source_record_json"),
     ).where(F.col(key) != "")
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+# Ample room for the name of a delivery and a few facts about it, in a broadcast row.
+DELIVERY_BYTES = 256
 
 
 def broadcast_if_small(df: DataFrame, size_bytes: int, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -25,3 +27,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     aliases = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def join_deliveries(
+    rows: DataFrame, deliveries: DataFrame, key: str, at_most: int, how: str = "inner"
+) -> DataFrame:
+    """Join bulky rows, each from some ``file_path``, to their deliveries, of which there are ``at_most`` so many.
+
+    If the deliveries fit into a broadcast, the rows stay where they are. Beyond that they meet by
+    file, because one delivery may hold a large share of them and one file cannot.
+    """
+    if at_most * DELIVERY_BYTES <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(deliveries), key, how)
+    files = join_groups(rows.select("file_path", key).distinct(), deliveries, [key])
+    return join_groups(rows, files, ["file_path", key], how)

@@ -14,6 +14,7 @@ from worksledger.operators.frames import with_computed, with_document
 from worksledger.plans.audits import PASS
 from worksledger.plans.audits.pages import audit_envelope, is_ok
 from worksledger.rules import DEFAULT_RULES, Rules
+from worksledger.settings import reads_json
 from worksledger.sources.feeds import CONTRACTS, FLOOD, layer_id_key
 from worksledger.sources.landing import open_landing
 
@@ -160,6 +161,7 @@ def _misses_total() -> Column:
 
 
 @job
+@reads_json
 def numbered_pages_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each contract download whether it is complete and its totals held still while it ran."""
     landing = open_landing(spark, data_dir)
@@ -168,6 +170,7 @@ def numbered_pages_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
+@reads_json
 def offset_pages_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each flood download whether all its pages and features have landed."""
     landing = open_landing(spark, data_dir)
@@ -176,6 +179,7 @@ def offset_pages_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
+@reads_json
 def layer_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each flood download whether the layer still offers paging and every agreed field."""
     return audit_layer_schema(open_landing(spark, data_dir).batches(FLOOD.kind)).drop("id_key")

@@ -11,6 +11,7 @@ from worksledger.catalog import job
 from worksledger.functions.documents import json_type, member
 from worksledger.functions.text import is_blank
 from worksledger.plans.audits.pages import audit_envelope, for_both_feeds, is_ok
+from worksledger.settings import reads_json
 from worksledger.sources.feeds import Feed, page_records, with_field_texts
 from worksledger.sources.landing import open_landing
 
@@ -45,6 +46,7 @@ def take_field_census(pages: DataFrame, feed: Feed) -> DataFrame:
 
 
 @job
+@reads_json
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per field the source values that lenient typing turns into null without a word."""
     landing = open_landing(spark, data_dir)
@@ -52,6 +54,7 @@ def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
+@reads_json
 def record_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys and JSON types the feeds send and since when, so that changes get noticed."""
     landing = open_landing(spark, data_dir)

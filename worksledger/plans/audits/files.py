@@ -12,50 +12,59 @@ from worksledger.functions.codes import is_valid_code, pad_code
 from worksledger.functions.documents import member
 from worksledger.functions.numbers import or_zero
 from worksledger.functions.text import decode_utf8, empty_to_null
-from worksledger.operators.frames import with_computed, with_document
+from worksledger.operators.frames import with_computed
 from worksledger.plans.audits import PASS
 from worksledger.rules import DEFAULT_RULES, Rules
-from worksledger.sources.files import discover_files
+from worksledger.settings import reads_json
+from worksledger.sources.files import discover_files, fingerprint
+from worksledger.sources.json_lists import split_list
 from worksledger.sources.landing import RELEASE, open_landing
 from worksledger.sources.overrides import read_override_files
 
 # A census response describes its place, measure and count columns.
 MIN_CENSUS_COLUMNS = 3
 
-
-def map_metadata(key: str) -> Column:
-    """On audited boundary files: one member of the file's metadata, as text."""
-    return member("document", f"$.metadata.{key}", "string")
+# A map file's metadata names its level, the version of its codes, and that of its shapes.
+MAP_LABELS = ("psgc_type", "psgc_version", "namria_version")
 
 
 def audit_feature_collections(files: DataFrame) -> DataFrame:
-    """Add ``document``, the declared and parsed feature counts and a ``verdict`` to boundary files."""
-    text = documents.quote_fractions(decode_utf8("file_bytes"), F.lit(r'"psgc_code"\s*:'))
-    counted = with_document(discover_files(files), text).withColumns(
-        {
-            "declared_features": documents.integer_member("document", "$.metadata.feature_count"),
-            "parsed_features": documents.list_length("document", "$.features").cast("bigint"),
+    """Each boundary file's ``fingerprint``, labels, declared and parsed feature counts, and ``verdict``.
+
+    ``elements`` has each feature's properties and geometry as text.
+    """
+    parsed = F.array_size("elements").cast("bigint")
+
+    def findings(document: Column) -> Column:
+        level, version, edition = (member(document, f"$.metadata.{key}", "string") for key in MAP_LABELS)
+        declared = documents.integer_member(document, "$.metadata.feature_count")
+        verdicts = {
+            "UNREADABLE": ~documents.is_object(document),
+            "WRONG_TYPE": ~documents.text_member(document, "$.type").eqNullSafe("FeatureCollection"),
+            "NO_METADATA": empty_to_null(level).isNull() | empty_to_null(version).isNull(),
+            PASS: declared == parsed,
         }
-    )
-    level, version = empty_to_null(map_metadata("psgc_type")), empty_to_null(map_metadata("psgc_version"))
-    verdict = first_label(
-        {
-            "UNREADABLE": ~documents.is_object("document"),
-            "WRONG_TYPE": ~documents.text_member("document", "$.type").eqNullSafe("FeatureCollection"),
-            "NO_METADATA": level.isNull() | version.isNull(),
-            PASS: F.col("declared_features") == F.col("parsed_features"),
-        },
-        "COUNT_MISMATCH",
-    )
-    return with_computed(counted, "verdict", verdict)
+        return F.struct(
+            level.alias("file_level"),
+            version.alias("source_psgc_version"),
+            edition.alias("source_boundary_version"),
+            declared.alias("declared_features"),
+            parsed.alias("parsed_features"),
+            first_label(verdicts, "COUNT_MISMATCH").alias("verdict"),
+        )
+
+    cut = _cut_up(discover_files(files), "$.features", "properties", "geometry")
+    judged = cut.withColumn("findings", let(F.try_parse_json("envelope"), findings))
+    return judged.select("fingerprint", "findings.*", "elements")
 
 
 def audit_census_responses(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add the typed ``entries``, their ``row_count`` and a ``verdict`` to census responses."""
+    """Each census response's ``fingerprint``, its typed ``entries``, their ``row_count`` and a ``verdict``."""
 
     def entry(element: Column) -> Column:
+        as_written = documents.quote_fractions(element, F.lit(r'"(?:key|values)"\s*:\s*\['))
         return let(
-            member(element, "$", "struct<key:array<string>,values:array<string>>"),
+            member(F.try_parse_json(as_written), "$", "struct<key:array<string>,values:array<string>>"),
             lambda row: F.struct(
                 ((F.array_size(row["key"]) == 2) & (F.array_size(row["values"]) == 1)).alias("well_formed"),
                 pad_code(F.get(row["key"], 0)).alias("psgc_code"),
@@ -65,8 +74,6 @@ def audit_census_responses(files: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
             ),
         )
 
-    text = documents.quote_fractions(decode_utf8("file_bytes"), F.lit(r'"(?:key|values)"\s*:\s*\['))
-    entries = F.transform(member("document", "$.data", "array<variant>"), entry)
     rows = F.array_size("entries").cast("bigint")
     fewest_rows = F.when(F.col("area") == RELEASE, rules.min_national_census_rows).otherwise(1)
     verdict = first_label(
@@ -82,22 +89,33 @@ def audit_census_responses(files: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
         },
         PASS,
     )
-    parsed = with_computed(with_document(files, text), "entries", entries)
-    return with_computed(parsed, "verdict", verdict).withColumn("row_count", rows)
+    parsed = with_computed(_cut_up(files, "$.data"), "entries", F.transform(F.flatten("elements"), entry))
+    judged = with_computed(parsed.withColumn("document", F.try_parse_json("envelope")), "verdict", verdict)
+    return judged.select("fingerprint", "entries", rows.alias("row_count"), "verdict")
+
+
+def _cut_up(files: DataFrame, path: str, *members: str) -> DataFrame:
+    """Each file, whatever its size, as the ``elements`` of its list and the ``envelope`` around them."""
+    cut = split_list(decode_utf8("file_bytes"), path, members).alias("cut")
+    return files.select(F.struct(*fingerprint()).alias("fingerprint"), "area", cut).select("*", "cut.*").drop("cut")
 
 
 @job
+@reads_json
 def boundary_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each boundary file whether it is a labelled feature collection with all its features."""
     audited = audit_feature_collections(open_landing(spark, data_dir).files("boundaries"))
-    return audited.select("file_path", "folder", "declared_features", "parsed_features", "verdict")
+    return audited.select(
+        "fingerprint.file_path", "fingerprint.folder", "declared_features", "parsed_features", "verdict"
+    )
 
 
 @job
+@reads_json
 def population_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each census response whether its shape, size, codes and counts are fit to load."""
     audited = audit_census_responses(open_landing(spark, data_dir).files("population"))
-    return audited.select("file_path", "row_count", "verdict")
+    return audited.select("fingerprint.file_path", "row_count", "verdict")
 
 
 @job

@@ -1,17 +1,19 @@
 """Provenance manifests: which bytes arrived, so that any later change to them can be proved.
 
-A manifest is one JSON document. A delivery with more entries than fit one document continues in
-further ``part``s, which keeps every list bounded.
+Manifests are JSON Lines. Each delivery has one ``header`` line, followed by an ``entry`` line for each of
+its files, in order. That is the layout at every size, and no task ever holds a whole delivery.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksledger.catalog import job
 from worksledger.errors import MissingInput
-from worksledger.functions.numbers import ceiling_quotient, or_zero
+from worksledger.functions.numbers import or_zero
 from worksledger.functions.text import content_hash, file_basename
 from worksledger.operators.frames import union_all
 from worksledger.operators.joins import join_groups
@@ -19,12 +21,18 @@ from worksledger.plans.audits.batches import audit_layer_schema, numbered_page_f
 from worksledger.plans.audits.pages import audit_envelope
 from worksledger.run import Run
 from worksledger.scratch import materialize
-from worksledger.sources.feeds import FEEDS
+from worksledger.settings import reading_json
+from worksledger.sources.feeds import FEEDS, Feed
 from worksledger.sources.files import discover_files, fingerprint_files
-from worksledger.sources.landing import open_landing
+from worksledger.sources.landing import Landing, open_landing
 from worksledger.sources.warehouse import Warehouse
 
-ENTRIES_PER_PART = 10_000
+BATCH_HEADER = "source_kind run_mode source_total field_hash page_count records_received completed_at".split()
+BATCH_ENTRY = ["page_number", "source_file", "sha256", "records"]
+BATCH_LINES = """
+    line string, run_id string, source_kind string, run_mode string, source_total bigint, field_hash string,
+    page_count bigint, records_received bigint, completed_at timestamp,
+    page_number int, source_file string, sha256 string, records int"""
 
 
 def manifest_page_facts() -> list[Column | str]:
@@ -40,80 +48,71 @@ def manifest_page_facts() -> list[Column | str]:
     ]
 
 
-def describe_batches(batches: DataFrame, facts: DataFrame, part_size: int = ENTRIES_PER_PART) -> DataFrame:
-    """One manifest per download that has pages.
+def describe_batches(batches: DataFrame, facts: DataFrame) -> DataFrame:
+    """The lines of one manifest per download that has pages.
 
     ``batches`` gives its ``source_kind``, ``run_mode``, declared ``source_total`` and ``field_hash``.
     """
     totals = facts.groupBy("run_id").agg(
-        F.count("*").alias("file_count"),
-        F.count_distinct("page_number").alias("page_count"),
+        F.count("*").alias("page_count"),
         or_zero(F.sum("record_count")).alias("records_received"),
         F.max("landed_at").alias("completed_at"),
     )
     headers = batches.select("run_id", "source_kind", "run_mode", "source_total", "field_hash").join(totals, "run_id")
-    # Parts follow the page numbers, unless those repeat and so wouldn't bound a part.
-    by_number = F.when(F.col("page_count") == F.col("file_count"), F.ceil(F.col("page_number") / part_size))
-    page = F.struct("page_number", "source_file", "sha256", F.col("record_count").alias("records"))
-    return (
-        join_groups(facts, headers, ["run_id"])
-        .groupBy(*headers.columns, F.coalesce(by_number, _part_by_hash(part_size)).alias("part"))
-        .agg(F.sort_array(F.collect_list(page)).alias("pages"))
-    )
+    pages = facts.join(batches, "run_id", "left_semi").withColumnRenamed("record_count", "records")
+    return _lines(headers, pages.select("run_id", *BATCH_ENTRY), ["run_id"], ["page_number", "source_file"])
 
 
-def describe_folders(fingerprints: DataFrame, run: Run, part_size: int = ENTRIES_PER_PART) -> DataFrame:
-    """One manifest per folder of hand-placed files; ``records`` is added up if the files have it."""
-    counted = "records" in fingerprints.columns
-    totals = fingerprints.groupBy("source_kind", "folder").agg(
-        F.count("*").alias("file_count"), *([F.sum("records").alias("records_received")] if counted else [])
-    )
-    entry = F.struct("file_path", "file_name", "size_bytes", "sha256")
-    return (
-        join_groups(fingerprints, totals, ["source_kind", "folder"])
-        .groupBy(*totals.columns, _part_by_hash(part_size).alias("part"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("files"))
-        .withColumns({"run_id": F.lit(run.run_id), "run_mode": F.lit(run.mode), "completed_at": F.current_timestamp()})
-    )
+def describe_folders(fingerprints: DataFrame, run: Run) -> DataFrame:
+    """The lines of one manifest per folder of hand-placed files; ``records`` is added up if the files have it."""
+    folder = ["source_kind", "folder"]
+    received = [F.sum("records").alias("records_received")] if "records" in fingerprints.columns else []
+    stamps = {"run_id": F.lit(run.run_id), "run_mode": F.lit(run.mode), "completed_at": F.current_timestamp()}
+    headers = fingerprints.groupBy(*folder).agg(F.count("*").alias("file_count"), *received).withColumns(stamps)
+    entries = fingerprints.select(*folder, "file_path", "file_name", "size_bytes", "sha256")
+    return _lines(headers, entries, folder, ["file_path"])
 
 
-def _part_by_hash(part_size: int) -> Column:
-    return F.pmod(F.xxhash64("file_path"), ceiling_quotient("file_count", part_size)) + 1
+def read_batch_manifests(warehouse: Warehouse, kind: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The headers and the entries of stored manifests, each with its download's ``run_id``."""
+    lines = warehouse.read_manifests(kind, name, BATCH_LINES)
+    headers, entries = (lines.where(F.col("line") == line) for line in ("header", "entry"))
+    return headers.select("run_id", *BATCH_HEADER), entries.select("run_id", *BATCH_ENTRY)
+
+
+def _lines(headers: DataFrame, entries: DataFrame, delivery: Sequence[str], order: Sequence[str]) -> DataFrame:
+    lines = headers.select(F.lit("header").alias("line"), "*").unionByName(
+        entries.select(F.lit("entry").alias("line"), "*"), allowMissingColumns=True
+    )
+    return lines.orderBy(*delivery, F.col("line") == "entry", *order)
+
+
+def _describe_downloads(landing: Landing, feed: Feed) -> DataFrame:
+    audited = audit_envelope(landing.pages(feed.kind), feed)
+    facts = materialize(audited.select(*manifest_page_facts(), *numbered_page_facts()))
+    # A contract download declares its total on page 1, a flood download beside its pages.
+    on_page_one = facts.where("page_number = 1").groupBy("run_id").agg(F.min("whole_total").alias("whole_total"))
+    batches = landing.batches(feed.kind)
+    described = (
+        batches.join(audit_layer_schema(batches), "run_id")
+        .join(on_page_one, "run_id", "left")
+        .withColumn("source_total", F.coalesce("source_total", "whole_total"))
+    )
+    return describe_batches(materialize(described.drop("layer_metadata")), facts)
 
 
 @job
 def batch_manifests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the manifest of every download, faulty or not, and return its entries page by page."""
-    landing = open_landing(spark, data_dir)
-    warehouse, run = Warehouse(spark, warehouse_dir), Run()
-    manifests = []
+    landing, warehouse, run = open_landing(spark, data_dir), Warehouse(spark, warehouse_dir), Run()
+    pages = []
     for feed in FEEDS:
-        audited = audit_envelope(landing.pages(feed.kind), feed)
-        facts = materialize(audited.select(*manifest_page_facts(), *numbered_page_facts()))
-        # A contract download declares its total on page 1, a flood download beside its pages.
-        on_page_one = facts.where("page_number = 1").groupBy("run_id").agg(F.min("whole_total").alias("whole_total"))
-        batches = landing.batches(feed.kind)
-        described = (
-            batches.join(audit_layer_schema(batches), "run_id")
-            .join(on_page_one, "run_id", "left")
-            .withColumn("source_total", F.coalesce("source_total", "whole_total"))
-        )
-        manifests.append(warehouse.write_manifests(feed.kind, describe_batches(described, facts), run))
-    return (
-        union_all(manifests)
-        .select("*", F.inline("pages"))
-        .select(
-            "run_id",
-            "page_number",
-            "source_kind",
-            "run_mode",
-            "source_file",
-            "sha256",
-            "records",
-            "records_received",
-            "completed_at",
-        )
-    )
+        with reading_json(spark):
+            warehouse.write_manifests(feed.kind, run.run_id, _describe_downloads(landing, feed))
+        headers, entries = read_batch_manifests(warehouse, feed.kind, run.run_id)
+        pages.append(entries.join(headers, "run_id"))
+    columns = "run_id page_number source_kind run_mode source_file sha256 records records_received completed_at"
+    return union_all(pages).select(*columns.split())
 
 
 @job
@@ -123,6 +122,6 @@ def file_manifest(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     if files.isEmpty():
         raise MissingInput(f"there is no source file under {data_dir}")
     run = Run()
-    Warehouse(spark, warehouse_dir).write_manifests("files", describe_folders(files, run), run)
+    Warehouse(spark, warehouse_dir).write_manifests("files", run.run_id, describe_folders(files, run))
     copies = files.groupBy("sha256").agg(F.count("*").alias("copies"))
     return join_groups(files, copies, ["sha256"])

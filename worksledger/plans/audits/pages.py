@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from worksledger.catalog import job
 from worksledger.functions import first_label
-from worksledger.functions.documents import member, quote_fractions
+from worksledger.functions.documents import member
 from worksledger.functions.text import content_hash, has_text
 from worksledger.operators.frames import labelled_union, with_computed, with_document
 from worksledger.operators.joins import join_groups
 from worksledger.scratch import materialize
-from worksledger.sources.feeds import FEEDS, Feed, named_id, with_id_key
+from worksledger.settings import reads_json
+from worksledger.sources.feeds import FEEDS, Feed, body_as_written, named_id, with_id_key
 from worksledger.sources.landing import Landing, open_landing
 
 # A record without its values: each key, mapped to its own keys if it holds an object, else to null.
@@ -85,8 +86,7 @@ def audit_required_fields(pages: DataFrame, feed: Feed) -> DataFrame:
 
 def audit_record_ids(pages: DataFrame, feed: Feed) -> DataFrame:
     """``audit_envelope`` for pages with an ``id_key``, adding the ``ids`` of their records as written."""
-    before_id = F.concat(F.lit(r'"\Q'), F.replace("id_key", F.lit("\\")), F.lit(r'\E"\s*:'))
-    audited = audit_envelope(pages, feed, quote_fractions("body", before_id))
+    audited = audit_envelope(pages, feed, body_as_written(feed))
     if feed.id_key:
         ids = member("document", feed.records_path, f"array<struct<{feed.id_key}:string>>")[feed.id_key]
     else:
@@ -132,6 +132,7 @@ def keyed_pages(landing: Landing, feed: Feed) -> DataFrame:
 
 
 @job
+@reads_json
 def page_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every landed page whether it is valid JSON with a list of records in the agreed place."""
     landing = open_landing(spark, data_dir)
@@ -140,6 +141,7 @@ def page_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
+@reads_json
 def required_fields_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed records that lack a required key, which typing would hide as a null."""
     landing = open_landing(spark, data_dir)
@@ -147,6 +149,7 @@ def required_fields_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
+@reads_json
 def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List pages that a source served again under another number, in place of the real ones."""
     landing = open_landing(spark, data_dir)
@@ -154,6 +157,7 @@ def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
+@reads_json
 def page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List records seen on several pages of one download: the source changed while it was paged."""
     landing = open_landing(spark, data_dir)

@@ -62,7 +62,7 @@ def choose_workbook(files: DataFrame, file_name: str | None = None) -> DataFrame
 @job
 def publication_workbook_choice(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
     """Pick the official workbook out of each register delivery, by its name or by ``file_name``."""
-    return choose_workbook(open_landing(spark, data_dir).files("places"), file_name)
+    return choose_workbook(open_landing(spark, data_dir).files("places", content=False), file_name)
 
 
 @job

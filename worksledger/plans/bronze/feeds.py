@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from worksledger.catalog import job
 from worksledger.functions import first_label
 from worksledger.functions.casts import to_long
-from worksledger.functions.text import file_basename
-from worksledger.operators.frames import with_document
+from worksledger.operators.frames import with_computed
+from worksledger.operators.joins import join_deliveries
 from worksledger.plans import layers
 from worksledger.plans.audits import PASS
 from worksledger.plans.audits.batches import (
@@ -20,33 +20,32 @@ from worksledger.plans.audits.batches import (
     offset_page_facts,
 )
 from worksledger.plans.audits.manifests import describe_batches, manifest_page_facts
-from worksledger.plans.audits.pages import audit_record_ids, lacks_fields, page_fingerprint
-from worksledger.plans.bronze.load import Load, passed, source_labels
+from worksledger.plans.audits.pages import audit_record_ids, is_ok, lacks_fields, page_fingerprint
+from worksledger.plans.bronze.load import Load, passed, source_labels, stage_files
 from worksledger.rules import DEFAULT_RULES, Rules
 from worksledger.run import Run
 from worksledger.scratch import materialize
+from worksledger.settings import reading_json
 from worksledger.sources.feeds import CONTRACTS, FLOOD, Feed, typed_components, typed_contracts, with_id_key
 from worksledger.sources.landing import Landing, open_landing
 from worksledger.sources.warehouse import Warehouse
 
-# A feed row's lineage is that of its download: the batch's run id, and its start as load time.
-_PAGE_COLUMNS = ["run_id", "page_number", "started_at", "file_path"]
-
 
 def prepare_contracts(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES) -> Load:
     """Audit the contract downloads, and type the records of those that pass."""
     batches, pages = select_downloads(landing, CONTRACTS, run)
     lacks_id = F.exists("ids", lambda record_id: record_id.isNull())
-    facts = _page_facts(batches, pages, CONTRACTS, lacks_id, numbered_page_facts())
+    with reading_json(landing.spark):
+        described = _with_facts(batches, pages, CONTRACTS, lacks_id, numbered_page_facts())
+        facts, rows = stage_files(typed_contracts(described, is_ok(), ["facts"]))
     paging = audit_numbered_pages(batches, facts, run.sample_pages, rules)
     audited = batches.drop("source_total").join(paging, "run_id").withColumn("field_hash", F.lit(None).cast("string"))
     verdicts = _admit(audited, facts)
-    rows = typed_contracts(_accepted_pages(pages, verdicts), _PAGE_COLUMNS)
     return Load(
         kind=CONTRACTS.kind,
         table=layers.CONTRACT_RECORDS,
         verdicts=verdicts,
-        rows=_stamp(rows).withColumns(source_labels(CONTRACTS.kind, landing, rules)),
+        rows=_accepted(rows, verdicts).withColumns(source_labels(CONTRACTS.kind, landing, rules)),
         manifests=describe_batches(verdicts.where(passed()), facts),
         invalid={"null_ids": F.isnull("contract_id")},
     )
@@ -56,16 +55,17 @@ def prepare_components(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES)
     """Audit the flood downloads, the layer's schema first, and type the features of those that pass."""
     batches, pages = select_downloads(landing, FLOOD, run)
     lacks_id = F.exists("ids", lambda record_id: to_long(record_id).isNull())
-    facts = _page_facts(batches, pages, FLOOD, lacks_id, offset_page_facts())
-    paging = audit_offset_pages(batches, facts, run.sample_pages, rules).withColumnRenamed("verdict", "paging")
-    audited = batches.join(audit_layer_schema(batches), "run_id").join(paging, "run_id")
-    verdicts = _admit(audited.withColumn("verdict", _unless_refused(F.col("paging"))), facts)
-    rows = typed_components(_accepted_pages(pages, verdicts), _PAGE_COLUMNS)
+    with reading_json(landing.spark):
+        described = _with_facts(batches, pages, FLOOD, lacks_id, offset_page_facts())
+        facts, rows = stage_files(typed_components(described, is_ok(), ["facts"]))
+        paging = audit_offset_pages(batches, facts, run.sample_pages, rules).withColumnRenamed("verdict", "paging")
+        audited = batches.join(audit_layer_schema(batches), "run_id").join(paging, "run_id")
+        verdicts = _admit(audited.withColumn("verdict", _unless_refused(F.col("paging"))), facts)
     return Load(
         kind=FLOOD.kind,
         table=layers.FLOOD_COMPONENTS,
         verdicts=verdicts,
-        rows=_stamp(rows).withColumns(source_labels(FLOOD.kind, landing, rules)),
+        rows=_accepted(rows, verdicts).withColumns(source_labels(FLOOD.kind, landing, rules)),
         manifests=describe_batches(verdicts.where(passed()), facts),
         invalid={"null_ids": F.isnull("object_id")},
     )
@@ -80,17 +80,16 @@ def select_downloads(landing: Landing, feed: Feed, run: Run) -> tuple[DataFrame,
     return batches.where(F.col("run_mode") == run.mode), pages
 
 
-def _page_facts(batches: DataFrame, pages: DataFrame, feed: Feed, lacks_id: Column, paging: list[Column]) -> DataFrame:
-    """All that the audits and manifests need, from one pass over the page bodies."""
-    return materialize(
-        audit_record_ids(with_id_key(pages, batches, feed), feed).select(
-            *manifest_page_facts(),
-            *paging,
-            lacks_fields(feed).alias("lacks_fields"),
-            lacks_id.alias("lacks_id"),
-            page_fingerprint().alias("fingerprint"),
-        )
+def _with_facts(batches: DataFrame, pages: DataFrame, feed: Feed, lacks_id: Column, paging: list[Column]) -> DataFrame:
+    """Parse the pages, and add as ``facts`` all that the audits and manifests need to know of each."""
+    facts = F.struct(
+        *manifest_page_facts(),
+        *paging,
+        lacks_fields(feed).alias("lacks_fields"),
+        lacks_id.alias("lacks_id"),
+        page_fingerprint().alias("fingerprint"),
     )
+    return with_computed(audit_record_ids(with_id_key(pages, batches, feed), feed), "facts", facts)
 
 
 def _admit(audited: DataFrame, facts: DataFrame) -> DataFrame:
@@ -116,13 +115,12 @@ def _unless_refused(next_verdict: Column) -> Column:
     return F.when(passed(), next_verdict).otherwise(F.col("verdict"))
 
 
-def _accepted_pages(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return with_document(pages.join(verdicts.where(passed()), "run_id"), "body")
-
-
-def _stamp(rows: DataFrame) -> DataFrame:
-    stamps = {"load_ts": F.col("started_at"), "source_file": file_basename("file_path")}
-    return rows.withColumns(stamps).drop("started_at", "file_path")
+def _accepted(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of the downloads that passed. Their lineage is the download's: its run id, and its start."""
+    columns = ["run_id", "page_number", *staged.drop("facts").columns, "load_ts", "source_file"]
+    rows = staged.select("*", "facts.run_id", "facts.page_number", "facts.file_path", "facts.source_file")
+    downloads = verdicts.where(passed()).select("run_id", F.col("started_at").alias("load_ts"))
+    return join_deliveries(rows, downloads, "run_id", verdicts.count()).select(*columns)
 
 
 @job

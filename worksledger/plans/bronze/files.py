@@ -9,20 +9,21 @@ from worksledger.catalog import job
 from worksledger.functions import first_label
 from worksledger.functions.casts import to_long, ungrouped
 from worksledger.functions.codes import is_valid_code, normalize_code, pad_code
-from worksledger.functions.documents import member
-from worksledger.functions.text import content_hash, decode_utf8, empty_to_null
-from worksledger.operators.frames import with_computed, with_document
+from worksledger.functions.documents import member, quote_fractions
+from worksledger.functions.text import empty_to_null, file_basename
+from worksledger.operators.frames import with_computed
 from worksledger.operators.headers import apply_header_mapping, detect_header_row, number_source_rows
+from worksledger.operators.joins import join_deliveries
 from worksledger.plans import layers
 from worksledger.plans.audits import PASS
-from worksledger.plans.audits.files import audit_census_responses, audit_feature_collections, map_metadata
+from worksledger.plans.audits.files import audit_census_responses, audit_feature_collections
 from worksledger.plans.audits.manifests import describe_folders
 from worksledger.plans.audits.workbooks import REGISTER_HEADERS, choose_workbook, is_publication
-from worksledger.plans.bronze.load import LINEAGE, Load, passed, with_lineage
+from worksledger.plans.bronze.load import LINEAGE, Load, passed, stage_files, with_lineage
 from worksledger.rules import DEFAULT_RULES, Rules
 from worksledger.run import Run
 from worksledger.scratch import materialize
-from worksledger.sources.files import discover_files, fingerprint_files
+from worksledger.settings import reading_json
 from worksledger.sources.landing import Landing, open_landing
 from worksledger.sources.warehouse import Warehouse
 from worksledger.sources.workbooks import read_sheet_rows
@@ -33,24 +34,24 @@ CORRESPONDENCE_WIDTH = 9
 
 def prepare_places(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES) -> Load:
     """Find the register in each delivery, and type the rows of the workbooks that are sound."""
-    files = landing.files("places")
-    # Every candidate is decoded where it is read; which one counts is settled on the results.
-    candidates = files.where(is_publication(rules.workbook_name))
-    sheet_rows = materialize(read_sheet_rows(candidates))
+    # Every candidate is decoded and hashed where it is read; which one counts is settled on the results.
+    sheet_rows = materialize(read_sheet_rows(landing.files("places").where(is_publication(rules.workbook_name))))
     layouts = materialize(detect_header_row(sheet_rows, REGISTER_HEADERS, rules.header_search_rows))
-    places = typed_places(apply_header_mapping(sheet_rows, layouts, REGISTER_HEADERS, "psgc_code"))
+    places = materialize(typed_places(apply_header_mapping(sheet_rows, layouts, REGISTER_HEADERS, "psgc_code")))
 
     invalid = {"bad_codes": ~is_valid_code("psgc_code"), "empty_names": F.col("name") == ""}
     contents = places.groupBy("file_path").agg(
         F.count("*").alias("records"), *[F.bool_or(fault).alias(name) for name, fault in invalid.items()]
     )
     workbooks = (
-        fingerprint_files(candidates)
+        sheet_rows.where(F.isnotnull("sha256"))
+        .select("file_path", file_basename("file_path").alias("file_name"), "size_bytes", "sha256")
         .join(layouts.select("file_path", F.col("verdict").alias("layout")), "file_path", "left")
         .join(contents, "file_path", "left")
     )
-    deliveries = choose_workbook(files, rules.workbook_name).join(workbooks, ["folder", "file_path"], "left")
-    verdicts = materialize(deliveries.withColumns({"delivery": F.col("folder"), "verdict": _register_verdict()}))
+    chosen = choose_workbook(landing.files("places", content=False), rules.workbook_name)
+    outcome = {"source_kind": F.lit("places"), "delivery": F.col("folder"), "verdict": _register_verdict()}
+    verdicts = materialize(chosen.join(workbooks, "file_path", "left").withColumns(outcome))
 
     accepted = verdicts.where(passed())
     rows = places.join(accepted.select("file_path", F.col("sha256").alias("source_sha256")), "file_path")
@@ -60,14 +61,17 @@ def prepare_places(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES) ->
 
 def prepare_population(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES) -> Load:
     """Audit each census response, and type the counts of those that pass."""
-    audited = audit_census_responses(landing.files("population"), rules)
-    findings = [F.col("file_path").alias("delivery"), "verdict", F.col("row_count").alias("records")]
-    verdicts = materialize(fingerprint_files(audited, *findings))
+    delivery, records = F.col("fingerprint.file_path").alias("delivery"), F.col("row_count").alias("records")
+    facts = F.struct("fingerprint.*", delivery, "verdict", records).alias("facts")
+    entries = F.posexplode_outer(F.when(passed(), F.col("entries"))).alias("position", "entry")
+    with reading_json(landing.spark):
+        audited = audit_census_responses(landing.files("population"), rules)
+        verdicts, counts = stage_files(audited.select(facts, entries))
     return Load(
         kind="population",
         table=layers.POPULATION_COUNTS,
         verdicts=verdicts,
-        rows=with_lineage(typed_counts(audited.where(passed()), rules), "population", landing, run, rules),
+        rows=with_lineage(typed_counts(counts, rules), "population", landing, run, rules),
         manifests=describe_folders(verdicts.where(passed()), run),
         invalid={"negative_counts": F.col("population") < 0},
     )
@@ -75,21 +79,26 @@ def prepare_population(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES)
 
 def prepare_boundaries(landing: Landing, run: Run, rules: Rules = DEFAULT_RULES) -> Load:
     """Audit each folder of boundary files, and type the features of those that are sound throughout."""
-    files = discover_files(landing.files("boundaries"))
-    facts = materialize(_map_file_facts(files))
+    with reading_json(landing.spark):
+        facts, shapes = stage_files(typed_shapes(audit_feature_collections(landing.files("boundaries"))))
+    faulty = shapes.where(F.isnotnull("fault")).select("facts.folder", "facts.file_path", "fault")
     first_fault = F.min(F.concat("fault", F.lit(" in "), "file_path"))
     verdicts = materialize(
-        facts.groupBy(F.col("folder").alias("delivery")).agg(
+        facts.unionByName(faulty, allowMissingColumns=True)
+        .groupBy(F.col("folder").alias("delivery"))
+        .agg(
             F.coalesce(first_fault, first_label({"NO_FEATURES": F.sum("records") == 0}, PASS)).alias("verdict"),
             F.sum("records").alias("records"),
         )
     )
     accepted = verdicts.where(passed()).select(F.col("delivery").alias("folder"))
+    shapes = shapes.select("facts.file_path", "position", "facts.folder", "shape.*")
+    rows = join_deliveries(shapes, accepted, "folder", verdicts.count()).select(*shapes.columns)
     return Load(
         kind="boundaries",
         table=layers.BOUNDARY_SHAPES,
         verdicts=verdicts,
-        rows=with_lineage(typed_shapes(files.join(accepted, "folder")), "boundaries", landing, run, rules),
+        rows=with_lineage(rows, "boundaries", landing, run, rules),
         manifests=describe_folders(facts.join(accepted, "folder"), run),
         invalid={
             "bad_codes": ~is_valid_code("psgc_code"),
@@ -118,37 +127,48 @@ def typed_places(rows: DataFrame) -> DataFrame:
     )
 
 
-def typed_counts(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The entries of audited census responses as Bronze rows."""
-    hashed = with_computed(responses, "source_sha256", content_hash("file_bytes"))
-    return hashed.select("file_path", "source_sha256", F.inline("entries")).select(
-        "file_path",
-        "psgc_code",
-        "parameter_code",
-        "population",
+def typed_counts(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each ``entry`` of a census response, with the ``facts`` of its file, as a Bronze row."""
+    return entries.select(
+        "facts.file_path",
+        "entry.psgc_code",
+        "entry.parameter_code",
+        "entry.population",
         F.lit(rules.census_year).alias("population_year"),
-        F.to_json("element").alias("source_record_json"),
-        "source_sha256",
+        F.col("entry.element").alias("source_record_json"),
+        F.col("facts.sha256").alias("source_sha256"),
     )
 
 
-def typed_shapes(files: DataFrame) -> DataFrame:
-    """The features of boundary files as Bronze rows. One without a level takes its file's."""
-    labels = F.struct(*[map_metadata(key).alias(key) for key in ("psgc_type", "psgc_version", "namria_version")])
-    labelled = with_computed(with_document(files, decode_utf8("file_bytes")), "labels", labels)
-    features = labelled.select("file_path", "folder", "labels", F.posexplode(_features()).alias("position", "feature"))
-    feature = F.col("feature")
-    return features.select(
-        "file_path",
+def typed_shapes(audited: DataFrame) -> DataFrame:
+    """Each feature of audited boundary files as a ``shape``, with its ``fault`` if it has one.
+
+    A feature without a level takes its file's. A file's ``facts`` are its fingerprint, its number of
+    ``records`` and its own ``fault``.
+    """
+
+    def text_of(key: str) -> Column:
+        return member("properties", f"$.{key}", "string")
+
+    properties, geometry = F.get("texts", 0), F.nullif(F.get("texts", 1), F.lit("null"))
+    code = pad_code(empty_to_null(text_of("psgc_code")))
+    shape = F.struct(
+        text_of("psgc_id").alias("source_feature_id"),
+        code.alias("psgc_code"),
+        F.coalesce(text_of("psgc_type"), "file_level").alias("administrative_level"),
+        properties.alias("properties_json"),
+        geometry.alias("geometry_json"),
+        "source_psgc_version",
+        "source_boundary_version",
+    )
+    records, file_fault = F.col("parsed_features").alias("records"), F.nullif("verdict", F.lit(PASS)).alias("fault")
+    features = audited.select("*", F.posexplode_outer("elements").alias("position", "texts")).drop("elements")
+    as_written = quote_fractions(properties, F.lit(r'"psgc_(?:code|id)"\s*:'))
+    return with_computed(features, "properties", F.try_parse_json(as_written)).select(
+        F.struct("fingerprint.*", records, file_fault).alias("facts"),
         "position",
-        "folder",
-        _feature_property(feature, "psgc_id").alias("source_feature_id"),
-        _feature_code(feature).alias("psgc_code"),
-        F.coalesce(_feature_property(feature, "psgc_type"), "labels.psgc_type").alias("administrative_level"),
-        F.to_json(member(feature, "$.properties")).alias("properties_json"),
-        F.to_json(_feature_geometry(feature)).alias("geometry_json"),
-        F.col("labels.psgc_version").alias("source_psgc_version"),
-        F.col("labels.namria_version").alias("source_boundary_version"),
+        shape.alias("shape"),
+        first_label({"BAD_CODE": ~is_valid_code(code), "NULL_GEOMETRY": geometry.isNull()}).alias("fault"),
     )
 
 
@@ -163,36 +183,6 @@ def _register_verdict() -> Column:
     return F.coalesce(first_label(in_choice), F.nullif("layout", F.lit("OK")), first_label(in_rows, PASS))
 
 
-def _map_file_facts(files: DataFrame) -> DataFrame:
-    """Each boundary file's fingerprint, its number of ``records`` and its first ``fault``, if any."""
-    in_features = first_label(
-        {
-            "BAD_CODE": F.exists("features", lambda feature: ~is_valid_code(_feature_code(feature))),
-            "NULL_GEOMETRY": F.exists("features", lambda feature: _feature_geometry(feature).isNull()),
-        }
-    )
-    fault = F.when(passed(), in_features).otherwise(F.col("verdict"))
-    audited = with_computed(audit_feature_collections(files), "features", _features())
-    return fingerprint_files(audited, fault.alias("fault"), F.col("parsed_features").alias("records"))
-
-
-def _features() -> Column:
-    return member("document", "$.features", "array<variant>")
-
-
-def _feature_property(feature: Column, key: str) -> Column:
-    return member(feature, f"$.properties.{key}", "string")
-
-
-def _feature_code(feature: Column) -> Column:
-    return pad_code(empty_to_null(_feature_property(feature, "psgc_code")))
-
-
-def _feature_geometry(feature: Column) -> Column:
-    geometry = member(feature, "$.geometry")
-    return F.when(~F.is_variant_null(geometry), geometry)
-
-
 @job
 def bronze_places_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the rows of every sound register workbook, whatever its layout, as a Bronze table."""

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.errors import MissingInput
-from worksledger.functions.numbers import or_zero
 from worksledger.functions.text import file_basename
 from worksledger.operators.quality import Gate
 from worksledger.plans.audits import PASS
 from worksledger.plans.audits.refusals import report_refusals
 from worksledger.rules import Rules
 from worksledger.run import Run
+from worksledger.scratch import materialize
 from worksledger.sources.landing import Landing
 from worksledger.sources.warehouse import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 LINEAGE = ("load_ts", "run_id", "source_file", "source_system", "source_url")
 
 SOURCE_SYSTEMS = {
@@ -46,22 +50,38 @@ class Load:
     invalid: dict[str, Column]
 
     def publish(self, warehouse: Warehouse, run: Run, required: bool = False) -> DataFrame:
-        """Log the refusals, replace the Bronze table, write the manifests and return the table.
+        """Log the refusals, write the manifests, replace the Bronze table and return it.
 
-        A ``required`` source stops the run if it has no delivery or a refused one. Any other stops
-        it only rather than replace a table that has rows with an empty one.
+        The manifests are stored under the snapshot's name before it goes live. A ``required`` source
+        stops the run if it has no delivery or a refused one. Any other, if it has no sound delivery,
+        keeps the table that it had.
         """
         table = self.table.of(run)
         refused = self.verdicts.where(~passed()).select("delivery", F.col("verdict").alias("reason"))
-        report_refusals(warehouse, run, self.kind, refused, fatal=required)
-        received = self.verdicts.where(passed()).agg(or_zero(F.sum("records"))).first()[0]
-        if not received and (required or (warehouse.exists(table) and not warehouse.read(table).isEmpty())):
+        refusals, received = self.verdicts.agg(F.count_if(~passed()), F.sum(F.when(passed(), F.col("records")))).first()
+        if refusals:
+            report_refusals(warehouse, run, self.kind, refused, fatal=required)
+        if required and not received:
             raise MissingInput(f"no sound {self.kind} delivery has landed")
-        warehouse.publish(table, self.rows, Gate(invalid=self.invalid, expected_rows=received))
-        warehouse.write_manifests(self.kind, self.manifests, run)
+        if received or not warehouse.exists(table):
+            gate = Gate(invalid=self.invalid, expected_rows=received or 0)
+            write_manifests = partial(warehouse.write_manifests, self.kind, lines=self.manifests)
+            warehouse.publish(table, self.rows, gate, before_live=write_manifests)
+        else:
+            logger.warning("no sound %s delivery has landed, so %s stays as it was", self.kind, table)
         return warehouse.read(table)
 
 
+def stage_files(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store what one pass over some files found, and return the facts of each file and all typed rows.
+
+    Each row of ``typed`` has its file's ``facts`` and a ``position`` from 0, which is null if the file
+    gave no rows. So a file is read and parsed once, where it lies, and the audits see what is loaded.
+    """
+    staged = materialize(typed)
+    return staged.where("position IS NULL OR position = 0").select("facts.*"), staged.where(F.isnotnull("position"))
+
+
 def passed() -> Column:
     return F.col("verdict") == PASS
 

@@ -4,18 +4,30 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, if it exists. They come from the JVM in one call, however many there are."""
+    file_system, location = hadoop_path(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listed = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir`` that lasts as long as the application."""
     return f"{_application_folder(spark, _shared_root(spark))}/{label}-{uuid.uuid4().hex}"
@@ -32,6 +44,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for a few uses. It suits a stream's portion, since it leaves no files."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -43,6 +64,11 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@cache
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 @cache
 def _application_folder(spark: SparkSession, root: str) -> str:
     folder = f"{root}/worksledger-{uuid.uuid4().hex}"

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from worksledger.functions import as_column
 from worksledger.functions.casts import parse_iso_date, parse_us_date, to_double, to_int, to_long, to_money, to_percent
-from worksledger.functions.documents import member, text_member
+from worksledger.functions.documents import member, quote_fractions, text_member
 from worksledger.functions.text import empty_to_null
 from worksledger.operators.frames import with_computed, with_document
+from worksledger.operators.joins import join_deliveries
+from worksledger.sources.json_lists import split_list
 
 
 @dataclass(frozen=True)
@@ -134,7 +136,14 @@ def with_id_key(pages: DataFrame, batches: DataFrame, feed: Feed) -> DataFrame:
     if feed.id_key:
         return pages.withColumn("id_key", F.lit(feed.id_key))
     keys = with_document(batches, "layer_metadata").select("run_id", empty_to_null(layer_id_key()).alias("id_key"))
-    return pages.join(keys, "run_id", "left")
+    return join_deliveries(pages, keys, "run_id", batches.count(), "left")
+
+
+def body_as_written(feed: Feed) -> Column:
+    """On pages with an ``id_key``: the body, with quotes around fractional numbers that stand for ids or text."""
+    keys = "|".join(field.key for field in feed.fields if field.is_text)
+    before_value = F.concat(F.lit(rf'"(?:{keys}|\Q'), F.replace("id_key", F.lit("\\")), F.lit(r'\E)"\s*:'))
+    return quote_fractions("body", before_value)
 
 
 def named_id(properties: Column) -> Column:
@@ -149,26 +158,25 @@ def page_records(pages: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame
 
 
 def with_field_texts(records: DataFrame, feed: Feed) -> DataFrame:
-    """Unpack each ``record`` once into the texts that ``Field.text`` reads.
-
-    An unquoted number is spelt by its value, so ``7`` and ``7.0`` both give ``7``.
-    """
+    """Unpack each ``record`` once into the texts that ``Field.text`` reads."""
     return with_computed(records, "texts", member("record", "$", feed.text_schema()))
 
 
-def typed_contracts(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The records of parsed contract pages as typed rows, each with its source JSON."""
-    records = with_field_texts(page_records(pages, CONTRACTS, keep), CONTRACTS)
-    return records.select(
+def typed_contracts(pages: DataFrame, wanted: Column, keep: Sequence[str]) -> DataFrame:
+    """The records of parsed contract pages as typed rows, each with its untouched source text.
+
+    A page that isn't ``wanted``, or has no records, gives one row without a ``position``.
+    """
+    return _source_records(pages, CONTRACTS, wanted, keep).select(
         *keep,
         "position",
         *[field.convert(field.text()).alias(field.column) for field in CONTRACTS.fields],
-        F.to_json("record").alias("source_record_json"),
+        F.get("source", 0).alias("source_record_json"),
     )
 
 
-def typed_components(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The features of parsed flood pages, which carry their ``id_key``, as typed rows.
+def typed_components(pages: DataFrame, wanted: Column, keep: Sequence[str]) -> DataFrame:
+    """The same for the features of parsed flood pages, which carry their ``id_key``.
 
     A coordinate that the properties lack is taken from the feature's point.
     """
@@ -176,12 +184,21 @@ def typed_components(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     for axis, name in enumerate(("longitude", "latitude")):
         from_point = to_double(member("record", f"$.geometry.coordinates[{axis}]", "string"))
         columns[name] = F.coalesce(columns[name], from_point)
-    features = with_field_texts(page_records(pages, FLOOD, [*keep, "id_key"]), FLOOD)
-    return features.select(
+    return _source_records(pages, FLOOD, wanted, [*keep, "id_key"], ["properties", "geometry"]).select(
         *keep,
         "position",
         to_long(named_id(member("record", "$.properties", "map<string,variant>"))).alias("object_id"),
         *[value.alias(name) for name, value in columns.items()],
-        F.to_json(member("record", "$.properties")).alias("source_record_json"),
-        F.to_json(member("record", "$.geometry")).alias("geometry_json"),
+        F.get("source", 0).alias("source_record_json"),
+        F.get("source", 1).alias("geometry_json"),
     )
+
+
+def _source_records(
+    pages: DataFrame, feed: Feed, wanted: Column, keep: Sequence[str], members: Sequence[str] = ()
+) -> DataFrame:
+    """Each ``record`` with its field texts and, as ``source``, its own raw text or that of its ``members``."""
+    parsed = member("document", feed.records_path, "array<variant>").alias("record")
+    cut = pages.withColumn("source", split_list("body", feed.records_path, members)["elements"])
+    pairs = F.posexplode_outer(F.when(wanted, F.arrays_zip(parsed, "source"))).alias("position", "pair")
+    return with_field_texts(cut.select(*keep, pairs).select(*keep, "position", "pair.*"), feed)

@@ -6,10 +6,12 @@ has to see both, so folders are walked here with Arrow's file systems (local, HD
 
 from __future__ import annotations
 
+import math
 import posixpath
 from collections.abc import Callable, Iterator
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from worksledger.functions import ColumnOrName
 from worksledger.functions.text import content_hash, ends_with_any, file_basename
 from worksledger.operators.frames import on_all_cores
+from worksledger.scratch import materialize
 
 # The file endings that each kind of hand-placed source may have.
 SUFFIXES = {
@@ -27,7 +30,10 @@ SUFFIXES = {
     "overrides": (".csv",),
 }
 
-PATHS_PER_BATCH, FILES_PER_BATCH = 10_000, 16
+PATHS_PER_BATCH = 10_000
+BYTES_PER_TASK, BYTES_PER_BATCH = 128 * 1024 * 1024, 16 * 1024 * 1024
+# Opening a file takes about as long as reading this much of it.
+OPENING_BYTES = 64 * 1024
 
 
 def is_stray() -> Column:
@@ -42,17 +48,20 @@ def discover_files(files: DataFrame) -> DataFrame:
     return files.where(~is_stray() & F.coalesce(*fits))
 
 
-def fingerprint_files(files: DataFrame, *more: ColumnOrName) -> DataFrame:
-    """Name, size and SHA-256 of each file, and any ``more`` columns."""
-    return files.select(
+def fingerprint() -> list[ColumnOrName]:
+    """On files: their path, kind, folder, name, size and SHA-256."""
+    return [
         "file_path",
         "source_kind",
         "folder",
         file_basename("file_path").alias("file_name"),
         F.length("file_bytes").cast("bigint").alias("size_bytes"),
         content_hash("file_bytes").alias("sha256"),
-        *more,
-    )
+    ]
+
+
+def fingerprint_files(files: DataFrame) -> DataFrame:
+    return files.select(*fingerprint())
 
 
 def open_folder(root: str) -> fs.FileSystem:
@@ -65,11 +74,12 @@ def open_folder(root: str) -> fs.FileSystem:
 
 
 def list_files(spark: SparkSession, root: str, top: str) -> DataFrame:
-    """``file_path`` from ``root`` and ``modified_at`` of every file under ``root/top``.
+    """A stored table of the ``file_path`` from ``root``, ``modified_at`` and ``size`` of every file under ``root/top``.
 
-    One task names the folders directly under ``top``; all tasks share the walk below them.
+    A store lists one folder in sequence, so one task names what lies directly under ``top``. All
+    tasks share the walk below that.
     """
-    entry = "file_path string, is_file boolean, modified_at timestamp"
+    entry = "file_path string, is_file boolean, modified_at timestamp, size bigint"
 
     def walk(recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         walking = {"recursive": recursive, "allow_not_found": True}
@@ -79,7 +89,7 @@ def list_files(spark: SparkSession, root: str, top: str) -> DataFrame:
             for batch in batches:
                 yield batch.filter(batch["is_file"])
                 found = (
-                    {"file_path": info.path, "is_file": info.is_file, "modified_at": info.mtime}
+                    {"file_path": info.path, "is_file": info.is_file, "modified_at": info.mtime, "size": info.size}
                     for row in batch.to_pylist()
                     if not row["is_file"]
                     for info in store.get_file_info(fs.FileSelector(row["file_path"], **walking))
@@ -89,15 +99,14 @@ def list_files(spark: SparkSession, root: str, top: str) -> DataFrame:
 
         return entries
 
-    start = spark.range(1, numPartitions=1).select(
-        F.lit(top).alias("file_path"), F.lit(False).alias("is_file"), F.lit(None).cast("timestamp").alias("modified_at")
-    )
+    unknown = F.lit(None).cast("timestamp").alias("modified_at"), F.lit(None).cast("bigint").alias("size")
+    start = spark.range(0, 1, 1, 1).select(F.lit(top).alias("file_path"), F.lit(False).alias("is_file"), *unknown)
     below = on_all_cores(start.mapInArrow(walk(recursive=False), entry))
-    return below.mapInArrow(walk(recursive=True), entry).where("is_file").drop("is_file")
+    return materialize(below.mapInArrow(walk(recursive=True), entry).where("is_file").drop("is_file"))
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add ``file_bytes`` to a listing. The files are dealt out evenly, whatever their folder."""
+    """Replace a listing's ``size`` by the ``file_bytes``. The more bytes there are, the more tasks read them."""
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = open_folder(root)
@@ -107,12 +116,16 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
                 return stream.read()
 
         for batch in batches:
-            for start in range(0, len(batch), FILES_PER_BATCH):
-                files = batch.slice(start, FILES_PER_BATCH)
+            filled = np.cumsum(batch["size"].to_numpy() + OPENING_BYTES) // BYTES_PER_BATCH
+            for start, count in zip(*np.unique(filled, return_index=True, return_counts=True)[1:]):
+                files = batch.slice(start, count).drop_columns("size")
                 content = pa.array(map(read, files["file_path"].to_pylist()), pa.binary())
                 yield files.append_column("file_bytes", content)
 
-    return on_all_cores(listing, "file_path").mapInArrow(contents, f"{listing.schema.toDDL()}, file_bytes binary")
+    effort = listing.agg(F.sum(F.col("size") + OPENING_BYTES)).first()[0] or 0
+    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, math.ceil(effort / BYTES_PER_TASK))
+    schema = f"{listing.drop('size').schema.toDDL()}, file_bytes binary"
+    return listing.repartition(tasks, "file_path").mapInArrow(contents, schema)
 
 
 def write_files(files: DataFrame, root: str) -> None:

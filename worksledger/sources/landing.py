@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from worksledger.errors import MissingInput
 from worksledger.functions.documents import JSON_TIME
 from worksledger.functions.text import file_basename
 from worksledger.operators.frames import spread, union_all
-from worksledger.scratch import hadoop_path
+from worksledger.scratch import hadoop_path, materialize
 from worksledger.sources.files import SUFFIXES, list_files, read_files, write_files
 from worksledger.sources.tables import read_table, stream_table
 
@@ -41,17 +42,21 @@ class Landing(ABC):
         """One feed's pages: ``file_path``, ``run_id``, ``page_number``, ``landed_at``, ``body``."""
 
     @abstractmethod
-    def page_stream(self, kind: str) -> DataFrame:
-        """The same pages as a stream."""
+    def page_stream(self, kind: str, journal: str) -> DataFrame:
+        """The same pages as a stream, perhaps without their ``body``. Its reader has a folder for its ``journal``."""
 
     @abstractmethod
-    def _area_files(self, area: str, kinds: Sequence[str]) -> DataFrame:
+    def with_bodies(self, pages: DataFrame) -> DataFrame:
+        """A portion of ``page_stream`` with the columns of ``pages``."""
+
+    @abstractmethod
+    def _area_files(self, area: str, kinds: Sequence[str], content: bool) -> DataFrame:
         """The files of some kinds in one area, with the columns of ``release_files``."""
 
-    def files(self, *kinds: str) -> DataFrame:
-        """The hand-placed files of some kinds, or of all, with their ``area`` and ``folder``."""
-        kinds = kinds or tuple(SUFFIXES)
-        return union_all(self._area_files(area, kinds).withColumn("area", F.lit(area)) for area in self.areas)
+    def files(self, *kinds: str, content: bool = True) -> DataFrame:
+        """The hand-placed files of some kinds, or of all, with their ``area``, ``folder`` and perhaps content."""
+        found = {area: self._area_files(area, kinds or tuple(SUFFIXES), content) for area in self.areas}
+        return union_all(files.withColumn("area", F.lit(area)) for area, files in found.items())
 
 
 class PackedLanding(Landing):
@@ -63,11 +68,15 @@ class PackedLanding(Landing):
     def pages(self, kind: str) -> DataFrame:
         return spread(read_table(self.spark, self.root, PAGE_TABLES[kind]))
 
-    def page_stream(self, kind: str) -> DataFrame:
+    def page_stream(self, kind: str, journal: str) -> DataFrame:
         return stream_table(self.spark, self.root, PAGE_TABLES[kind])
 
-    def _area_files(self, area: str, kinds: Sequence[str]) -> DataFrame:
-        return spread(read_table(self.spark, self.root, area).where(F.col("source_kind").isin(*kinds)))
+    def with_bodies(self, pages: DataFrame) -> DataFrame:
+        return spread(pages)
+
+    def _area_files(self, area: str, kinds: Sequence[str], content: bool) -> DataFrame:
+        files = read_table(self.spark, self.root, area).where(F.col("source_kind").isin(*kinds))
+        return spread(files) if content else files.drop("file_bytes")
 
 
 class FolderLanding(Landing):
@@ -78,21 +87,26 @@ class FolderLanding(Landing):
         extract_files/<kind>/<delivery>/...
         release_files/<kind>/<delivery>/...
 
-    ``batch.json`` describes the request; see ``REQUEST`` for its members.
+    ``batch.json`` describes the request; see ``REQUEST`` for its members. Each folder is listed
+    once, when it is first needed, so all steps of a run see the same files.
     """
 
     REQUEST = "run_mode string, page_size int, source_total bigint, started_at timestamp"
-    PAGE = r"([^/]+/([^/]+)/page_([0-9]+)\.(?:geo)?json)\z"
+    PAGE = r"/([^/]+)/page_([0-9]+)\.(?:geo)?json\z"
+
+    def __init__(self, spark: SparkSession, root: str, areas: Sequence[str]) -> None:
+        super().__init__(spark, root, areas)
+        self._listing = cache(partial(list_files, spark))
 
     def batches(self, kind: str) -> DataFrame:
         name = file_basename("file_path")
-        listing = list_files(self.spark, self.root, kind).where(name.isin(REQUEST_FILE, METADATA_FILE))
+        listing = self._listing(self.root, kind).where(name.isin(REQUEST_FILE, METADATA_FILE))
 
         def text_of(file_name: str) -> Column:
             return F.max(F.when(name == file_name, F.col("file_bytes").cast("string")))
 
         request = F.from_json(text_of(REQUEST_FILE), self.REQUEST)
-        return (
+        return materialize(
             read_files(listing, self.root)
             .groupBy(F.split("file_path", "/")[1].alias("run_id"))
             .agg(request.alias("request"), text_of(METADATA_FILE).alias("layer_metadata"))
@@ -100,35 +114,40 @@ class FolderLanding(Landing):
         )
 
     def pages(self, kind: str) -> DataFrame:
-        listing = list_files(self.spark, self.root, kind).where(F.col("file_path").rlike(self.PAGE))
-        return read_files(listing, self.root).select(*self._page_columns("file_path", "modified_at", "file_bytes"))
-
-    def page_stream(self, kind: str) -> DataFrame:
-        """Spark's file stream follows the folders. Unlike ``pages``, it passes over empty files."""
-        reader = self.spark.readStream.format("binaryFile").option("pathGlobFilter", "page_*json")
-        stream = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-        files = stream.load(f"{self.root}/{kind}", recursiveFileLookup=True).where(F.col("path").rlike(self.PAGE))
-        return files.select(*self._page_columns("path", "modificationTime", "content"))
-
-    def _page_columns(self, path: str, time: str, content: str) -> list[Column]:
-        return [
-            F.regexp_extract(path, self.PAGE, 1).alias("file_path"),
-            F.regexp_extract(path, self.PAGE, 2).alias("run_id"),
-            F.regexp_extract(path, self.PAGE, 3).try_cast("int").alias("page_number"),
-            F.col(time).alias("landed_at"),
-            F.col(content).cast("string").alias("body"),
-        ]
+        return self.with_bodies(self._page_listing(kind))
+
+    def page_stream(self, kind: str, journal: str) -> DataFrame:
+        """Spark's file stream passes over empty files. So new pages are noted in the journal, which it follows."""
+        listing = self._page_listing(kind)
+        file_system, folder = hadoop_path(self.spark, journal)
+        file_system.mkdirs(folder)
+        noted = self.spark.read.schema(listing.schema).parquet(journal)
+        listing.join(noted, "file_path", "left_anti").hint("rebalance").write.parquet(journal, mode="append")
+        return self.spark.readStream.schema(listing.schema).parquet(journal)
+
+    def with_bodies(self, pages: DataFrame) -> DataFrame:
+        return read_files(pages, self.root).withColumn("body", F.col("file_bytes").cast("string")).drop("file_bytes")
+
+    def _page_listing(self, kind: str) -> DataFrame:
+        return self._listing(self.root, kind).where(F.col("file_path").rlike(self.PAGE)).select(
+            "file_path",
+            F.regexp_extract("file_path", self.PAGE, 1).alias("run_id"),
+            F.regexp_extract("file_path", self.PAGE, 2).try_cast("int").alias("page_number"),
+            F.col("modified_at").alias("landed_at"),
+            "size",
+        )
 
-    def _area_files(self, area: str, kinds: Sequence[str]) -> DataFrame:
+    def _area_files(self, area: str, kinds: Sequence[str], content: bool) -> DataFrame:
         root = f"{self.root}/{area}"
-        listing = union_all(list_files(self.spark, root, kind) for kind in kinds).select(
+        listing = union_all(self._listing(root, kind) for kind in kinds).select(
             "file_path",
             F.substring_index("file_path", "/", 1).alias("source_kind"),
             # Files that lie directly in their kind's folder form one delivery.
             F.regexp_extract("file_path", r"\A([^/]+/[^/]+(?=/)|[^/]+)", 1).alias("folder"),
             "modified_at",
+            "size",
         )
-        return read_files(listing, root)
+        return read_files(listing, root) if content else listing.drop("size")
 
 
 def open_landing(spark: SparkSession, root: str, areas: Sequence[str] = (EXTRACTS, RELEASE)) -> Landing:

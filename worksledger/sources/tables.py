@@ -43,6 +43,9 @@ SCHEMAS = {
     "flood_pages": _PAGES,
     "extract_files": _FILES,
     "release_files": _FILES,
+    "stored_manifests": """
+        manifest_id bigint, source_kind string, folder string, run_id string, completed_at timestamp,
+        files array<struct<file_path: string, size_bytes: bigint, sha256: string>>""",
 }
 
 

@@ -1,7 +1,7 @@
 """Published Parquet tables, changed by write, audit, publish.
 
 Every write goes to a new numbered folder, ``<root>/<layer>/<table>/<number>-<label>``, and becomes
-visible only when an empty marker file is put in it. Nothing is renamed or overwritten, so a failure
+visible only when an empty marker file is put in it. No data is renamed or overwritten, so a failure
 at any moment leaves readers with the previous rows, on object stores too. A table is its latest
 snapshot and the appends after it. Each table has one writer at a time.
 """
@@ -9,27 +9,31 @@ snapshot and the appends after it. Each table has one writer at a time.
 from __future__ import annotations
 
 import logging
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from worksledger.errors import GateFailed, MissingInput, WriteFailed
 from worksledger.functions.documents import JSON_TIME
 from worksledger.operators.quality import Gate
 from worksledger.run import Run
-from worksledger.scratch import hadoop_path, scratch_path
+from worksledger.scratch import hadoop_path, list_names, scratch_path
+from worksledger.sources.fixed_paths import point_to
 
 logger = logging.getLogger(__name__)
 
 SNAPSHOT, APPEND = "_PUBLISHED_SNAPSHOT", "_PUBLISHED_APPEND"
+LIVE, SUPERSEDED, ABANDONED = "LIVE", "SUPERSEDED", "ABANDONED"
+PART = "part"
 
 
 def _require_safe(name: str) -> str:
@@ -55,25 +59,33 @@ class Table:
         return Table(self.layer, f"{self.name}_sample") if run.is_sample else self
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """One folder of a table, finished or not."""
+
     number: int
     label: str
-    marker: str
     folder: str
 
+    @property
+    def marker(self) -> str:
+        return SNAPSHOT if self.label == "snapshot" else APPEND
+
 
 class Warehouse:
     """The tables under one root folder; without a root, a trial warehouse on scratch storage.
 
-    It removes only folders that it wrote itself: failed candidates, and its own writes once it has
-    replaced them. What earlier runs published stays until retention clears ``superseded`` folders.
+    It removes only folders that it wrote itself: failed candidates and, unless told to
+    ``keep_replaced``, its own writes once it has replaced them. What earlier runs left is only listed,
+    by ``inventory``, for a retention job to clear.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, keep_replaced: bool = False) -> None:
         file_system, location = hadoop_path(spark, str(root or scratch_path(spark, "warehouse")))
         self.spark = spark
         self.root = file_system.makeQualified(location).toString()
+        self._keep_replaced = keep_replaced
         self._written: dict[str, StructType] = {}
+        self._marked: set[Write] = set()
         self._attached: dict[Table, DataFrame] = {}
 
     def attach(self, table: Table, rows: DataFrame) -> None:
@@ -81,102 +93,173 @@ class Warehouse:
         self._attached[table] = rows
 
     def version(self, table: Table) -> int:
-        """The number of the table's latest write; 0 if it was never written."""
-        return max((write.number for write in self._history(table)), default=0)
+        """The number of the table's latest finished write; 0 if there is none."""
+        return next((write.number for write in self._live(self._writes(table))), 0)
 
     def exists(self, table: Table) -> bool:
         return table in self._attached or self.version(table) > 0
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that make up the table now."""
-        history = self._history(table)
-        start = max((write.number for write in history if write.marker == SNAPSHOT), default=0)
-        return [write.folder for write in history if write.number >= start]
+        return [write.folder for write in sorted(self._live(self._writes(table)))]
+
+    def inventory(self, table: Table) -> dict[Write, str]:
+        """Every stored folder of the table, and whether it is live, was live once, or never was.
 
-    def superseded(self, table: Table) -> list[str]:
-        """The folders that a later snapshot has replaced."""
-        live = set(self.folders(table))
-        return [write.folder for write in self._history(table) if write.folder not in live]
+        A write that is still going on looks like an abandoned one.
+        """
+        writes = self._writes(table)
+        states = {write: SUPERSEDED if self._is_marked(write) else ABANDONED for write in writes}
+        return states | dict.fromkeys(self._live(writes), LIVE)
 
     def read(self, table: Table) -> DataFrame:
         if folders := self.folders(table):
-            return self._scan(*folders)
+            return self.scan(*folders)
         if table in self._attached:
             return self._attached[table]
         raise MissingInput(f"{table} has not been published")
 
-    def publish(self, table: Table, candidate: DataFrame, gate: Gate = Gate()) -> int:
-        """Replace the table whole if the written candidate passes the gate; return its row count."""
-        with self._new_folder(table, "snapshot") as folder:
-            self._write(candidate, folder)
-            rows = gate.enforce(self._scan(folder), str(table))
-            self._mark(folder, SNAPSHOT)
+    def read_parts(self, table: Table, parts: Iterable[int], schema: StructType) -> DataFrame:
+        """The rows that were appended under the given values of their ``part``. No other file is opened."""
+        wanted = {f"{PART}={part}" for part in parts}
+        stored = ((folder, name) for folder in self.folders(table) for name in list_names(self.spark, folder))
+        paths = [f"{folder}/{name}" for folder, name in stored if name in wanted]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def scan(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        known = self._written.get(folders[-1])
+        return (reader.schema(known) if known else reader).parquet(*folders)
+
+    def stage(self, table: Table, candidate: DataFrame) -> Write:
+        """Write a snapshot that no reader sees yet."""
+        return self._write(table, self._writes(table), "snapshot", candidate)
+
+    def publish(
+        self,
+        table: Table,
+        candidate: DataFrame,
+        gate: Gate = Gate(),
+        before_live: Callable[[str], object] | None = None,
+        fixed_paths: bool = True,
+    ) -> int:
+        """Replace the table whole if the written candidate passes the gate; return its row count.
+
+        ``before_live`` gets the snapshot's name as the last step before it is shown; if it raises,
+        nothing changes. ``fixed_paths`` suits a table that is only ever replaced, and never appended to.
+        """
+        write = self.stage(table, candidate)
+        with self._or_discard(write):
+            rows = gate.enforce(self.scan(write.folder), str(table))
+            if before_live:
+                before_live(posixpath.basename(write.folder))
+            self._mark(write)
             if (found := self.read(table).count()) != rows:
                 raise WriteFailed(f"{table}: wrote {rows} rows but read {found} back")
-        for replaced in self._written.keys() & self.superseded(table):
-            self._discard(replaced)
+        if fixed_paths:
+            point_to(self.spark, self.root, str(table), write.folder)
+        if not self._keep_replaced and write.number > 1:
+            self.reclaim(table)
         logger.info("published %s with %d rows", table, rows)
         return rows
 
-    def append(self, table: Table, rows: DataFrame, once: str | None = None) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, once: str | None = None, part: Column | None = None) -> DataFrame:
         """Add rows to a log, creating it on first use, and return them as stored.
 
         Their columns must be the log's. An append that names itself with ``once`` isn't repeated.
+        Rows are stored apart by their integer ``part``, if one is given.
         """
-        history = self._history(table)
-        if done := [write.folder for write in history if write.label == once]:
-            return self._scan(*done)
-        if history:
-            columns = self._scan(history[-1].folder).dtypes
+        writes = self._writes(table)
+        if done := [write.folder for write in writes if write.label == once and self._is_marked(write)]:
+            return self.scan(*done)
+        if latest := next(self._live(writes), None):
+            columns = self.scan(latest.folder).dtypes
             if differing := set(columns) ^ set(rows.dtypes):
                 raise GateFailed(f"{table}: the columns differ from the log's in {sorted(differing)}")
             rows = rows.select(*[name for name, _ in columns])
-        with self._new_folder(table, once or "append") as folder:
-            self._write(rows, folder)
-            self._mark(folder, APPEND)
-        return self._scan(folder)
-
-    def write_manifests(self, name: str, manifests: DataFrame, run: Run) -> DataFrame:
-        """Store each row as one JSON document, a line each, and return them as stored."""
-        folder = f"{self.root}/manifests/{_require_safe(name)}/{run.run_id}"
-        manifests.write.json(folder, mode="append", ignoreNullFields=False, timestampFormat=JSON_TIME)
-        return self.spark.read.json(folder, manifests.schema, timestampFormat=JSON_TIME)
-
-    def _history(self, table: Table) -> list[_Write]:
-        file_system, markers = hadoop_path(self.spark, f"{self.root}/{table}/*/_PUBLISHED_*")
-        writes = []
-        for status in file_system.globStatus(markers) or ():
-            folder, _, marker = status.getPath().toString().rpartition("/")
-            number, label = re.search(r"/([0-9]+)-([^/]+)-[0-9a-f]+$", folder).groups()
-            writes.append(_Write(int(number), label, marker, folder))
-        return sorted(writes)
+        write = self._write(table, writes, once or "append", rows, part)
+        with self._or_discard(write):
+            self._mark(write)
+        return self.scan(write.folder)
+
+    def reclaim(self, table: Table) -> list[str]:
+        """Remove, and name, the table's folders that aren't live and that this very object wrote."""
+        spent = [write for write, state in self.inventory(table).items() if state != LIVE]
+        return [write.folder for write in spent if self._discard(write)]
+
+    def write_manifests(self, kind: str, name: str, lines: DataFrame) -> None:
+        """Store manifests as JSON Lines, under the name of the run or snapshot that they belong to."""
+        folder = self._manifest_folder(kind, name)
+        with _writing(folder):
+            lines.write.json(folder, timestampFormat=JSON_TIME)
+
+    def read_manifests(self, kind: str, name: str, schema: str) -> DataFrame:
+        folder = self._manifest_folder(kind, name)
+        if not list_names(self.spark, folder):
+            raise MissingInput(f"there are no manifests in {folder}")
+        return self.spark.read.json(folder, schema, timestampFormat=JSON_TIME)
+
+    def _manifest_folder(self, kind: str, name: str) -> str:
+        return f"{self.root}/manifests/{_require_safe(kind)}/{_require_safe(name)}"
+
+    def _writes(self, table: Table) -> list[Write]:
+        """All folders, oldest first, from a single listing. Their markers are looked up only as needed."""
+        home = f"{self.root}/{table}"
+        names = (re.fullmatch(r"([0-9]+)-(.+)-[0-9a-f]+", name) for name in list_names(self.spark, home))
+        return sorted(Write(int(name[1]), name[2], f"{home}/{name[0]}") for name in names if name)
+
+    def _live(self, writes: list[Write]) -> Iterator[Write]:
+        """The finished writes, newest first, back to the latest snapshot."""
+        for write in filter(self._is_marked, reversed(writes)):
+            yield write
+            if write.marker == SNAPSHOT:
+                return
+
+    def _write(
+        self, table: Table, earlier: list[Write], label: str, rows: DataFrame, part: Column | None = None
+    ) -> Write:
+        number = earlier[-1].number + 1 if earlier else 1
+        write = Write(number, label, f"{self.root}/{table}/{number:08d}-{_require_safe(label)}-{uuid.uuid4().hex}")
+        self._written[write.folder] = rows.schema
+        with self._or_discard(write), _writing(write.folder):
+            if part is None:
+                rows.write.parquet(write.folder)
+            else:
+                # A file without rows keeps the columns known even if no part gets any.
+                rows.limit(0).write.parquet(write.folder)
+                rows.withColumn(PART, part).hint("rebalance", PART).write.parquet(write.folder, "append", PART)
+        return write
+
+    def _mark(self, write: Write) -> None:
+        file_system, marker = hadoop_path(self.spark, f"{write.folder}/{write.marker}")
+        file_system.create(marker, False).close()
+        self._marked.add(write)
+
+    def _is_marked(self, write: Write) -> bool:
+        if write not in self._marked:
+            file_system, marker = hadoop_path(self.spark, f"{write.folder}/{write.marker}")
+            if file_system.exists(marker):
+                self._marked.add(write)
+        return write in self._marked
 
     @contextmanager
-    def _new_folder(self, table: Table, label: str) -> Iterator[str]:
-        name = f"{self.version(table) + 1:08d}-{_require_safe(label)}-{uuid.uuid4().hex}"
-        folder = f"{self.root}/{table}/{name}"
+    def _or_discard(self, write: Write) -> Iterator[None]:
         try:
-            yield folder
+            yield
         except BaseException:
-            self._discard(folder)
+            self._discard(write)
             raise
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        self._written[folder] = rows.schema
-        try:
-            rows.write.parquet(folder)
-        except (PySparkException, Py4JJavaError) as error:
-            raise WriteFailed(f"could not write {folder}") from error
-
-    def _scan(self, *folders: str) -> DataFrame:
-        known = self._written.get(folders[-1])
-        return (self.spark.read.schema(known) if known else self.spark.read).parquet(*folders)
+    def _discard(self, write: Write) -> bool:
+        if own := self._written.pop(write.folder, None) is not None:
+            file_system, own_folder = hadoop_path(self.spark, write.folder)
+            file_system.delete(own_folder, True)
+        return own
 
-    def _mark(self, folder: str, marker: str) -> None:
-        file_system, location = hadoop_path(self.spark, f"{folder}/{marker}")
-        file_system.create(location, False).close()
 
-    def _discard(self, folder: str) -> None:
-        if self._written.pop(folder, None) is not None:
-            file_system, own_folder = hadoop_path(self.spark, folder)
-            file_system.delete(own_folder, True)
+@contextmanager
+def _writing(folder: str) -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        raise WriteFailed(f"could not write {folder}") from error

@@ -6,6 +6,7 @@ be split, but it is bounded by the format's million rows per sheet, and any numb
 
 from __future__ import annotations
 
+import hashlib
 import io
 import posixpath
 import string
@@ -30,6 +31,8 @@ SHEET_ROWS = pa.schema(
         "sheet_name": pa.string(),
         "row_index": pa.int32(),
         "cells": pa.map_(pa.int32(), pa.string()),
+        "size_bytes": pa.int64(),
+        "sha256": pa.string(),
     }
 )
 ROWS_PER_BATCH = 10_000
@@ -44,8 +47,8 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, OS
 def read_sheet_rows(files: DataFrame) -> DataFrame:
     """One row per sheet row with text, of every ``.xlsx`` file that isn't stray.
 
-    ``cells`` maps the 0-based column to its text. Each file also gives one row without a sheet,
-    whose ``error`` says why the file is unreadable; such a file gives no other rows.
+    ``cells`` maps the 0-based column to its text. Each file also gives one row without a sheet, with
+    its ``size_bytes``, its ``sha256`` and, if it is unreadable, an ``error``; such a file gives no other rows.
     """
     workbooks = files.where(ends_with_any("file_path", [".xlsx"]) & ~is_stray())
     return workbooks.select("file_path", "file_bytes").mapInArrow(_decode, from_arrow_schema(SHEET_ROWS))
@@ -63,11 +66,12 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+                workbook, problem = content.as_py(), None
                 try:
-                    yield from [(path, None, *row) for row in _workbook_rows(content.as_py())]
-                    yield path, None, None, None, None
+                    yield from [(path, None, *row, None, None) for row in _workbook_rows(workbook)]
                 except _DAMAGE as error:
-                    yield path, f"{type(error).__name__}: {error}", None, None, None
+                    problem = f"{type(error).__name__}: {error}"
+                yield path, problem, None, None, None, len(workbook), hashlib.sha256(workbook).hexdigest()
 
     for chunk in batched(rows(), ROWS_PER_BATCH):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=SHEET_ROWS)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from worksledger.catalog import job
 from worksledger.functions import first_label
-from worksledger.operators.frames import spread, with_computed
+from worksledger.operators.frames import with_computed
 from worksledger.plans.audits.batches import pages_expected
 from worksledger.plans.audits.pages import audit_envelope, is_ok, lacks_fields
-from worksledger.sources.feeds import CONTRACTS, FLOOD, typed_contracts
-from worksledger.sources.landing import open_landing
+from worksledger.scratch import cached
+from worksledger.settings import reading_json
+from worksledger.sources.feeds import CONTRACTS, FLOOD, body_as_written, typed_contracts
+from worksledger.sources.landing import Landing, open_landing
 from worksledger.sources.warehouse import Table, Warehouse
-from worksledger.streaming.sinks import LIVE, KeyedTable, append_portion, catch_up
+from worksledger.streaming.sinks import LIVE, KeyedTable, append_portion, catch_up, journal_folder
 
 INGESTED_RECORDS = Table(LIVE, "ingested_records")
 QUARANTINED_PAGES = Table(LIVE, "quarantined_pages")
@@ -24,18 +26,23 @@ BATCH_STATES = Table(LIVE, "batch_states")
 ON_TIME = "interval 1 hour"
 
 
-def ingest_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+def ingest_pages(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Append the typed records of sound contract pages, and set the other pages aside with a reason."""
+    page, accepted = ["file_path", "run_id", "page_number", "landed_at"], F.isnull("reason")
+    reason = F.when(~is_ok(), F.col("verdict")).when(lacks_fields(CONTRACTS), "MISSING_RECORD_FIELDS")
 
     def store(portion: DataFrame, number: int) -> None:
-        reason = F.when(~is_ok(), F.col("verdict")).when(lacks_fields(CONTRACTS), "MISSING_RECORD_FIELDS")
-        judged = with_computed(audit_envelope(spread(portion), CONTRACTS), "reason", reason)
-        records = typed_contracts(judged.where("reason is null"), ["file_path", "run_id", "page_number", "landed_at"])
-        refused = judged.where("reason is not null").select(*portion.columns, "reason")
-        append_portion(warehouse, INGESTED_RECORDS, records, number)
-        append_portion(warehouse, QUARANTINED_PAGES, refused, number)
-
-    catch_up(pages, warehouse, INGESTED_RECORDS, store)
+        pages = landing.with_bodies(portion).withColumn("id_key", F.lit(CONTRACTS.id_key))
+        judged = with_computed(audit_envelope(pages, CONTRACTS, body_as_written(CONTRACTS)), "reason", reason)
+        judged = judged.withColumn("refusal", F.when(~accepted, F.struct("body", "reason")))
+        with cached(typed_contracts(judged, accepted, [*page, "refusal"])) as parsed:
+            records, refused = parsed.where(F.isnotnull("position")), parsed.where(F.isnotnull("refusal"))
+            append_portion(warehouse, INGESTED_RECORDS, records.drop("refusal"), number)
+            append_portion(warehouse, QUARANTINED_PAGES, refused.select(*page, "refusal.*"), number)
+
+    arrivals = landing.page_stream(CONTRACTS.kind, journal_folder(warehouse, INGESTED_RECORDS))
+    with reading_json(landing.spark):
+        catch_up(arrivals, warehouse, INGESTED_RECORDS, store)
     return warehouse.read(INGESTED_RECORDS)
 
 
@@ -89,7 +96,7 @@ def track_batches(pages: DataFrame, batches: DataFrame, warehouse: Warehouse) ->
 @job
 def stream_page_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ingest contract pages as they land; a faulty page is quarantined and holds up no other."""
-    records = ingest_pages(open_landing(spark, data_dir).page_stream(CONTRACTS.kind), Warehouse(spark, warehouse_dir))
+    records = ingest_pages(open_landing(spark, data_dir), Warehouse(spark, warehouse_dir))
     values = ["contract_id", "status", "reported_budget", "amount_paid", "progress", "start_date"]
     return records.select("run_id", "page_number", "position", *values, "landed_at")
 
@@ -97,5 +104,6 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str |
 @job
 def stream_batch_completion(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Track flood downloads as their pages land, telling complete ones from late and unfinished ones."""
-    landing = open_landing(spark, data_dir)
-    return track_batches(landing.page_stream(FLOOD.kind), landing.batches(FLOOD.kind), Warehouse(spark, warehouse_dir))
+    landing, warehouse = open_landing(spark, data_dir), Warehouse(spark, warehouse_dir)
+    pages = landing.page_stream(FLOOD.kind, journal_folder(warehouse, BATCH_STATES))
+    return track_batches(pages, landing.batches(FLOOD.kind), warehouse)

@@ -1,8 +1,9 @@
 """Pairing the two feeds while both stream in.
 
 Without a watermark, Spark's stream-stream join would hold both feeds in its state for ever, each
-contract in one partition. Here the rows seen so far are Parquet tables instead. A portion reads
-only their part near its own times, and joins by contract and week, which splits a large contract.
+contract in one partition. Here the rows seen so far are a Parquet table instead, stored by week. A
+portion reads only the weeks and contracts that it touches, and joins by both. Adaptive execution
+splits a week in which one contract is still too large.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from worksledger.catalog import job
 from worksledger.functions.numbers import quotient
 from worksledger.operators.joins import join_groups
 from worksledger.operators.keys import drop_blank_keys
+from worksledger.scratch import cached
 from worksledger.sources.tables import stream_table
 from worksledger.sources.warehouse import Table, Warehouse
 from worksledger.streaming.sinks import LIVE, PORTION, append_portion, catch_up
@@ -31,15 +33,10 @@ COMPONENT_FIELDS = ["object_id", "abc", "contract_cost"]
 
 def pair_by_time(components: DataFrame, records: DataFrame, max_lag: timedelta = MAX_LAG) -> DataFrame:
     """Join components to the records of their contract whose ``load_micros`` is within ``max_lag``."""
-    reach = _micros(max_lag)
-
-    def period(micros: Column) -> Column:
-        return quotient(micros, max(reach, 1))
-
-    loaded = F.col("load_micros")
-    nearby = F.explode(F.sequence(period(loaded - reach), period(loaded + reach))).alias("period")
+    reach, loaded = _micros(max_lag), F.col("load_micros")
+    nearby = F.explode(_periods_within(max_lag)).alias("period")
     left = components.select("contract_id", nearby, *COMPONENT_FIELDS, loaded.alias("component_micros"))
-    right = records.select("contract_id", period(loaded).alias("period"), *RECORD_FIELDS, loaded)
+    right = records.select("contract_id", _period(loaded, max_lag).alias("period"), *RECORD_FIELDS, loaded)
     lag = F.col("component_micros") - loaded
     paired = left.join(right, ["contract_id", "period"]).where(F.abs(lag) <= reach)
     return paired.withColumn("lag_seconds", quotient(lag, 1_000_000)).select(
@@ -62,23 +59,34 @@ def track_pairs(
 
     def store(portion: DataFrame, number: int) -> None:
         rows = portion.distinct().withColumn(PORTION, F.lit(number).cast("bigint"))
-        earlier = _seen_before(warehouse, rows, number, max_lag)
-        unseen = join_groups(rows, earlier, ["record_id", "object_id"], "left_anti")
-        fresh = append_portion(warehouse, SEEN_ROWS, unseen, number)
-        found = pairs(fresh, fresh.unionByName(earlier)).unionByName(pairs(earlier, fresh))
-        append_portion(warehouse, SOURCE_PAIRS, found, number)
+        with cached(_seen_before(warehouse, rows, number, max_lag)) as earlier:
+            unseen = join_groups(rows, earlier, ["record_id", "object_id"], "left_anti")
+            fresh = append_portion(warehouse, SEEN_ROWS, unseen, number, _period(F.col("load_micros"), max_lag))
+            found = pairs(fresh, fresh.unionByName(earlier)).unionByName(pairs(earlier, fresh))
+            append_portion(warehouse, SOURCE_PAIRS, found, number)
 
     catch_up(drop_blank_keys(arrivals, "contract_id"), warehouse, SOURCE_PAIRS, store)
     return warehouse.read(SOURCE_PAIRS)
 
 
 def _seen_before(warehouse: Warehouse, rows: DataFrame, number: int, max_lag: timedelta) -> DataFrame:
-    """The rows of earlier portions that are near enough in time to repeat or pair with these."""
+    """The rows of earlier portions that could repeat or pair with these."""
     if not warehouse.exists(SEEN_ROWS):
         return rows.limit(0)
-    first, last = (micros or 0 for micros in rows.agg(F.min("load_micros"), F.max("load_micros")).first())
-    near = F.col("load_micros").between(first - _micros(max_lag), last + _micros(max_lag))
-    return warehouse.read(SEEN_ROWS).where(near & (F.col(PORTION) < number))
+    touched = rows.select("contract_id", F.explode(_periods_within(max_lag)).alias("period"))
+    periods = touched.agg(F.collect_set("period")).first()[0]
+    stored = warehouse.read_parts(SEEN_ROWS, periods, rows.schema).where(F.col(PORTION) < number)
+    dated = stored.withColumn("period", _period(F.col("load_micros"), max_lag))
+    return dated.join(touched.distinct(), ["contract_id", "period"], "left_semi").drop("period")
+
+
+def _period(micros: Column, max_lag: timedelta) -> Column:
+    return quotient(micros, max(_micros(max_lag), 1))
+
+
+def _periods_within(max_lag: timedelta) -> Column:
+    loaded, reach = F.col("load_micros"), _micros(max_lag)
+    return F.sequence(_period(loaded - reach, max_lag), _period(loaded + reach, max_lag))
 
 
 def _micros(span: timedelta) -> int:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.operators.keys import KEY_HASH, latest_per_key, with_key_hash
+from worksledger.settings import default_settings
 from worksledger.sources.warehouse import Table, Warehouse
 
 LIVE = "live"
 PORTION = "_portion"
+BEFORE_THE_FIRST = -1
 
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,24 +27,28 @@ STATE_STORE = {
 def catch_up(stream: DataFrame, warehouse: Warehouse, table: Table, store: Callable[[DataFrame, int], object]) -> None:
     """Hand ``store`` each portion, with its number, that the stream into ``table`` hasn't finished.
 
-    After a failure the last portion comes again, with the same rows and number.
+    After a failure the last portion comes again, with the same rows and number. If nothing has ever
+    arrived, ``store`` gets an empty portion, so that its tables exist.
     """
-    settings = stream.sparkSession.conf
-    defaults = {key: value for key, value in STATE_STORE.items() if settings.get(key, None) is None}
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
-    for key, value in defaults.items():
-        settings.set(key, value)
-    try:
+    with default_settings(spark, STATE_STORE):
         query = writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{table}")
-    finally:
-        for key in defaults:
-            settings.unset(key)
     query.awaitTermination()
+    if not warehouse.exists(table):
+        store(spark.read.schema(stream.schema).parquet(), BEFORE_THE_FIRST)
 
 
-def append_portion(warehouse: Warehouse, table: Table, rows: DataFrame, number: int) -> DataFrame:
+def journal_folder(warehouse: Warehouse, table: Table) -> str:
+    """Where the source of the stream into ``table`` may note what it has seen."""
+    return f"{warehouse.root}/journals/{table}"
+
+
+def append_portion(
+    warehouse: Warehouse, table: Table, rows: DataFrame, number: int, part: Column | None = None
+) -> DataFrame:
     """Append a portion's rows unless an earlier attempt already has; return them as stored."""
-    return warehouse.append(table, rows, once=f"portion_{number}")
+    return warehouse.append(table, rows, once=f"portion_{number}", part=part)
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,7 @@ class KeyedTable:
         """Store one portion's ``changes``, at most one row per key. Doing so twice changes nothing."""
         self.warehouse.append(self.table, changes.withColumn(PORTION, F.lit(number).cast("bigint")))
         if len(self.warehouse.folders(self.table)) > self.compact_after:
-            self.warehouse.publish(self.table, self._winners())
+            self.warehouse.publish(self.table, self._winners(), fixed_paths=False)
 
     def read(self) -> DataFrame:
         return self._winners().drop(PORTION)
