@@ -1,5 +1,7 @@
 import json
 import random
+import re
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -8,7 +10,9 @@ import pytest
 from tests import plane
 from tests.compare import rows_of, statement_rows, table_rows
 from tests.samples import box, multi_polygon, polygon
+from worksledger.functions.geometry import parse_polygons
 from worksledger.operators.overlay import overlap_areas
+from worksledger.operators.repair import invalid_shapes
 from worksledger.operators.spatial import BoundaryGrid
 from worksledger.plans.geography.shapes import (
     boundary_overlaps,
@@ -69,6 +73,21 @@ def test_repair_of_typical_faults(spark):
     assert polygons_of(found["spike"].geometry_json) == [[square]]
 
 
+def test_only_invalid_shapes_are_picked_for_rebuilding(spark):
+    shell, lake, island = box(0, 0, 8, 8), box(1, 1, 7, 7)[::-1], box(2, 2, 3, 3)
+    sound = {"plain": polygon(shell), "island in a lake": multi_polygon([shell, lake], [island])}
+    faulty = {
+        "hole outside": polygon(island, box(9, 9, 10, 10)[::-1]),
+        "hole in a hole": polygon(shell, lake, island[::-1]),
+        "island on land": multi_polygon([shell], [island]),
+        "crossing": polygon([[0, 0], [8, 0], [8, 8], [4, -1], [0, 8], [0, 0]]),
+        "empty ring": polygon(shell, []),
+        "empty polygon": multi_polygon([shell], []),
+    }
+    shapes = shapes_frame(spark, sound | faulty).withColumn("polygons", parse_polygons("geometry_json"))
+    assert {row.psgc_code for row in invalid_shapes(shapes, "psgc_code").collect()} == faulty.keys()
+
+
 def test_repair_of_scribbles_is_valid_and_covers_the_same(spark):
     chance = random.Random(5)
     scribbles = {str(number): plane.scribble(chance) for number in range(120)}
@@ -90,7 +109,7 @@ def test_repair_of_the_maps_leaves_sound_shapes_alone(spark, tables):
     assert all(profiles[name]["edge_count"] >= 3 for name in found)
     for name, row in found.items():
         rebuilt = polygons_of(row["geometry_json"])
-        assert row["repaired"] == (rebuilt != polygons_of(given[name]))
+        assert row["repaired"] == (rebuilt != polygons_of(given[name])) and not row["lost_holes"]
         if row["repaired"] and profiles[name]["edge_count"] < 10:
             assert_valid(rebuilt)
 
@@ -130,6 +149,39 @@ def test_overlaps_of_the_maps_agree_with_exact_areas(spark, tables):
         assert pair["overlap_sq_degrees"] == pytest.approx(exact) and exact > 0
 
 
+def overlaps_by_scan_lines(territories, step=0.001):
+    """The area that each pair of codes shares, from the stretches that they cover of many level lines."""
+    stretches = defaultdict(list)
+    for code, rings in ((code, rings) for code, polygons in territories for rings in polygons if any(rings)):
+        x1, y1, x2, y2 = np.vstack([np.c_[ring, np.roll(ring, -1, axis=0)] for ring in rings if ring]).T
+        for line in range(int(y1.min() // step), int(y1.max() // step) + 1):
+            y = (line + 0.4999) * step
+            hit = (y1 > y) != (y2 > y)
+            xs = np.sort(x1[hit] + (y - y1[hit]) * (x2 - x1)[hit] / (y2 - y1)[hit]).tolist()
+            stretches[line] += [(west, east, code) for west, east in zip(xs[::2], xs[1::2])]
+    areas = Counter()
+    for line in stretches.values():
+        reaching = []
+        for west, east, code in sorted(line):
+            reaching = [(end, other) for end, other in reaching if end > west]
+            areas.update({frozenset((code, other)): (min(end, east) - west) * step for end, other in reaching})
+            reaching.append((east, code))
+    return {tuple(sorted(pair)): area for pair, area in areas.items() if len(pair) == 2}
+
+
+def test_every_sizeable_overlap_of_the_maps_is_reported(spark, tables):
+    towns = {
+        (row["psgc_code"], row["geometry_json"])
+        for row in statement_rows(tables, "silver_boundaries")
+        if row["psgc_match_status"] == "MATCHED" and re.search("city|municipality|town", row["administrative_level"])
+    }
+    # The shapes that were added to be awkward are mostly unreadable, and lie far from all others.
+    given = [(code, polygons_of(geometry)) for code, geometry in towns if not code.startswith("99999")]
+    expected = {pair: area for pair, area in overlaps_by_scan_lines(given).items() if area >= 0.0001}
+    found = {(row.code_a, row.code_b): row.overlap_sq_degrees for row in boundary_overlaps(spark, tables).collect()}
+    assert expected and {pair: found.get(pair) for pair in expected} == pytest.approx(expected, rel=0.05, abs=0.00002)
+
+
 def test_simplified_rings_stay_within_the_tolerance(spark):
     chance = np.random.default_rng(8)
     angles = np.linspace(0, 6.28, 800)
@@ -150,6 +202,16 @@ def test_tiny_rings_keep_four_positions_and_empty_ones_their_number(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 0, 5, 4), (1, 2, 1, 1)]
 
 
+def kept_between(points, tolerance=0.002):
+    """How many positions between the first and the last the Douglas-Peucker rule keeps."""
+    if len(points) < 3:
+        return 0
+    chord, offsets = points[-1] - points[0], points[1:-1] - points[0]
+    gaps = np.hypot(*(offsets - np.clip(offsets @ chord / (chord @ chord or 1), 0, 1)[:, None] * chord).T)
+    split = gaps.argmax() + 1
+    return 1 + kept_between(points[: split + 1]) + kept_between(points[split:]) if gaps.max() > tolerance else 0
+
+
 def test_every_ring_of_the_maps_is_simplified(spark, tables):
     profiles = statement_rows(tables, "boundary_geometry_profile")
     rings = rows_of(boundary_simplify(spark, tables))
@@ -158,3 +220,8 @@ def test_every_ring_of_the_maps_is_simplified(spark, tables):
         positions = json.loads(ring["ring_json"])
         assert positions[0] == positions[-1]
         assert min(4, ring["positions_before"]) <= len(positions) == ring["positions_after"] <= ring["positions_before"]
+    shapes = {row["source_feature_id"]: row["geometry_json"] for row in table_rows(tables, "boundary_shapes")}
+    given = [polygons_of(shapes[row["source_feature_id"]])[row["polygon_index"]][row["ring_index"]] for row in rings]
+    closed = [np.array(ring + ring[:1] * (ring[0] != ring[-1]), float) for ring in given]
+    needed = sum(min(len(ring), max(4, 2 + kept_between(ring))) for ring in closed)
+    assert sum(ring["positions_after"] for ring in rings) <= 1.2 * needed

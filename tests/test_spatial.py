@@ -7,6 +7,9 @@ from tests import plane
 from tests.samples import box, multi_polygon, polygon
 from worksledger.errors import MissingInput
 from worksledger.operators.spatial import BoundaryGrid, nearest_shape
+from worksledger.plans.geography.matching import locate_in_barangays, locate_records
+from worksledger.plans.silver.contracts import read_current_contracts
+from worksledger.plans.silver.places import read_boundaries, read_places
 
 SHAPES = "code string, geometry_json string"
 POINTS = "longitude double, latitude double"
@@ -53,7 +56,21 @@ def test_matching_agrees_with_exact_arithmetic(spark, cells_per_degree, broadcas
     assert found == [(len(codes), codes[0] if len(codes) == 1 else None) for codes in covering]
 
 
-def test_a_wild_vertex_does_not_blow_up_the_grid(spark):
+@pytest.mark.parametrize("corner", [(0, 0), (14.1, 121.1)])
+def test_a_misplaced_vertex_costs_cells_in_proportion_to_its_edges(spark, corner):
+    ring = [[121, 14], [121.1, 14], list(corner), [121, 14.1]]
+    grid = BoundaryGrid.build(spark.createDataFrame([("a", polygon(ring))], SHAPES), "code")
+    outline = sum(abs(x2 - x1) + abs(y2 - y1) for (x1, y1), (x2, y2) in plane.edges_of(ring))
+    assert grid.cells.count() <= 2 * outline * grid.cells_per_degree
+
+    chance = random.Random(0)
+    along = [(121 + share * (corner[0] - 121), 14 + share * (corner[1] - 14)) for share in (0, 0.001, 0.5, 0.9)]
+    points = [(x + chance.uniform(-0.1, 0.1), y + chance.uniform(-0.1, 0.1)) for x, y in along * 100]
+    found = locate(spark, [("a", polygon(ring))], points, grid.cells_per_degree)
+    assert [count for count, _ in found] == [plane.covers([[ring]], *point) for point in points]
+
+
+def test_a_vertex_beyond_the_grid_shares_its_outermost_cells(spark):
     spike = polygon([[0, 0], [1e12, 0.25], [0, 0.5]])
     assert locate(spark, [("a", spike)], [(1e6, 0.25), (2e12, 0.25)], cells_per_degree=1) == [(1, "a"), (0, None)]
 
@@ -66,9 +83,12 @@ def test_unusable_geometry_is_reported_and_covers_nothing(spark, caplog):
     assert "2 codes have unreadable or non-polygon geometry" in caplog.text
 
 
-def test_matching_against_no_shapes_is_an_error(spark):
+def test_no_town_shapes_is_an_error_but_no_village_shapes_is_not(spark, tables):
+    contracts, no_shapes = read_current_contracts(spark, tables), read_boundaries(spark, tables).limit(0)
     with pytest.raises(MissingInput):
-        locate(spark, [], [(0.0, 0.0)])
+        locate_records(contracts, no_shapes)
+    located = locate_in_barangays(contracts, no_shapes, read_places(spark, tables))
+    assert located.groupBy("match_count", "barangay_code").count().collect() == [(0, None, contracts.count())]
 
 
 def test_nearest_shape_sees_holes_and_breaks_ties_by_code(spark):

@@ -99,12 +99,17 @@ def side_of(edge: ColumnOrName, x: Column, y: Column) -> Column:
     return (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
 
 
-def enclosed_area(edges: ColumnOrName) -> Column:
-    """The shoelace area of one ring's edges, taken around its first vertex to keep precision."""
+def signed_area(edges: ColumnOrName) -> Column:
+    """The shoelace area of one ring's edges, positive if they run counterclockwise.
+
+    It is taken around the first vertex, to keep precision.
+    """
     origin = F.get(edges, 0)
-    return F.abs(
-        F.aggregate(edges, F.lit(0.0), lambda area, edge: area + side_of(edge, origin["x1"], origin["y1"]) / 2)
-    )
+    return F.aggregate(edges, F.lit(0.0), lambda area, edge: area + side_of(edge, origin["x1"], origin["y1"]) / 2)
+
+
+def enclosed_area(edges: ColumnOrName) -> Column:
+    return F.abs(signed_area(edges))
 
 
 def covers(edges: Column, x: Column, y: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from worksledger.errors import ChecksFailed, GateFailed
 from worksledger.functions import first_label
 from worksledger.functions.numbers import failure_percentage
-from worksledger.functions.text import has_text, is_blank
+from worksledger.functions.text import has_text
 from worksledger.operators.keys import duplicate_surplus
 
 STOP, FLAG = "stop", "flag"
@@ -94,20 +94,21 @@ def stop_on_failure(report: DataFrame) -> None:
 class Gate:
     """What a table must be like to be published.
 
-    ``key`` must be unique and never blank, no row may meet an ``invalid`` condition, and there must
-    be ``expected_rows`` rows. Whatever is left out isn't tested.
+    ``key`` must be unique and never null, nor blank unless it ``may_be_blank``. No row may meet an
+    ``invalid`` condition, and there must be ``expected_rows`` rows. Whatever is left out isn't tested.
     """
 
     key: str | None = None
     invalid: dict[str, Column | str] = field(default_factory=dict)
     expected_rows: int | None = None
+    may_be_blank: bool = False
 
     def measure(self, df: DataFrame) -> dict[str, int]:
         """Count ``rows`` and, under its name, the rows with each kind of fault."""
         counts = {"rows": F.count("*"), **{name: _count_rows(fault) for name, fault in self.invalid.items()}}
         if self.key:
-            usable = F.when(has_text(self.key), F.col(self.key))
-            counts["blank_keys"] = F.count_if(is_blank(self.key))
+            usable = F.col(self.key) if self.may_be_blank else F.when(has_text(self.key), F.col(self.key))
+            counts["null_keys" if self.may_be_blank else "blank_keys"] = F.count_if(usable.isNull())
             counts["surplus_rows"] = F.count(usable) - F.count_distinct(usable)
         return df.agg(*[count.alias(name) for name, count in counts.items()]).first().asDict()
 

@@ -1,4 +1,4 @@
-"""Rebuilding any polygon geometry as valid polygons that cover the same area.
+"""Finding invalid polygon geometry, and rebuilding it as valid polygons that cover the same area.
 
 The area is what point matching uses: the even-odd inside of each polygon, united over a shape's
 polygons. Grid joins cut the edges where they meet and find those that really part inside from
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from worksledger.functions import geometry, let
 from worksledger.functions.geometry import edge_ends, side_of
-from worksledger.operators.spatial import CELL, shape_edges, with_edge_cells
+from worksledger.operators.spatial import CELL, edge_rows, with_edge_cells
 from worksledger.scratch import materialize
 
 # A vertex this near an edge, in degrees, lies on it. Crossing points are rounded a little finer, so
@@ -29,31 +29,78 @@ SNAP_DEGREES, CROSSING_DECIMALS = 1e-9, 10
 _EDGE_ID = ["polygon_index", "edge_index"]
 
 
+def invalid_shapes(shapes: DataFrame, key: str, cells_per_degree: int = 16) -> DataFrame:
+    """The unique ``key`` of each shape whose ``polygons`` aren't plainly valid, by built-in functions alone.
+
+    Valid rings are closed, run the right way round, share no vertex, lie where their role says, and
+    have no edges that meet except end to end.
+    """
+    edges = edge_rows(shapes, key).where(geometry.has_length("edge"))
+    meeting = _near_pairs(edges, key, cells_per_degree).where(F.exists(_meeting_points(), F.isnotnull))
+    return shapes.where(~_well_formed()).select(key).union(meeting.select(key)).distinct()
+
+
 def valid_polygons(shapes: DataFrame, key: str, cells_per_degree: int = 16) -> DataFrame:
-    """The valid ``polygons`` of each shape with a unique ``key``; a shape without area has no row.
+    """The ``polygons`` of each shape with a unique ``key``, made valid; a shape without area has no row.
 
-    Rings are closed and simple, shells run counterclockwise and holes clockwise.
+    Rings are closed and simple, shells run counterclockwise and holes clockwise. ``lost_holes``
+    counts the holes that rounding has left outside every shell, and that could not be kept.
     """
-    edges = materialize(shape_edges(shapes, key).where(geometry.has_length("edge")))
+    edges = materialize(edge_rows(shapes, key).where(geometry.has_length("edge")))
     pieces = materialize(_cut_edges(edges, key, cells_per_degree))
     outline = _outline(pieces, key, cells_per_degree)
 
-    @F.arrow_udf("array<array<array<array<double>>>>")
+    @F.arrow_udf("struct<polygons:array<array<array<array<double>>>>,lost_holes:int>")
     def assemble(outlines: pa.Array) -> pa.Array:
         ends = (np.array(flat.values).view(complex).reshape(-1, 2).tolist() for flat in outlines)
-        return pa.array(map(_polygons, ends), pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))
+        polygons = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
+        return pa.array(map(_polygons, ends), pa.struct({"polygons": polygons, "lost_holes": pa.int32()}))
 
     in_source_order = F.sort_array(F.collect_list(F.struct("source", F.array(*edge_ends("edge")).alias("ends"))))
     gathered = outline.groupBy(key).agg(F.flatten(in_source_order["ends"]).alias("outline"))
-    return gathered.select(key, assemble("outline").alias("polygons"))
+    return gathered.select(key, assemble("outline").alias("rebuilt")).select(key, "rebuilt.*")
+
+
+def _well_formed() -> Column:
+    """All that validity asks of ``polygons`` except that no edges meet. Then one vertex shows where a ring lies."""
+    polygons = F.col("polygons")
+
+    def without(items: Column, index: Column) -> Column:
+        return F.filter(items, lambda _, other: other != index)
+
+    def holds(rings: Column, ring: Column) -> Column:
+        return geometry.covers(geometry.polygon_edges(rings), ring[0][0], ring[0][1])
+
+    def ring_fits(polygon: Column, number: Column, ring: Column, index: Column) -> Column:
+        area, within = let(geometry.ring_edges(ring), geometry.signed_area), holds(without(polygon, index), ring)
+        alone = ~F.exists(without(polygons, number), lambda other: holds(other, ring))
+        return (
+            F.when((F.size(ring) < 4) | F.exists(ring, lambda position: F.size(position) != 2), False)
+            .when(geometry.is_open(ring), False)
+            .when(index == 0, (area > 0) & ~within & alone)
+            .otherwise((area < 0) & within)
+        )
+
+    def polygon_fits(polygon: Column, number: Column) -> Column:
+        return F.array_min(F.transform(polygon, lambda ring, index: ring_fits(polygon, number, ring, index)))
+
+    positions = F.transform(F.flatten(F.flatten(polygons)), lambda position: F.xxhash64(position))
+    repeats = let(positions, lambda hashes: F.size(hashes) - F.size(F.array_distinct(hashes)))
+    all_fit = F.forall(F.transform(polygons, polygon_fits), lambda fits: fits)
+    return F.coalesce(all_fit & (repeats == F.size(F.flatten(polygons))), F.lit(False))
+
+
+def _near_pairs(edges: DataFrame, key: str, cells_per_degree: int) -> DataFrame:
+    """Each ``edge`` with every ``other`` of its shape that it may meet. The exact test then sees no others."""
+    in_cells = with_edge_cells(edges, cells_per_degree, SNAP_DEGREES)
+    others = in_cells.select(key, *CELL, F.col("edge").alias("other"))
+    return materialize(in_cells.join(others, [key, *CELL]).where(_may_meet()))
 
 
 def _cut_edges(edges: DataFrame, key: str, cells_per_degree: int) -> DataFrame:
     """Split edges wherever another of the shape meets them. A piece drawn twice in a polygon cancels."""
     x1, y1, x2, y2 = edge_ends("edge")
-    in_cells = with_edge_cells(edges, cells_per_degree, SNAP_DEGREES)
-    others = in_cells.select(key, *CELL, F.col("edge").alias("other"))
-    suspects = materialize(in_cells.join(others, [key, *CELL]).where(_may_meet()))
+    suspects = _near_pairs(edges, key, cells_per_degree)
     meetings = suspects.select(key, *_EDGE_ID, F.explode(_meeting_points()).alias("cut"))
     cuts = meetings.where(F.isnotnull("cut")).groupBy(key, *_EDGE_ID).agg(F.collect_set("cut").alias("cuts"))
 
@@ -148,14 +195,14 @@ def _outline(pieces: DataFrame, key: str, cells_per_degree: int) -> DataFrame:
     return sides.where("near != far").select(key, "source", turned.alias("edge"))
 
 
-def _polygons(edges: list[list[complex]]) -> list:
-    """Sort an outline's rings into shells, and put each hole in the smallest shell around it."""
+def _polygons(edges: list[list[complex]]) -> tuple[list, int]:
+    """Sort an outline's rings into shells, put each hole in the smallest shell around it, and count the rest."""
     rings = [(_area(ring), ring) for ring in _rings(edges)]
-    polygons = [[ring] for area, ring in rings if area > 0]
+    polygons, lost = [[ring] for area, ring in rings if area > 0], []
     for hole in (ring for area, ring in rings if area < 0):
         around = [polygon for polygon in polygons if _encloses(polygon[0], (hole[0] + hole[1]) / 2)]
-        min(around, key=lambda polygon: _area(polygon[0]), default=[]).append(hole)
-    return [[[[point.real, point.imag] for point in ring] for ring in polygon] for polygon in polygons]
+        min(around, key=lambda polygon: _area(polygon[0]), default=lost).append(hole)
+    return [[[[point.real, point.imag] for point in ring] for ring in polygon] for polygon in polygons], len(lost)
 
 
 def _rings(edges: list[list[complex]]) -> Iterator[list[complex]]:

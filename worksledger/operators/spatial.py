@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worksledger.errors import MissingInput
-from worksledger.functions import geometry
+from worksledger.functions import geometry, let
 from worksledger.functions.casts import is_finite
 from worksledger.functions.numbers import or_zero
 from worksledger.operators.frames import on_all_cores, with_computed
@@ -43,13 +42,13 @@ class BoundaryGrid:
     cells: DataFrame
     cells_per_degree: int
     size_bytes: int
+    has_shapes: bool
 
     @classmethod
     def build(cls, shapes: DataFrame, code: str, cells_per_degree: int = 32) -> BoundaryGrid:
         """Index the ``geometry_json`` of ``shapes`` under their ``code``.
 
-        No shapes at all is an error. Unreadable and non-polygon geometry covers nothing, and is
-        reported in the log.
+        Unreadable and non-polygon geometry covers nothing, and is reported in the log.
         """
         parts = _cell_parts(_distinct_polygons(shapes, code), cells_per_degree)
         # Shapes without a cell keep a row each, so that one pass can count and report them too.
@@ -65,20 +64,12 @@ class BoundaryGrid:
             F.count_if("unreadable"),
             F.min(F.when(F.col("unreadable"), F.col("idle_code"))),
         ).first()
-        if not rows:
-            raise MissingInput("no boundary shape is eligible for matching")
         if unreadable:
             logger.warning("%d codes have unreadable or non-polygon geometry, such as %s", unreadable, example)
-        return cls(grid.where(F.isnotnull("cell_x")).select(*CELL, "parts"), cells_per_degree, size_bytes)
+        return cls(grid.where(F.isnotnull("cell_x")).select(*CELL, "parts"), cells_per_degree, size_bytes, rows > 0)
 
-    def locate(
-        self,
-        points: DataFrame,
-        code: str,
-        count: str,
-        broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
-    ) -> DataFrame:
-        """Add the ``count`` of codes that cover each point, and the ``code`` if there is just one.
+    def covering(self, points: DataFrame, codes: str, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+        """Add the different ``codes`` that cover each point; the list may be null instead of empty.
 
         ``points`` has ``latitude`` and ``longitude`` and may be a stream. Edges and vertices belong
         to a shape, holes don't, and a point that isn't finite lies nowhere. A point meets at most
@@ -86,15 +77,20 @@ class BoundaryGrid:
         is too large to broadcast.
         """
         x, y = F.col("longitude"), F.col("latitude")
-        cells = self.cells.toDF("_cell_x", "_cell_y", "_parts")
-        in_cell = [
-            geometry.grid_cell(x, self.cells_per_degree) == F.col("_cell_x"),
-            geometry.grid_cell(y, self.cells_per_degree) == F.col("_cell_y"),
-        ]
-        near = points.join(broadcast_if_small(cells, self.size_bytes, broadcast_limit_bytes), in_cell, "left")
+        column, row = (F.when(is_finite_point(), geometry.grid_cell(axis, self.cells_per_degree)) for axis in (x, y))
+        if self.size_bytes > broadcast_limit_bytes:
+            # Points that lie nowhere match no row either way, but must not all travel to one task.
+            row = row.otherwise(F.spark_partition_id())
+        cells = broadcast_if_small(self.cells.toDF("_column", "_row", "_parts"), self.size_bytes, broadcast_limit_bytes)
+        near = points.withColumns({"_column": column, "_row": row}).join(cells, ["_column", "_row"], "left")
         covering = F.filter("_parts", lambda part: geometry.covers(part["edges"], x, y))
-        codes = F.when(is_finite_point(), F.array_distinct(covering["code"]))
-        return with_computed(near, "_codes", codes).select(
+        return with_computed(near, codes, F.array_distinct(covering["code"])).select(*points.columns, codes)
+
+    def locate(
+        self, points: DataFrame, code: str, count: str, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES
+    ) -> DataFrame:
+        """Add the ``count`` of codes that cover each point, and the ``code`` if there is just one."""
+        return self.covering(points, "_codes", broadcast_limit_bytes).select(
             *points.columns,
             or_zero(F.array_size("_codes")).alias(count),
             F.when(F.array_size("_codes") == 1, F.get("_codes", 0)).alias(code),
@@ -107,24 +103,20 @@ def is_finite_point() -> Column:
 
 def shape_edges(shapes: DataFrame, *keep: str) -> DataFrame:
     """One row per upward ``edge`` of each shape's ``geometry_json``, with its ``polygon_index``."""
-    polygons = F.posexplode(geometry.parse_polygons("geometry_json")).alias("polygon_index", "polygon")
+    return edge_rows(with_computed(shapes, "polygons", geometry.parse_polygons("geometry_json")), *keep)
+
+
+def edge_rows(shapes: DataFrame, *keep: str) -> DataFrame:
+    """The same for shapes whose ``polygons`` are parsed already."""
+    polygons = F.posexplode("polygons").alias("polygon_index", "polygon")
     edges = F.posexplode(geometry.polygon_edges("polygon")).alias("edge_index", "edge")
     return shapes.select(*keep, polygons).select(*keep, "polygon_index", edges)
 
 
 def with_edge_cells(edges: DataFrame, cells_per_degree: float, margin: float = TIE_DEGREES) -> DataFrame:
     """Repeat each upward ``edge`` for every grid cell that it passes within ``margin`` of."""
-    x1, y1, x2, y2 = geometry.edge_ends("edge")
-    row = F.col("cell_y")
-
-    def x_at(y: Column, end_y: Column, end_x: Column) -> Column:
-        """Where the edge reaches a border of its row, unless it ends before that."""
-        along = geometry.clamp(F.try_divide(y - y1, y2 - y1), F.lit(0.0), F.lit(1.0))
-        ends_in_row = (y1 == y2) | (geometry.grid_cell(end_y, cells_per_degree) == row)
-        return F.when(ends_in_row, end_x).otherwise(x1 + along * (x2 - x1))
-
-    enters = x_at(row / cells_per_degree - margin, y1, x1)
-    leaves = x_at((row + 1) / cells_per_degree + margin, y2, x2)
+    _, y1, _, y2 = geometry.edge_ends("edge")
+    enters, leaves = _stretch_in_row(F.col("edge"), cells_per_degree, margin)
     in_rows = edges.withColumn("cell_y", F.explode(geometry.grid_span(y1, y2, cells_per_degree, margin)))
     return in_rows.withColumn("cell_x", F.explode(geometry.grid_span(enters, leaves, cells_per_degree, margin)))
 
@@ -167,9 +159,25 @@ def _distinct_polygons(shapes: DataFrame, code: str) -> DataFrame:
     return polygons.withColumn("edges", geometry.polygon_edges("rings")).drop("rings")
 
 
+def _stretch_in_row(edge: Column, cells_per_degree: float, margin: float) -> tuple[Column, Column]:
+    """The x at which an upward edge comes within ``margin`` of the grid row ``cell_y``, and at which it leaves."""
+    x1, y1, x2, y2 = geometry.edge_ends(edge)
+    row = F.col("cell_y")
+
+    def x_at(y: Column, end_y: Column, end_x: Column) -> Column:
+        along = geometry.clamp(F.try_divide(y - y1, y2 - y1), F.lit(0.0), F.lit(1.0))
+        ends_in_row = (y1 == y2) | (geometry.grid_cell(end_y, cells_per_degree) == row)
+        return F.when(ends_in_row, end_x).otherwise(x1 + along * (x2 - x1))
+
+    return x_at(row / cells_per_degree - margin, y1, x1), x_at((row + 1) / cells_per_degree + margin, y2, x2)
+
+
 def _cell_parts(polygons: DataFrame, cells_per_degree: int) -> DataFrame:
     """Cut each polygon's edges into grid rows, and each row into the cells that it spans.
 
+    An edge belongs only to the cells that it passes through, so a long one costs its length and not
+    the area of its box. The rows are dealt out anew, so no task makes all cells of a large polygon.
+
     Edges east of a cell matter only in whether a ray crosses an odd number of them. Going up the
     row, that number changes where the outline passes between them and the cell's own edges. So they
     are all replaced by *walls*: upright edges just east of the cell that rise from those heights.
@@ -182,28 +190,41 @@ def _cell_parts(polygons: DataFrame, cells_per_degree: int) -> DataFrame:
     def spanned(first: str, last: str) -> Column:
         return F.explode_outer(F.sequence(F.array_min(f"edges.{first}"), F.array_max(f"edges.{last}")))
 
-    def with_reach(edge: Column) -> Column:
-        x1, y1, x2, y2 = geometry.edge_ends(edge)
-        reach = {"west": F.least(x1, x2), "east": F.greatest(x1, x2), "south": y1, "north": y2}
-        return F.struct(edge.alias("edge"), *[cell(limit).alias(name) for name, limit in reach.items()])
+    def with_rows(edge: Column) -> Column:
+        return F.struct(edge.alias("edge"), cell(edge["y1"]).alias("south"), cell(edge["y2"]).alias("north"))
+
+    def with_columns(edge: Column) -> Column:
+        return let(
+            F.array(*_stretch_in_row(edge["edge"], cells_per_degree, TIE_DEGREES)),
+            lambda ends: F.struct(
+                *[edge[name].alias(name) for name in ("edge", "south", "north")],
+                cell(F.array_min(ends) - TIE_DEGREES).alias("west"),
+                cell(F.array_max(ends) + TIE_DEGREES).alias("east"),
+            ),
+        )
 
-    def eastern_exit(edge: Column) -> Column:
+    def ends_to_the_east(edge: Column) -> Column:
         x1, y1, x2, y2 = geometry.edge_ends(edge["edge"])
-        height = F.when(x1 > x2, y1).otherwise(y2)
-        return F.when((edge["east"] > column) & (cell(height) == row), height)
+        ends = (edge["south"], x1, y1), (edge["north"], x2, y2)
+        return F.array(*[F.when((end_row == row) & (cell(x) > column), y) for end_row, x, y in ends])
 
     def wall(foot: Column) -> Column:
         x = (column + 2) / cells_per_degree
         return geometry.make_edge(x, foot, x, F.lit(_FAR))
 
-    odd_from_below = F.size(F.filter("entries", lambda entry: entry > column)) % 2 == 1
-    feet = F.array_append(F.transform("edges", eastern_exit), F.when(odd_from_below, -_FAR))
-    return (
-        polygons.withColumn("edges", F.transform("edges", with_reach))
+    rows = (
+        polygons.withColumn("edges", F.transform("edges", with_rows))
         .withColumn("cell_y", spanned("south", "north"))
         .withColumn("edges", F.filter("edges", lambda edge: row.between(edge["south"], edge["north"])))
+    )
+    odd_from_below = F.size(F.filter("entries", lambda entry: entry > column)) % 2 == 1
+    feet = F.array_append(F.flatten(F.transform("edges", ends_to_the_east)), F.when(odd_from_below, -_FAR))
+    cells = (
+        on_all_cores(rows, "cell_y")
+        .withColumn("edges", F.transform("edges", with_columns))
         .withColumn("entries", F.filter("edges", lambda edge: edge["south"] < row)["west"])
         .withColumn("cell_x", spanned("west", "east"))
         .withColumn("edges", F.filter("edges", lambda edge: column.between(edge["west"], edge["east"])))
-        .withColumn("edges", F.concat("edges.edge", F.transform(F.array_compact(feet), wall)))
     )
+    deciding = with_computed(cells, "deciding", F.concat("edges.edge", F.transform(F.array_compact(feet), wall)))
+    return deciding.where(column.isNull() | (F.size("deciding") > 0)).withColumn("edges", F.col("deciding"))

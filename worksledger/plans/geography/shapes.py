@@ -10,7 +10,7 @@ from worksledger.functions import geometry, let
 from worksledger.functions.text import contains_any
 from worksledger.operators.frames import with_computed
 from worksledger.operators.overlay import overlap_areas
-from worksledger.operators.repair import valid_polygons
+from worksledger.operators.repair import invalid_shapes, valid_polygons
 from worksledger.operators.simplify import kept_positions
 from worksledger.operators.spatial import BoundaryGrid, distinct_shapes, shape_edges
 from worksledger.plans.silver.places import read_boundaries, town_shapes
@@ -81,21 +81,26 @@ def find_overlaps(shapes: DataFrame, cells_per_degree: int = 8) -> DataFrame:
 
 
 def repair_shapes(shapes: DataFrame) -> DataFrame:
-    """Each shape that has any area, as valid GeoJSON; ``repaired`` tells if its rings had to change."""
-    originals = distinct_shapes(shapes, "source_feature_id", "psgc_code")
-    rebuilt = with_computed(valid_polygons(originals, "source_feature_id"), "valid", F.col("polygons"))
-    polygons = F.col("valid")
+    """Each shape that has any area, as valid GeoJSON; ``repaired`` tells if its rings had to change.
+
+    Only invalid shapes are rebuilt. The others keep their text.
+    """
+    key, polygons = "source_feature_id", F.col("polygons")
+    originals = distinct_shapes(shapes, key, "psgc_code")
+    parsed = with_computed(originals, "polygons", geometry.parse_polygons("geometry_json"))
+    parsed = materialize(parsed.where(F.array_size(polygons) > 0))
+    invalid = materialize(invalid_shapes(parsed, key))
+    broken = parsed.join(invalid, key, "left_semi")
 
     def geojson(kind: str, coordinates: Column) -> Column:
         return F.to_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
 
     valid = F.when(F.size(polygons) == 1, geojson("Polygon", polygons[0])).otherwise(geojson("MultiPolygon", polygons))
-    return originals.join(rebuilt.where(F.size(polygons) > 0), "source_feature_id").select(
-        "source_feature_id",
-        "psgc_code",
-        (polygons != geometry.parse_polygons("geometry_json")).alias("repaired"),
-        F.size(polygons).alias("polygon_count"),
-        valid.alias("geometry_json"),
+    rebuilt = materialize(valid_polygons(broken, key)).where(F.size(polygons) > 0).withColumn("geometry_json", valid)
+    mended = broken.select(key, "psgc_code", polygons.alias("given")).join(rebuilt, key)
+    sound = parsed.join(invalid, key, "left_anti").withColumns({"repaired": F.lit(False), "lost_holes": F.lit(0)})
+    return sound.unionByName(mended.withColumn("repaired", polygons != F.col("given")).drop("given")).select(
+        key, "psgc_code", "repaired", F.size(polygons).alias("polygon_count"), "lost_holes", "geometry_json"
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksledger.catalog import job
+from worksledger.errors import MissingInput
 from worksledger.functions import first_label
 from worksledger.functions.codes import is_valid_code
 from worksledger.functions.text import clean_text, contains_any, is_blank, normalize_name
@@ -91,7 +92,11 @@ def town_shapes(boundaries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def town_grid(boundaries: DataFrame, rules: Rules = DEFAULT_RULES) -> BoundaryGrid:
-    return BoundaryGrid.build(town_shapes(boundaries, rules), "psgc_code", rules.map_cells_per_degree)
+    """The grid that places points in towns. Without any town's shape the maps are wrong, and that is an error."""
+    grid = BoundaryGrid.build(town_shapes(boundaries, rules), "psgc_code", rules.map_cells_per_degree)
+    if not grid.has_shapes:
+        raise MissingInput("no boundary shape is eligible for matching")
+    return grid
 
 
 def places_candidate(register: DataFrame) -> Candidate:
@@ -100,7 +105,7 @@ def places_candidate(register: DataFrame) -> Candidate:
 
 
 def population_candidate(counts: DataFrame, places: DataFrame) -> Candidate:
-    gate = Gate("psgc_code", {"negative_counts": F.col("population") < 0}, counts.count())
+    gate = Gate("psgc_code", {"negative_counts": F.col("population") < 0}, counts.count(), may_be_blank=True)
     return Candidate(layers.POPULATION, conform_population(counts, places), gate)
 
 
@@ -108,7 +113,7 @@ def boundaries_candidate(shapes: DataFrame, overrides: DataFrame, places: DataFr
     return Candidate(
         layers.BOUNDARIES,
         conform_boundaries(shapes, overrides, places),
-        Gate("psgc_code", {"null_geometry": F.isnull("geometry_json")}, shapes.count()),
+        Gate("psgc_code", {"null_geometry": F.isnull("geometry_json")}, shapes.count(), may_be_blank=True),
         inputs={"code overrides": (drop_blank_keys(overrides, "old_psgc_code"), Gate("old_psgc_code"))},
     )
 
