@@ -2,16 +2,21 @@
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from worksledger.operators.joins import join_groups
+from worksledger.operators.joins import join_deliveries, join_groups
 from worksledger.plans.audits.batches import numbered_pages_audit
 from worksledger.plans.audits.pages import page_overlaps, required_fields_audit
 from worksledger.plans.audits.workbooks import publication_workbook_choice
+from worksledger.plans.bronze.all_sources import LOADS
 from worksledger.plans.changes.contracts import contract_change_history
 from worksledger.plans.silver.contracts import read_current_contracts, read_merged
 from worksledger.plans.silver.places import read_boundaries, town_grid
-from worksledger.plans.silver.projects import read_projects
+from worksledger.plans.silver.projects import read_projects, read_projects_candidate
+from worksledger.run import Run
+from worksledger.sources.landing import open_landing
 from worksledger.sources.tables import read_table
 
 
@@ -30,6 +35,34 @@ def test_the_merge_shuffles_each_feed_once(spark, tables, configure):
     assert plan_of(read_merged(spark, tables), configure).count("Exchange") == 2
 
 
+def test_the_project_table_checks_its_ids_without_a_further_pass(spark, tables, configure):
+    candidate = read_projects_candidate(spark, tables, Run())
+    assert not candidate.inputs and plan_of(candidate.rows, configure).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("name", ["bronze_contracts_load", "bronze_components_load", "bronze_boundaries_load"])
+def test_a_load_reads_each_file_once_and_shuffles_none_by_key(spark, tables, configure, monkeypatch, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: stored.append(self._df) or parquet(self, path))
+    rows = LOADS[name](open_landing(spark, tables, ["extract_files"]), Run()).rows
+    plans = [spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted") for df in (*stored, rows)]
+    with_content = [node for plan in plans for node in plan.split("\n\n") if re.search(r"\b(body|file_bytes)#", node)]
+    assert sum("Scan parquet" in node for node in with_content) == 1
+    assert not any("hashpartitioning" in node for node in with_content)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_too_many_deliveries_to_broadcast_are_joined_by_file(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(60).selectExpr("id", "string(id % 12) file_path", "id % 3 batch")
+    deliveries = spark.range(2).selectExpr("id batch", "-id fact")
+    few, many = (join_deliveries(rows, deliveries, "batch", count, how).select("id", "fact") for count in (2, 10**9))
+    plan = plan_of(many, configure)
+    assert "Broadcast" not in plan and "hashpartitioning(coalesce(file_path" in plan
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
 def test_versions_take_one_shuffle_when_no_contract_is_huge(spark, tables, configure):
     assert plan_of(contract_change_history(spark, tables), configure).count("Exchange") == 1
 
@@ -48,7 +81,7 @@ def test_points_are_shuffled_only_if_the_grid_is_too_large_to_broadcast(spark, t
 def test_audits_parse_each_document_once(spark, tables, configure):
     # The flood feed has two kinds of document: its pages and its layer metadata.
     for audit, documents in ((numbered_pages_audit, 1), (required_fields_audit, 3), (page_overlaps, 3)):
-        assert plan_of(audit(spark, tables), configure).count("parseJson") == documents
+        assert plan_of(audit.__wrapped__(spark, tables), configure).count("parseJson") == documents
 
 
 def test_choosing_a_workbook_reads_no_content(spark, tables, configure):

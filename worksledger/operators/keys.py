@@ -60,6 +60,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_key(df, keys, [F.desc(name) for name in order])
 
 
+def require_unique(df: DataFrame, keys: Sequence[str], subject: str) -> DataFrame:
+    """Fail the plan at a row whose ``keys`` repeat, or whose last key is blank.
+
+    On rows that are already grouped by these keys, the check costs no shuffle and no further pass.
+    """
+    sound = (F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0))) == 1) & has_text(keys[-1])
+    refusal = F.concat(F.lit(f"{subject}: blank or repeated key "), F.coalesce(keys[-1], F.lit("null")))
+    return df.withColumn("_sound", sound).where(F.assert_true("_sound", refusal).isNull()).drop("_sound")
+
+
 def collapse_to_first(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], **aggregates: Column
 ) -> DataFrame:

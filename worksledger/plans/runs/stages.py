@@ -15,6 +15,7 @@ from worksledger.plans import layers
 from worksledger.plans.audits.refusals import report_refusals
 from worksledger.plans.bronze.all_sources import LOADS, preparing
 from worksledger.plans.bronze.load import Load
+from worksledger.plans.silver.contracts import expected_contracts
 from worksledger.plans.silver.places import boundaries_candidate, places_candidate, population_candidate
 from worksledger.plans.silver.projects import projects_candidate
 from worksledger.plans.silver.validation import validate_projects
@@ -61,7 +62,7 @@ def stages_between(first: str | None = None, last: str | None = None) -> list[st
     return names[start : stop + 1]
 
 
-@dataclass(frozen=True)
+@dataclass
 class Stages:
     """One run against a warehouse.
 
@@ -74,6 +75,17 @@ class Stages:
     run: Run = field(default_factory=Run)
     rules: Rules = DEFAULT_RULES
     overrides: DataFrame | None = None
+    _contracts_in_feeds: int | None = field(default=None, init=False)
+
+    @classmethod
+    def from_loaded_tables(cls, warehouse: Warehouse, data_dir: str) -> Stages:
+        """A run for which the tables of a data folder stand for Bronze."""
+        spark = warehouse.spark
+        for table in STAGES.values():
+            if table.layer == layers.BRONZE:
+                warehouse.attach(table, read_table(spark, data_dir, table.name))
+        overrides = read_table(spark, data_dir, "code_overrides")
+        return cls(warehouse, open_landing(spark, data_dir, [RELEASE]), overrides=overrides)
 
     def execute(self, first: str | None = None, last: str | None = None) -> dict[str, DataFrame]:
         """Run the stages from ``first`` through ``last``, and return the rows that each wrote.
@@ -81,6 +93,7 @@ class Stages:
         A stage that fails raises, and leaves its own table and all later ones as they were.
         """
         stages, written = stages_between(first, last), {}
+        self._contracts_in_feeds = None
         with preparing([stage for stage in stages if stage in LOADS], self.landing, self.run, self.rules) as loads:
             for stage in stages:
                 logger.info("run %s: %s", self.run.run_id, stage)
@@ -111,11 +124,14 @@ class Stages:
 
     def silver_projects(self) -> DataFrame:
         inputs = self._read(layers.CONTRACT_RECORDS, layers.FLOOD_COMPONENTS, layers.BOUNDARIES, layers.PLACES)
-        return projects_candidate(*inputs, self.run, self.rules).publish(self.warehouse, self.run)
+        candidate = projects_candidate(*inputs, self.run, self.rules)
+        self._contracts_in_feeds = candidate.gate.expected_rows
+        return candidate.publish(self.warehouse, self.run)
 
     def validate_silver(self) -> DataFrame:
-        feeds = self._read(layers.CONTRACT_RECORDS, layers.FLOOD_COMPONENTS)
-        return validate_projects(self.warehouse, self.run, *feeds)
+        if self._contracts_in_feeds is None:
+            self._contracts_in_feeds = expected_contracts(*self._read(layers.CONTRACT_RECORDS, layers.FLOOD_COMPONENTS))
+        return validate_projects(self.warehouse, self.run, self._contracts_in_feeds)
 
     def _publish(self, load: Load) -> DataFrame:
         return load.publish(self.warehouse, self.run, required=load.kind not in PAGE_TABLES)
@@ -157,11 +173,7 @@ def resume_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The data folder's tables stand for Bronze. A call that fails leaves the next one to go on.
     """
-    warehouse, landing = Warehouse(spark), open_landing(spark, data_dir, [RELEASE])
-    for table in STAGES.values():
-        if table.layer == layers.BRONZE:
-            warehouse.attach(table, read_table(spark, data_dir, table.name))
-    overrides = read_table(spark, data_dir, "code_overrides")
+    warehouse = Warehouse(spark)
     tables = [STAGES[stage] for stage in stages_between("silver_places")]
     calls = [("silver_places", "silver_boundaries"), ("silver_projects", None), ("silver_places", None)]
 
@@ -169,7 +181,7 @@ def resume_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     for call_number, (first, last) in enumerate(calls, start=1):
         before = {table: warehouse.version(table) for table in tables}
         try:
-            Stages(warehouse, landing, overrides=overrides).execute(first, last)
+            Stages.from_loaded_tables(warehouse, data_dir).execute(first, last)
         except DataError as error:
             logger.warning("call %d ended early: %s", call_number, error)
         findings += [

@@ -11,6 +11,7 @@ from worksledger.operators import keys
 from worksledger.operators.conform import merge_sources, provenance
 from worksledger.operators.quality import Gate
 from worksledger.rules import DEFAULT_RULES, Rules
+from worksledger.scratch import materialize
 from worksledger.sources.tables import read_table
 
 # What to group by, on rows of ``by_contract``.
@@ -57,13 +58,17 @@ def flood_contracts(components: DataFrame) -> DataFrame:
     return _collapsed(components).drop(keys.KEY_HASH)
 
 
-def merge_feeds(records: DataFrame, components: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def merge_feeds(
+    records: DataFrame, components: DataFrame, rules: Rules = DEFAULT_RULES, verify_ids: bool = False
+) -> DataFrame:
     """Merge current contracts with flood contracts; the flood feed only fills the primary's nulls.
 
     Budget, approved budget and contract cost mean different things and keep their own columns. Each
-    feed is shuffled once, because the join reuses the partitioning that reduced it.
+    feed is shuffled once, because the join reuses the partitioning that reduced it. With
+    ``verify_ids``, the current contracts' ids are checked on their way into the join.
     """
-    merged = merge_sources(_latest(records), _collapsed(components), CONTRACT, SHARED_FIELDS, prefix="flood_")
+    current = keys.require_unique(_latest(records), CONTRACT, "current contracts") if verify_ids else _latest(records)
+    merged = merge_sources(current, _collapsed(components), CONTRACT, SHARED_FIELDS, prefix="flood_")
     return merged.withColumns(
         {
             "category": F.coalesce("category", F.when(F.col("in_secondary"), rules.flood_category)),
@@ -125,6 +130,6 @@ def collapse_components(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def merge_contract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both feeds into one row per contract, and prove that none was lost or doubled."""
-    merged = read_merged(spark, data_dir)
+    merged = materialize(read_merged(spark, data_dir))
     Gate(expected_rows=expected_contracts(*read_feeds(spark, data_dir))).enforce(merged, "merged contracts")
     return merged

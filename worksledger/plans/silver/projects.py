@@ -10,13 +10,7 @@ from worksledger.functions import first_label, flags
 from worksledger.operators.quality import Gate
 from worksledger.plans import layers
 from worksledger.plans.silver.candidate import Candidate
-from worksledger.plans.silver.contracts import (
-    current_contracts,
-    expected_contracts,
-    merge_feeds,
-    read_feeds,
-    read_merged,
-)
+from worksledger.plans.silver.contracts import expected_contracts, merge_feeds, read_feeds, read_merged
 from worksledger.plans.silver.places import (
     MATCHED,
     NOT_IN_REGISTER,
@@ -76,18 +70,17 @@ def projects_candidate(
     rules: Rules = DEFAULT_RULES,
 ) -> Candidate:
     """The project table from the two Bronze feeds and the Silver boundaries and places."""
-    projects = place_projects(merge_feeds(records, components, rules), boundaries, places, rules)
+    projects = place_projects(merge_feeds(records, components, rules, verify_ids=True), boundaries, places, rules)
     return Candidate(
         layers.PROJECTS,
         projects.withColumns({"silver_load_ts": F.lit(run.started_at), "silver_run_id": F.lit(run.run_id)}),
         Gate("contract_id", expected_rows=expected_contracts(records, components)),
-        inputs={"current contracts": (current_contracts(records), Gate("contract_id"))},
     )
 
 
-def publish_projects(spark: SparkSession, data_dir: str, warehouse: Warehouse, run: Run) -> DataFrame:
+def read_projects_candidate(spark: SparkSession, data_dir: str, run: Run) -> Candidate:
     inputs = *read_feeds(spark, data_dir), read_boundaries(spark, data_dir), read_places(spark, data_dir)
-    return projects_candidate(*inputs, run).publish(warehouse, run)
+    return projects_candidate(*inputs, run)
 
 
 def read_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +91,6 @@ def read_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def silver_projects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge both feeds, find each contract's city or municipality, flag doubts, and publish."""
-    projects = publish_projects(spark, data_dir, Warehouse(spark, warehouse_dir), Run())
+    run = Run()
+    projects = read_projects_candidate(spark, data_dir, run).publish(Warehouse(spark, warehouse_dir), run)
     return projects.drop("silver_load_ts", "silver_run_id")

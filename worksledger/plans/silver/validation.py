@@ -14,7 +14,7 @@ from worksledger.operators.quality import FLAG, STOP, Check, row_check
 from worksledger.plans import layers
 from worksledger.plans.silver.contracts import expected_contracts, read_feeds
 from worksledger.plans.silver.places import MATCHED
-from worksledger.plans.silver.projects import publish_projects, review_flags
+from worksledger.plans.silver.projects import read_projects_candidate, review_flags
 from worksledger.run import Run
 from worksledger.sources.tables import read_table
 from worksledger.sources.warehouse import Table, Warehouse
@@ -55,13 +55,13 @@ def log_entries(results: DataFrame, table: Table, run_id: Column, mode: str, che
     )
 
 
-def validate_projects(warehouse: Warehouse, run: Run, records: DataFrame, components: DataFrame) -> DataFrame:
-    """Check the published project table against the feeds, and return the report.
+def validate_projects(warehouse: Warehouse, run: Run, expected_rows: int) -> DataFrame:
+    """Check the published project table, given the number of contracts in the feeds, and return the report.
 
     The results are logged and shown before a failure is raised, so that it leaves its evidence.
     """
     table = layers.PROJECTS.of(run)
-    results = quality.evaluate_checks(warehouse.read(table), project_checks(expected_contracts(records, components)))
+    results = quality.evaluate_checks(warehouse.read(table), project_checks(expected_rows))
     entries = log_entries(results, table, F.lit(run.run_id), run.mode, F.current_timestamp())
     report = quality.sorted_report(warehouse.append(layers.QUALITY_LOG, entries).select(*results.columns))
     _show(report, table)
@@ -87,9 +87,11 @@ def _show(report: DataFrame, table: Table) -> None:
 def validate_silver(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the eight checks on the project table, building it if need be; log them; stop on a FAIL."""
     warehouse, run = Warehouse(spark, warehouse_dir), Run()
-    if not warehouse.exists(layers.PROJECTS):
-        publish_projects(spark, data_dir, warehouse, run)
-    return validate_projects(warehouse, run, *read_feeds(spark, data_dir))
+    if warehouse.exists(layers.PROJECTS):
+        return validate_projects(warehouse, run, expected_contracts(*read_feeds(spark, data_dir)))
+    candidate = read_projects_candidate(spark, data_dir, run)
+    candidate.publish(warehouse, run)
+    return validate_projects(warehouse, run, candidate.gate.expected_rows)
 
 
 @job
