@@ -1,10 +1,13 @@
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from worksledger.errors import ChecksFailed
 from worksledger.operators import quality
+from worksledger.operators.keys import require_unique
+from worksledger.operators.profile import profile_columns
 from worksledger.plans import layers
-from worksledger.plans.silver.contracts import read_feeds, read_merged
+from worksledger.plans.silver.contracts import expected_contracts, read_feeds, read_merged
 from worksledger.plans.silver.places import read_boundaries, read_places
 from worksledger.plans.silver.projects import place_projects
 from worksledger.plans.silver.validation import check_history_append, validate_projects
@@ -55,7 +58,7 @@ def test_a_broken_project_table_is_logged_before_the_run_stops(spark, tables, wa
 
     warehouse.append(layers.PROJECTS, left_the_register.limit(3))
     with pytest.raises(ChecksFailed, match="bronze_to_silver_reconciliation, unique"):
-        validate_projects(warehouse, Run(), *read_feeds(spark, tables))
+        validate_projects(warehouse, Run(), expected_contracts(*read_feeds(spark, tables)))
     logged = results(warehouse.read(layers.QUALITY_LOG))
     assert len(logged) == 8 and logged["unique"][0] == logged["bronze_to_silver_reconciliation"][0] == 3
 
@@ -63,3 +66,19 @@ def test_a_broken_project_table_is_logged_before_the_run_stops(spark, tables, wa
 def test_a_second_backfill_adds_nothing(spark, tables, warehouse):
     first, second = (check_history_append(spark, tables, warehouse.root).count() for _ in range(2))
     assert first == second
+
+
+@pytest.mark.parametrize("keys", [["a", "b", "a"], ["a", " "], [None]])
+def test_a_plan_can_refuse_repeated_and_blank_keys(spark, keys):
+    rows = spark.createDataFrame([(key,) for key in keys], "key string")
+    with pytest.raises(SparkRuntimeException, match="things: blank or repeated key"):
+        require_unique(rows, ["key"], "things").count()
+
+
+def test_a_profile_counts_values_as_a_reader_compares_them(spark, configure):
+    configure({"spark.sql.session.timeZone": "Europe/Berlin"})
+    # The two times are an hour apart, and read the same on a clock that was put back between them.
+    rows = [(0.0, "", 1761438600), (-0.0, None, 1761442200), (float("nan"), " ", None), (float("nan"), "", None)]
+    table = spark.createDataFrame(rows, "x double, text string, at long").withColumn("at", F.timestamp_seconds("at"))
+    assert sorted(profile_columns(table).collect()) == [("at", 3, 4, 2, 2), ("text", 2, 4, 1, 2), ("x", 1, 4, 0, 2)]
+    assert profile_columns(table.select("x").limit(0)).collect() == [("x", 1, 0, 0, 0)]

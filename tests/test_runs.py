@@ -12,17 +12,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import Deliveries, Downloads, first_true
-from tests.compare import assert_same_rows, rows_of, statement_rows, table_rows
+from tests.compare import assert_same_rows, manifests, rows_of, statement_rows, table_rows
 from tests.samples import NOON, census
 from worksledger.cli import main
-from worksledger.errors import MissingInput, RefusedDelivery
+from worksledger.errors import MissingInput, RefusedDelivery, WriteFailed
 from worksledger.plans import layers
 from worksledger.plans.bronze.load import LINEAGE
+from worksledger.plans.bronze.provenance import trace_contracts
 from worksledger.plans.changes.contracts import contract_upsert
 from worksledger.plans.changes.releases import boundary_release_impact, place_release_changes
+from worksledger.plans.runs.outside_readers import silver_catalog
 from worksledger.plans.runs.stages import STAGES, Stages, full_run, resume_from_stage, sample_run, stages_between
 from worksledger.run import Run
 from worksledger.sources.landing import RELEASE, open_landing, restore_files
+from worksledger.sources.tables import SCHEMAS
 from worksledger.sources.warehouse import Warehouse
 
 
@@ -67,7 +70,7 @@ def finished(spark, loose_files, tmp_path_factory):
 
 @pytest.fixture
 def stocked(spark, finished, tmp_path):
-    return Warehouse(spark, shutil.copytree(finished[0], tmp_path / "stocked"))
+    return Warehouse(spark, shutil.copytree(finished[0], tmp_path / "stocked", symlinks=True))
 
 
 def versions(warehouse):
@@ -78,11 +81,6 @@ def test_a_full_run_publishes_the_projects(finished, by_hand):
     assert_same_rows(finished[1], statement_rows(by_hand, "silver_projects"))
 
 
-def manifests(root, kind):
-    files = (root / "manifests" / kind).glob("*/*.json")
-    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
-
-
 def test_one_run_id_ties_the_tables_to_the_log(stocked):
     [run_id] = {row.run_id for row in stocked.read(layers.QUALITY_LOG).collect()}
     assert stocked.read(layers.PROJECTS).first().silver_run_id == run_id
@@ -99,13 +97,13 @@ def test_each_download_has_a_manifest_or_a_logged_refusal(finished, stocked, tab
     assert {row.delivery for row in refusals.collect()} == tried - loaded
     assert sorted(manifest["run_id"] for manifest in manifests(finished[0], "flood")) == sorted(loaded)
     for manifest in manifests(finished[0], "flood"):
-        assert [page["page_number"] for page in manifest["pages"]] == list(range(1, len(manifest["pages"]) + 1))
+        assert [page["page_number"] for page in manifest["entries"]] == list(range(1, manifest["page_count"] + 1))
         assert manifest["field_hash"] and manifest["records_received"] == manifest["source_total"]
 
 
 def test_a_folder_of_maps_has_one_manifest(finished, stocked):
     [maps] = manifests(finished[0], "boundaries")
-    assert len(maps["files"]) == maps["file_count"]
+    assert len(maps["entries"]) == maps["file_count"]
     assert maps["records_received"] == stocked.read(layers.BOUNDARY_SHAPES).count()
 
 
@@ -148,8 +146,56 @@ def test_a_failed_stage_changes_no_table(spark, stocked, tmp_path, stage, path,
     assert set(versions(stocked).values()) == {1}
 
 
-def test_a_restart_and_a_rerun_change_no_counts(spark, test_data):
-    data_dir = test_data / "sf0.001"
+def test_a_table_does_not_go_live_without_its_manifests(spark, stocked, loose_files, tmp_path):
+    blocked = tmp_path / "stocked/manifests/contracts"
+    blocked.rename(blocked.with_name("elsewhere"))
+    blocked.touch()
+    with pytest.raises(WriteFailed, match="manifests"):
+        Stages(stocked, open_landing(spark, loose_files, [RELEASE])).execute(last="bronze_components_load")
+    assert set(versions(stocked).values()) == {1}
+    assert list(stocked.inventory(layers.CONTRACT_RECORDS).values()) == ["LIVE"]
+
+
+def test_a_row_that_no_manifest_lists_cannot_be_traced(stocked):
+    stocked.append(layers.FLOOD_COMPONENTS, stocked.read(layers.FLOOD_COMPONENTS).replace(1, 99_999, "page_number"))
+    with pytest.raises(MissingInput, match="lists its page 99999"):
+        trace_contracts(stocked)
+
+
+def test_a_feed_with_only_refused_downloads_keeps_its_table_and_the_run_goes_on(spark, stocked, tmp_path):
+    download = tmp_path / "landing/contracts/cut off"
+    download.mkdir(parents=True)
+    (download / "batch.json").write_text(json.dumps({"run_mode": "full", "page_size": 2, "started_at": str(NOON)}))
+    (download / "page_1.json").write_text("{")
+    written = Stages(stocked, open_landing(spark, tmp_path / "landing")).execute(last="bronze_components_load")
+    assert len(written) == 2 and not any(rows.isEmpty() for rows in written.values())
+    assert set(versions(stocked).values()) == {1}
+    assert stocked.read(layers.REFUSALS).where("delivery = 'cut off'").count() == 1
+
+
+def with_added_codes(source, target, added):
+    """A copy of a data folder in which the named tables have further rows under the given codes."""
+    for name in SCHEMAS:
+        table = pq.read_table(source / f"{name}.parquet")
+        rows = [table.slice(0, 1).to_pylist()[0] | {"psgc_code": code} for code in added.get(name, ())]
+        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), target / f"{name}.parquet")
+    return target
+
+
+@pytest.mark.parametrize(("added", "published"), [({}, 4), ({"population_counts": ["", ""]}, 1)])
+def test_the_catalog_profiles_what_the_gates_let_through(spark, test_data, tmp_path, added, published):
+    data_dir, expected = with_added_codes(test_data / "sf0.001", tmp_path, added), []
+    for name in ["places", "population", "boundaries", "projects"][:published]:
+        rows = statement_rows(data_dir, f"silver_{name}")
+        for position, column in enumerate(rows[0], start=1):
+            values = [row[column] for row in rows if row[column] is not None]
+            distinct = len({value if value == value else "NaN" for value in values})
+            expected.append((name, column, position, len(rows), len(rows) - len(values), distinct))
+    assert sorted(silver_catalog(spark, str(data_dir)).collect()) == sorted(expected)
+
+
+def test_a_restart_and_a_rerun_change_no_counts_even_with_blank_codes(spark, test_data, tmp_path):
+    data_dir = with_added_codes(test_data / "sf0.001", tmp_path, {"population_counts": [""], "boundary_shapes": [" "]})
     silver = "places", "population", "boundaries", "projects"
     counts = {name: len(statement_rows(data_dir, f"silver_{name}")) for name in silver}
     expected = {(1, name, rows, True) for name, rows in counts.items() if name != "projects"}

@@ -1,11 +1,14 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from worksledger.cli import main
 from worksledger.errors import GateFailed, MissingInput, WriteFailed
 from worksledger.operators.quality import Gate
 from worksledger.plans.runs.attempts import attempt_publications
+from worksledger.plans.runs.retention import reclaim_snapshots
 from worksledger.scratch import materialize
 from worksledger.sources.warehouse import Table, Warehouse
 
@@ -40,6 +43,8 @@ def test_a_failed_write_keeps_the_previous_snapshot(spark, warehouse):
     [
         (["a", "a"], Gate("id"), "surplus_rows = 1"),
         (["a", " ", None], Gate("id"), "blank_keys = 2"),
+        (["", None], Gate("id", may_be_blank=True), "null_keys = 1$"),
+        (["", "", " "], Gate("id", may_be_blank=True), "things: surplus_rows = 1$"),
         (["a"], Gate(expected_rows=2), "1 rows where 2 are expected"),
         (["a", "long"], Gate(invalid={"too_long": "length(id) > 1"}), "too_long = 1"),
     ],
@@ -58,7 +63,8 @@ def test_what_an_earlier_run_published_is_superseded_but_not_removed(spark, ware
     next_run = Warehouse(spark, warehouse.root)
     next_run.publish(THINGS, spark.range(1))
     assert ids(Warehouse(spark, warehouse.root)) == [0]
-    assert next_run.superseded(THINGS) == earlier
+    assert list(next_run.inventory(THINGS).values()) == ["SUPERSEDED", "LIVE"]
+    assert next_run.reclaim(THINGS) == []
     assert folders_on_disk(warehouse) == earlier + next_run.folders(THINGS)
 
 
@@ -71,6 +77,41 @@ def test_the_leftovers_of_a_killed_run_are_invisible(spark, warehouse):
     assert ids(warehouse) == [0]
 
 
+def test_other_tools_always_find_the_live_snapshot_under_fixed_paths(spark, warehouse, tmp_path):
+    def seen_from_outside():
+        listed = (tmp_path / "warehouse/catalog/layer/things/manifest").read_text().splitlines()
+        by_manifest = pq.read_table([file.removeprefix("file:") for file in listed])
+        assert by_manifest.sort_by("id") == pq.read_table(tmp_path / "warehouse/current/layer/things").sort_by("id")
+        return sorted(by_manifest["id"].to_pylist())
+
+    warehouse.publish(THINGS, spark.range(2))
+    warehouse.stage(THINGS, spark.range(9))
+    with pytest.raises(GateFailed):
+        warehouse.publish(THINGS, spark.range(5), Gate(expected_rows=1))
+    assert seen_from_outside() == [0, 1]
+    Warehouse(spark, warehouse.root).publish(THINGS, spark.range(7, 8))
+    assert seen_from_outside() == [7]
+
+
+def test_snapshots_are_listed_from_storage_and_only_own_ones_reclaimed(spark, tmp_path, capsys):
+    def contracts(count):
+        return spark.range(count).selectExpr("id", "cast(id as decimal(18,2)) reported_budget")
+
+    Warehouse(spark, str(tmp_path)).publish(THINGS, contracts(5))
+    (tmp_path / "layer/things/00000002-snapshot-dead/_temporary").mkdir(parents=True)
+    warehouse = Warehouse(spark, str(tmp_path), keep_replaced=True)
+    warehouse.publish(THINGS, contracts(4))
+    warehouse.publish(THINGS, contracts(3))
+    warehouse.stage(THINGS, contracts(2))
+    states = ["SUPERSEDED", "ABANDONED", "SUPERSEDED", "LIVE", "ABANDONED"]
+    assert main(["snapshots", "layer/things", "--warehouse", str(tmp_path)]) == 0
+    assert capsys.readouterr().out.splitlines() == list(map("\t".join, zip(states, folders_on_disk(warehouse))))
+
+    expected = zip(range(1, 6), states, [5, 0, 4, 3, 2], [10, 0, 6, 3, 1], [5, 0, 0, 3, 0])
+    assert reclaim_snapshots(warehouse, THINGS).collect() == list(expected)
+    assert ids(warehouse) == [0, 1, 2] and warehouse.reclaim(THINGS) == [] and len(folders_on_disk(warehouse)) == 3
+
+
 def test_appends_add_up_and_a_named_one_happens_once(spark, warehouse):
     rows = spark.range(2).withColumn("note", F.lit("x"))
     warehouse.append(THINGS, rows)
