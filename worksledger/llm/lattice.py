@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import batched, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from worksledger.llm.vocabulary import Vocabulary
+from worksledger.llm.words import list_column
+
+UNITS_AT_ONCE = 8192
 
 Span = tuple[int, int]
 
 
-def trace(vocabulary: Vocabulary, texts: Sequence[str]) -> pa.ListArray:
+def trace(vocabulary: Vocabulary, texts: Iterable[str]) -> pa.ListArray:
     """The ids on the heaviest path through each normalized text.
 
     Every path passes through the ends of all units, so equal units are traced once, side by side.
     """
-    units = [pa.array(vocabulary.unit.findall(text), pa.string()) for text in texts]
-    coded = pa.chunked_array(units, pa.string()).combine_chunks().dictionary_encode()
-    traced = _backtrace(vocabulary, coded.dictionary.to_pylist()).take(coded.indices)
-    return pa.ListArray.from_arrays(traced.offsets.take(np.cumsum([0, *map(len, units)])), traced.values)
+    numbers = defaultdict(count().__next__)
+    numbered = [np.fromiter(map(numbers.__getitem__, vocabulary.unit.findall(text)), np.int32) for text in texts]
+    paths = [_backtrace(vocabulary, units) for units in batched(numbers, UNITS_AT_ONCE)]
+    layout = list_column(numbered, np.int32)
+    traced = pa.chunked_array(paths, layout.type).combine_chunks().take(layout.values)
+    return pa.ListArray.from_arrays(traced.offsets.take(layout.offsets), traced.values)
 
 
 def states_at(vocabulary: Vocabulary, text: str, cut: int) -> list[Span]:
@@ -101,7 +107,7 @@ def _forward(
     return firsts, weights, lasts
 
 
-def _backtrace(vocabulary: Vocabulary, units: list[str]) -> pa.ListArray:
+def _backtrace(vocabulary: Vocabulary, units: Sequence[str]) -> pa.ListArray:
     text, lengths = "".join(units), np.array([len(unit) for unit in units], np.intp)
     firsts, _, lasts = _forward(vocabulary, text, np.cumsum(lengths) - lengths, lengths, vocabulary.nothing)
     on_path = np.zeros(len(lasts), bool)

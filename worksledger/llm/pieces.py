@@ -20,7 +20,6 @@ from worksledger.scratch import materialize
 CHUNK_CHARS = 32_768
 CHUNK_KEY = [*DOCUMENT_KEY, "chunk"]
 TRACE_BYTES = 2 * 1024 * 1024
-DECODE_ROWS = 64
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -41,7 +40,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, TRACE_BYTES):
             texts = portion["text"]
-            ids = lattice.trace(vocabulary, [vocabulary.normalize(text or "") for text in texts_of(texts)])
+            ids = lattice.trace(vocabulary, (vocabulary.normalize(text or "") for text in texts_of(texts)))
             lossless = pc.equal(vocabulary.decode(ids), texts).fill_null(True)
             ids = pc.if_else(texts.is_valid(), ids, None)
             yield pa.record_batch({"doc_id": portion["doc_id"], "token_ids": ids, "lossless": lossless})
@@ -68,8 +67,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        texts = [vocabulary.decode(ids.slice(start, DECODE_ROWS)) for start in range(0, len(ids), DECODE_ROWS)]
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
+        return vocabulary.decode(ids)
 
     return encoded.withColumn("text", decode("token_ids"))
 
@@ -131,7 +129,7 @@ def _settle_cuts(chunks: DataFrame) -> DataFrame:
 def _trace(settled: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, TRACE_BYTES):
-            ids = lattice.trace(vocabulary, portion["text"].to_pylist())
+            ids = lattice.trace(vocabulary, texts_of(portion["text"]))
             yield portion.drop_columns("text").append_column("token_ids", ids)
 
     stretch = F.substring("passage", F.col("start") + 1, F.col("end") - F.col("start"))

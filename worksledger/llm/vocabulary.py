@@ -23,6 +23,7 @@ UNKNOWN_PENALTY = 10.0
 KEEP_SPACES_AS_THEY_ARE = bytes.fromhex("1a04 1800 2000")
 # A prime number of slots for the pairs of pieces that a task has already tried.
 PAIR_SLOTS = 2_097_143
+DECODE_ROWS = 64
 
 
 class Vocabulary:
@@ -94,6 +95,10 @@ class Vocabulary:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. A null list gives null, and so does one with a null or unknown id."""
+        texts = [self._spell(ids.slice(start, DECODE_ROWS)) for start in range(0, len(ids), DECODE_ROWS)]
+        return pa.chunked_array(texts, pa.string()).combine_chunks()
+
+    def _spell(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten()
         known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, self.nothing)), flat, None)
         offsets = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
@@ -118,7 +123,7 @@ class Vocabulary:
     @cached_property
     def _tried(self) -> np.ndarray:
         """Twice the number of the pair that last had each slot, plus one if its pieces stay apart."""
-        return np.full(PAIR_SLOTS, -1)
+        return np.full(PAIR_SLOTS, -1, np.min_scalar_type(-2 * len(self._texts) ** 2))
 
 
 def _read_pieces(model: SentencePieceProcessor) -> tuple[dict[str, int], np.ndarray, pa.Array]:

@@ -70,12 +70,17 @@ def texts_of(column: pa.Array) -> Iterator[str | None]:
 
 
 def portions(batches: Iterator[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches, between rows, into about ``limit`` bytes of ``text`` each, to bound a task's memory."""
+    """Cut batches, between rows, into about ``limit`` bytes of ``text`` each, to bound a task's memory.
+
+    Workers are reused, so what the allocators hold in reserve is handed back at the end.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         _, starts, counts = np.unique(np.cumsum(sizes) // limit, return_index=True, return_counts=True)
         for start, count in zip(starts, counts):
             yield batch.slice(start, count)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def list_column(arrays: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
