@@ -26,9 +26,13 @@ SPAN = max(WIDTHS)
 # Row 0 of the embeddings stays zero, and pads a text at both ends.
 PADDING = 0
 SLAB_WORDS = 16_384
+# The slope of a response below zero. It lets weak evidence still rank texts.
+LEAK = 0.1
+# Rows 0 and 1 of the evidence leave out one training text of that label. This row is for all other texts.
+UNSEEN = 2
 
 EPOCHS = 3
-LEAST_STEPS = 200
+LEAST_STEPS = 500
 BATCH_TEXTS = 32
 ADAM_RATE = 0.02
 EMBEDDING_RATE = 0.1
@@ -69,7 +73,7 @@ class TextCnn:
         chance = np.random.default_rng(seed)
         reach = np.arange(SPAN * 2 * CHANNELS) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None] * 2 * CHANNELS
         model = cls(
-            np.zeros(BUCKETS, np.float32),
+            np.zeros((3, BUCKETS), np.float32),
             np.zeros((BUCKETS, LEARNED_CHANNELS), np.float32),
             (chance.normal(0, 0.1, reach.shape) * reach).astype(np.float32),
             np.zeros(len(reach), np.float32),
@@ -82,8 +86,7 @@ class TextCnn:
         counts = np.zeros((2, BUCKETS), np.float32)
         for ids, label in zip(texts, labels):
             counts[label, distinct(ids.ravel())[1:]] += 1
-        without_own = [_evidence(counts, less) for less in np.eye(2, dtype=np.float32)]
-        model.evidence = _evidence(counts, np.zeros(2, np.float32))
+        model.evidence = np.stack([_evidence(counts, less) for less in np.eye(3, 2, dtype=np.float32)])
         model.embeddings[1:] = chance.normal(0, 0.01, (BUCKETS - 1, LEARNED_CHANNELS))
         for index, row in enumerate(model.filters):
             row[index % FIXED_CHANNELS : 2 * CHANNELS : CHANNELS] += 1
@@ -94,7 +97,7 @@ class TextCnn:
         steps = max(LEAST_STEPS, EPOCHS * len(texts) // BATCH_TEXTS)
         for step in range(1, steps + 1):
             drawn = chance.integers(len(texts), size=BATCH_TEXTS)
-            winners, windows = zip(*(model.pool(texts[at], without_own[labels[at]]) for at in drawn))
+            winners, windows = zip(*(model.pool(texts[at], labels[at]) for at in drawn))
             by_filters, *by_others, by_windows = model.gradients(np.stack(windows), labels[drawn])
             pace = 1 - (step - 1) / steps
             for parameter, gradient, moment in zip(dense, [by_filters * reach, *by_others], moments):
@@ -105,12 +108,13 @@ class TextCnn:
             model.embeddings[PADDING] = 0
         return model
 
-    def score(self, ids: np.ndarray) -> float:
-        """The chance, from 0 to 1, that a text has label 1."""
-        return float(self.predict(self.pool(ids, self.evidence)[1]))
+    def score(self, ids: np.ndarray, trained_as: int = UNSEEN) -> float:
+        """The chance, from 0 to 1, that a text has label 1. One that was trained on gets a fair score by saying so."""
+        return float(self.predict(self.pool(ids, trained_as)[1]))
 
-    def pool(self, ids: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def pool(self, ids: np.ndarray, trained_as: int) -> tuple[np.ndarray, np.ndarray]:
         """For each filter, the ids and the embeddings of the words at which it responds most."""
+        evidence = self.evidence[trained_as]
         best, places = np.full(len(self.filters), -np.inf), np.zeros(len(self.filters), np.intp)
         taps = np.hsplit(self.filters, SPAN)
         for start in range(0, len(ids) - SPAN + 1, SLAB_WORDS):
@@ -131,12 +135,13 @@ class TextCnn:
         """Those of the mean log loss by the filters, the biases, the weights, the intercept and the windows."""
         features = self._features(windows)
         errors = (self.predict(windows) - labels) / len(labels)
-        by_features = errors[:, None] * self.weights * (features > 0)
+        by_features = errors[:, None] * self.weights * np.where(features > 0, 1, LEAK)
         by_filters = np.einsum("tf,tfc->fc", by_features, windows)
         return [by_filters, by_features.sum(0), errors @ features, errors.sum(), by_features[..., None] * self.filters]
 
     def _features(self, windows: np.ndarray) -> np.ndarray:
-        return np.maximum((windows * self.filters).sum(-1) + self.biases, 0)
+        responses = (windows * self.filters).sum(-1) + self.biases
+        return np.maximum(responses, LEAK * responses)
 
     def _embed(self, ids: np.ndarray, evidence: np.ndarray) -> np.ndarray:
         flat = ids.ravel()

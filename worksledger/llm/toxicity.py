@@ -11,15 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worksledger.llm.corpus import DOCUMENT_KEY, keyed, lookup_table
-from worksledger.llm.text_cnn import TextCnn, word_ids
+from worksledger.llm.text_cnn import UNSEEN, TextCnn, word_ids
 from worksledger.llm.words import arrays_of, bare_words, list_column, portions, scramble, shingles, texts_of
 from worksledger.operators.joins import join_groups
 from worksledger.scratch import materialize
 
 SAMPLE_ROWS = 10_000
 SAMPLE_WORDS = 4_000_000
-# One family of texts in so many is never fitted on, so that even a small table has some to calibrate on.
-RESERVED_ONE_IN = 8
 SCORE_STEPS = 100
 DEFAULT_THRESHOLD = 0.5
 LEAST_PER_LABEL = 20
@@ -40,8 +38,9 @@ class ToxicityFilter:
         """Learn from the documents, with their ``lang``, whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
         The classifier is fitted on a sample, drawn by lot, of at most ``sample_rows`` texts and
-        ``sample_words`` words, half of them for each label. It takes whole texts, and one of each family
-        of near copies. The thresholds are then calibrated on all labelled documents of other families.
+        ``sample_words`` words, half of them for each label. It takes whole texts, one of each family of
+        near copies, and none that would use up a tenth of its label's words. The thresholds are then
+        calibrated on all labelled documents, those of the sample without the evidence that they gave.
 
         Other labels and null ids are ignored, and an id with both labels counts as toxic. Without
         labels of both kinds, nothing can be learned, and the filter rejects nothing.
@@ -51,11 +50,12 @@ class ToxicityFilter:
         labelled = keyed(docs, "lang").join(known, "doc_id")
         census = materialize(labelled.select(*DOCUMENT_KEY, "toxic", F.inline(F.array(_describe("text")))))
         sample = materialize(_draw_sample(census, sample_rows // 2, sample_words // 2))
-        model = _train(labelled.join(lookup_table(sample.select(*DOCUMENT_KEY, "family")), DOCUMENT_KEY))
+        model = _train(labelled.join(lookup_table(sample.drop("toxic")), DOCUMENT_KEY))
 
-        fitted = census.join(lookup_table(sample.select("family")), "family", "left_semi").select(*DOCUMENT_KEY)
-        unseen = labelled.join(lookup_table(fitted.distinct()), DOCUMENT_KEY, "left_anti")
-        thresholds, common = calibrate(unseen.select("lang", "toxic", score(model, "text").alias("score")))
+        fitted = join_groups(census, sample.select("toxic", "family"), ["toxic", "family"], "left_semi")
+        fitted = lookup_table(fitted.select(*DOCUMENT_KEY, F.col("toxic").alias("trained_as")).distinct())
+        fair_score = score(model, "text", F.coalesce("trained_as", F.lit(UNSEEN)))
+        thresholds, common = calibrate(labelled.join(fitted, DOCUMENT_KEY, "left").withColumn("score", fair_score))
         return cls(model, thresholds, common if model.weights.any() else float("inf"))
 
     def judge(self, docs: DataFrame) -> DataFrame:
@@ -73,16 +73,16 @@ class ToxicityFilter:
     def _judged(self, docs: DataFrame) -> DataFrame:
         rows = join_groups(docs.select(F.struct("*").alias("row"), "lang"), self.thresholds, ["lang"], "left")
         threshold = F.coalesce("threshold", F.lit(self.common_threshold))
-        scored = rows.select("row", score(self.model, "row.text").alias("score"), threshold.alias("threshold"))
+        scored = rows.withColumns({"score": score(self.model, "row.text", F.lit(UNSEEN)), "threshold": threshold})
         return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
-def score(model: TextCnn, text: str) -> Column:
+def score(model: TextCnn, text: str, trained_as: Column) -> Column:
     @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(word_ids(each)) for each in texts_of(texts)], pa.float64())
+    def toxicity(texts: pa.Array, roles: pa.Array) -> pa.Array:
+        return pa.array(map(model.score, map(word_ids, texts_of(texts)), roles.to_pylist()), pa.float64())
 
-    return toxicity(text)
+    return toxicity(text, trained_as)
 
 
 def calibrate(scored: DataFrame) -> tuple[DataFrame, float]:
@@ -125,13 +125,13 @@ def _describe(text: str) -> Column:
 
 
 def _draw_sample(census: DataFrame, rows_per_label: int, words_per_label: int) -> DataFrame:
-    """Of each label, one document from each of the first families. No text may take over a tenth of the words."""
+    """Of each label, one document from each of the first families, in the order of their hashes."""
     member = F.min(F.struct(*DOCUMENT_KEY, "n_words")).alias("member")
     families = census.where(10 * F.col("n_words") <= words_per_label).groupBy("toxic", "family").agg(member)
     toxic, clean = (families.where(F.col("toxic") == label).orderBy("family").limit(rows_per_label) for label in (1, 0))
     words_so_far = F.sum("member.n_words").over(Window.partitionBy("toxic").orderBy("family"))
     drawn = toxic.unionByName(clean).withColumn("words_so_far", words_so_far)
-    return drawn.where(F.col("words_so_far") <= words_per_label).select("member.*", "family")
+    return drawn.where(F.col("words_so_far") <= words_per_label).select("member.*", "toxic", "family")
 
 
 def _train(sample: DataFrame) -> TextCnn:
