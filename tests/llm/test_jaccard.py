@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, stated_rows
-from worksledger.llm import voronoi
+from worksledger.llm import jaccard, voronoi
 from worksledger.llm.jaccard import drop_near_duplicates, jaccard_join
 from worksledger.llm.neighbourhoods import LEVELS, Similarity, find_neighbourhoods, signatures, spare_signatures
 from worksledger.llm.queries import near_duplicate_groups
+from worksledger.llm.regions import CLIQUE, bounded_regions
 
 
 def by_all_pairs(rows, similarity):
@@ -53,7 +54,19 @@ def tangled_corpus():
 def test_the_join_agrees_with_comparing_all_pairs(spark, similarity, region_load):
     rows = tangled_corpus()
     found = jaccard_join(documents(spark, rows), similarity, region_load)
-    assert bag(found.drop("text_key")) == Counter(by_all_pairs(rows, similarity))
+    assert bag(found.drop("text_key", "leads")) == Counter(by_all_pairs(rows, similarity))
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    chance, regions = random.Random(5), []
+    page = prose(chance, 300)
+    texts = [[*page, f"visitor{n}"] for n in range(150)] + [edited(chance, page, edits) for edits in range(3, 9)]
+    rows = list(enumerate(map(" ".join, texts + texts[:9])))
+    monkeypatch.setattr(jaccard, "bounded_regions", lambda *all_: regions.append(bounded_regions(*all_)) or regions[0])
+    found = jaccard_join(documents(spark, rows), Similarity(3, 90), region_load=30_000)
+    assert bag(found.drop("text_key", "leads")) == Counter(by_all_pairs(rows, Similarity(3, 90)))
+    sides = Counter(row.side for row in regions[0].collect())
+    assert sides[CLIQUE] >= 150 and sides[voronoi.BOTH] < 50
 
 
 def test_the_groups_of_the_corpus_agree_with_their_statement(spark, corpus):

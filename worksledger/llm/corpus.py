@@ -20,6 +20,11 @@ def keyed(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", *more)
 
 
+def seniority() -> Column:
+    """On keyed rows: the order in which documents count as the original, by id with null ids last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY)
+
+
 def same_document(docs: DataFrame, findings: DataFrame) -> Column:
     """The condition that joins documents, as they came, to a stored table with their keys."""
     return docs["doc_id"].eqNullSafe(findings["doc_id"]) & (F.xxhash64(docs["text"]) == findings["text_key"])

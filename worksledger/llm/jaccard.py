@@ -6,15 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.llm import voronoi
-from worksledger.llm.corpus import DOCUMENT_KEY, keyed, lookup_table, same_document
+from worksledger.llm.corpus import DOCUMENT_KEY, keyed, lookup_table, same_document, seniority
 from worksledger.llm.neighbourhoods import Similarity, find_neighbourhoods, identify
+from worksledger.llm.regions import CLIQUE, REGION, bounded_regions
 from worksledger.llm.words import arrays_of, list_column, portions, texts_of
-from worksledger.operators.frames import union_all
 from worksledger.operators.graph import connected_components, merge_roots
 from worksledger.operators.joins import join_groups
 from worksledger.scratch import materialize
@@ -22,17 +21,16 @@ from worksledger.scratch import materialize
 # A region's load is the number of its shingles, plus a charge for each set that bounds their number.
 REGION_LOAD = 2_000_000
 SET_LOAD = 512
-REGION = ["anchor", "path"]
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), region_load: int = REGION_LOAD) -> DataFrame:
-    """Per row: the document's key, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per row: the document's key, ``n_shingles``, ``component_id``, ``n_links`` and whether it ``leads`` its group.
 
     Words lie between ASCII white space, with A to Z lower-cased. A text with fewer words than a
-    shingle has one shingle; one without words, or null, has none and links with nothing.
-    ``component_id`` is the smallest ``doc_id`` that links lead to, the document's own included and
-    null ids aside. ``n_links`` counts the other rows that it links with; repeated rows link with
-    each other like any copies.
+    shingle has one shingle; one without words, or null, has none and links with nothing. Of the
+    documents that links lead to, the one with the smallest ``doc_id`` leads and gives its id to the
+    component; null ids come last. ``n_links`` counts the other rows that a row links with, and
+    repeated rows link with each other like any copies.
 
     Equal sets are joined once, however many copies they have. Each neighbourhood is a region of the
     metric space, which pivots split into Voronoi cells and the windows between them: across the
@@ -40,43 +38,37 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), region_
     written out as pairs, only counted and merged. The result is exact, barring hash collisions.
     """
     profiles = materialize(_profiles(docs, similarity))
-    example = F.min(F.struct(*DOCUMENT_KEY)).alias("example")
     classes = materialize(
         profiles.where("n_shingles > 0")
         .groupBy("set_key", "handle")
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), example)
+        .agg(F.count("*").alias("copies"), F.min(seniority()).alias("eldest"))
     )
     crowded = classes.join(find_neighbourhoods(docs, similarity), "handle")
-    sets = materialize(_with_sets(docs, crowded.select("example.*", "set_key", "copies", "anchors"), similarity))
+    sets = materialize(_with_sets(docs, crowded.select("eldest.*", "set_key", "copies", "anchors"), similarity))
 
-    regions = _bounded_regions(sets, similarity.percent, region_load)
-    joined = materialize(_join_regions(regions.join(sets, "set_key"), similarity.percent))
+    members = bounded_regions(sets, similarity.percent, region_load).select(*REGION, "side", "set_key")
+    joined = materialize(_join_regions(members.join(sets, "set_key"), similarity.percent))
     components = connected_components(joined.select("set_key", "root")).toDF("set_key", "component")
-    linked = materialize(
-        joined.groupBy("set_key")
-        .agg(F.sum("links").alias("links"))
-        .join(components, "set_key")
-        .join(classes.select("set_key", "first_id"), "set_key")
-    )
-    leaders = linked.groupBy("component").agg(F.min("first_id").alias("leader"))
-    resolved = classes.join(join_groups(linked.drop("first_id"), leaders, ["component"]), "set_key", "left")
-    return join_groups(profiles, resolved, ["set_key"], "left").select(
+    leaders = components.join(classes, "set_key").groupBy("component").agg(F.min("eldest").alias("leader"))
+    links = joined.groupBy("set_key").agg(F.sum("links").alias("links"))
+    linked = join_groups(components, leaders, ["component"]).join(links, "set_key")
+    leader = F.coalesce("leader", "eldest", seniority())
+    return join_groups(profiles, classes.join(linked, "set_key", "left"), ["set_key"], "left").select(
         *DOCUMENT_KEY,
         "n_shingles",
-        F.coalesce("leader", "first_id", "doc_id").alias("component_id"),
+        leader["doc_id"].alias("component_id"),
         (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))).alias("n_links"),
+        (leader == seniority()).alias("leads"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group of linked documents, with all its columns: that with the smallest ``doc_id``.
+    """One row of each group of linked documents, with all its columns: a row of the document that leads it.
 
-    Documents without words stay, and so do those whose group has no id at all. Of repeated rows of
-    a document with words, one stays.
+    Documents without words link with nothing, so all their rows stay.
     """
     linked = jaccard_join(docs, similarity).where("n_links > 0")
-    leads = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("leads")
-    surplus = materialize(linked.groupBy(*DOCUMENT_KEY, leads).count().where("NOT leads OR count > 1"))
+    surplus = materialize(linked.groupBy(*DOCUMENT_KEY, "leads").count().where("NOT leads OR count > 1"))
     touched, repeated = (lookup_table(rows.select(*DOCUMENT_KEY)) for rows in (surplus, surplus.where("leads")))
     whole_row = F.struct("*")
     survivors = (
@@ -112,59 +104,6 @@ def _with_sets(docs: DataFrame, examples: DataFrame, similarity: Similarity) ->
     return sets.withColumn("load", F.size("shingles").cast("long") + SET_LOAD)
 
 
-def _bounded_regions(sets: DataFrame, percent: int, region_load: int) -> DataFrame:
-    """The members of regions that each fit into a task, or else have only two of them.
-
-    A region is named by the ``anchor`` of its neighbourhood and the ``path`` of splits that led to it.
-    """
-    members = sets.select(
-        F.explode("anchors").alias("anchor"),
-        F.lit("").alias("path"),
-        F.lit(voronoi.BOTH).cast("tinyint").alias("side"),
-        "set_key",
-        "load",
-        F.lit(None).cast("long").alias("parent_load"),
-    )
-    bounded = []
-    while True:
-        sizes = members.groupBy(*REGION).agg(F.sum("load").alias("total"), F.count("*").alias("count"))
-        oversized = materialize(sizes.where((F.col("total") > region_load) & (F.col("count") > 2)))
-        if oversized.isEmpty():
-            return union_all([*bounded, members]).select(*REGION, "side", "set_key")
-        bounded.append(join_groups(members, oversized, REGION, "left_anti"))
-        crowd = join_groups(members, oversized, REGION)
-        members = materialize(_split_regions(crowd, sets.select("set_key", "shingles"), percent, region_load))
-
-
-def _split_regions(crowd: DataFrame, sets: DataFrame, percent: int, region_load: int) -> DataFrame:
-    """Split regions once. Each is measured against its pivots in slices, and each slice gets a copy of them."""
-    lot = F.xxhash64(*REGION, "set_key")
-    slices = F.ceil(F.col("total") / region_load)
-    seats = crowd.groupBy(*REGION, "total", F.pmod(lot, voronoi.PIVOTS).alias("seat"))
-    pivots = seats.agg(F.min_by("set_key", lot).alias("set_key"))
-    rows = crowd.withColumn("slice", F.pmod(F.xxhash64(lot), slices)).unionByName(
-        pivots.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))), allowMissingColumns=True
-    )
-
-    def split(key: tuple, table: pa.Table) -> pa.Table:
-        centres = arrays_of(table.filter(table["seat"].is_valid()).sort_by("seat")["shingles"])
-        members = table.filter(table["seat"].is_null()).sort_by("set_key")
-        total, parent_load = table["total"][0].as_py(), members["parent_load"][0].as_py() if len(members) else 0
-        if parent_load is None or total <= (1 - voronoi.LEAST_GAIN) * parent_load:
-            distances = voronoi.distances(arrays_of(members["shingles"]), centres)
-        else:
-            # The last pivots could not tell these sets apart. Equal distances deal them out evenly.
-            distances = np.zeros((len(members), voronoi.PIVOTS))
-        chance = np.random.default_rng(xxhash.xxh3_64_intdigest(repr([part.as_py() for part in key]).encode()))
-        member, part, side = voronoi.split_region(distances, members["side"].to_numpy(), percent, chance)
-        dealt = members.select(["anchor", "set_key", "load", "total"]).rename_columns({"total": "parent_load"})
-        paths = pa.array([f"{key[1].as_py()}/{each}" for each in part], pa.string())
-        return dealt.take(member).append_column("path", paths).append_column("side", pa.array(side))
-
-    schema = "anchor long, path string, side tinyint, set_key string, load long, parent_load long"
-    return rows.join(sets, "set_key").groupBy(*REGION, "slice").applyInArrow(split, schema)
-
-
 def _join_regions(members: DataFrame, percent: int) -> DataFrame:
     """For each set with links in a region: the ``root`` of its group there, and how many rows it ``links`` with.
 
@@ -186,4 +125,7 @@ def _join_regions(members: DataFrame, percent: int) -> DataFrame:
         keys = table["set_key"]
         return pa.table({"set_key": keys.take(found), "root": keys.take(roots[found]), "links": links[found]})
 
-    return members.groupBy(*REGION).applyInArrow(join, "set_key string, root string, links long")
+    cliques, others = members.where(F.col("side") == CLIQUE), members.where(F.col("side") != CLIQUE)
+    totals = cliques.groupBy("anchor").agg(F.min("set_key").alias("root"), F.sum("copies").alias("rows"))
+    counted = join_groups(cliques, totals, ["anchor"]).select("set_key", "root", F.col("rows") - F.col("copies"))
+    return others.groupBy(*REGION).applyInArrow(join, "set_key string, root string, links long").union(counted)

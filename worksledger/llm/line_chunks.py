@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worksledger.llm.corpus import DOCUMENT_KEY, keyed, lookup_table
+from worksledger.llm.corpus import DOCUMENT_KEY, keyed, lookup_table, seniority
 from worksledger.operators.frames import with_computed
 from worksledger.operators.joins import join_groups
 from worksledger.scratch import materialize
@@ -83,7 +83,7 @@ def _repeated_lines(docs: DataFrame, window: int) -> DataFrame:
     chunks = line_chunks(docs, window).where((F.col("n_lines") > 1) & F.col("passage").rlike(r"\S"))
     chunks = chunks.withColumn("digest", _digest(F.col("passage")))
     repeated = lookup_table(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, "first_line")
+    place = F.struct(seniority(), "first_line")
     suspects = materialize(chunks.join(repeated, "digest", "left_semi"))
     originals = suspects.groupBy("digest", "passage").agg(F.min(place).alias("original"))
     copies = join_groups(suspects, originals, ["digest", "passage"]).where(place != F.col("original"))

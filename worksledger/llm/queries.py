@@ -62,7 +62,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where texts link if they share nine tenths of their three-word shingles."""
-    return jaccard_join(read_corpus(spark, data_dir), Similarity(width=3, percent=90)).drop("text_key")
+    return jaccard_join(read_corpus(spark, data_dir), Similarity(width=3, percent=90)).drop("text_key", "leads")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,8 @@ def join_region(sets: Sets, sides: np.ndarray, percent: int) -> Iterator[tuple[n
 
 
 def distances(sets: Sets, pivots: Sets) -> np.ndarray:
+    if not sets:
+        return np.empty((0, len(pivots)))
     common, union = _common_and_union(sets, pivots)
     return 1 - common / union
 
