@@ -148,3 +148,11 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     [stored] = materialize(spark.range(3, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in stored
+
+
+def test_a_scratch_table_can_replace_others_but_no_given_table(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = materialize(given)
+    assert materialize(first.union(given), replacing=[first, given]).count() == 6
+    assert given.count() == 3 and not any(Path(file.removeprefix("file://")).exists() for file in first.inputFiles())

@@ -39,11 +39,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         label = F.min_by("component", F.xxhash64(seed, "component")).alias("label")
         passes.append(materialize(merged.groupBy("node").agg(label)))
         links = merged.join(passes[-1], "node").where("component != label")
-        edges = materialize(links.select(F.col("label").alias("a"), F.col("component").alias("b")).distinct())
+        edges = materialize(links.select("label", "component").toDF("a", "b").distinct(), replacing=[edges, merged])
 
     for labels in reversed(passes):
         resolved = labels.join(merged.toDF("label", "component"), "label", "left")
-        merged = materialize(resolved.select("node", F.coalesce("component", "label").alias("component")))
+        component = F.coalesce("component", "label").alias("component")
+        merged = materialize(resolved.select("node", component), replacing=[labels, merged])
     return merged
 
 
@@ -65,7 +66,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     ]
 
     rate = damping / (1 + math.sqrt(1 - damping**2))
-    scores = nodes.select("node", F.lit(uniform).alias("score"), F.lit(uniform).alias("previous"))
+    scores = stored = nodes.select("node", F.lit(uniform).alias("score"), F.lit(uniform).alias("previous"))
     boost = 1.0
     for step in range(1, math.ceil(math.log(tolerance / 2, rate)) + 1):
         flows = join_groups(links, scores, ["node"]).groupBy(F.col("neighbour").alias("node")).agg(*sums)
@@ -73,7 +74,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
         boosted = boost * plain + (1 - boost) * F.col("previous")
         scores = flows.select("node", boosted.alias("score"), F.col("score").alias("previous"))
         if step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+            scores = stored = materialize(scores, replacing=[stored])
         boost = 1 / (1 - damping**2 * (2 if step == 1 else boost) / 4)
     return scores.join(nodes, "node").select("node", F.col("total").alias("weight"), "score")
 
@@ -97,7 +98,8 @@ def follow_chains(successors: DataFrame) -> DataFrame:
                 F.coalesce("next_end", "end").alias("end"),
                 (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
                 F.coalesce("next_open", F.lit(False)).alias("open"),
-            )
+            ),
+            replacing=[paths],
         )
         open_before, open_now = open_now, paths.where("open").count()
     return paths.select("node", *[F.when(~F.col("open"), F.col(name)).alias(name) for name in ("end", "hops")])

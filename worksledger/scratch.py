@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
@@ -33,15 +36,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark, _shared_root(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, replacing: Iterable[DataFrame] = ()) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
     This cuts the lineage, fixes any value that could change on a retry, and gives the planner the
-    real size when it chooses a join.
+    real size when it chooses a join. Those of the frames that it is ``replacing`` that this function
+    returned earlier are then removed, so a loop takes the room of one pass.
     """
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    for spent in filter(None, (_scratch_tables.pop(frame, None) for frame in replacing)):
+        file_system, own_folder = hadoop_path(df.sparkSession, spent)
+        file_system.delete(own_folder, True)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _scratch_tables[stored] = path
+    return stored
 
 
 @contextmanager
