@@ -47,7 +47,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), region_
     sets = materialize(_with_sets(docs, crowded.select("eldest.*", "set_key", "copies", "anchors"), similarity))
 
     members = bounded_regions(sets, similarity.percent, region_load).select(*REGION, "side", "set_key")
-    joined = materialize(_join_regions(members.join(sets, "set_key"), similarity.percent))
+    joined = materialize(_join_regions(members.join(sets, "set_key"), similarity.percent), replacing=[sets])
     components = connected_components(joined.select("set_key", "root")).toDF("set_key", "component")
     leaders = components.join(classes, "set_key").groupBy("component").agg(F.min("eldest").alias("leader"))
     links = joined.groupBy("set_key").agg(F.sum("links").alias("links"))

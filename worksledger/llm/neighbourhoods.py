@@ -76,7 +76,7 @@ def find_neighbourhoods(docs: DataFrame, similarity: Similarity) -> DataFrame:
     commonest_first = Window.partitionBy("handle", level).orderBy(F.desc("count"), "signature")
     spare = F.get(F.lit([spare_signatures(each) for each in range(LEVELS)]), level)
     ranked = join_groups(shared, frequencies, ["signature"]).withColumn("rank", F.row_number().over(commonest_first))
-    kept = materialize(ranked.where(F.col("rank") > spare).select("signature", "handle"))
+    kept = materialize(ranked.where(F.col("rank") > spare).select("signature", "handle"), replacing=[shared])
 
     anchors = kept.groupBy("signature").agg(F.min("handle").alias("anchor"), F.count("*").alias("count"))
     gathered = join_groups(kept, anchors.where("count > 1"), ["signature"])

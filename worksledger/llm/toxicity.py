@@ -45,7 +45,7 @@ class ToxicityFilter:
         Other labels and null ids are ignored, and an id with both labels counts as toxic. Without
         labels of both kinds, nothing can be learned, and the filter rejects nothing.
         """
-        known = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+        known = labels.select("doc_id", F.col("toxic").try_cast("int")).dropna().where("toxic IN (0, 1)")
         known = lookup_table(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         labelled = keyed(docs, "lang").join(known, "doc_id")
         census = materialize(labelled.select(*DOCUMENT_KEY, "toxic", F.inline(F.array(_describe("text")))))
