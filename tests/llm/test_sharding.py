@@ -31,14 +31,16 @@ def test_a_place_among_a_trillion_rows_can_be_computed_alone(spark):
     assert all(140 < count < 260 for count in Counter(10 * place // total for place in moved).values())
 
 
-def test_the_manifest_covers_the_corpus(spark, corpus):
-    manifest = document_shards(spark, corpus)
+def test_the_manifest_covers_the_corpus_and_odd_rows(spark, corpus, tmp_path):
+    rows = [(row["doc_id"], row["text"]) for row in table_rows(corpus, "documents")] + ODD_ROWS
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    manifest = document_shards(spark, str(tmp_path))
     assert_dealt_in_turn(manifest, 24)
     expected = []
-    for row in table_rows(corpus, "documents"):
+    for row in table_rows(tmp_path, "documents"):
         stored = (row["text"] or "").encode()
-        checksum = None if row["text"] is None else zlib.crc32(stored)
-        expected.append(row | {"size": len(stored) + 8, "text_crc32": checksum, "law": "rows", "grown_shard": None})
+        figures = {"size": len(stored) + 8, "text_crc32": zlib.crc32(stored)}
+        expected.append(row | figures | {"law": "rows", "grown_shard": None})
     assert_same_rows(manifest.drop("shard", "slot"), expected)
 
 

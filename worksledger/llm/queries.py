@@ -18,6 +18,7 @@ from worksledger.llm.toxicity import ToxicityFilter
 from worksledger.llm.url_rules import judge_urls
 from worksledger.llm.vector_search import VectorIndex
 from worksledger.llm.vocabulary import Vocabulary
+from worksledger.operators.frames import spread
 from worksledger.operators.joins import join_groups
 from worksledger.sources.tables import table_path
 
@@ -49,12 +50,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a shuffle into 24 shards: each document's stored size, checksum and place.
 
     The shards' ``law`` is that of equal row counts. Under it, adding a shard deals all rows anew, so
-    there is no ``grown_shard``. A null text has the size of its header and no checksum.
+    there is no ``grown_shard``. A null text is stored as no bytes, like an empty one.
     """
+    stored = F.coalesce("text", F.lit("")).cast("binary")
     records = read_corpus(spark, data_dir).select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_HEADER_BYTES).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.length(stored).cast("long") + RECORD_HEADER_BYTES).alias("size"),
+        F.crc32(stored).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
     return assign_shards(records, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
@@ -62,7 +64,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where texts link if they share nine tenths of their three-word shingles."""
-    return jaccard_join(read_corpus(spark, data_dir), Similarity(width=3, percent=90)).drop("text_key", "leads")
+    docs = spread(read_corpus(spark, data_dir))
+    return jaccard_join(docs, Similarity(width=3, percent=90)).drop("text_key", "leads")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +93,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether they decode to its text again."""
-    encoded = encode_documents(read_corpus(spark, data_dir), Vocabulary.read())
+    encoded = encode_documents(spread(read_corpus(spark, data_dir)), Vocabulary.read())
     return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
 
 
@@ -153,7 +156,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``predicted`` applies one fixed threshold, and ``rejected`` the calibrated one of the language.
     """
-    docs = read_corpus(spark, data_dir)
+    docs = spread(read_corpus(spark, data_dir))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     judged = ToxicityFilter.fit(docs, read_corpus(spark, data_dir, "labels").where(~held_out)).judge(docs)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
