@@ -18,6 +18,7 @@ from worksledger.llm.pieces import encode_documents
 from worksledger.llm.queries import read_corpus
 from worksledger.llm.toxicity import ToxicityFilter
 from worksledger.llm.vocabulary import Vocabulary
+from worksledger.operators.frames import spread
 from worksledger.scratch import materialize
 
 
@@ -58,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is stored as Parquet, and the next stage reads that."""
-    docs = read_corpus(spark, sf_dir)
+    docs = spread(read_corpus(spark, sf_dir))
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), replacing=[docs])
     return docs
