@@ -59,6 +59,14 @@ def test_sets_at_the_threshold_are_found_however_scattered():
     assert sorted(ContainmentIndex(sets, 80, 1e-6).search(texts)) == [(n, n, 0.8) for n in range(400)]
 
 
+def test_a_phrase_that_all_items_share_convicts_nobody_and_hides_no_neighbour():
+    chance = np.random.default_rng(1)
+    phrase = chance.integers(2**64, size=4, dtype=np.uint64)
+    sets = [np.append(phrase, chance.integers(2**64, size=6, dtype=np.uint64)) for _ in range(2000)]
+    texts = [np.tile(phrase, 5000), sets[7], sets[7], sets[7], phrase[:0], phrase]
+    assert sorted(ContainmentIndex(sets, 80, 1e-6).search(texts)) == [(1, 7, 1.0), (2, 7, 1.0), (3, 7, 1.0)]
+
+
 def test_only_contaminated_rows_go(spark):
     clean = [*ODD_ROWS, (1, "what is the capital of nowhere")]
     docs = documents(spark, [*clean, (1, "Quiz: What is the capital of Peru?"), (None, "what is the capital of peru")])

@@ -68,7 +68,8 @@ class ContainmentIndex:
     """
 
     def __init__(self, sets: Sequence[np.ndarray], percent: int, miss_rate: float) -> None:
-        self.sets, self.percent = sets, percent
+        self.percent, self.sizes = percent, np.array([len(one) for one in sets], np.intp)
+        self.shingles, self.starts = np.concatenate([np.empty(0, np.uint64), *sets]), np.cumsum(self.sizes) - self.sizes
         n_hashes = math.ceil(math.log(miss_rate) / math.log(1 - percent / 300))
         self.multipliers = (scramble(np.arange(1, n_hashes + 1, dtype=np.uint64)) | 1)[:, None]
         levels = np.array([len(one).bit_length() for one in sets], np.intp)
@@ -84,21 +85,27 @@ class ContainmentIndex:
 
     def search(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[int, int, float]]:
         """The index of a text, given as its shingles in order, that of a set it contains, and the containment."""
-        ends = np.cumsum([len(text) for text in texts])
-        candidates = set()
-        for level in self.partitions:
-            positions, members = self._collisions(np.concatenate(texts), level)
-            candidates.update(zip(ends.searchsorted(positions, "right").tolist(), members.tolist()))
-        held = {text: distinct(texts[text]) for text in {text for text, _ in candidates}}
-        for text, member in candidates:
-            wanted = self.sets[member]
-            common = np.count_nonzero(held[text].take(held[text].searchsorted(wanted), mode="clip") == wanted)
-            if 100 * common >= self.percent * len(wanted):
-                yield text, member, common / len(wanted)
-
-    def _collisions(self, stream: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where a window's MinHash is that of a set in this partition: the shingle's position, and the set."""
-        occupied, minima, members = self.partitions[level]
+        stream, ends = np.concatenate(texts), np.cumsum([len(text) for text in texts])
+        for level, (_, _, members) in self.partitions.items():
+            positions, firsts, counts = self._collisions(stream, level)
+            holders = ends.searchsorted(positions, "right")
+            for holder in distinct(holders).tolist():
+                first, at = np.unique(firsts[holders == holder], return_index=True)
+                candidates = members[spans(first, counts[holders == holder][at])]
+                yield from ((holder, *found) for found in self._verify(texts[holder], candidates))
+
+    def _verify(self, text: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Those candidates that the text does contain. A stock phrase may bring thousands, so all are tried at once."""
+        held, members = distinct(text), distinct(candidates)
+        sizes = self.sizes[members]
+        wanted = self.shingles[spans(self.starts[members], sizes)]
+        common = np.add.reduceat(held.take(held.searchsorted(wanted), mode="clip") == wanted, np.cumsum(sizes) - sizes)
+        contained = 100 * common >= self.percent * sizes
+        return zip(members[contained].tolist(), (common / sizes)[contained].tolist())
+
+    def _collisions(self, stream: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where a window's MinHash is in this partition: the shingle's position, its first entry, and their number."""
+        occupied, minima, _ = self.partitions[level]
         window = min(2**level, max(len(stream), 1))
         # One window per column. The last is filled up with its last shingle.
         windows = np.append(stream, stream[-1:].repeat(-len(stream) % window)).reshape(-1, window).T.copy()
@@ -108,8 +115,7 @@ class ContainmentIndex:
         function, column, first, count = (each[last > first] for each in (function, column, first, last - first))
         # A window may span several documents, and more than one of them may have the shingle.
         offset, hit = np.nonzero(windows[:, column] * self.multipliers[function, 0] == minima[first])
-        positions = np.minimum(column[hit] * window + offset, len(stream) - 1)
-        return np.repeat(positions, count[hit]), members[spans(first[hit], count[hit])]
+        return np.minimum(column[hit] * window + offset, len(stream) - 1), first[hit], count[hit]
 
 
 def _bucket(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
