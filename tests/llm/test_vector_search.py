@@ -54,15 +54,15 @@ def test_recall_on_the_embeddings(spark, test_data, scale):
     assert hits >= 0.9 * 20 * len(found)
 
 
-def test_unequal_lengths_and_a_crowd_of_copies_over_many_shards(spark):
+def test_unequal_lengths_and_a_crowd_of_copies_in_several_shards_and_blocks(spark):
     chance = np.random.default_rng(1)
     matrix = (chance.normal(size=(900, 12)) * chance.uniform(0.2, 3, (900, 1))).astype(np.float32)
     matrix[::3] = matrix[np.linalg.norm(matrix, axis=1).argmax()]
     vectors = dict(enumerate(matrix.tolist()))
     table = documents(spark, vectors.items(), VECTORS)
-    index, queries = VectorIndex.build(table, shard_rows=200), table.where("vec_id % 20 = 0")
+    index, queries = VectorIndex.build(table, block_bytes=70_000), table.where("vec_id % 2 = 0")
     truth, found = index.exact_search(queries, 5), index.search(queries, 5, index.radius_for(queries, 5))
-    assert answers(truth) == {query: by_brute_force(vectors, query, 5) for query in range(0, 900, 20)}
+    assert answers(truth) == {query: by_brute_force(vectors, query, 5) for query in range(0, 900, 2)}
     assert [vec_id for vec_id, _ in answers(found)[0]] == [3, 6, 9, 12, 15]
     assert measure_recall(found, truth) >= 0.9
 

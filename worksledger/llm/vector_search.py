@@ -16,8 +16,11 @@ from worksledger.llm.words import arrays_of, list_column
 from worksledger.operators.frames import union_all
 from worksledger.scratch import materialize
 
-SHARD_ROWS = 8192
-QUERY_BLOCK_ROWS = 4096
+# The size of a shard, and of a block of queries, as doubles.
+BLOCK_BYTES = 32 * 1024 * 1024
+# A small index is shared among the cores too, but probing doesn't pay in shards with fewer rows than this.
+LEAST_SHARD_ROWS = 4096
+MOST_TASKS = 100_000
 
 # From a shard, its vectors and those of a block of queries, the rows to score for each query.
 Shortlist = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[np.ndarray]]
@@ -34,8 +37,8 @@ class VectorIndex:
 
     rows: DataFrame
     coder: BinaryCoder
-    count: int
     shards: int
+    block_rows: int
 
     @classmethod
     def build(
@@ -44,7 +47,7 @@ class VectorIndex:
         tables: int = 16,
         substring_bits: int = 12,
         sample_rows: int = 4096,
-        shard_rows: int = SHARD_ROWS,
+        block_bytes: int = BLOCK_BYTES,
     ) -> VectorIndex:
         """Learn the codes from at most ``sample_rows`` vectors, drawn by lot, and index all of them."""
         usable = materialize(_usable(vectors))
@@ -57,9 +60,11 @@ class VectorIndex:
         def encode(embeddings: pa.Array) -> pa.Array:
             return list_column(list(coder.index_codes(_matrix(embeddings, coder.dimensions))), np.int16)
 
-        shards = max(1, math.ceil(count / shard_rows))
+        block_rows = max(1, block_bytes // (8 * (coder.dimensions + tables)))
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        shards = max(1, math.ceil(count / block_rows), min(cores, count // LEAST_SHARD_ROWS))
         rows = usable.withColumns({"code": encode("embedding"), "shard": F.pmod(F.xxhash64("vec_id"), shards)})
-        return cls(materialize(rows), coder, count, shards)
+        return cls(materialize(rows, replacing=[usable]), coder, shards, block_rows)
 
     def search(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
         """Each query's ``k`` nearest among all vectors whose code is within ``radius`` bits of its own.
@@ -112,14 +117,15 @@ class VectorIndex:
                 best.append((np.full(len(top), query_id), ids[rows[top]], scores[top]))
             return pa.table([np.concatenate(column) for column in zip(*best)], ["query_id", "vec_id", "score"])
 
-        blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK_ROWS))
+        blocks = max(1, math.ceil(queries.count() / self.block_rows))
         indexed = self.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         asking = queries.toDF("query_id", "query").withColumn("block", F.pmod(F.xxhash64("query_id"), blocks))
         asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
         # A meeting is far more work than its bytes suggest, so the partitions are not left to be merged.
         meeting = F.col("shard").cast("long") * blocks + F.col("block")
+        tasks = min(4 * self.shards * blocks, MOST_TASKS)
         left, right = (
-            side.withColumn("meeting", meeting).repartition(4 * self.shards * blocks, "meeting").groupBy("meeting")
+            side.withColumn("meeting", meeting).repartition(tasks, "meeting").groupBy("meeting")
             for side in (indexed, asking)
         )
         scored = left.cogroup(right).applyInArrow(rerank, "query_id long, vec_id long, score double")
