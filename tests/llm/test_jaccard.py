@@ -58,14 +58,18 @@ def test_the_join_agrees_with_comparing_all_pairs(spark, similarity, region_load
 
 
 def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    chance, regions = random.Random(5), []
+    def tallied_regions(*arguments):
+        members = bounded_regions(*arguments)
+        sides.update(row.side for row in members.collect())
+        return members
+
+    chance, sides = random.Random(5), Counter()
     page = prose(chance, 300)
     texts = [[*page, f"visitor{n}"] for n in range(150)] + [edited(chance, page, edits) for edits in range(3, 9)]
     rows = list(enumerate(map(" ".join, texts + texts[:9])))
-    monkeypatch.setattr(jaccard, "bounded_regions", lambda *all_: regions.append(bounded_regions(*all_)) or regions[0])
+    monkeypatch.setattr(jaccard, "bounded_regions", tallied_regions)
     found = jaccard_join(documents(spark, rows), Similarity(3, 90), region_load=30_000)
     assert bag(found.drop("text_key", "leads")) == Counter(by_all_pairs(rows, Similarity(3, 90)))
-    sides = Counter(row.side for row in regions[0].collect())
     assert sides[CLIQUE] >= 150 and sides[voronoi.BOTH] < 50
 
 
