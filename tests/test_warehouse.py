@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from worksledger.operators.quality import Gate
 from worksledger.plans.runs.attempts import attempt_publications
 from worksledger.plans.runs.retention import reclaim_snapshots
 from worksledger.scratch import materialize
+from worksledger.sources.fixed_paths import read_fixed_path
 from worksledger.sources.warehouse import Table, Warehouse
 
 THINGS = Table("layer", "things")
@@ -93,6 +95,25 @@ def test_other_tools_always_find_the_live_snapshot_under_fixed_paths(spark, ware
     assert seen_from_outside() == [7]
 
 
+def test_a_fixed_path_that_cannot_move_keeps_everything_on_the_previous_snapshot(spark, warehouse, tmp_path):
+    warehouse.publish(THINGS, spark.range(2))
+    # This way of copying turns the link into a real folder.
+    copy = Warehouse(spark, shutil.copytree(tmp_path / "warehouse", tmp_path / "copy"))
+    with pytest.raises(WriteFailed, match="fixed paths"):
+        copy.publish(THINGS, spark.range(5))
+    listed = (tmp_path / "copy/catalog/layer/things/manifest").read_text().splitlines()
+    assert ids(copy) == [0, 1] and spark.read.parquet(*listed).count() == 2
+
+
+def test_on_a_store_without_links_the_manifest_leads_to_the_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tables.link./data", tmp_path.as_uri())
+    warehouse = Warehouse(spark, "viewfs://tables/data/warehouse")
+    for rows in (3, 1):
+        warehouse.publish(THINGS, spark.range(rows))
+        assert read_fixed_path(spark, warehouse.root, str(THINGS)).count() == rows
+    assert not (tmp_path / "warehouse/current").exists()
+
+
 def test_snapshots_are_listed_from_storage_and_only_own_ones_reclaimed(spark, tmp_path, capsys):
     def contracts(count):
         return spark.range(count).selectExpr("id", "cast(id as decimal(18,2)) reported_budget")

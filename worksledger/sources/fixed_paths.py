@@ -10,33 +10,56 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import suppress
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from worksledger.errors import WriteFailed
 from worksledger.scratch import hadoop_path, list_names
 
 _LOCAL = "file:"
 
 
-def point_to(spark: SparkSession, root: str, table: str, folder: str) -> None:
-    files = [f"{folder}/{name}\n" for name in list_names(spark, folder) if name.endswith(".parquet")]
-    _replace_text(spark, f"{root}/catalog/{table}", "manifest", "".join(files))
-    if root.startswith(_LOCAL):
-        link = Path(root.removeprefix(_LOCAL), "current", table)
-        link.parent.mkdir(parents=True, exist_ok=True)
-        draft = link.with_name(f".{uuid.uuid4().hex}")
-        draft.symlink_to(os.path.relpath(folder.removeprefix(_LOCAL), link.parent))
-        draft.replace(link)
+def point_to(spark: SparkSession, root: str, table: str, folder: str, previous: str | None) -> None:
+    """Move a table's fixed paths from the ``previous`` snapshot to a new one: both of them, or neither."""
+    try:
+        _swap(spark, root, table, folder)
+    except (OSError, Py4JJavaError) as error:
+        if previous:
+            with suppress(OSError, Py4JJavaError):
+                _swap(spark, root, table, previous)
+        raise WriteFailed(f"could not move the fixed paths of {table}") from error
 
 
 def read_fixed_path(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The table as an outside reader finds it."""
-    if root.startswith(_LOCAL):
+    if list_names(spark, f"{root}/current/{table}"):
         return spark.read.parquet(f"{root}/current/{table}")
     return spark.read.parquet(*[line.value for line in spark.read.text(f"{root}/catalog/{table}/manifest").collect()])
 
 
+def _swap(spark: SparkSession, root: str, table: str, folder: str) -> None:
+    files = [f"{folder}/{name}\n" for name in list_names(spark, folder) if name.endswith(".parquet")]
+    _replace_text(spark, f"{root}/catalog/{table}", "manifest", "".join(files))
+    if root.startswith(_LOCAL):
+        _replace_link(Path(root.removeprefix(_LOCAL), "current", table), folder.removeprefix(_LOCAL))
+
+
+def _replace_link(link: Path, folder: str) -> None:
+    link.parent.mkdir(parents=True, exist_ok=True)
+    draft = link.with_name(f".{uuid.uuid4().hex}")
+    try:
+        draft.symlink_to(os.path.relpath(folder, link.parent))
+        draft.replace(link)
+    except OSError:
+        draft.unlink(missing_ok=True)
+        # Some mounted stores have no links, and then the manifest serves alone. A stale path is another matter.
+        if os.path.lexists(link):
+            raise
+
+
 def _replace_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a file in one step, in the way that streams write their checkpoints to any file system."""
     _, location = hadoop_path(spark, f"{folder}/{name}")

@@ -148,7 +148,7 @@ class Warehouse:
         ``before_live`` gets the snapshot's name as the last step before it is shown; if it raises,
         nothing changes. ``fixed_paths`` suits a table that is only ever replaced, and never appended to.
         """
-        write = self.stage(table, candidate)
+        previous, write = min(self.folders(table), default=None), self.stage(table, candidate)
         with self._or_discard(write):
             rows = gate.enforce(self.scan(write.folder), str(table))
             if before_live:
@@ -156,9 +156,9 @@ class Warehouse:
             self._mark(write)
             if (found := self.read(table).count()) != rows:
                 raise WriteFailed(f"{table}: wrote {rows} rows but read {found} back")
-        if fixed_paths:
-            point_to(self.spark, self.root, str(table), write.folder)
-        if not self._keep_replaced and write.number > 1:
+            if fixed_paths:
+                point_to(self.spark, self.root, str(table), write.folder, previous)
+        if previous and not self._keep_replaced:
             self.reclaim(table)
         logger.info("published %s with %d rows", table, rows)
         return rows
