@@ -2,7 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the tables
 ``labels`` and ``benchmark``. All but the last return the rows that they keep, with the columns that
-these came with. Null and empty texts pass through as documents without words, and no rows give no rows.
+these came with, whatever their names.
+
+Null and empty texts pass through as documents without words, and long ones are read whole. Where
+documents tie, the smallest id counts as the original and null ids come last. Repeated rows are one
+document to every stage, and the Jaccard join keeps one of them. No rows give no rows.
 """
 
 from __future__ import annotations
