@@ -37,20 +37,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame, replacing: Iterable[DataFrame] = ()) -> DataFrame:
-    """Compute ``df`` once into a scratch table and return that table.
+    """Compute ``df`` once into a scratch table, unless it is one, and return that table.
 
     This cuts the lineage, fixes any value that could change on a retry, and gives the planner the
     real size when it chooses a join. Those of the frames that it is ``replacing`` that this function
     returned earlier are then removed, so a loop takes the room of one pass.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    for spent in filter(None, (_scratch_tables.pop(frame, None) for frame in replacing)):
+    if df not in _scratch_tables:
+        path = scratch_path(df.sparkSession, "table")
+        df.write.parquet(path)
+        df = df.sparkSession.read.schema(df.schema).parquet(path)
+        _scratch_tables[df] = path
+    for spent in filter(None, (_scratch_tables.pop(frame, None) for frame in replacing if frame is not df)):
         file_system, own_folder = hadoop_path(df.sparkSession, spent)
         file_system.delete(own_folder, True)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    _scratch_tables[stored] = path
-    return stored
+    return df
 
 
 @contextmanager
