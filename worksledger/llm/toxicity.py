@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worksledger.llm.corpus import DOCUMENT_KEY, keyed, lookup_table
+from worksledger.functions.numbers import or_zero
+from worksledger.llm.corpus import DOCUMENT_KEY, keyed, lookup_table, same_document
 from worksledger.llm.text_cnn import UNSEEN, TextCnn, word_ids
 from worksledger.llm.words import arrays_of, bare_words, list_column, portions, scramble, shingles, texts_of
 from worksledger.operators.joins import join_groups
@@ -64,16 +65,18 @@ class ToxicityFilter:
         The score comes from the whole text and from nothing else. A null text counts as empty, and a
         null or unknown language has the common threshold. Repeated rows are judged alike.
         """
-        return self._judged(docs).select("row.doc_id", "score", "threshold", "rejected")
+        return self._judged(docs).select("doc_id", "score", "threshold", "rejected")
 
     def keep_clean(self, docs: DataFrame) -> DataFrame:
-        """The rows that ``judge`` doesn't reject, with all their columns."""
-        return self._judged(docs).where(~F.col("rejected")).select("row.*")
+        """The rows that ``judge`` doesn't reject, with all their columns. Using them again scores nothing again."""
+        toxic = self._judged(docs).where("rejected").select(*DOCUMENT_KEY, "lang").distinct()
+        toxic = lookup_table(toxic, or_zero(F.octet_length("lang")))
+        return docs.join(toxic, same_document(docs, toxic) & docs["lang"].eqNullSafe(toxic["lang"]), "left_anti")
 
     def _judged(self, docs: DataFrame) -> DataFrame:
-        rows = join_groups(docs.select(F.struct("*").alias("row"), "lang"), self.thresholds, ["lang"], "left")
+        rows = join_groups(keyed(docs, "lang"), self.thresholds, ["lang"], "left")
         threshold = F.coalesce("threshold", F.lit(self.common_threshold))
-        scored = rows.withColumns({"score": score(self.model, "row.text", F.lit(UNSEEN)), "threshold": threshold})
+        scored = rows.withColumns({"score": score(self.model, "text", F.lit(UNSEEN)), "threshold": threshold})
         return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
