@@ -24,11 +24,16 @@ from worksledger.llm.toxicity import ToxicityFilter
 from worksledger.llm.vocabulary import Vocabulary
 from worksledger.operators.frames import spread
 from worksledger.scratch import materialize
+from worksledger.settings import default_settings
+
+# Texts go to Python in batches of this size. With Spark's own limit, the buffers take much of a small executor.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity reaches the threshold of their language."""
-    return ToxicityFilter.fit(docs, read_corpus(spark, sf_dir, "labels")).keep_clean(docs)
+    with default_settings(spark, SMALL_BATCHES):
+        return ToxicityFilter.fit(docs, read_corpus(spark, sf_dir, "labels")).keep_clean(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,17 +44,20 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing four fifths of their five-word shingles, keep the one with the smallest id."""
-    return drop_near_duplicates(docs, Similarity(width=5, percent=80))
+    with default_settings(spark, SMALL_BATCHES):
+        return drop_near_duplicates(docs, Similarity(width=5, percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold four fifths of the five-word shingles of any benchmark item."""
-    return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"), width=5, percent=80)
+    with default_settings(spark, SMALL_BATCHES):
+        return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"), width=5, percent=80)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id`` and ``token_ids``, and whether decoding them is ``lossless``."""
-    return encode_documents(docs, Vocabulary.read())
+    with default_settings(spark, SMALL_BATCHES):
+        return materialize(encode_documents(docs, Vocabulary.read()))
 
 
 STAGES = [
