@@ -33,11 +33,20 @@ def library(vocabulary):
 @settings(deadline=None)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_any_text_is_traced_as_the_library_encodes_it(vocabulary, library, texts):
-    ids = lattice.trace(vocabulary, [vocabulary.normalize(text) for text in texts])
+    ids = lattice.Tracer(vocabulary).trace([vocabulary.normalize(text) for text in texts])
     assert ids.to_pylist() == [library.encode(text) for text in texts]
     assert vocabulary.decode(ids).to_pylist() == [text.replace(SPACE, " ") for text in texts]
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 3000, 10**6])
+def test_what_a_tracer_remembers_or_forgets_changes_no_id(vocabulary, library, memory_bytes):
+    chance, tracer = random.Random(memory_bytes), lattice.Tracer(vocabulary, memory_bytes)
+    for _ in range(40):
+        texts = ["".join(chance.choices(FRAGMENTS, k=chance.randint(0, 40))) for _ in range(chance.randint(0, 3))]
+        assert tracer.trace(list(map(vocabulary.normalize, texts))).to_pylist() == list(map(library.encode, texts))
+        assert tracer.units.nbytes + tracer.paths.nbytes <= max(memory_bytes, 3000)
+
+
 @pytest.mark.parametrize("length", [1, 2, 3, 6, 7])
 def test_the_scan_finds_the_heaviest_path(length):
     chance = np.random.default_rng(length)

@@ -2,32 +2,49 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from itertools import batched, count, pairwise
+from collections.abc import Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from worksledger.llm.vocabulary import Vocabulary
-from worksledger.llm.words import list_column
 
 UNITS_AT_ONCE = 8192
+MEMORY_BYTES = 12 * 1024 * 1024
 
 Span = tuple[int, int]
 
 
-def trace(vocabulary: Vocabulary, texts: Iterable[str]) -> pa.ListArray:
-    """The ids on the heaviest path through each normalized text.
+class Tracer:
+    """Finds the heaviest paths through the texts of one task.
 
-    Every path passes through the ends of all units, so equal units are traced once, side by side.
+    Every path passes through the ends of all units, so equal units are traced once, side by side. The
+    paths are remembered until they take ``memory_bytes``; then only those of the latest texts stay.
     """
-    numbers = defaultdict(count().__next__)
-    numbered = [np.fromiter(map(numbers.__getitem__, vocabulary.unit.findall(text)), np.int32) for text in texts]
-    paths = [_backtrace(vocabulary, units) for units in batched(numbers, UNITS_AT_ONCE)]
-    layout = list_column(numbered, np.int32)
-    traced = pa.chunked_array(paths, layout.type).combine_chunks().take(layout.values)
-    return pa.ListArray.from_arrays(traced.offsets.take(layout.offsets), traced.values)
+
+    def __init__(self, vocabulary: Vocabulary, memory_bytes: int = MEMORY_BYTES) -> None:
+        self.vocabulary, self.memory_bytes = vocabulary, memory_bytes
+        self.units, self.paths = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def trace(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids on the heaviest path through each normalized text."""
+        layout = self.vocabulary.units(texts)
+        numbered = layout.values.dictionary_encode()
+        traced = self._paths_of(numbered.dictionary).take(numbered.indices)
+        return pa.ListArray.from_arrays(traced.offsets.take(layout.offsets), traced.values)
+
+    def _paths_of(self, units: pa.Array) -> pa.ListArray:
+        places = pc.index_in(units, self.units).fill_null(-1).to_numpy(writable=True, zero_copy_only=False)
+        new = units.filter(places < 0)
+        places[places < 0] = len(self.units) + np.arange(len(new))
+        traced = [_backtrace(self.vocabulary, some) for some in batched(new.to_pylist(), UNITS_AT_ONCE)]
+        self.units, self.paths = pa.concat_arrays([self.units, new]), pa.concat_arrays([self.paths, *traced])
+        paths = self.paths.take(places)
+        if self.units.nbytes + self.paths.nbytes > self.memory_bytes:
+            self.units, self.paths = units, paths
+        return paths
 
 
 def states_at(vocabulary: Vocabulary, text: str, cut: int) -> list[Span]:
@@ -49,9 +66,9 @@ def transfer_matrix(vocabulary: Vocabulary, text: str, entries: Sequence[Span],
     )
     origins, targets = np.array(entries)[:, 1], np.array(exits)[:, 0]
     low, high = origins.max(), targets.min()
-    if len(units := vocabulary.unit.findall(text[low:high])) > 2:
-        text = text[: low + len(units[0])] + text[high - len(units[-1]) :]
-        targets -= sum(map(len, units[1:-1]))
+    if len(units := vocabulary.units([text[low:high]]).values) > 2:
+        low, high = low + len(units[0].as_py()), high - len(units[-1].as_py())
+        text, targets = text[:low] + text[high:], targets - (high - low)
 
     firsts, weights, lasts = _forward(vocabulary, text, origins, np.maximum(targets.max() - origins, 0), entering)
     # In a short last chunk, the piece that enters may also be the one that leaves.

@@ -38,9 +38,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int =
         raise ValueError("a chunk must hold the longest piece")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tracer = lattice.Tracer(vocabulary)
         for portion in portions(batches, TRACE_BYTES):
             texts = portion["text"]
-            ids = lattice.trace(vocabulary, (vocabulary.normalize(text or "") for text in texts_of(texts)))
+            ids = tracer.trace([vocabulary.normalize(text or "") for text in texts_of(texts)])
             lossless = pc.equal(vocabulary.decode(ids), texts).fill_null(True)
             ids = pc.if_else(texts.is_valid(), ids, None)
             yield pa.record_batch({"doc_id": portion["doc_id"], "token_ids": ids, "lossless": lossless})
@@ -128,8 +129,9 @@ def _settle_cuts(chunks: DataFrame) -> DataFrame:
 
 def _trace(settled: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tracer = lattice.Tracer(vocabulary)
         for portion in portions(batches, TRACE_BYTES):
-            ids = lattice.trace(vocabulary, texts_of(portion["text"]))
+            ids = tracer.trace(list(texts_of(portion["text"])))
             yield portion.drop_columns("text").append_column("token_ids", ids)
 
     stretch = F.substring("passage", F.col("start") + 1, F.col("end") - F.col("start"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -24,6 +25,8 @@ KEEP_SPACES_AS_THEY_ARE = bytes.fromhex("1a04 1800 2000")
 # A prime number of slots for the pairs of pieces that a task has already tried.
 PAIR_SLOTS = 2_097_143
 DECODE_ROWS = 64
+# The kinds of character, in the order in which a unit has them.
+BLANK, SIGN, LETTER = 0, 1, 2
 
 
 class Vocabulary:
@@ -39,7 +42,7 @@ class Vocabulary:
         self.nothing = len(processor)
         self.ids, self.byte_ids, self._surfaces = _read_pieces(processor)
         self.longest = max(map(len, self.ids))
-        self.unit = _unit_pattern(list(self.ids))
+        self._kinds = _character_kinds(list(self.ids))
         self._merges = _is_merging(processor)
         self._texts = [""] * (self.nothing + 1)
         self._scores = np.zeros(self.nothing + 1)
@@ -63,9 +66,21 @@ class Vocabulary:
     def normalize(self, text: str) -> str:
         return self._normalizer.normalize(text)
 
+    def units(self, texts: Sequence[str]) -> pa.ListArray:
+        """Each normalized text as units of spaces, then signs, then letters. No piece lies in two of them."""
+        joined, bounds = "".join(texts), np.cumsum([0, *map(len, texts)])
+        kinds = self._kinds.take(_code_points(joined), mode="clip")
+        is_cut = np.zeros(len(joined) + 1, bool)
+        is_cut[1:-1] = kinds[1:] < kinds[:-1]
+        is_cut[bounds] = True
+        cuts, raw = np.flatnonzero(is_cut), f"{joined} ".encode()
+        first_bytes = np.flatnonzero(np.frombuffer(raw, np.uint8) >> 6 != 0b10)
+        units = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(first_bytes[cuts]), pa.py_buffer(raw))
+        return pa.ListArray.from_arrays(cuts.searchsorted(bounds), units)
+
     def pieces_ending(self, text: str) -> np.ndarray:
         """By position and by length less one: the piece that ends there, or -1."""
-        points = np.frombuffer(text.encode("utf-32-le"), np.int32)
+        points = _code_points(text)
         table = np.full((len(text) + 1, self.longest), -1, self._piece_at.dtype)
         ends, nodes = np.arange(len(text)), np.full(len(text), -1)
         for column in table.T:
@@ -144,16 +159,24 @@ def _read_pieces(model: SentencePieceProcessor) -> tuple[dict[str, int], np.ndar
     return ids, byte_ids, pa.array(surfaces, pa.large_binary())
 
 
-def _unit_pattern(pieces: list[str]) -> re.Pattern:
-    """Matches units of spaces, then signs, then letters, if no piece reaches from one unit into the next."""
+def _character_kinds(pieces: list[str]) -> np.ndarray:
+    """The kind of each code point, such that it never falls within a piece. The last stands for all higher ones.
+
+    If a piece reaches across a space, all characters are of one kind, and a text is a single unit.
+    """
     adjacent = {pair for piece in pieces for pair in pairwise(piece)}
     letters = {piece for piece in pieces if len(piece) == 1 and piece.isalpha()}
     while followers := {second for first, second in adjacent if first in letters} - letters:
         letters |= followers
     if not letters or any(second == SPACE != first for first, second in adjacent):
-        return re.compile(".+", re.DOTALL)
-    listed = re.escape("".join(sorted(letters)))
-    return re.compile(f"(?=.){SPACE}*[^{SPACE}{listed}]*[{listed}]*", re.DOTALL)
+        return np.full(1, SIGN, np.int8)
+    kinds = np.full(ord(max(SPACE, *letters)) + 2, SIGN, np.int8)
+    kinds[_code_points("".join(letters))], kinds[ord(SPACE)] = LETTER, BLANK
+    return kinds
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.int32)
 
 
 def _is_merging(model: SentencePieceProcessor) -> bool:
