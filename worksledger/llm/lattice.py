@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from worksledger.llm.vocabulary import Vocabulary
 
 UNITS_AT_ONCE = 8192
-MEMORY_BYTES = 12 * 1024 * 1024
+MEMORY_BYTES = 4 * 1024 * 1024
 
 Span = tuple[int, int]
 

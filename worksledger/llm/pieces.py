@@ -19,7 +19,7 @@ from worksledger.scratch import materialize
 
 CHUNK_CHARS = 32_768
 CHUNK_KEY = [*DOCUMENT_KEY, "chunk"]
-TRACE_BYTES = 2 * 1024 * 1024
+TRACE_BYTES = 512 * 1024
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
