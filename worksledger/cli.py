@@ -8,7 +8,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from worksledger.catalog import all_jobs
 from worksledger.errors import DataError
@@ -35,6 +35,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def session() -> SparkSession:
+    """The running session, or a new one with the settings that ``spark-submit`` gave."""
+    # Recording the Python call site of every column costs more than planning with it.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return SparkSession.getActiveSession() or builder.appName("worksledger").getOrCreate()
+
+
+def deliver(result: DataFrame, output: str | None) -> None:
+    """Write a job's result to a new Parquet folder, or without one show its first rows."""
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="worksledger", description="Load, check and analyse public-works contracts.")
     commands = parser.add_subparsers(required=True)
@@ -70,16 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    # Recording the Python call site of every column costs more than planning with it.
-    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return SparkSession.getActiveSession() or builder.appName("worksledger").getOrCreate()
-
-
 def _run_stages(options: argparse.Namespace) -> None:
     run = Run(options.mode, options.pages)
     stages_between(options.first, options.last)
-    spark = _session()
+    spark = session()
     landing = open_landing(spark, options.landing, [RELEASE])
     stages = Stages(Warehouse(spark, options.warehouse), landing, run, options.rules)
     stages.summary(stages.execute(options.first, options.last)).show(truncate=False)
@@ -90,20 +99,16 @@ def _run_job(options: argparse.Namespace) -> None:
     stored = {"warehouse_dir": options.warehouse} if options.warehouse else {}
     if stored.keys() - inspect.signature(job).parameters.keys():
         raise ValueError(f"{options.name} stores no tables, so it takes no --warehouse")
-    result = job(_session(), options.data, **stored)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    deliver(job(session(), options.data, **stored), options.output)
 
 
 def _restore(options: argparse.Namespace) -> None:
-    restore_files(open_landing(_session(), options.landing), options.output)
+    restore_files(open_landing(session(), options.landing), options.output)
 
 
 def _list_snapshots(options: argparse.Namespace) -> None:
     layer, _, name = options.table.partition("/")
-    for write, state in Warehouse(_session(), options.warehouse).inventory(Table(layer, name)).items():
+    for write, state in Warehouse(session(), options.warehouse).inventory(Table(layer, name)).items():
         print(state, write.folder, sep="\t")
 
 
