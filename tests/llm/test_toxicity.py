@@ -60,6 +60,15 @@ def test_odd_rows_stay_and_an_insult_is_caught_at_the_end_of_a_long_text(spark):
     assert bag(fitted.keep_clean(docs)) == bag(documents(spark, clean, SPOKEN))
 
 
+@pytest.mark.parametrize("labelled", [200, 0])
+def test_a_saved_filter_judges_new_documents_as_before(spark, tmp_path, labelled):
+    labels = documents(spark, [(n, int(n % 4 == 0)) for n in range(labelled)], LABELS)
+    fitted = ToxicityFilter.fit(documents(spark, remarks(200), SPOKEN), labels)
+    fitted.save(str(tmp_path))
+    later = documents(spark, [*remarks(30), *[(*row, None) for row in ODD_ROWS]], SPOKEN)
+    assert bag(ToxicityFilter.load(spark, str(tmp_path)).judge(later)) == bag(fitted.judge(later))
+
+
 @pytest.mark.parametrize(("rows", "labels"), [(0, []), (8, [(0, 1), (4, 1)])])
 def test_without_both_labels_nothing_is_rejected(spark, rows, labels):
     docs = documents(spark, remarks(rows), SPOKEN)

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.compare import table_rows
 from tests.llm.corpora import documents
@@ -78,6 +79,16 @@ def test_unusable_rows_take_no_part_and_a_narrow_radius_is_widened(spark):
     }
 
 
+def test_a_saved_index_answers_as_before_and_is_never_overwritten(spark, tmp_path):
+    table = documents(spark, enumerate(np.random.default_rng(2).normal(size=(200, 8)).tolist()), VECTORS)
+    index, queries = VectorIndex.build(table, block_bytes=20_000), table.where("vec_id < 10")
+    index.save(str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        index.save(str(tmp_path))
+    loaded = VectorIndex.load(spark, str(tmp_path))
+    assert answers(loaded.search(queries, 3, radius=90)) == answers(index.search(queries, 3, radius=90))
+
+
 def test_an_empty_index_answers_nothing(spark):
     index, query = VectorIndex.build(documents(spark, [], VECTORS)), documents(spark, [(0, [1.0, 2.0])], VECTORS)
     assert index.search(query, 3, index.radius_for(query, 3)).count() == 0

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worksledger.functions.numbers import or_zero
+from worksledger.llm.arrays import read_arrays, write_arrays
 from worksledger.llm.corpus import DOCUMENT_KEY, keyed, lookup_table, same_document
 from worksledger.llm.text_cnn import UNSEEN, TextCnn, word_ids
 from worksledger.llm.words import arrays_of, bare_words, list_column, portions, scramble, shingles, texts_of
@@ -59,6 +60,20 @@ class ToxicityFilter:
         thresholds, common = calibrate(labelled.join(fitted, DOCUMENT_KEY, "left").withColumn("score", fair_score))
         return cls(model, thresholds, common if model.weights.any() else float("inf"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityFilter:
+        """The filter that ``save`` wrote. It judges exactly as it did, and needs no labels."""
+        arrays = read_arrays(spark, f"{folder}/model")
+        common = arrays.pop("common_threshold")
+        thresholds = lookup_table(spark.read.parquet(f"{folder}/thresholds"), F.octet_length("lang"))
+        return cls(TextCnn(**arrays), thresholds, common)
+
+    def save(self, folder: str) -> None:
+        """Write the filter to a new folder. The model comes last, so an interrupted save cannot be loaded."""
+        self.thresholds.write.parquet(f"{folder}/thresholds")
+        arrays = vars(self.model) | {"common_threshold": self.common_threshold}
+        write_arrays(self.thresholds.sparkSession, f"{folder}/model", **arrays)
+
     def judge(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the ``score`` from 0 to 1, the language's ``threshold``, and whether it's ``rejected``.
 

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from worksledger.llm.arrays import read_arrays, write_arrays
 from worksledger.llm.hamming import BinaryCoder, MultiIndex
 from worksledger.llm.words import arrays_of, list_column
 from worksledger.operators.frames import union_all
@@ -66,6 +67,19 @@ class VectorIndex:
         rows = usable.withColumns({"code": encode("embedding"), "shard": F.pmod(F.xxhash64("vec_id"), shards)})
         return cls(materialize(rows, replacing=[usable]), coder, shards, block_rows)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        """The index that ``save`` wrote. Its rows stay in the folder, and are read by each search."""
+        arrays = read_arrays(spark, f"{folder}/coder")
+        shards, block_rows = arrays.pop("shards"), arrays.pop("block_rows")
+        return cls(spark.read.parquet(f"{folder}/rows"), BinaryCoder(**arrays), shards, block_rows)
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. The coder comes last, so an interrupted save cannot be loaded."""
+        self.rows.write.parquet(f"{folder}/rows")
+        arrays = vars(self.coder) | {"shards": self.shards, "block_rows": self.block_rows}
+        write_arrays(self.rows.sparkSession, f"{folder}/coder", **arrays)
+
     def search(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
         """Each query's ``k`` nearest among all vectors whose code is within ``radius`` bits of its own.
 
