@@ -16,7 +16,7 @@ from worksledger.statements import statements
 # Names that the operators use for columns of their own.
 CLASHING = """
     row text_key lines removed hashes words score threshold rejected toxic count shingles set_key family digest
-    token host chunk kind owner item_id containment leads _group_doc_id
+    token host chunk kind owner item_id containment leads line turn passage original _group_doc_id
 """.split()
 
 # Null and repeated ids, repeated rows, and texts without words.

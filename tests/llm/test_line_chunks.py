@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import table_rows
@@ -14,22 +15,38 @@ def lines(chance, count):
     return [" ".join(prose(chance, 4)) for _ in range(count)]
 
 
-def by_hand(spark, rows):
-    """Each row's id, remaining text and number of lines removed, from its chunks taken in order."""
-    passages, seen = defaultdict(list), set()
+def long_runs(text, gone, passage_words):
+    """From each line with words: the shortest run of lines with too many of them, and its line numbers."""
+    split = text.encode().split(b"\n")
+    for first in (at for at, line in enumerate(split) if line.split()):
+        words = 0
+        for last in range(first, len(split)):
+            if last in gone:
+                break
+            words += len(split[last].split())
+            if words > passage_words:
+                yield tuple(filter(bytes.split, split[first : last + 1])), range(first, last + 1)
+                break
+
+
+def by_hand(spark, rows, passage_words=50):
+    """Each row's id, remaining text and number of lines removed, from its chunks and long runs taken in order."""
+    chunks, seen = defaultdict(list), set()
     for chunk in line_chunks.line_chunks(documents(spark, rows)).orderBy("first_line").collect():
-        passages[chunk.doc_id].append(chunk.passage)
+        chunks[chunk.doc_id].append(chunk)
     for doc_id, text in sorted(rows):
-        assert "\n".join(passages[doc_id]) == (text or "")
-        assert len(passages[doc_id]) <= 1 or all("\n" in passage for passage in passages[doc_id])
-        kept, removed = [], 0
-        for passage in passages[doc_id]:
-            if passage in seen and "\n" in passage and passage.strip():
-                removed += passage.count("\n") + 1
-            else:
-                kept.append(passage)
-            seen.add(passage)
-        yield doc_id, text and "\n".join(kept), removed
+        passages, gone = [chunk.passage for chunk in chunks[doc_id]], set()
+        assert "\n".join(passages) == (text or "")
+        assert len(passages) <= 1 or all("\n" in passage for passage in passages)
+        for chunk in chunks[doc_id]:
+            if chunk.passage in seen and "\n" in chunk.passage and chunk.passage.strip():
+                gone.update(range(chunk.first_line, chunk.first_line + chunk.passage.count("\n") + 1))
+            seen.add(chunk.passage)
+        for run, numbers in long_runs(text, set(gone), passage_words) if text and passage_words is not None else ():
+            if run in seen:
+                gone.update(numbers)
+            seen.add(run)
+        yield doc_id, text and "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone), len(gone)
 
 
 def test_the_corpus_keeps_the_first_of_each_chunk(spark, corpus):
@@ -48,9 +65,32 @@ def test_a_passage_is_found_at_any_offset_and_within_one_document(spark):
     assert removed[0] == 0 and all(45 <= count <= 60 for count in removed[1:-1]) and removed[-1] > 9980
 
 
+def test_a_passage_of_over_fifty_words_goes_however_few_its_lines(spark):
+    chance, rows, expected = random.Random(2), [], []
+    for lengths in [(51,), (50,), (26, 25), (25, 25), (1, 0, 0, 50), (17, 17, 17), (200, 3, 90)]:
+        passage = [" ".join(prose(chance, length)) for length in lengths]
+        for occurrence in range(3):
+            before, after = lines(chance, occurrence + 1), lines(chance, 2)
+            text = "\n".join(before + passage + after)
+            expected.append((len(rows), "\n".join(before + after) if occurrence and sum(lengths) > 50 else text))
+            rows.append((len(rows), text))
+    found = remove_repeated_chunks(documents(spark, [*rows, *rows[:2], (None, rows[0][1].split("\n")[1])]))
+    assert bag(found, "doc_id", "text") == Counter([*expected, *expected[:2], (None, "")])
+
+
+@pytest.mark.parametrize("passage_words", [None, 0, 12])
+def test_texts_made_of_the_same_few_lines(spark, passage_words):
+    chance = random.Random(3)
+    stock = ["", " \t", *(" ".join(prose(chance, length)) for length in (1, 1, 2, 3, 5, 8, 13))]
+    rows = [(n, "\n".join(chance.choices(stock + lines(chance, 1), k=chance.randint(1, 25)))) for n in range(150)]
+    rows.append((150, "again\n" * 500))
+    found = remove_repeated_chunks(documents(spark, rows), count_as="removed", passage_words=passage_words)
+    assert bag(found, "doc_id", "text", "removed") == Counter(by_hand(spark, rows, passage_words))
+
+
 def test_equal_digests_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_digest", lambda passage: F.lit(0))
-    rows = [(1, "a\nb"), (2, "A\nb"), (3, "a\r\nb"), (4, "a\nb ")]
+    rows = [(1, "a\nb"), (2, "A\nb"), (3, "a\r\nb"), (4, "a\nb "), (6, "long " * 60), (7, "Long " * 60)]
     found = remove_repeated_chunks(documents(spark, [*rows, (5, "a\nb")]))
     assert bag(found, "doc_id", "text") == Counter([*rows, (5, "")])
 

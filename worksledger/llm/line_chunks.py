@@ -1,10 +1,10 @@
-"""Removing passages of several lines that the corpus repeats, wherever in a document they stand."""
+"""Removing runs of lines that the corpus repeats, wherever in a document they stand."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worksledger.llm.corpus import DOCUMENT_KEY, keyed, lookup_table, seniority
@@ -12,21 +12,38 @@ from worksledger.operators.frames import with_computed
 from worksledger.operators.joins import join_groups
 from worksledger.scratch import materialize
 
+PASSAGE_WORDS = 50
+LINE_KEY = [*DOCUMENT_KEY, "line"]
+
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, drop_emptied: bool = False, count_as: str | None = None
+    docs: DataFrame,
+    window: int = 2,
+    drop_emptied: bool = False,
+    count_as: str | None = None,
+    passage_words: int | None = PASSAGE_WORDS,
 ) -> DataFrame:
     """The documents, with all their columns, without the later occurrences of each repeated chunk.
 
     Of chunks that are equal byte for byte, the one with the smallest ``doc_id`` and line number
-    stays; null ids come last. Repeats within a document count too. All other lines keep their bytes
-    and their order. Null and empty texts, texts of one line and chunks of mere white space stay as
+    stays; null ids come last. Repeats within a document count too.
+
+    A repeat of a few long lines may fill no chunk. So among the lines that are left, the later
+    occurrences of any run with over ``passage_words`` words go as well; None leaves that step out.
+
+    All other lines keep their bytes and their order, and the first occurrence of a line with words
+    always stays. Null and empty texts, short texts of one line and chunks of mere white space stay as
     they are. Repeated rows are one document, and don't remove each other's lines.
 
     A document that loses all its lines has an empty text, or with ``drop_emptied`` no row.
     ``count_as`` names a column to add, or replace, with the number of lines removed.
     """
-    removals = lookup_table(_repeated_lines(keyed(docs), window), 16 + 4 * F.size("removed"))
+    copied = _lines_of_repeated_chunks(docs, window)
+    if passage_words is not None:
+        copied = materialize(copied)
+        copied = copied.unionByName(_lines_of_repeated_passages(docs, copied, passage_words))
+    removals = copied.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("removed"))
+    removals = lookup_table(removals, 16 + 4 * F.size("removed"))
     marked = join_groups(keyed(docs, F.struct("*").alias("row")).drop("text"), removals, DOCUMENT_KEY, "left")
     marked = with_computed(marked, "lines", F.when(F.isnotnull("removed"), F.split("row.text", "\n")))
     if drop_emptied:
@@ -74,21 +91,61 @@ def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     return cut.select(*DOCUMENT_KEY, F.inline(F.transform("starts", chunk)))
 
 
-def _repeated_lines(docs: DataFrame, window: int) -> DataFrame:
-    """The line numbers to be ``removed`` from each document that has any.
+def _lines_of_repeated_chunks(docs: DataFrame, window: int) -> DataFrame:
+    chunks = line_chunks(docs, window).where((F.col("n_lines") > 1) & F.col("passage").rlike(r"\S"))
+    return _lines_of_copies(_with_originals(_suspects(chunks), "digest", "passage"))
+
 
-    Only digests are counted over the whole corpus. Passages travel only where a digest repeats,
-    and are then grouped by their bytes, so that a collision can't remove anything.
+def _lines_of_repeated_passages(docs: DataFrame, gone: DataFrame, passage_words: int) -> DataFrame:
+    """From each line that isn't ``gone``, the shortest run with over ``passage_words`` words, if it came before.
+
+    Lines are compared by their bytes, once, and then named by their first occurrence. The runs, which
+    overlap, travel as a SHA-256 of those names. Blank lines inside a run go with it, uncompared.
     """
-    chunks = line_chunks(docs, window).where((F.col("n_lines") > 1) & F.col("passage").rlike(r"\S"))
-    chunks = chunks.withColumn("digest", _digest(F.col("passage")))
-    repeated = lookup_table(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-    place = F.struct(seniority(), "first_line")
-    suspects = materialize(chunks.join(repeated, "digest", "left_semi"))
-    originals = suspects.groupBy("digest", "passage").agg(F.min(place).alias("original"))
-    copies = join_groups(suspects, originals, ["digest", "passage"]).where(place != F.col("original"))
+    if passage_words < 0:
+        raise ValueError("the number of words in a passage can't be negative")
+    numbered = F.transform(F.split("text", "\n"), lambda text, at: F.struct(at.alias("line"), text.alias("passage")))
+    worded = F.posexplode(F.filter(numbered, lambda one: one["passage"].rlike(r"\S"))).alias("turn", "one")
+    lines = keyed(docs).select(*DOCUMENT_KEY, worded).select(*DOCUMENT_KEY, "turn", "one.*")
+    left = join_groups(_suspects(lines), gone, LINE_KEY, "left_anti").withColumnRenamed("line", "first_line")
+    words = F.regexp_count("passage", F.lit(r"\S+")).alias("words")
+    named = _with_originals(left, "digest", "passage").select(*DOCUMENT_KEY, "turn", "first_line", "original", words)
+
+    # Each window holds lines of one document. A line that is unique, or gone, leaves a gap that no run crosses.
+    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("turn")
+    gaps, words_before = F.col("turn") - F.row_number().over(in_order), F.sum("words").over(in_order) - F.col("words")
+    placed = named.distinct().withColumns({"gaps": gaps, "words_before": words_before})
+    run = Window.partitionBy(*DOCUMENT_KEY, "gaps").orderBy("words_before").rangeBetween(0, passage_words)
+    runs = placed.select(
+        *DOCUMENT_KEY,
+        "first_line",
+        (F.max("first_line").over(run) - F.col("first_line") + 1).alias("n_lines"),
+        F.sum("words").over(run).alias("n_words"),
+        F.unhex(F.sha2(F.collect_list("original").over(run).cast("string"), 256)).alias("names"),
+    )
+    return _lines_of_copies(_with_originals(runs.where(F.col("n_words") > passage_words), "names"))
+
+
+def _suspects(passages: DataFrame) -> DataFrame:
+    """The rows whose ``passage`` has a ``digest`` that repeats. Only digests are counted over the whole corpus."""
+    digested = passages.withColumn("digest", _digest(F.col("passage")))
+    repeated = lookup_table(digested.groupBy("digest").count().where("count > 1").select("digest"))
+    return digested.join(repeated, "digest", "left_semi")
+
+
+def _with_originals(passages: DataFrame, *content: str) -> DataFrame:
+    """Add the place of the ``original``: the first of the rows that agree in all ``content`` columns."""
+    stored = materialize(passages)
+    return join_groups(stored, stored.groupBy(*content).agg(F.min(_place()).alias("original")), content)
+
+
+def _lines_of_copies(passages: DataFrame) -> DataFrame:
     lines = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-    return copies.groupBy(*DOCUMENT_KEY).agg(F.flatten(F.collect_set(lines)).alias("removed"))
+    return passages.where(_place() != F.col("original")).select(*DOCUMENT_KEY, F.explode(lines).alias("line"))
+
+
+def _place() -> Column:
+    return F.struct(seniority(), "first_line")
 
 
 def _digest(passage: Column) -> Column:

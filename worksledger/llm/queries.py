@@ -131,7 +131,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's ``text`` without the chunks that came before, and the number of ``lines_removed``."""
+    """Each document's ``text`` without the chunks and long passages that came before, and its ``lines_removed``."""
     return remove_repeated_chunks(read_corpus(spark, data_dir).select("doc_id", "text"), count_as="lines_removed")
 
 
