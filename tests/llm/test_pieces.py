@@ -57,6 +57,22 @@ def test_the_scan_finds_the_heaviest_path(length):
     assert lattice.heaviest_states(matrices) == list(best)
 
 
+def scanned(vocabulary, text, chunk_chars):
+    """The ids of a text by its chunks' matrices, the scan and the chunks' traces, all in this process."""
+    text = vocabulary.normalize(text)
+    states = [lattice.states_at(vocabulary, text, cut) for cut in [*range(0, len(text), chunk_chars), len(text)]]
+    chosen = lattice.heaviest_states([lattice.transfer_matrix(vocabulary, text, *ends) for ends in pairwise(states)])
+    cuts = [options[state][1] for options, state in zip(states, chosen)]
+    return lattice.Tracer(vocabulary).trace([text[start:end] for start, end in pairwise(cuts)]).flatten().to_pylist()
+
+
+@pytest.mark.parametrize("sign", "=-.*")
+def test_runs_of_signs_at_both_ends_of_a_chunk_stay_apart(vocabulary, library, sign):
+    for first, second in product(range(105, 140, 3), (70, 81)):
+        text = f"{sign * first} between the rules{sign * second}"
+        assert scanned(vocabulary, text, 100) == library.encode(text)
+
+
 @pytest.mark.parametrize("chunk_chars", [16, 101])
 def test_cuts_anywhere_change_no_id(spark, vocabulary, library, chunk_chars):
     chance = random.Random(chunk_chars)

@@ -13,6 +13,8 @@ from worksledger.llm.vocabulary import Vocabulary
 
 UNITS_AT_ONCE = 8192
 MEMORY_BYTES = 4 * 1024 * 1024
+# A code point that is no character. No piece has it, so none reaches across it.
+SEPARATOR = "\U0010ffff"
 
 Span = tuple[int, int]
 
@@ -58,7 +60,7 @@ def transfer_matrix(vocabulary: Vocabulary, text: str, entries: Sequence[Span],
     """The weight of the heaviest path from behind each entry to behind each exit, less some constant.
 
     All paths are the same from the first end of a unit behind the entries to the last one before the
-    exits. That stretch can't change which of them is the heaviest, and is left out.
+    exits. That stretch can't change which of them is the heaviest, and a separator takes its place.
     """
     entering, leaving = (
         np.array([vocabulary.ids.get(text[start:end], vocabulary.nothing) for start, end in states])
@@ -68,7 +70,7 @@ def transfer_matrix(vocabulary: Vocabulary, text: str, entries: Sequence[Span],
     low, high = origins.max(), targets.min()
     if len(units := vocabulary.units([text[low:high]]).values) > 2:
         low, high = low + len(units[0].as_py()), high - len(units[-1].as_py())
-        text, targets = text[:low] + text[high:], targets - (high - low)
+        text, targets = text[:low] + SEPARATOR + text[high:], targets - (high - low - 1)
 
     firsts, weights, lasts = _forward(vocabulary, text, origins, np.maximum(targets.max() - origins, 0), entering)
     # In a short last chunk, the piece that enters may also be the one that leaves.
