@@ -37,7 +37,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated chunks of lines, count ``n_chars`` anew, and drop the documents that had nothing else."""
+    """Cut out repeated chunks and long passages, count ``n_chars`` anew, and drop documents that had nothing else."""
     kept = remove_repeated_chunks(docs, drop_emptied=True)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
