@@ -73,6 +73,23 @@ def test_runs_of_signs_at_both_ends_of_a_chunk_stay_apart(vocabulary, library, s
         assert scanned(vocabulary, text, 100) == library.encode(text)
 
 
+@settings(deadline=None, max_examples=60)
+@given(
+    runs=st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.integers(1, 60)), min_size=1, max_size=8),
+    chunk_chars=st.integers(16, 200),
+)
+def test_any_runs_cut_anywhere_are_encoded_as_the_library_does_it(vocabulary, library, runs, chunk_chars):
+    text = "".join(fragment * times for fragment, times in runs)
+    assert scanned(vocabulary, text, chunk_chars) == library.encode(text)
+
+
+@pytest.mark.parametrize("alphabet", ["acgt", "a", "=", "=-", " ", "ที่"])
+def test_text_without_word_boundaries_is_solved_in_sections(vocabulary, library, alphabet):
+    run = "".join(random.Random(5).choices(alphabet, k=9 * lattice.SECTION_CHARS))
+    text = f"{run}, some words{run}"
+    assert scanned(vocabulary, text, 6 * lattice.SECTION_CHARS + 1) == library.encode(text)
+
+
 @pytest.mark.parametrize("chunk_chars", [16, 101])
 def test_cuts_anywhere_change_no_id(spark, vocabulary, library, chunk_chars):
     chance = random.Random(chunk_chars)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import batched, pairwise
 
 import numpy as np
@@ -12,6 +13,8 @@ import pyarrow.compute as pc
 from worksledger.llm.vocabulary import Vocabulary
 
 UNITS_AT_ONCE = 8192
+# The recurrence takes one round of array operations per character, so it runs along sections this long at once.
+SECTION_CHARS = 256
 MEMORY_BYTES = 4 * 1024 * 1024
 # A code point that is no character. No piece has it, so none reaches across it.
 SEPARATOR = "\U0010ffff"
@@ -61,24 +64,17 @@ def transfer_matrix(vocabulary: Vocabulary, text: str, entries: Sequence[Span],
 
     All paths are the same from the first end of a unit behind the entries to the last one before the
     exits. That stretch can't change which of them is the heaviest, and a separator takes its place.
+    What is left of a text without word boundaries is still long, and is the product of its sections.
     """
-    entering, leaving = (
-        np.array([vocabulary.ids.get(text[start:end], vocabulary.nothing) for start, end in states])
-        for states in (entries, exits)
-    )
-    origins, targets = np.array(entries)[:, 1], np.array(exits)[:, 0]
-    low, high = origins.max(), targets.min()
+    low, high = max(end for _, end in entries), min(start for start, _ in exits)
     if len(units := vocabulary.units([text[low:high]]).values) > 2:
-        low, high = low + len(units[0].as_py()), high - len(units[-1].as_py())
-        text, targets = text[:low] + SEPARATOR + text[high:], targets - (high - low - 1)
-
-    firsts, weights, lasts = _forward(vocabulary, text, origins, np.maximum(targets.max() - origins, 0), entering)
-    # In a short last chunk, the piece that enters may also be the one that leaves.
-    matrix = np.array([[0.0 if entry == state else -np.inf for state in exits] for entry in entries])
-    row, column = np.nonzero(origins[:, None] <= targets)
-    reached = firsts[row] + targets[column] - origins[row]
-    matrix[row, column] = weights[reached] + vocabulary.step_weights(lasts[reached], leaving[column])
-    return matrix
+        head, tail = text[: low + len(units[0].as_py())], text[high - len(units[-1].as_py()) :]
+        saved = len(text) - len(head + SEPARATOR + tail)
+        text, high = head + SEPARATOR + tail, high - saved
+        exits = [(start - saved, end - saved) for start, end in exits]
+    stride = max(SECTION_CHARS, vocabulary.longest)
+    inner = [states_at(vocabulary, text, cut) for cut in range(low + stride, high - stride, stride)]
+    return reduce(_max_plus, _section_matrices(vocabulary, text, [entries, *inner, exits]))
 
 
 def heaviest_states(matrices: Sequence[np.ndarray]) -> list[int]:
@@ -90,7 +86,7 @@ def heaviest_states(matrices: Sequence[np.ndarray]) -> list[int]:
     if len(matrices) == 1:
         return [int(state) for state in np.unravel_index(matrices[0].argmax(), matrices[0].shape)]
     pairs = list(zip(matrices[::2], matrices[1::2]))
-    products = [(left[:, :, None] + right).max(axis=1) for left, right in pairs]
+    products = [_max_plus(left, right) for left, right in pairs]
     outer = heaviest_states([*products, *matrices[2 * len(pairs) :]])
     states = []
     for (left, right), (first, last) in zip(pairs, pairwise(outer)):
@@ -98,6 +94,28 @@ def heaviest_states(matrices: Sequence[np.ndarray]) -> list[int]:
     return states + outer[len(pairs) :]
 
 
+def _max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left[:, :, None] + right).max(axis=1)
+
+
+def _section_matrices(vocabulary: Vocabulary, text: str, cuts: Sequence[Sequence[Span]]) -> Iterator[np.ndarray]:
+    """The transfer matrix from the states at each cut to those at the next."""
+    states = [state for cut in cuts for state in cut]
+    pieces = np.array([vocabulary.ids.get(text[start:end], vocabulary.nothing) for start, end in states])
+    (starts, ends), sizes = np.array(states).T, [len(cut) for cut in cuts]
+    numbers = np.split(np.arange(len(states)), np.cumsum(sizes)[:-1])
+    goals = np.repeat([*(starts[exits].max() for exits in numbers[1:]), 0], sizes)
+    firsts, weights, lasts = _forward(vocabulary, text, ends, np.maximum(goals - ends, 0), pieces)
+    for entries, exits in pairwise(numbers):
+        # In a short last chunk, the piece that enters may also be the one that leaves.
+        same = (starts[entries, None] == starts[exits]) & (ends[entries, None] == ends[exits])
+        matrix = np.where(same, 0.0, -np.inf)
+        row, column = np.nonzero(ends[entries, None] <= starts[exits])
+        reached = firsts[entries[row]] + starts[exits[column]] - ends[entries[row]]
+        matrix[row, column] = weights[reached] + vocabulary.step_weights(lasts[reached], pieces[exits[column]])
+        yield matrix
+
+
 def _forward(
     vocabulary: Vocabulary, text: str, origins: np.ndarray, lengths: np.ndarray, before: np.ndarray | int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
