@@ -3,8 +3,10 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, manifests, rows_of
 from tests.samples import NOON, component, contract, contract_page, flood_page, layer_metadata, map_file, workbook
@@ -17,6 +19,7 @@ from worksledger.plans.bronze.feeds import prepare_components, prepare_contracts
 from worksledger.plans.bronze.files import prepare_boundaries, prepare_places
 from worksledger.rules import Rules
 from worksledger.run import Run
+from worksledger.settings import reading_json
 from worksledger.sources import files as file_source
 from worksledger.sources.files import write_files
 from worksledger.sources.json_lists import split_list
@@ -160,6 +163,18 @@ def test_a_list_is_cut_only_out_of_strict_json(spark):
     assert dict(texts.select("text", split_list("text", "$.a.b")).collect()) == expected
 
 
+def test_pages_reach_python_a_few_megabytes_at_a_time(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(bodies: pa.Array) -> pa.Array:
+        return pa.repeat(bodies.nbytes, len(bodies))
+
+    pages = spark.range(0, 300, 1, 1).select(F.rpad(F.col("id").cast("string"), 100_000, " ").alias("body"))
+    with reading_json(spark):
+        sizes = [size for (size,) in pages.select(batch_bytes("body")).collect()]
+    assert len(sizes) == 300 and max(sizes) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_a_map_file_larger_than_any_variant_is_loaded(spark, tmp_path):
     feature = {"properties": {"psgc_code": "1", "note": "x" * 1_000_000}, "geometry": {"type": "Polygon"}}
     root = land(tmp_path, {"release_files/boundaries/national/villages.json": map_file(*[feature] * 136)})

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worksledger.scratch import materialize
 
+JSON_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+}
+
 _lock = threading.Lock()
 _users: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -39,8 +44,9 @@ def reading_json(spark: SparkSession) -> AbstractContextManager[None]:
     """Plans that parse landed JSON are built and run in this block.
 
     JSON allows a key twice in an object, and the last one counts. Spark would call such text invalid.
+    And since each row is a whole file, rows go to Python a few megabytes at a time, not by the thousand.
     """
-    return default_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    return default_settings(spark, JSON_SETTINGS)
 
 
 def reads_json(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
