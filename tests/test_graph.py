@@ -4,6 +4,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import rows_of, statement_rows
 from worksledger.operators.graph import connected_components, follow_chains, weighted_pagerank
@@ -52,6 +53,16 @@ def test_pagerank_of_a_hub_where_plain_iteration_is_slowest(spark):
     assert scores == pytest.approx(solve_pagerank(weights), rel=1e-7)
 
 
+def test_pagerank_takes_no_table_through_the_driver(spark, monkeypatch):
+    stored, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: stored.append(self._df) or parquet(self, path))
+    weights = {pair: w for a, b, w in [("a", "b", 1), ("b", "c", 3), ("x", "y", 2)] for pair in ((a, b), (b, a))}
+    rows = [(*pair, w) for pair, w in weights.items()]
+    ranked = weighted_pagerank(spark.createDataFrame(rows, "node string, neighbour string, weight int"))
+    assert {row.node: row.score for row in ranked.collect()} == pytest.approx(solve_pagerank(weights), rel=1e-7)
+    assert not any("Broadcast" in df._jdf.queryExecution().executedPlan().toString() for df in (*stored, ranked))
+
+
 def test_partner_influence_solves_its_equations(spark, tables):
     firms = defaultdict(list)
     for seat in statement_rows(tables, "contract_firms"):

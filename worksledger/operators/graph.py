@@ -54,29 +54,35 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     ``edges`` has ``node``, ``neighbour`` and ``weight``, in both directions. An undirected walk has
     real eigenvalues, so Chebyshev iteration applies (Golub and Varga, 1961). It shrinks the error
     by ``tolerance`` in under a third of the usual steps, and their number is known beforehand.
+
+    All joins are shuffled: a broadcast would take the scores or the links through the driver in
+    every step. To keep those shuffles small, nodes go by numbers until the end.
     """
-    nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("total")))
+    totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
+    nodes = materialize(totals.withColumn("id", F.monotonically_increasing_id()))
     uniform = 1 / max(nodes.count(), 1)
+    targets = nodes.select(F.col("node").alias("neighbour"), F.col("id").alias("target"))
+    numbered = edges.join(nodes.hint("merge"), "node").join(targets.hint("merge"), "neighbour")
+    shares = numbered.select("id", "target", (F.col("weight") / F.col("total")).alias("share"))
     # Each node also has a link to itself, without a share, that hands on its last two scores.
-    shares = edges.join(nodes, "node").select("node", "neighbour", (F.col("weight") / F.col("total")).alias("share"))
-    links = materialize(shares.unionByName(nodes.select("node", F.col("node").alias("neighbour")), True))
+    links = materialize(shares.unionByName(nodes.select("id", F.col("id").alias("target")), True))
     sums = [
         F.coalesce(F.sum(F.col("share") * F.col("score")), F.lit(0.0)).alias("inflow"),
         *[F.max(F.when(F.isnull("share"), F.col(name))).alias(name) for name in ("score", "previous")],
     ]
 
     rate = damping / (1 + math.sqrt(1 - damping**2))
-    scores = stored = nodes.select("node", F.lit(uniform).alias("score"), F.lit(uniform).alias("previous"))
+    scores = stored = nodes.select("id", F.lit(uniform).alias("score"), F.lit(uniform).alias("previous"))
     boost = 1.0
     for step in range(1, math.ceil(math.log(tolerance / 2, rate)) + 1):
-        flows = join_groups(links, scores, ["node"]).groupBy(F.col("neighbour").alias("node")).agg(*sums)
+        flows = join_groups(links, scores.hint("merge"), ["id"]).groupBy(F.col("target").alias("id")).agg(*sums)
         plain = (1 - damping) * uniform + damping * F.col("inflow")
         boosted = boost * plain + (1 - boost) * F.col("previous")
-        scores = flows.select("node", boosted.alias("score"), F.col("score").alias("previous"))
+        scores = flows.select("id", boosted.alias("score"), F.col("score").alias("previous"))
         if step % STEPS_PER_CHECKPOINT == 0:
             scores = stored = materialize(scores, replacing=[stored])
         boost = 1 / (1 - damping**2 * (2 if step == 1 else boost) / 4)
-    return scores.join(nodes, "node").select("node", F.col("total").alias("weight"), "score")
+    return scores.join(nodes.hint("merge"), "id").select("node", F.col("total").alias("weight"), "score")
 
 
 def follow_chains(successors: DataFrame) -> DataFrame:
