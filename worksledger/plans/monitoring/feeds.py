@@ -10,7 +10,7 @@ from worksledger.functions.numbers import money_sum
 from worksledger.functions.text import comparable_text, empty_to_null
 from worksledger.operators.frames import labelled_union
 from worksledger.operators.keys import distinct_keys, drop_blank_keys, first_per_key, profile_key, secondary_only
-from worksledger.plans.silver.contracts import current_contracts, read_feeds, read_merged
+from worksledger.plans.silver.contracts import CONTRACT, by_contract, current_contracts, read_feeds, read_merged
 from worksledger.sources.tables import read_table
 
 # Each feed's table, and the column that identifies one of its rows.
@@ -41,14 +41,17 @@ def summarize_coverage(merged: DataFrame) -> DataFrame:
 
 
 def find_disagreements(records: DataFrame, components: DataFrame) -> DataFrame:
-    """One row per contract and field that both feeds fill, but differently."""
+    """One row per contract and field that both feeds fill, but differently.
+
+    Both feeds are reduced and joined by the same key, so each is shuffled once.
+    """
     texts = {name: empty_to_null(comparable_text(name)) for name in ("contractor", "deo", "reported_region")}
     texts |= {name: F.col(name).cast("string") for name in ("infra_year", "start_date", "completion_date")}
     values = F.array(*texts.values())
-    primary = current_contracts(records).select("contract_id", values.alias("primary_value"))
-    flood = first_per_key(drop_blank_keys(components, "contract_id"), ["contract_id"], ["object_id"])
+    primary = current_contracts(records, keep_hash=True).select(*CONTRACT, values.alias("primary_value"))
+    flood = first_per_key(by_contract(components), CONTRACT, ["object_id"])
     return (
-        primary.join(flood.select("contract_id", "object_id", values.alias("flood_value")), "contract_id")
+        primary.join(flood.select(*CONTRACT, "object_id", values.alias("flood_value")), CONTRACT)
         .withColumn("field", F.lit(list(texts)))
         .select("contract_id", "object_id", F.inline(F.arrays_zip("field", "primary_value", "flood_value")))
         .where("primary_value != flood_value")

@@ -45,9 +45,13 @@ def by_contract(rows: DataFrame) -> DataFrame:
     return keys.with_key_hash(keys.drop_blank_keys(rows, "contract_id"), "contract_id")
 
 
-def current_contracts(records: DataFrame) -> DataFrame:
-    """The latest record of each contract, by load time and then arrival. Blank ids are left out."""
-    return _latest(records).drop(keys.KEY_HASH)
+def current_contracts(records: DataFrame, keep_hash: bool = False) -> DataFrame:
+    """The latest record of each contract, by load time and then arrival. Blank ids are left out.
+
+    With ``keep_hash`` the rows can be joined on ``CONTRACT`` without being shuffled again.
+    """
+    latest = _latest(records)
+    return latest if keep_hash else latest.drop(keys.KEY_HASH)
 
 
 def flood_contracts(components: DataFrame) -> DataFrame:
