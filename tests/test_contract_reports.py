@@ -5,12 +5,14 @@ All contracts and firms here are made up for the tests.
 
 import re
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
 from tests.samples import NOON
 from tests.test_plans import plan_of
 from worksledger.plans.monitoring.feeds import cross_source_disagreements
+from worksledger.plans.spending.over_time import AS_OF, contractor_peak_load, peak_loads
 from worksledger.sources.tables import SCHEMAS, table_path
 
 EARLIER = NOON - timedelta(days=1)
@@ -37,6 +39,13 @@ def component(object_id, contract_id, contractor, **fields):
     return {"object_id": object_id, "contract_id": contract_id, "contractor": contractor, **fields}
 
 
+def shuffled_rows(node):
+    """The rows that a finished, non-adaptive plan wrote to all its shuffles."""
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(shuffled_rows(children.apply(index)) for index in range(children.size()))
+
+
 def test_comparing_the_feeds_reduces_each_and_shuffles_it_once(spark, store, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     tables = store([record(1, "A", "Ash")], [component(1, "A", "Elm")])
@@ -72,6 +81,55 @@ def test_disagreements_among_nulls_copies_and_blank_ids(spark, store):
     ]
 
 
-@pytest.mark.parametrize("report", [cross_source_disagreements])
+def test_peak_loads_shuffle_small_firms_once_and_a_large_one_as_daily_sums(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    contracts = spark.range(0, 3000, 1, 4).selectExpr(
+        "if(id % 3 = 0, 'LARGE', string(id % 1000)) contractor",
+        "date_add(date '2024-01-01', int(id % 7)) start_date",
+        "date_add(date '2024-03-01', int(id % 7)) completion_date",
+        "'Completed' status",
+        "cast(1 as decimal(18,2)) reported_budget",
+    )
+    loads = peak_loads(contracts)
+    assert ("LARGE", 1000, 1000, date(2024, 1, 7), 1000) in loads.collect()
+    assert 2000 <= shuffled_rows(loads._jdf.queryExecution().executedPlan()) < 2200
+
+
+# With one partition only the busiest firm counts as large, and with many every firm does.
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_peak_loads_among_nulls_copies_and_odd_periods(spark, store, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    first, second, third, fourth = (date(2024, 1, day) for day in range(1, 5))
+    periods = [
+        ("Ash", first, second, "1.25", None),
+        (" ash\t", second, second, None, None),
+        ("ASH", third, fourth, "10", None),
+        ("ASH", third, third, "20", None),
+        ("Elm", first, None, "5", "On-Going"),
+        ("Elm", AS_OF, date.max, "-7", None),
+        ("Elm", first, None, "100", "Completed"),
+        ("Elm", second, first, "100", None),
+        ("Elm", None, first, "100", None),
+        ("Yew", date(1500, 1, 1), first, "3", None),
+        (" ", first, second, "1", None),
+        (None, first, second, "1", None),
+        *[("Oak", first, first, None, None)] * 20,
+    ]
+    fields = ("start_date", "completion_date", "reported_budget", "status")
+    records = [
+        record(number, f"C{number}", firm, **dict(zip(fields, (start, end, budget and Decimal(budget), status))))
+        for number, (firm, start, end, budget, status) in enumerate(periods)
+    ]
+    running = {"start_date": first, "completion_date": fourth}
+    records += [record(100, "C0", "Fir", load_ts=EARLIER, **running), record(101, None, "Fir", **running)]
+    assert sorted(contractor_peak_load(spark, store(records * 2)).collect()) == [
+        ("ASH", 4, 2, second, Decimal("1.25")),
+        ("ELM", 2, 2, AS_OF, -2),
+        ("OAK", 20, 20, first, 0),
+        ("YEW", 1, 1, date(1500, 1, 1), 3),
+    ]
+
+
+@pytest.mark.parametrize("report", [cross_source_disagreements, contractor_peak_load])
 def test_empty_feeds_give_an_empty_report(spark, store, report):
     assert report(spark, store()).collect() == []

@@ -1,7 +1,7 @@
 """Workload over time.
 
-A contract becomes two events, its start and its end, however long it runs. Events are added up per
-day or month before any window, so a window is bounded by the calendar, not by the contracts.
+A contract becomes two events, its start and its end, however long it runs. A large group's events are
+added up per day or month before its window, which is then bounded by the calendar, not by the contracts.
 """
 
 from __future__ import annotations
@@ -15,10 +15,14 @@ from worksledger.catalog import job
 from worksledger.functions.numbers import MONEY_TOTAL, or_zero
 from worksledger.plans.silver.contracts import read_current_contracts
 from worksledger.plans.spending.by_contractor import with_named_contractor
+from worksledger.scratch import materialize
 
 # The last day that the loaded feed covers. An ongoing contract without an end runs until then.
 AS_OF = date(2026, 6, 30)
 
+# The most names that ``freqItems`` can keep track of.
+MAX_LARGE_CONTRACTORS = 10_000
+
 
 def running_periods(contracts: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The contracts with a known period, which runs from ``start_date`` through ``end_date``."""
@@ -28,25 +32,22 @@ def running_periods(contracts: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 
 def peak_loads(contracts: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """Per contractor, the most contracts that ran on one day, the first such day, and their budget."""
-    so_far = Window.partitionBy("contractor").orderBy("day")
-    daily = (
-        with_named_contractor(running_periods(contracts, as_of))
-        .select("contractor", "budget", _events(start=F.col("start_date"), end=F.date_add("end_date", 1)))
-        .groupBy("contractor", "day")
-        .agg(
-            F.count_if(F.col("change") > 0).alias("started"),
-            F.sum(F.sum("change")).over(so_far).alias("running"),
-            F.sum(F.sum(F.col("change") * F.col("budget"))).over(so_far).alias("running_budget"),
-        )
-    )
-    busiest_first = F.struct(-F.col("running"), "day")
-    return daily.groupBy("contractor").agg(
-        F.sum("started").alias("contracts"),
-        F.max("running").alias("peak_contracts"),
-        F.min_by("day", busiest_first).alias("peak_date"),
-        F.min_by("running_budget", busiest_first).cast(MONEY_TOTAL).alias("peak_budget"),
-    )
+    """Per contractor, the most contracts that ran on one day, the first such day, and their budget.
+
+    Daily sums take a shuffle of their own, which pays only for contractors that may hold more than one
+    partition's share of the contracts. The contracts of all others are shuffled once, as they are.
+    """
+    named = with_named_contractor(running_periods(contracts, as_of))
+    periods = materialize(named.select("contractor", "budget", "start_date", "end_date"))
+    partitions = int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = periods.freqItems(["contractor"], 1 / min(partitions, MAX_LARGE_CONTRACTORS)).first()[0]
+    is_large = F.col("contractor").isin(large)
+
+    sums = [F.sum(name).alias(name) for name in ("started", "change", "budget_change")]
+    of_large = _load_changes(periods.where(is_large)).groupBy("contractor", "day").agg(*sums)
+    # The rows double after this shuffle, so partitions that were merged by their bytes would be too full.
+    of_others = _load_changes(periods.where(~is_large).repartition(partitions, "contractor"))
+    return _peaks(of_large).unionByName(_peaks(of_others))
 
 
 def monthly_workload(contracts: DataFrame, as_of: date = AS_OF) -> DataFrame:
@@ -77,6 +78,26 @@ def _events(start: Column, end: Column) -> Column:
     return F.inline(F.array(*events))
 
 
+def _load_changes(periods: DataFrame) -> DataFrame:
+    """What each contract adds to its contractor's load on its first day, and takes away after its last."""
+    events = periods.select("contractor", "budget", _events(start=F.col("start_date"), end=F.date_add("end_date", 1)))
+    change = F.col("change")
+    return events.withColumns({"started": (change > 0).cast("int"), "budget_change": change * F.col("budget")})
+
+
+def _peaks(changes: DataFrame) -> DataFrame:
+    # The frame takes in all rows of the current day, so a day's changes may come summed or one by one.
+    so_far = Window.partitionBy("contractor").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    loads = {"running": F.sum("change").over(so_far), "running_budget": F.sum("budget_change").over(so_far)}
+    busiest_first = F.struct(-F.col("running"), "day")
+    return changes.withColumns(loads).groupBy("contractor").agg(
+        F.sum("started").alias("contracts"),
+        F.max("running").alias("peak_contracts"),
+        F.min_by("day", busiest_first).alias("peak_date"),
+        F.min_by("running_budget", busiest_first).cast(MONEY_TOTAL).alias("peak_budget"),
+    )
+
+
 def _eventful_months(periods: DataFrame) -> DataFrame:
     """The months in which a region's contracts start or end, with the count and daily rate after each.
 
