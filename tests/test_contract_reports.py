@@ -8,10 +8,12 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.samples import NOON
 from tests.test_plans import plan_of
 from worksledger.plans.monitoring.feeds import cross_source_disagreements
+from worksledger.plans.spending.by_contractor import top_contractors
 from worksledger.plans.spending.over_time import AS_OF, contractor_peak_load, peak_loads
 from worksledger.sources.tables import SCHEMAS, table_path
 
@@ -130,6 +132,45 @@ def test_peak_loads_among_nulls_copies_and_odd_periods(spark, store, configure,
     ]
 
 
-@pytest.mark.parametrize("report", [cross_source_disagreements, contractor_peak_load])
+def test_leaders_and_totals_come_from_one_pass_over_the_contracts(spark, store, configure, monkeypatch):
+    tables = store([record(1, "A", "Ash", reported_budget=Decimal(1), reported_region="North", infra_year=2024)])
+    stored, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: stored.append(self._df) or parquet(self, path))
+    leaders = top_contractors(spark, tables)
+    plans = "".join(plan_of(df, configure) for df in (*stored, leaders))
+    assert plans.count("contract_records.parquet") == 1
+    assert re.search(r"WindowGroupLimit \[reported_region.*, 10, Partial", plans)
+
+
+def test_top_contractors_among_nulls_copies_and_ties(spark, store):
+    won = [
+        *[(f"Firm {letter}", "10", "North", 2024) for letter in "KJIHGFEDCBA"],
+        ("Yew", "40", "North", 2024),
+        (" yew\t", "50", "North", 2024),
+        ("Elm", "0.01", "north", 2024),
+        ("Elm", "7", "", 2024),
+        *[("Yew", budget, "North", 2024) for budget in (None, "0", "-5")],
+        *[(firm, "1000", "North", 2024) for firm in (None, " ")],
+        ("Yew", "1000", None, 2024),
+        ("Yew", "1000", "North", None),
+    ]
+    fields = ("reported_budget", "reported_region", "infra_year")
+    records = [
+        record(number, f"C{number}", firm, **dict(zip(fields, (budget and Decimal(budget), region, year))))
+        for number, (firm, budget, region, year) in enumerate(won)
+    ]
+    records += [
+        records[0] | {"record_id": 100, "contractor": "Fir", "load_ts": EARLIER},
+        records[0] | {"record_id": 101, "contract_id": None},
+    ]
+    assert sorted(top_contractors(spark, store(records * 2)).collect()) == [
+        ("", 2024, 1, "ELM", 1, 7, 1.0),
+        ("North", 2024, 1, "YEW", 2, 90, 0.45),
+        *[("North", 2024, position, f"FIRM {letter}", 1, 10, 0.05) for position, letter in enumerate("ABCDEFGHI", 2)],
+        ("north", 2024, 1, "ELM", 1, Decimal("0.01"), 1.0),
+    ]
+
+
+@pytest.mark.parametrize("report", [cross_source_disagreements, contractor_peak_load, top_contractors])
 def test_empty_feeds_give_an_empty_report(spark, store, report):
     assert report(spark, store()).collect() == []

Take leaders and totals from one pass in top_contractors

Symptom: top_contractors wrote 70 MB and read 119 MB of shuffle for 0.06 GB of input.
Evidence: The ranking and the market totals each read the 49 MB shuffle of records, picked the current contracts, and shuffled their own sums per contractor (10 and 11 MB).
Fix: Sum contractors and whole markets in one aggregate with grouping sets, and store only the ten leaders and the total of each market for the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 302 -> 273 s, shuffle 0.69 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 927 -> 726 s, shuffle 4.45 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 299 -> 260 s, shuffle 0.57 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -12,6 +12,7 @@ from worksledger.operators.joins import join_groups
 from worksledger.operators.keys import drop_blank_keys, first_per_key, top_per_key
 from worksledger.operators.ordered import is_middle, ranked, running_total
 from worksledger.plans.silver.contracts import read_current_contracts
+from worksledger.scratch import materialize
 from worksledger.sources.tables import read_table
 
 
@@ -20,20 +21,27 @@ def with_named_contractor(contracts: DataFrame) -> DataFrame:
     return contracts.withColumn("contractor", comparable_text("contractor")).where("contractor != ''")
 
 
-def awards(contracts: DataFrame, market: list[str]) -> DataFrame:
-    """The number and sum of the positive budgets that each contractor won in each known ``market``."""
+def awards(contracts: DataFrame, market: list[str], with_totals: bool = False) -> DataFrame:
+    """The number and sum of the positive budgets that each contractor won in each known ``market``.
+
+    ``with_totals`` adds a row for each whole market, with a null contractor.
+    """
     funded = with_named_contractor(contracts).where("reported_budget > 0").dropna(subset=market)
-    return funded.groupBy(*market, "contractor").agg(
-        F.count("*").alias("contracts"), money_sum("reported_budget").alias("reported_budget")
-    )
+    winner = [*market, "contractor"]
+    groups = funded.groupingSets([winner, market], *winner) if with_totals else funded.groupBy(*winner)
+    return groups.agg(F.count("*").alias("contracts"), money_sum("reported_budget").alias("reported_budget"))
 
 
 def rank_contractors(contracts: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` contractors by budget in each region and funding year, with their share of it."""
-    market = ["reported_region", "infra_year"]
-    won = awards(contracts, market)
-    leaders = top_per_key(won, market, [F.desc("reported_budget"), "contractor"], top, "position")
-    totals = won.groupBy(*market).agg(money_sum("reported_budget").alias("market_budget"))
+    """The ``top`` contractors by budget in each region and funding year, with their share of it.
+
+    Leaders and totals come from one pass over the contracts, and only those few rows are read twice.
+    """
+    market, largest_first = ["reported_region", "infra_year"], [F.desc("reported_budget"), "contractor"]
+    won = awards(contracts, market, with_totals=True).withColumn("is_total", F.isnull("contractor"))
+    kept = materialize(top_per_key(won, [*market, "is_total"], largest_first, top, "position"))
+    leaders = kept.where("not is_total")
+    totals = kept.where("is_total").select(*market, F.col("reported_budget").alias("market_budget"))
     share = ratio("reported_budget", "market_budget").alias("budget_share")
     return join_groups(leaders, totals, market).select(
         *market, "position", "contractor", "contracts", "reported_budget", share
